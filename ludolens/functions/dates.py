@@ -11,24 +11,23 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 DAY = 24 * 60 * MINUTE
 
-MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-
-# The ways the store writes a whole date, each with the groups that hold year, month and day.
-DATE_SHAPES = (
-    (r"\A([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})\z", "$3-$1-$2"),
-    (r"\A([0-9]{1,2}) ([A-Za-z]{3}), ([0-9]{4})\z", "$3-$2-$1"),
-    (r"\A([0-9]{4})-([0-9]{2})-([0-9]{1,2})\z", "$1-$2-$3"),
-    (r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2"),
-)
+# The formats in which the store writes a whole date, commonest first, each with the shape of its text.
+DATE_FORMATS = {
+    "MMM d, yyyy": r"[A-Za-z]{3} \d{1,2}, \d{4}",
+    "d MMM, yyyy": r"\d{1,2} [A-Za-z]{3}, \d{4}",
+    "yyyy-MM-d": r"\d{4}-\d{2}-\d{1,2}",
+    "M/d/yyyy": r"\d{1,2}/\d{1,2}/\d{4}",
+}
 
 
 def parse_release_date(text: ColumnOrName) -> Column:
     """The date that the text wholly spells; null for partial, impossible or foreign dates."""
     text = F.trim(text)
-    reordered = first_match((F.regexp_replace(text, shape, order), text.rlike(shape)) for shape, order in DATE_SHAPES)
-    month = F.find_in_set(F.lower(F.substring(reordered, 6, 3)), F.lit(MONTHS))
-    numeric = F.when(month > 0, F.overlay(reordered, month.cast("string"), 6, 3)).otherwise(reordered)
-    return F.when(~reordered.startswith("0000"), numeric.try_cast("date"))
+    # The shape picks the format, because a failed parse costs an exception.
+    date = first_match(
+        (F.try_to_date(text, pattern), text.rlike(rf"\A{shape}\z")) for pattern, shape in DATE_FORMATS.items()
+    )
+    return F.when(~text.contains("0000"), date)
 
 
 def instant(moment: datetime | str) -> Column:

@@ -56,6 +56,7 @@ MARKET_BANDS = PriceBands(
     (500, 1500, 3000),
     edge_included=False,
 )
+BUDGET_BANDS = MARKET_BANDS.labels[:2]
 TREND_RANGES = PriceBands(
     ("Free", "$0-$5", "$5-$10", "$10-$20", "$20-$30", "$30+"), (500, 1000, 2000, 3000), edge_included=True
 )

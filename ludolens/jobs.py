@@ -10,6 +10,7 @@ from ludolens.plans import (
     collection,
     dashboards,
     exchange,
+    landing,
     market,
     models,
     monitoring,
@@ -20,6 +21,7 @@ from ludolens.plans import (
 from ludolens.streaming import catalogue, requests
 
 _MODULES = (
+    landing,
     collection,
     batches,
     exchange,

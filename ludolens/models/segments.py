@@ -1,7 +1,5 @@
 """Market positions: clusters of games by price, popularity, rating and platform reach."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +13,9 @@ from ludolens.session import materialize, side_by_side
 FEATURES = ("log_price", "log_reviews", "rating", "platforms")
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
+# K-means runs on the occupied cells of a grid with this many steps per standard deviation.
+GRID_STEPS = 4
+MIN_CELLS_PER_SEGMENT = 10
 
 
 def positions(games: DataFrame) -> DataFrame:
@@ -35,24 +36,40 @@ def positions(games: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("position", F.array(*standardised)))
 
 
+def _mean_position() -> Column:
+    return F.array(*(F.avg(F.col("position")[axis]) for axis in range(len(FEATURES))))
+
+
+def _weighted_cells(rows: DataFrame, cell: Column) -> DataFrame:
+    cells = rows.groupBy(cell).agg(*named(features=array_to_vector(_mean_position()), games=F.count("*")))
+    return materialize(cells.select("features", "games"))
+
+
 def assign_segments(rows: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add each position's ``segment``, from 0."""
-    if rows.isEmpty():
+    """Add each position's ``segment``, from 0.
+
+    The games are summed into grid cells once, so the many passes of k-means do not grow with the catalogue.
+    """
+    grid = F.array(*(F.floor(F.col("position")[axis] * GRID_STEPS) for axis in range(len(FEATURES))))
+    cells = _weighted_cells(rows, grid)
+    occupied = cells.count()
+    if not occupied:
         return rows.withColumn("segment", F.lit(0))
-    vectors = rows.withColumn("features", array_to_vector("position"))
+    if occupied < MIN_CELLS_PER_SEGMENT * segments:
+        cells = _weighted_cells(rows, F.col("position"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=30, tol=0.01, predictionCol="segment").fit(vectors)
+        means = KMeans(k=segments, seed=seed + start, maxIter=20, tol=0.02, weightCol="games", predictionCol="segment")
+        return means.fit(cells)
 
-    models = side_by_side(rows.sparkSession, [partial(fit, start) for start in range(STARTS)])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+    best = min(side_by_side(rows.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(rows.withColumn("features", array_to_vector("position"))).drop("features")
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
     """Per segment: its number of games, their mean features, and their mean position as its ``centre``."""
-    centre = F.array(*(F.avg(F.col("position")[axis]) for axis in range(len(FEATURES))))
     means = [F.avg(name).alias(f"avg_{name}") for name in FEATURES]
-    return assigned.groupBy("segment").agg(F.count("*").alias("games"), *means, centre.alias("centre"))
+    return assigned.groupBy("segment").agg(F.count("*").alias("games"), *means, _mean_position().alias("centre"))
 
 
 def distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ludolens.operators.core.merge import latest
 from ludolens.sources.responses import FETCH_ORDER
 
 TERM_SLOTS = 2**16
-PRIOR_STRENGTH = 2.0
+PRIOR_STRENGTH = 20.0
 
 # Words that turn the next one into its opposite.
 NEGATIONS = ("not", "never", "no", "hardly", "isn't", "don't", "doesn't", "nicht", "kein", "pas")

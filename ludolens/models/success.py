@@ -5,25 +5,25 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolens.functions.indie import is_game
-from ludolens.functions.lists import distinct_names
+from ludolens.functions.indie import is_game, self_published
+from ludolens.functions.lists import distinct_names, length_of
 from ludolens.functions.logic import is_true, named, or_else
 from ludolens.functions.platforms import PLATFORMS
 from ludolens.functions.pricing import dollars, effective_cents, paid_cents
 from ludolens.functions.ratings import SUCCESSFUL, can_be_judged
 from ludolens.models.training import is_held_out, logistic_regression
 
-TRAIT_SLOTS = 2**16
-PRIOR_STRENGTH = 4.0
-_NUMBERS = ("log_price", "unpriced", "is_free", *PLATFORMS.values())
+TRAIT_SLOTS = 2**12
+PRIOR_STRENGTH = 50.0
+_NUMBERS = ("log_price", "unpriced", "self_published", "category_count", "is_free", *PLATFORMS.values())
 
 
-def examples(games: DataFrame) -> DataFrame:
-    """Per game: its features, and whether it is ``successful``, which is unknown with too few reviews."""
+def _traits(names: str) -> Column:
+    return F.transform(distinct_names(names), lambda name: F.concat(F.lit(f"{names}:"), F.lower(F.trim(name))))
 
-    def tagged(names: str) -> Column:
-        return F.transform(distinct_names(names), lambda name: F.concat(F.lit(f"{names}:"), F.lower(F.trim(name))))
 
+def examples(games: DataFrame) -> DataFrame:
+    """Per game: its features, and whether it is ``successful``, which is unknown with too few reviews."""
     price = dollars(paid_cents(effective_cents()))
     successful = F.when(can_be_judged(), SUCCESSFUL.reached())
     return games.where(is_game()).select(
@@ -32,7 +32,9 @@ def examples(games: DataFrame) -> DataFrame:
             held_out=is_held_out("app_id"),
             successful=successful,
             label=successful.cast("double"),
-            traits=F.concat(*map(tagged, ("genres", "categories", "developers", "publishers"))),
+            traits=F.concat(_traits("genres"), _traits("categories")),
+            category_count=length_of("categories"),
+            self_published=self_published(),
             log_price=or_else(F.log1p(price), 0.0),
             unpriced=price.isNull(),
             **{flag: is_true(flag) for flag in ("is_free", *PLATFORMS.values())},
@@ -41,7 +43,7 @@ def examples(games: DataFrame) -> DataFrame:
 
 
 def pipeline(training_examples: int) -> Pipeline:
-    """Logistic regression over hashed traits, so that the model's size does not grow with the number of companies."""
+    """Logistic regression over hashed traits, which needs no vocabulary and keeps the model's size fixed."""
     return Pipeline(
         stages=[
             HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=TRAIT_SLOTS, binary=True),

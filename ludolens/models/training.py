@@ -29,10 +29,8 @@ def held_out_rows(scored: DataFrame) -> DataFrame:
 
 
 def logistic_regression(examples: int, prior_strength: float) -> LogisticRegression:
-    """A classifier whose weights have a Gaussian prior, so a rare feature counts only as far as its evidence goes."""
-    return LogisticRegression(
-        family="binomial", regParam=prior_strength / examples, standardization=False, maxIter=100, tol=1e-4
-    )
+    """A classifier whose regularisation fades as examples grow. Every iteration is one pass over them."""
+    return LogisticRegression(family="binomial", regParam=prior_strength / examples, maxIter=30, tol=1e-3)
 
 
 def with_probability(model: Transformer | None, examples: DataFrame) -> DataFrame:

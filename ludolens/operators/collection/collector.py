@@ -48,7 +48,10 @@ def _saved_when_fetched(details: DataFrame) -> DataFrame:
 
 def new_indie_games(details: DataFrame, games: DataFrame, rules: CollectorRules = COLLECTOR_RULES) -> DataFrame:
     """The latest details of the apps that are not stored yet, where the collector keeps them."""
-    kept = latest_responses(details).where(rules.is_indie())
+    # A refused response only has to outrank older ones, so its texts stay out of the shuffle.
+    content = F.when(rules.is_indie(), F.struct(*details.drop("app_id", *FETCH_ORDER).columns))
+    judged = latest_responses(details.select("app_id", *FETCH_ORDER, content.alias("content")))
+    kept = judged.where(F.col("content").isNotNull()).select("app_id", *FETCH_ORDER, "content.*")
     return _saved_when_fetched(without_keys(kept, games, "app_id"))
 
 
@@ -77,7 +80,7 @@ def merge_details(games: DataFrame, details: DataFrame, reviews: DataFrame) -> D
 def new_snapshots(reviews: DataFrame, game_reviews: DataFrame) -> DataFrame:
     """One history row per review response, with ids that follow the stored ones in order of fetching."""
     last_id = game_reviews.agg(or_else(F.max("id"), 0)).scalar()
-    numbered = number_rows(reviews.drop("reviews"), FETCH_ORDER, "id")
+    numbered = number_rows(reviews, FETCH_ORDER, "id")
     return numbered.withColumn("id", F.col("id") + last_id).withColumnRenamed("fetched_at", "created_at")
 
 

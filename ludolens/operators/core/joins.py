@@ -1,31 +1,58 @@
-"""Joins for keys of very uneven frequency."""
+"""Joins for keys of very uneven frequency, and for sides of very uneven size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 2**20
+# What a row costs in a broadcast hash table beyond its values.
+ROW_OVERHEAD_BYTES = 64
 HOT_KEYS = 1000
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to send to every executor.
+
+    They are measured in one pass, since Spark's estimate is far off after an explode or an aggregate. A
+    session that has switched broadcast joins off gets none from here either.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str | None = None, hot_keys: int = HOT_KEYS
 ) -> DataFrame:
     """Inner-join facts to a lookup table with one row per key, when a few keys may hold most of the facts.
 
-    The rows of the ``hot_keys`` most used keys are broadcast, so their facts are never shuffled. Any other key
-    has at most one in ``hot_keys`` of the facts and goes through an ordinary join. ``uses`` names a column of
-    ``lookup`` that already counts each key's facts; it saves counting them and is left out of the result.
+    A small table is broadcast whole. Of a large one only the rows of the ``hot_keys`` most used keys are, so
+    their facts are never shuffled; any other key has at most one in ``hot_keys`` of the facts and goes through
+    an ordinary join. ``uses`` names a column of ``lookup`` that already counts each key's facts; it saves
+    counting them and is left out of the result.
     """
     keys = list(keys)
+    values = lookup.drop(uses) if uses else lookup
+    if fits_broadcast(values):
+        return facts.join(F.broadcast(values), keys)
     if uses:
         hot = lookup.orderBy(F.desc(uses), *keys).limit(hot_keys).drop(uses)
-        lookup = lookup.drop(uses)
     else:
         most_used = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(hot_keys)
         hot = lookup.join(F.broadcast(most_used), keys, "left_semi")
     hot = F.broadcast(hot)
-    return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(lookup, keys))
+    return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(values, keys))
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large table made ready for a join with a batch: at least its rows that have one of the batch's keys.
+
+    A small batch's keys are broadcast, so that the table is only scanned rather than shuffled whole.
+    """
+    keys = batch.select(key)
+    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
 
 
 def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

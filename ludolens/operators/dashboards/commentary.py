@@ -67,7 +67,9 @@ def _price_facts(rows: DataFrame) -> DataFrame:
 
 def _strategy_facts(games: DataFrame) -> DataFrame:
     best = findings.success_recommendations(
-        success.price_tier_success(games), success.genre_success_patterns(games), success.platform_strategy_success(games)
+        prices=success.price_tier_success(games),
+        genres=success.genre_success_patterns(games),
+        platforms=success.platform_strategy_success(games),
     )
     factor = F.replace("factor", F.lit("_"), F.lit(" "))
     line = F.format_string("%s %s (%s%% of %s)", factor, "choice", _figure("success_rate", 1), _figure("total_games"))
@@ -90,7 +92,8 @@ def insight_prompts(games: DataFrame, language: str) -> DataFrame:
         return F.concat_ws("\n\n", F.lit("You advise makers of indie games."), "facts", F.lit(task))
 
     return union_all(
-        facts.select(F.lit(topic).alias("topic"), "facts", prompt(topic).alias("prompt")) for topic, facts in topics.items()
+        facts.select(F.lit(topic).alias("topic"), "facts", prompt(topic).alias("prompt"))
+        for topic, facts in topics.items()
     )
 
 

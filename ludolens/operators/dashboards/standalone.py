@@ -85,7 +85,9 @@ def price_effect(entries: DataFrame) -> DataFrame:
         max_score=F.max("review_score"),
     )
     keys, quartiles = ["scheme", "lower_edge"], {"q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75}
-    ranges = aggregate_with_quantiles(rows, keys, figures, review_score=quartiles, total_reviews={"median_reviews": 0.5})
+    ranges = aggregate_with_quantiles(
+        rows, keys, figures, review_score=quartiles, total_reviews={"median_reviews": 0.5}
+    )
     return ranges.select(*keys, "games", "avg_score", "min_score", *quartiles, "max_score", "median_reviews")
 
 

@@ -1,14 +1,16 @@
 """Each indie game's closest rivals by the Jaccard similarity of their traits: exact, and without pairing games.
 
-Games with the same primary genre and traits share a *profile*, which is searched for once. For every subset
-of a profile's traits, an index keeps the few best games that have all of that subset: fewest traits first,
-then most reviews. A rival that shares exactly that subset with a game can only be missing from the list if
-everyone on the list beats it, so looking up a profile's subsets finds all of its closest rivals. The work
-grows with the number of profiles, not with its square.
-
-A *wide* profile has too many traits to list their subsets. It lists those of its first few, which gives a
-similarity that its rivals must reach, and the remaining ones are found through its rarest traits (prefix
-filtering, after Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+1. Games with the same primary genre and traits share a *profile*, which is searched for once.
+2. For every subset of a profile's traits, an index keeps the few best games that have all of that subset:
+   fewest traits first, then most reviews. A rival that shares exactly that subset with a game can only be
+   missing from the list if everyone on the list beats it, so a profile's subsets lead to all of its closest
+   rivals. The work grows with the number of profiles, not with its square.
+3. A first, narrow lookup finds the *bar*, a similarity that enough rivals are sure to reach. Only the lists
+   that can reach it are then fetched.
+
+A *wide* profile has too many traits to list their subsets. It lists those of its first few, which still gives
+a bar, and its remaining rivals are found through its rarest traits (prefix filtering, after Bayardo, Ma and
+Srikant, "Scaling up all pairs similarity search", 2007).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +18,21 @@ from pyspark.sql import functions as F
 
 from ludolens.functions import indie
 from ludolens.functions.lists import distinct_names, first_or
-from ludolens.functions.logic import named, or_else
+from ludolens.functions.logic import ColumnOrName, column, named, or_else
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import record
-from ludolens.session import materialize
+from ludolens.session import materialize, spread
 
 LISTED_TRAITS = 12
+# Similarities are compared with this much slack, so that floating-point error cannot shut out a tie.
+SLACK = 1e-9
+# The holders of a trait are split into parts of about this many, so that a common trait spreads over tasks.
+HOLDERS_PER_PART = 1000
+
+# A trait is identified by one 64-bit hash and a set of traits by two, which are cheaper to shuffle than names.
+_PROFILE = ["profile_high", "profile_low"]
+_SUBSET = ["subset_high", "subset_low"]
 
 
 def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int = LISTED_TRAITS) -> DataFrame:
@@ -30,112 +40,131 @@ def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int =
     # One more than asked for, since a game finds itself too.
     wanted = k + 1
     rows = materialize(_with_traits(games))
-    profiles = materialize(_profiles(rows, wanted))
-    closest = _closest(_found_by_subsets(profiles, wanted, listed_traits), wanted)
-    if not profiles.where(F.size("traits") > listed_traits).isEmpty():
-        closest = materialize(closest)
-        more = _found_by_rare_traits(profiles, closest, wanted, listed_traits)
-        closest = _closest(closest.drop("place").unionByName(more), wanted)
-
-    found = record(place=F.col("place"), rival_id=F.col("rival.app_id"), similarity=F.col("similarity"))
-    lists = closest.groupBy("profile").agg(F.sort_array(F.collect_list(found)).alias("rivals"))
+    # No game further down in its profile can be anyone's rival.
+    contenders = materialize(top(rows, wanted, ["obscurity", "app_id"], per=_PROFILE))
+    profiles = contenders.where(F.col("place") == 1).select(*_PROFILE, "market", "common", "traits", "size")
+
+    index = materialize(_subset_index(spread(contenders), wanted, listed_traits))
+    seekers = _with_bar(profiles, index, wanted, listed_traits)
+    if profiles.where(F.size("traits") > listed_traits).isEmpty():
+        candidates = _found_by_subsets(seekers, index, listed_traits)
+    else:
+        seekers = materialize(seekers)
+        by_rare_traits = _found_by_rare_traits(seekers, contenders, listed_traits)
+        candidates = _found_by_subsets(seekers, index, listed_traits).unionByName(by_rare_traits)
+
     others = F.slice(F.filter("rivals", lambda rival: rival["rival_id"] != F.col("app_id")), 1, k)
     return (
-        lookup_join(rows.select("profile", "game.app_id"), materialize(lists), ["profile"])
+        lookup_join(rows.select(*_PROFILE, "app_id"), materialize(_closest(candidates, wanted)), _PROFILE)
         .select("app_id", F.posexplode(others).alias("position", "rival"))
         .select("app_id", (F.col("position") + 1).alias("place"), "rival.rival_id", "rival.similarity")
     )
 
 
-def _token(kind: str, name: Column) -> Column:
-    """A name with its kind and length in front, so that different lists of tokens never join to the same text."""
-    return F.concat(F.lit(kind), F.length(name), F.lit(":"), name)
+def _hashes(names: list[str], *tokens: ColumnOrName) -> dict[str, Column]:
+    return {name: F.xxhash64(F.lit(seed), *tokens) for seed, name in enumerate(names)}
+
 
+def _similarity(shared: ColumnOrName, rival_size: ColumnOrName) -> Column:
+    return column(shared) / (F.col("size") + column(rival_size) - column(shared))
 
-def _digest(*tokens: Column) -> Column:
-    return F.unhex(F.md5(F.concat_ws("", *tokens)))
+
+def _as_rival() -> Column:
+    """Ascending order of this struct is the order of preference among games that share the same traits."""
+    return F.struct("size", "obscurity", "app_id")
 
 
 def _with_traits(games: DataFrame) -> DataFrame:
     """Per game: its ``market``, the number of traits ``common`` to that whole market, and its other ``traits``."""
     genre = first_or("genres", "Other")
     common = distinct_names(F.array(F.lit("Indie"), F.nullif(genre, F.lit("Other"))))
-    genres = F.transform(F.array_except(distinct_names("genres"), common), lambda name: _token("g", name))
-    categories = F.transform(distinct_names("categories"), lambda name: _token("c", name))
+    genres = F.transform(F.array_except(distinct_names("genres"), common), lambda name: F.xxhash64(F.lit(0), name))
+    categories = F.transform(distinct_names("categories"), lambda name: F.xxhash64(F.lit(1), name))
     rows = games.where(indie.is_game() & indie.by_exact_genre()).select(
         "app_id",
-        "total_reviews",
-        *named(market=_token("m", genre), common=F.size(common), traits=F.sort_array(F.concat(genres, categories))),
-    )
-    # Ascending order of this struct is the order of preference among games that share the same traits.
-    game = record(
-        size=F.col("common") + F.size("traits"),
-        obscurity=or_else(-F.col("total_reviews").cast("bigint"), 2**63 - 1),
-        app_id=F.col("app_id"),
+        *named(
+            obscurity=or_else(-F.col("total_reviews").cast("bigint"), 2**63 - 1),
+            market=genre,
+            common=F.size(common),
+            traits=F.sort_array(F.concat(genres, categories)),
+        ),
     )
-    return rows.select("market", "common", "traits", *named(profile=_digest(F.col("market"), F.col("traits")), game=game))
+    return rows.withColumns({"size": F.col("common") + F.size("traits"), **_hashes(_PROFILE, "market", "traits")})
 
 
-def _profiles(rows: DataFrame, wanted: int) -> DataFrame:
-    """One row per profile, with its ``size`` and its ``best`` games: no other of them can be anyone's rival."""
-    per_profile = top(rows, wanted, ["game"], per=["profile"]).groupBy("profile")
-    return per_profile.agg(
-        *(F.first(name).alias(name) for name in ("market", "common", "traits")),
-        *named(size=F.first("game.size"), best=F.sort_array(F.collect_list("game"))),
+def _subsets(rows: DataFrame, listed_traits: int, least_shared: Column | int = 0) -> DataFrame:
+    """Each row once per subset of its listed traits; ``shared`` counts them together with the common ones."""
+    mask = F.col("mask")
+    masks = F.expr(f"sequence(0, shiftleft(1, least(size(traits), {listed_traits:d})) - 1)")
+    chosen = [F.when(mask.bitwiseAND(1 << bit) != 0, F.get("traits", bit)) for bit in range(listed_traits)]
+    return (
+        rows.withColumn("mask", F.explode(masks))
+        .withColumn("shared", F.col("common") + F.bit_count(mask))
+        .where(F.col("shared") >= least_shared)
+        .withColumns(_hashes(_SUBSET, "market", *chosen))
     )
 
 
-def _rated(pairs: DataFrame, shared: Column) -> DataFrame:
-    rivals = pairs.select("profile", "size", shared.alias("shared"), F.explode("best").alias("rival"))
-    similarity = F.col("shared") / (F.col("size") + F.col("rival.size") - F.col("shared"))
-    return rivals.select("profile", "rival", similarity.alias("similarity"))
+def _subset_index(contenders: DataFrame, wanted: int, listed_traits: int) -> DataFrame:
+    """Per subset: the ``best`` games that have all of it."""
+    holders = _subsets(contenders, listed_traits).select(*_SUBSET, "size", "obscurity", "app_id")
+    best = top(holders, wanted, ["size", "obscurity", "app_id"], per=_SUBSET)
+    return best.groupBy(*_SUBSET).agg(F.sort_array(F.collect_list(_as_rival())).alias("best"))
 
 
-def _closest(candidates: DataFrame, wanted: int) -> DataFrame:
-    """A rival found through part of the shared traits is underrated there, so its best rating is the true one."""
-    rivals = candidates.groupBy("profile", "rival").agg(F.max("similarity").alias("similarity"))
-    return top(rivals, wanted, [F.desc("similarity"), "rival.obscurity", "rival.app_id"], per=["profile"])
+def _with_bar(profiles: DataFrame, index: DataFrame, wanted: int, listed_traits: int) -> DataFrame:
+    """Add each profile's ``bar``: everyone on a full list is at least as similar as its last game is sure to be."""
+    full_lists = index.where(F.size("best") == wanted).select(*_SUBSET, F.array_max("best.size").alias("last_size"))
+    found = lookup_join(_subsets(profiles, listed_traits), full_lists, _SUBSET)
+    bars = found.groupBy(*_PROFILE).agg(F.max(_similarity("shared", "last_size")).alias("bar"))
+    return profiles.join(bars, _PROFILE, "left").withColumn("bar", or_else("bar", 0.0) - SLACK)
 
 
-def _found_by_subsets(profiles: DataFrame, wanted: int, listed_traits: int) -> DataFrame:
-    mask = F.col("mask")
-    masks = F.expr(f"sequence(0, shiftleft(1, least(size(traits), {listed_traits:d})) - 1)")
-    chosen = [F.when(mask.bitwiseAND(1 << bit) != 0, F.get("traits", bit)) for bit in range(listed_traits)]
-    subsets = profiles.withColumn("mask", F.explode(masks)).withColumn("subset", _digest(F.col("market"), *chosen))
-    index = (
-        top(subsets.select("subset", "best"), wanted, [F.col("best")[0]], per=["subset"])
-        .groupBy("subset")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, wanted).alias("best"))
-    )
-    return _rated(subsets.drop("best").join(index, "subset"), F.col("common") + F.bit_count(mask))
+def _found_by_subsets(seekers: DataFrame, index: DataFrame, listed_traits: int) -> DataFrame:
+    subsets = _subsets(seekers, listed_traits, least_shared=F.col("bar") * F.col("size"))
+    rivals = lookup_join(subsets, index, _SUBSET).withColumn("rival", F.explode("best"))
+    return _reaching_bar(rivals, F.col("shared"))
 
 
-def _found_by_rare_traits(profiles: DataFrame, closest: DataFrame, wanted: int, listed_traits: int) -> DataFrame:
+def _found_by_rare_traits(seekers: DataFrame, contenders: DataFrame, listed_traits: int) -> DataFrame:
     """The rivals that subsets can miss: any rival of a wide profile, and wide rivals of the others."""
     size, bar, wide = F.col("size"), F.col("bar"), F.size("traits") > listed_traits
-    last_place = closest.where(F.col("place") == wanted).select("profile", "similarity")
-    # The similarity to reach is lowered by a hair, so that floating-point error cannot shut out a tie.
-    seekers = profiles.drop("best").join(last_place, "profile", "left").withColumn("bar", or_else("similarity", 0) - 1e-9)
-    seekers = seekers.where(wide | (size >= bar * (F.col("common") + listed_traits + 1)))
-
-    keys = ["market", "trait"]
-    holders = profiles.withColumn("trait", F.explode("traits"))
-    frequencies = materialize(holders.groupBy(*keys).agg(*named(holders=F.count("*"), uses=F.count("*"))))
-    rarity = F.row_number().over(Window.partitionBy("profile").orderBy("holders", "trait"))
-    # A rival that reaches the bar lacks so few of the traits that it has one of these.
-    probes = (
-        lookup_join(seekers.withColumn("trait", F.explode("traits")), frequencies, keys, uses="uses")
-        .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= size - F.ceil(bar * size) + 1)
-        .withColumn("seeks_all", wide)
+    keys = ["market", "trait", "for_wide"]
+
+    offers = (
+        contenders.withColumn("trait", F.explode("traits"))
+        .withColumn("for_wide", F.explode(F.when(wide, F.lit([True, False])).otherwise(F.lit([True]))))
+        .select(*keys, *named(rival=_as_rival(), rival_traits=F.col("traits")))
     )
-    offers = holders.select(
-        *keys,
-        "best",
-        F.explode(F.when(wide, F.lit([True, False])).otherwise(F.lit([True]))).alias("seeks_all"),
-        *named(rival_traits=F.col("traits"), rival_size=size),
+    parts = F.ceil(F.count("*") / HOLDERS_PER_PART)
+    supply = materialize(offers.groupBy(*keys).agg(*named(holders=F.count("*"), parts=parts)))
+    offers = lookup_join(offers, supply, keys, uses="holders").withColumn("part", F.pmod(F.xxhash64("rival"), "parts"))
+
+    near_wide = size >= bar * (F.col("common") + listed_traits + 1)
+    asked = seekers.where(wide | near_wide).withColumn("trait", F.explode("traits")).withColumn("for_wide", wide)
+    commonness = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy(F.desc("holders"), "trait"))
+    # The commonest traits alone are too few to reach the bar, so a rival must have one of the rarer ones.
+    probes = (
+        lookup_join(asked, supply, keys)
+        .withColumn("commonness", commonness)
+        .where(F.col("common") + F.col("commonness") >= bar * size)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     shared = F.col("common") + F.size(F.array_intersect("traits", "rival_traits"))
-    similar_size = F.least(size, "rival_size") >= bar * F.greatest(size, "rival_size")
-    reaches_bar = shared >= bar * (size + F.col("rival_size") - shared)
-    return _rated(probes.join(offers, [*keys, "seeks_all"]).where(similar_size & reaches_bar), shared)
+    return _reaching_bar(probes.join(offers, [*keys, "part"]).where(F.col("rival.size") >= bar * size), shared)
+
+
+def _reaching_bar(pairs: DataFrame, shared: Column) -> DataFrame:
+    rated = pairs.withColumn("similarity", _similarity(shared, "rival.size"))
+    return rated.where(F.col("similarity") >= F.col("bar")).select(*_PROFILE, "rival.*", "similarity")
+
+
+def _closest(candidates: DataFrame, wanted: int) -> DataFrame:
+    """Per profile: its closest ``rivals`` in order.
+
+    A rival found through part of the shared traits is underrated there, so its best rating is the true one.
+    """
+    rivals = candidates.groupBy(*_PROFILE, "obscurity", "app_id").agg(F.max("similarity").alias("similarity"))
+    ranked = top(rivals, wanted, [F.desc("similarity"), "obscurity", "app_id"], per=_PROFILE)
+    found = record(place=F.col("place"), rival_id=F.col("app_id"), similarity=F.col("similarity"))
+    return ranked.groupBy(*_PROFILE).agg(F.sort_array(F.collect_list(found)).alias("rivals"))

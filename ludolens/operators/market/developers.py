@@ -9,7 +9,6 @@ from ludolens.functions.pricing import dollars
 from ludolens.operators.core.numbering import number_rows
 from ludolens.operators.core.quantiles import aggregate_with_quantiles
 from ludolens.operators.core.ranking import top
-from ludolens.operators.market.enrichment import indie_rows
 from ludolens.session import materialize
 
 ACTIVE_FROM = 2
@@ -17,18 +16,18 @@ PROLIFIC_FROM = 3
 BUDGET_BELOW_USD = 10
 
 
-def _portfolios(games: DataFrame) -> DataFrame:
-    by_developer = indie_rows(games).groupBy(F.col("primary_developer").alias("developer"))
+def _portfolios(rows: DataFrame) -> DataFrame:
+    by_developer = rows.where("is_indie").groupBy(F.col("primary_developer").alias("developer"))
     return by_developer.agg(*named(games=F.count("*"), avg_price=dollars(F.avg("cents"))))
 
 
-def developer_portfolios(games: DataFrame) -> DataFrame:
-    """Every primary developer of indie games, ranked by number of games, with their mean price."""
-    return number_rows(_portfolios(games), [F.desc("games"), "developer"], "place")
+def developer_portfolios(rows: DataFrame) -> DataFrame:
+    """From analysis rows: every primary developer of indie games, ranked by their games, with their mean price."""
+    return number_rows(_portfolios(rows), [F.desc("games"), "developer"], "place")
 
 
-def developer_ecosystem(games: DataFrame) -> DataFrame:
-    """One row on how indie output is spread over one-game, active and prolific developers."""
+def developer_ecosystem(rows: DataFrame) -> DataFrame:
+    """From analysis rows: one row on how indie output is spread over one-game, active and prolific developers."""
     size = F.col("games")
     prolific = size >= PROLIFIC_FROM
     spread = {
@@ -43,7 +42,7 @@ def developer_ecosystem(games: DataFrame) -> DataFrame:
         "prolific_avg_games": F.avg(F.when(prolific, size)),
         "prolific_avg_price": F.avg(F.when(prolific, F.col("avg_price"))),
     }
-    portfolios = materialize(_portfolios(games).drop("developer"))
+    portfolios = materialize(_portfolios(rows).drop("developer"))
     figures = aggregate_with_quantiles(portfolios, [], named(**spread, **leaders), games={"median_games": 0.5})
     strategy = F.when(F.col("prolific_avg_price") < BUDGET_BELOW_USD, "budget").otherwise("premium")
     return figures.select(*spread, "median_games", *leaders, strategy.alias("price_strategy"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludolens.functions import indie
 from ludolens.functions.lists import first_or
 from ludolens.functions.logic import named, or_else
-from ludolens.functions.platforms import platform_count
+from ludolens.functions.platforms import PLATFORMS, platform_count
 from ludolens.functions.pricing import MARKET_BANDS, dollars, effective_cents
 from ludolens.functions.ratings import rating_of_total
 from ludolens.operators.core.reshape import fan_out, record
@@ -28,9 +28,10 @@ def analysis_rows(games: DataFrame) -> DataFrame:
     )
 
 
-def indie_rows(games: DataFrame) -> DataFrame:
-    """The analysis rows of indie games."""
-    return analysis_rows(games).where("is_indie")
+def structure_columns(rows: DataFrame) -> DataFrame:
+    """The few columns of analysis rows that the studies of market structure read."""
+    prices = ("is_free", "cents", "price_usd", "price_band")
+    return rows.select("is_indie", "primary_genre", "primary_developer", *prices, "platform_count", *PLATFORMS.values())
 
 
 def enrich_games(games: DataFrame) -> DataFrame:

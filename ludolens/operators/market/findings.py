@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import ColumnOrName, column, first_match, named
 from ludolens.functions.numbers import percent
-from ludolens.functions.pricing import MARKET_BANDS
+from ludolens.functions.pricing import BUDGET_BANDS
 from ludolens.functions.ratings import HIGHLY_SUCCESSFUL, SUCCESSFUL
 from ludolens.operators.core.reshape import union_all
 
@@ -24,7 +24,7 @@ def market_verdicts(
         return F.sum(F.when(where, column(amount)).otherwise(0))
 
     indie_share = percent(total(games, segment == "indie"), total(games, segment == "all"))
-    cheap = F.col("price_band").isin(*MARKET_BANDS.labels[:2])
+    cheap = F.col("price_band").isin(*BUDGET_BANDS)
     cheap_share = percent(total("indie_games", cheap), F.sum("indie_games"))
     # The Herfindahl-Hirschman index: the sum of the genres' squared percentage shares.
     genre_index = F.try_divide(10_000 * F.sum(F.pow(games, 2)), F.pow(F.sum(games), 2))

@@ -25,7 +25,6 @@ def studio_networks(games: DataFrame, remainder_edges: int = REMAINDER_EDGES) ->
     anchored = F.sum(F.when(F.col("anchor") == F.col("company"), F.col("count")))
     members = ties.groupBy("company").agg(anchored.alias("games")).join(linked, "company", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "company")))
-    networks = members.groupBy("component").agg(
-        *named(network=F.min("company"), network_companies=F.count("*"), network_games=F.sum("games"), uses=F.count("*"))
-    )
+    figures = named(network=F.min("company"), network_companies=F.count("*"), network_games=F.sum("games"))
+    networks = materialize(members.groupBy("component").agg(*figures, F.count("*").alias("uses")))
     return lookup_join(members.drop("games"), networks, ["component"], uses="uses").drop("component")

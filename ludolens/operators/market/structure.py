@@ -1,4 +1,7 @@
-"""How the market divides between indie and other games, genres, prices and platforms."""
+"""How the market divides between indie and other games, genres, prices and platforms.
+
+``rows`` are always the analysis rows of ``enrichment``, which a report derives once for all of its sections.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +10,11 @@ from ludolens.functions import indie
 from ludolens.functions.logic import named
 from ludolens.functions.numbers import percent, percent_where
 from ludolens.functions.platforms import PLATFORMS, platform_rates, runs_only_on
-from ludolens.functions.pricing import dollars, paid_cents
+from ludolens.functions.pricing import BUDGET_BANDS, dollars, paid_cents
 from ludolens.operators.core.histogram import equal_width_histogram
 from ludolens.operators.core.numbering import running_sums
 from ludolens.operators.core.quantiles import aggregate_with_quantiles
 from ludolens.operators.core.ranking import share_of_all
-from ludolens.operators.market.enrichment import analysis_rows, indie_rows
 
 PRICE_QUARTILES = {"q25_price": 0.25, "median_price": 0.5, "q75_price": 0.75}
 PRICE_FIGURES = ("avg_price", "std_price", "min_price", *PRICE_QUARTILES, "max_price")
@@ -27,14 +29,11 @@ def _price_moments() -> list[Column]:
     )
 
 
-def market_overview(games: DataFrame) -> DataFrame:
+def market_overview(rows: DataFrame) -> DataFrame:
     """Size, paid prices and platform support of the segments ``all``, ``indie`` and ``other``."""
     own_segment = F.when(F.col("is_indie"), "indie").otherwise("other")
-    rows = (
-        analysis_rows(games)
-        .withColumns({"cents": paid_cents("cents"), "price_usd": dollars(paid_cents("cents"))})
-        .withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
-    )
+    rows = rows.withColumns({"cents": paid_cents("cents"), "price_usd": dollars(paid_cents("cents"))})
+    rows = rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
     figures = named(
         games=F.count("*"),
         paid_games=F.count("cents"),
@@ -56,11 +55,30 @@ def market_overview(games: DataFrame) -> DataFrame:
     )
 
 
-def genre_price_profile(games: DataFrame) -> DataFrame:
+def indie_key_figures(rows: DataFrame) -> DataFrame:
+    """One row on indie games: how cheap they are, which genre leads and how many platforms they reach."""
+    rows = rows.where("is_indie").withColumn("price_usd", dollars(paid_cents("cents")))
+    shares = named(
+        games=F.count("*"),
+        budget_share=percent_where(F.col("price_band").isin(*BUDGET_BANDS)),
+        multi_platform_rate=percent_where(F.col("platform_count") >= 2),
+    )
+    largest_first = F.struct(-F.col("count"), "primary_genre")
+    variety = named(genres=F.count("*"), top_genre=F.min_by("primary_genre", largest_first), top_games=F.max("count"))
+    return (
+        aggregate_with_quantiles(rows, [], shares, price_usd=PRICE_QUARTILES)
+        .withColumn("variety", rows.groupBy("primary_genre").count().agg(F.struct(*variety)).scalar())
+        .select("*", "variety.*")
+        .withColumn("top_genre_share", percent("top_games", "games"))
+        .drop("variety", "top_games")
+    )
+
+
+def genre_price_profile(rows: DataFrame) -> DataFrame:
     """The primary genres of indie games ranked by size, with shares, price distribution and free games."""
     counts = named(games=F.count("*"), priced_games=F.count("cents"), free_games=F.count_if("is_free"))
     genres = aggregate_with_quantiles(
-        indie_rows(games), ["primary_genre"], counts + _price_moments(), price_usd=PRICE_QUARTILES
+        rows.where("is_indie"), ["primary_genre"], counts + _price_moments(), price_usd=PRICE_QUARTILES
     )
     ranked = running_sums(genres, [F.desc("games"), "primary_genre"], place=F.lit(1), games_so_far="games")
     all_games = ranked.agg(F.sum("games")).scalar()
@@ -79,44 +97,40 @@ def genre_price_profile(games: DataFrame) -> DataFrame:
     )
 
 
-def genre_indie_platform_rates(games: DataFrame) -> DataFrame:
+def genre_indie_platform_rates(rows: DataFrame) -> DataFrame:
     """Per primary genre: how much of it is indie, and which platforms its indie games support."""
     is_indie = F.col("is_indie")
-    return (
-        analysis_rows(games)
-        .groupBy("primary_genre")
-        .agg(
-            *named(
-                games=F.count("*"),
-                indie_games=F.count_if(is_indie),
-                indie_rate=percent_where(is_indie),
-                avg_price=dollars(F.avg("cents")),
-                avg_platforms=F.avg("platform_count"),
-            ),
-            *platform_rates(among=is_indie),
-            F.avg(F.when(is_indie, F.col("platform_count"))).alias("indie_avg_platforms"),
-        )
+    return rows.groupBy("primary_genre").agg(
+        *named(
+            games=F.count("*"),
+            indie_games=F.count_if(is_indie),
+            indie_rate=percent_where(is_indie),
+            avg_price=dollars(F.avg("cents")),
+            avg_platforms=F.avg("platform_count"),
+        ),
+        *platform_rates(among=is_indie),
+        F.avg(F.when(is_indie, F.col("platform_count"))).alias("indie_avg_platforms"),
     )
 
 
-def price_band_crosstab(games: DataFrame) -> DataFrame:
+def price_band_crosstab(rows: DataFrame) -> DataFrame:
     """Indie and other games per price band, as counts and as percentages of their column."""
     counts = named(indie_games=F.count_if("is_indie"), other_games=F.count_if(~F.col("is_indie")))
-    bands = analysis_rows(games).groupBy("price_band").agg(*counts)
+    bands = rows.groupBy("price_band").agg(*counts)
     return bands.withColumns(
         {"indie_percent": share_of_all("indie_games"), "other_percent": share_of_all("other_games")}
     )
 
 
-def price_histogram(games: DataFrame, bins: int = 30) -> DataFrame:
+def price_histogram(rows: DataFrame, bins: int = 30) -> DataFrame:
     """Paid indie and other games in equal price bins."""
-    paid = analysis_rows(games).where(F.col("cents") > 0)
+    paid = rows.where(F.col("cents") > 0)
     counts = equal_width_histogram(paid, "cents", bins, indie_games=F.col("is_indie"), other_games=~F.col("is_indie"))
     edges = named(lower_usd=dollars("lower"), upper_usd=dollars("upper"))
     return counts.select("bin", *edges, "indie_games", "other_games")
 
 
-def platform_mix(games: DataFrame) -> DataFrame:
+def platform_mix(rows: DataFrame) -> DataFrame:
     """Indie games by number of platforms, with the common combinations and their prices."""
     figures = {
         "windows_only": F.count_if(runs_only_on("windows")),
@@ -125,9 +139,8 @@ def platform_mix(games: DataFrame) -> DataFrame:
         "priced_games": F.count("cents"),
         "avg_price": dollars(F.avg("cents")),
     }
-    mix = aggregate_with_quantiles(
-        indie_rows(games), ["platform_count"], named(games=F.count("*"), **figures), price_usd={"median_price": 0.5}
-    )
+    aggregates, median = named(games=F.count("*"), **figures), {"median_price": 0.5}
+    mix = aggregate_with_quantiles(rows.where("is_indie"), ["platform_count"], aggregates, price_usd=median)
     return mix.select("platform_count", "games", share_of_all("games").alias("share"), *figures, "median_price")
 
 

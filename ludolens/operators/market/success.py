@@ -11,7 +11,7 @@ from ludolens.functions.pricing import TREND_RANGES, dollars
 from ludolens.functions.ratings import NO_TIER, SUCCESS_TIERS, SUCCESSFUL, can_be_judged, rating_of_sum, review_sum
 from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import fan_out, record, union_all
-from ludolens.operators.market.enrichment import analysis_rows, indie_rows, overall_and_by_genre
+from ludolens.operators.market.enrichment import analysis_rows, overall_and_by_genre
 from ludolens.operators.market.trends import MIN_GENRE_GAMES, under_each_genre
 
 # The loose definition: a game succeeds if it is well liked or widely reviewed; well liked by few is a niche.
@@ -84,7 +84,7 @@ def platform_strategy_success(games: DataFrame) -> DataFrame:
 
 
 def _reviewed_indie_games(games: DataFrame) -> DataFrame:
-    return indie_rows(games).where(F.col("total_reviews") > 0)
+    return analysis_rows(games).where(F.col("is_indie") & (F.col("total_reviews") > 0))
 
 
 def reviewed_indie_groups(games: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from ludolens.functions.dates import parse_release_date
 from ludolens.functions.logic import named, or_else
 from ludolens.functions.numbers import mean_or_zero, percent, percent_where
 from ludolens.functions.platforms import PLATFORMS, platform_count
-from ludolens.functions.pricing import TREND_RANGES, dollars, paid_cents
+from ludolens.functions.pricing import MARKET_BANDS, TREND_RANGES, dollars, paid_cents
 from ludolens.functions.ratings import rating_or_zero, review_sum
-from ludolens.operators.core.ranking import commonest
+from ludolens.operators.core.ranking import commonest, top
+from ludolens.operators.core.reshape import fan_out, record
 from ludolens.operators.market.enrichment import analysis_rows
 from ludolens.session import materialize
 
@@ -80,6 +81,18 @@ def genre_combinations(games: DataFrame, k: int = 10) -> DataFrame:
     return commonest(combinations, "combination", k).select("combination", "place", "games")
 
 
+def explore_genres(games: DataFrame, indie_only: bool, max_price: float, k: int = 10) -> DataFrame:
+    """The games up to a price by ``section``: their ``k`` largest primary genres, and all of their price bands."""
+    rows = analysis_rows(games).where(F.col("price_usd") <= max_price)
+    if indie_only:
+        rows = rows.where(indie.by_substring())
+    sections = [record(section="genre", item=F.col("primary_genre")), record(section="band", item=F.col("price_band"))]
+    figures = named(games=F.count("*"), avg_price=dollars(F.avg("cents")), avg_platforms=F.avg("platform_count"))
+    groups = fan_out(rows, sections, keep=["cents", "platform_count"]).groupBy("section", "item").agg(*figures)
+    ranked = top(groups, max(k, len(MARKET_BANDS.labels)), [F.desc("games"), "item"], per=["section"])
+    return ranked.where((F.col("section") == "band") | (F.col("place") <= k))
+
+
 def release_year_trends(games: DataFrame) -> DataFrame:
     """Per release year and primary genre: output, share of the year, mean price and growth on the year before."""
     dated = analysis_rows(games).withColumn("release_year", F.year(parse_release_date("release_date_text")))

@@ -4,7 +4,7 @@ The four dimensions are handled alike, so they are worked on stacked, with a ``d
 split into their own tables at the end.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from ludolens.functions.logic import is_true, named, or_else
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.numbering import number_rows
 from ludolens.operators.core.reshape import fan_out, record, union_all
-from ludolens.session import materialize
+from ludolens.session import materialize, side_by_side
 
 # Each list of the catalogue, which also names its name table, and its id column in the bridge table.
 DIMENSIONS = {
@@ -37,7 +37,7 @@ def normalized_games(games: DataFrame) -> DataFrame:
     return games.withColumns(derived).drop(*DIMENSIONS, "recommendation_score")
 
 
-def name_links(games: DataFrame, dimensions: Iterable[str] = DIMENSIONS, keep_empty: bool = False) -> DataFrame:
+def name_links(games: DataFrame, dimensions: Collection[str] = DIMENSIONS, keep_empty: bool = False) -> DataFrame:
     """One row per ``dimension``, ``app_id`` and distinct ``name``; ``is_primary`` if it heads the list."""
 
     def links(dimension: str) -> DataFrame:
@@ -78,19 +78,27 @@ def with_company_flags(names: DataFrame, major_companies: DataFrame | None) -> D
     return names.join(major_companies, "name", "left").select(*names.columns, *flags)
 
 
-def bridge_rows(links: DataFrame, names: DataFrame) -> DataFrame:
-    """The links with each name replaced by its ``name_id``."""
-    ids = names.select("dimension", "name", F.col("id").alias("name_id"), "uses")
-    resolved = lookup_join(links, ids, ["dimension", "name"], uses="uses")
-    return resolved.select("dimension", "app_id", "name_id", "is_primary")
+def bridge_rows(links: DataFrame, names: DataFrame, dimensions: Collection[str] = DIMENSIONS) -> dict[str, DataFrame]:
+    """Per dimension: its links, with each name replaced by its ``name_id``.
 
+    Each is looked up on its own, since the few genres can be broadcast where the many companies cannot.
+    """
+
+    def resolve(dimension: str) -> DataFrame:
+        own = F.col("dimension") == dimension
+        ids = names.where(own).select("name", F.col("id").alias("name_id"), "uses")
+        resolved = lookup_join(links.where(own), ids, ["name"], uses="uses")
+        return resolved.select("dimension", "app_id", "name_id", "is_primary")
 
-def stacked_names(model: Model, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+    return dict(zip(dimensions, side_by_side(links.sparkSession, resolve, dimensions), strict=True))
+
+
+def stacked_names(model: Model, dimensions: Collection[str] = DIMENSIONS) -> DataFrame:
     """The name tables as one, with a ``dimension`` column."""
     return union_all(model[dimension].withColumn("dimension", F.lit(dimension)) for dimension in dimensions)
 
 
-def stacked_bridges(model: Model, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+def stacked_bridges(model: Model, dimensions: Collection[str] = DIMENSIONS) -> DataFrame:
     """The bridge tables as one, with the columns of ``bridge_rows``."""
     return union_all(
         model[f"game_{dimension}"]
@@ -105,7 +113,7 @@ def missing_rows(
     major_companies: DataFrame | None = None,
     stored: Model | None = None,
     run: int = 1,
-    dimensions: Iterable[str] = DIMENSIONS,
+    dimensions: Collection[str] = DIMENSIONS,
 ) -> Model:
     """Per table of the model, the rows that ``stored`` lacks for these games: without one, the whole model."""
     rows, links = normalized_games(games), name_links(games, dimensions)
@@ -130,15 +138,13 @@ def _dimension_tables(
     major_companies: DataFrame | None = None,
     stored: Model | None = None,
     run: int = 1,
-    dimensions: Iterable[str] = DIMENSIONS,
+    dimensions: Collection[str] = DIMENSIONS,
 ) -> dict[str, DataFrame]:
     new_names = with_company_flags(names.where("is_new"), major_companies).withColumn("first_run", F.lit(run))
     tables = {}
-    for dimension in dimensions:
-        own = F.col("dimension") == dimension
+    for dimension, bridge in bridge_rows(links, names, dimensions).items():
         flags = [COMPANY_FLAGS[dimension]] if dimension in COMPANY_FLAGS else []
-        tables[dimension] = new_names.where(own).select("id", "name", *flags, "first_run")
-        bridge = bridge_rows(links.where(own), names.where(own))
+        tables[dimension] = new_names.where(F.col("dimension") == dimension).select("id", "name", *flags, "first_run")
         if stored:
             bridge = _missing_links(bridge, stacked_bridges(stored, [dimension]))
         ids = named(game_id=F.col("app_id"), **{DIMENSIONS[dimension]: F.col("name_id")})
@@ -156,9 +162,14 @@ def _missing_links(wanted: DataFrame, stored: DataFrame) -> DataFrame:
 
 def dangling_links(model: Model) -> DataFrame:
     """The ids that bridge rows point at although the ``target`` table lacks them, with the number of ``links``."""
-    targets = [record(target="games_normalized", id=F.col("app_id")), record(target=F.col("dimension"), id=F.col("name_id"))]
+    targets = [
+        record(target="games_normalized", id=F.col("app_id")),
+        record(target=F.col("dimension"), id=F.col("name_id")),
+    ]
     wanted = fan_out(stacked_bridges(model), targets).withColumn("is_link", F.lit(True))
     games = model["games_normalized"].select(*named(target=F.lit("games_normalized"), id=F.col("app_id")))
     names = stacked_names(model).select(F.col("dimension").alias("target"), "id")
-    counts = union_all([wanted, games, names]).groupBy("target", "id").agg(*named(links=F.count("is_link"), rows=F.count("*")))
+    # One aggregate over links and targets together takes the place of eight anti joins, and minds no hot name.
+    by_target = union_all([wanted, games, names]).groupBy("target", "id")
+    counts = by_target.agg(*named(links=F.count("is_link"), rows=F.count("*")))
     return counts.where(F.col("links") == F.col("rows")).drop("rows")

@@ -11,33 +11,30 @@ from ludolens.functions.pricing import DASHBOARD_TIERS, VIEW_CATEGORIES, dollars
 from ludolens.functions.ratings import rating_of_total
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.ranking import top
-from ludolens.operators.normalization.model import Model, stacked_bridges, stacked_names
+from ludolens.operators.normalization.model import DIMENSIONS, Model
+from ludolens.session import side_by_side
 
-PRIMARY_DIMENSIONS = ("genres", "developers", "publishers")
+# The dimensions that have a primary name, and what the analysis view calls their name table's columns.
+PRIMARY_COLUMNS = {
+    "genres": {"name": "primary_genre"},
+    "developers": {"name": "primary_developer", "is_indie": "developer_is_indie"},
+    "publishers": {"name": "primary_publisher"},
+}
 
 
 def game_analysis(model: Model) -> DataFrame:
     """One row per game: its normalised columns, primary names, rating and price category."""
 
-    def of(dimension: str, column: str) -> Column:
-        return F.max(F.when(F.col("dimension") == dimension, F.col(column)))
-
-    names = stacked_names(model, PRIMARY_DIMENSIONS).select("dimension", F.col("id").alias("name_id"), "name", "is_indie")
-    links = stacked_bridges(model, PRIMARY_DIMENSIONS).where("is_primary")
-    primaries = (
-        lookup_join(links, names, ["dimension", "name_id"])
-        .groupBy("app_id")
-        .agg(
-            *named(
-                primary_genre=of("genres", "name"),
-                primary_developer=of("developers", "name"),
-                developer_is_indie=of("developers", "is_indie"),
-                primary_publisher=of("publishers", "name"),
-            )
-        )
-    )
+    def primaries(dimension: str) -> DataFrame:
+        key, shown = DIMENSIONS[dimension], PRIMARY_COLUMNS[dimension]
+        links = model[f"game_{dimension}"].where("is_primary").select(F.col("game_id").alias("app_id"), key)
+        names = model[dimension].select("id", *shown).withColumnsRenamed({"id": key, **shown})
+        return lookup_join(links, names, [key]).drop(key)
+
     games = model["games_normalized"].where(is_game()).drop("detailed_description")
-    return games.join(primaries, "app_id", "left").withColumns(
+    for names in side_by_side(games.sparkSession, primaries, PRIMARY_COLUMNS):
+        games = games.join(names, "app_id", "left")
+    return games.withColumns(
         {
             "price_usd": dollars("price_final"),
             "platform_count": known_platform_count(),

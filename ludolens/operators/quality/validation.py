@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolens.functions.indie import MAJOR_PUBLISHERS
 from ludolens.functions.lists import any_mentions, length_of
 from ludolens.functions.logic import named, or_else
+from ludolens.functions.numbers import percent
 from ludolens.functions.pricing import dollars
 from ludolens.functions.ratings import filled_review_sum
 from ludolens.functions.text import trim_white_space
@@ -21,6 +22,8 @@ MAX_LENGTHS = {"name": 500, "short_description": 1000, "detailed_description": 5
 MIN_DESCRIPTION_LENGTH = 10
 EARLIEST_RELEASE_YEAR = 1990
 ANNOUNCED_YEARS_AHEAD = 2
+# A field with this many findings in one record is singled out in the advice.
+TROUBLED_FIELD_FINDINGS = 3
 _YEAR = r"(?<![\p{L}\p{N}_])(?:19|20)[0-9]{2}(?![\p{L}\p{N}_])"
 
 
@@ -106,9 +109,8 @@ def validate_game_schema(games: DataFrame) -> DataFrame:
     )
 
 
-def schema_rules() -> list[Rule]:
+def schema_rules(failed: Column) -> list[Rule]:
     """Exactly one of these applies to every record, so that each has a result to be scored by."""
-    failed = _failed_fields()
     return [
         Rule("schema_valid", "schema", "info", "The record fits the schema.", failed == ""),
         Rule("schema_invalid", "schema", "error", "Some fields break the schema.", failed != "", failed),
@@ -133,7 +135,9 @@ def consistency_rules() -> list[Rule]:
     shared = F.col("shared_names")
 
     def short_text(field: str) -> Rule:
-        short = F.length(field).between(1, MIN_DESCRIPTION_LENGTH - 1)
+        # A code point takes at most four bytes, so longer texts need not be counted.
+        few_bytes = F.octet_length(field) < 4 * MIN_DESCRIPTION_LENGTH
+        short = few_bytes & F.length(field).between(1, MIN_DESCRIPTION_LENGTH - 1)
         return Rule("short_text", field, "warning", "The description is too short to be real.", short, F.length(field))
 
     return [
@@ -183,8 +187,8 @@ def game_plausibility_issues(games: DataFrame, current_year: int) -> DataFrame:
 
 def all_results(games: DataFrame, current_year: int) -> DataFrame:
     """Every result of every rule, at least one per app."""
-    rules = [*schema_rules(), *consistency_rules(), *plausibility_rules(current_year)]
-    return apply_rules(with_shared_names(games), rules)
+    rules = [*schema_rules(F.col("failed")), *consistency_rules(), *plausibility_rules(current_year)]
+    return apply_rules(with_shared_names(games).withColumn("failed", _failed_fields()), rules)
 
 
 def record_summaries(results: DataFrame) -> DataFrame:
@@ -200,3 +204,32 @@ def record_summaries(results: DataFrame) -> DataFrame:
             fix_errors=counts["error"] > 0,
         ),
     )
+
+
+def record_advice(results: DataFrame) -> DataFrame:
+    """Per app that needs repair: the messages of its critical findings, and the steps that would repair it."""
+    critical = F.col("severity") == "critical"
+    fields = results.groupBy("app_id", "field_name").agg(
+        *named(
+            findings=F.count("*"),
+            errors=F.count_if(F.col("severity") == "error"),
+            messages=F.collect_list(F.when(critical, F.concat_ws(": ", "field_name", "message"))),
+        )
+    )
+    rework = F.when(F.col("findings") >= TROUBLED_FIELD_FINDINGS, F.format_string("Rework %s.", "field_name"))
+    messages = F.sort_array(F.flatten(F.collect_list("messages")))
+    general = F.array(
+        F.when(F.size(messages) > 0, "Fill in the required fields."),
+        F.when(F.sum("errors") > 0, "Correct the errors."),
+    )
+    steps = F.concat(F.array_compact(general), F.sort_array(F.collect_list(rework)))
+    advised = fields.groupBy("app_id").agg(*named(critical_messages=messages, advice=steps))
+    return advised.where(F.size("advice") > 0)
+
+
+def rule_counts(results: DataFrame) -> DataFrame:
+    """Per rule and field: the number of apps that it applies to, and their ``share`` of all apps in percent."""
+    counts = results.groupBy("rule", "field_name", "severity").agg(F.count("*").alias("apps"))
+    # Every app has exactly one schema result, and the window holds one row per rule.
+    all_apps = F.sum(F.when(F.col("field_name") == "schema", F.col("apps"))).over(Window.partitionBy())
+    return counts.withColumn("share", percent("apps", all_apps))

@@ -165,6 +165,7 @@ def replay_limits(minutes: DataFrame, policy: LimitPolicy) -> DataFrame:
     steps = minutes.withColumns(health).withColumns(
         {"tenths": policy.factor_in_tenths(), "minute_start": F.unix_micros("minute_start")}
     )
-    schema = StructType([*steps.schema, StructField("old_limit", IntegerType()), StructField("new_limit", IntegerType())])
-    walked = steps.repartition("collector_id").sortWithinPartitions("collector_id", "minute_start").mapInPandas(walk, schema)
+    limits = [StructField(name, IntegerType()) for name in ("old_limit", "new_limit")]
+    in_order = steps.repartition("collector_id").sortWithinPartitions("collector_id", "minute_start")
+    walked = in_order.mapInPandas(walk, StructType([*steps.schema, *limits]))
     return walked.withColumn("minute_start", F.timestamp_micros("minute_start")).drop("opening_limit", "tenths")

@@ -17,7 +17,8 @@ batches AS (
     SELECT batch AS batch_no, count(*) AS processed, count(*) FILTER (WHERE outcome = 'collected') AS collected
     FROM pending GROUP BY batch),
 progress AS (
-    SELECT *, (sum(processed) OVER so_far)::BIGINT AS total_processed, (sum(collected) OVER so_far)::BIGINT AS total_collected
+    SELECT *, (sum(processed) OVER so_far)::BIGINT AS total_processed,
+        (sum(collected) OVER so_far)::BIGINT AS total_collected
     FROM batches WINDOW so_far AS (ORDER BY batch_no))
 SELECT *, total_collected / 1000 * 100 AS completion_rate FROM progress
 WHERE batch_no <= coalesce((SELECT min(batch_no) FROM progress WHERE total_collected >= 1000), batch_no)"""

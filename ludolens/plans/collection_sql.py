@@ -101,6 +101,7 @@ FROM games ANTI JOIN applied USING (app_id)"""
 
 APPEND_REVIEW_SNAPSHOTS = f"""
 WITH {REVIEWS}
-SELECT fetch_id, (SELECT coalesce(max(id), 0) FROM game_reviews) + row_number() OVER (ORDER BY fetched_at, fetch_id) AS id,
+SELECT fetch_id,
+    (SELECT coalesce(max(id), 0) FROM game_reviews) + row_number() OVER (ORDER BY fetched_at, fetch_id) AS id,
     app_id, total_positive, total_negative, total_reviews, review_score, review_score_desc, fetched_at AS created_at
 FROM reviews SEMI JOIN games USING (app_id)"""

@@ -18,7 +18,8 @@ from ludolens.plans.shared_sql import (
 
 _SHOWN = f"""
 shown AS (
-    SELECT *, coalesce(is_free, false) AS free, price_final / 100 AS price, coalesce(genres[1], 'Unknown') AS primary_genre,
+    SELECT *, coalesce(is_free, false) AS free, price_final / 100 AS price,
+        coalesce(genres[1], 'Unknown') AS primary_genre,
         coalesce(positive_reviews, 0)::BIGINT AS positives, positives + coalesce(negative_reviews, 0) AS reviews,
         CASE WHEN reviews > 0 THEN positives / reviews END AS liked,
         CASE WHEN is_free THEN 1 ELSE {PAID_TIER} END AS category_order,
@@ -29,7 +30,8 @@ selected AS (SELECT * FROM shown WHERE price_final BETWEEN 0 AND 5000 OR free)""
 _NEWEST = f"{ANALYSED}, newest AS (SELECT * FROM analysed ORDER BY created_at DESC NULLS LAST, app_id LIMIT 1000)"
 
 _ENTRIES = f"""
-files AS (SELECT file_id, {elements("document")} AS items FROM (SELECT *, {DOCUMENT} AS document FROM standalone_files)),
+files AS (
+    SELECT file_id, {elements("document")} AS items FROM (SELECT *, {DOCUMENT} AS document FROM standalone_files)),
 typed AS (
     SELECT file_id, entry_no, entry->>'$.name' AS name, {texts("entry", "genres")} AS genres,
         CASE WHEN json_type(entry, '$.price') = 'DOUBLE' OR regexp_full_match(entry->>'$.price', '-?[0-9]+([.][0-9]+)?')
@@ -44,12 +46,14 @@ entries AS (
 placed AS (SELECT * FROM entries WHERE release_year IS NOT NULL AND price >= 0)"""
 
 _HEADLINES = f"""count(*) AS games, avg(price) AS avg_price, coalesce(sum(reviews), 0)::BIGINT AS total_reviews,
-    avg(score) AS avg_score, {count_where("successful")} AS successful_games, {percent_where("successful")} AS success_rate"""
+    avg(score) AS avg_score, {count_where("successful")} AS successful_games,
+    {percent_where("successful")} AS success_rate"""
 
 
 def _histogram(values: str, bins: int, unit: str, counts: str) -> str:
     return f"""
-spanned AS (SELECT *, min(value) OVER () AS low, max(value) OVER () - low AS span FROM ({values}) WHERE value IS NOT NULL),
+spanned AS (
+    SELECT *, min(value) OVER () AS low, max(value) OVER () - low AS span FROM ({values}) WHERE value IS NOT NULL),
 bins AS (SELECT low, span, unnest(range(if(span = 0, 1, {bins}))) AS bin FROM (SELECT DISTINCT low, span FROM spanned)),
 binned AS (
     SELECT * EXCLUDE (low, span), least(coalesce(floor((value - low) * {bins} / nullif(span, 0)), 0), {bins - 1}) AS bin
@@ -75,7 +79,8 @@ SELECT count(*) AS total_games, {count_where("free")} AS free_games, {count_wher
     avg(price) FILTER (WHERE price > 0) AS avg_price, coalesce(150 * avg_price, 0) AS avg_price_jpy,
     (SELECT coalesce(list(primary_genre ORDER BY size DESC, primary_genre)[:10], []) FROM sizes) AS top_genres,
     CASE WHEN reviewed_ratio > 70 THEN 'lively' WHEN reviewed_ratio > 50 THEN 'normal' ELSE 'quiet' END AS activity,
-    CASE WHEN avg_price < 10 THEN 'low' WHEN avg_price < 20 THEN 'mid' WHEN avg_price >= 20 THEN 'high' END AS price_level,
+    CASE WHEN avg_price < 10 THEN 'low' WHEN avg_price < 20 THEN 'mid'
+        WHEN avg_price >= 20 THEN 'high' END AS price_level,
     CASE WHEN free_ratio > 20 THEN 'many' WHEN free_ratio > 10 THEN 'moderate' ELSE 'few' END AS free_level
 FROM shown"""
 
@@ -134,12 +139,14 @@ FROM (SELECT *, unnest(['all', 'genre']) AS scope, unnest(['', primary_genre]) A
 WHERE genre <> 'Indie' GROUP BY scope, genre"""
 
 DASHBOARD_PRICE_HISTOGRAM = f"""
-WITH {_SHOWN}, {_histogram("SELECT 1.5::DOUBLE * price_final AS value FROM selected", 20, "jpy", "count(value) AS games")}"""
+WITH {_SHOWN},
+{_histogram("SELECT 1.5::DOUBLE * price_final AS value FROM selected", 20, "jpy", "count(value) AS games")}"""
 
 NEWEST_GAMES_DASHBOARD = f"""
 WITH {_NEWEST}
 SELECT selection, count(*) AS games, {percent_where("has_indie_genre")} AS indie_ratio,
-    coalesce(avg(price) FILTER (WHERE price > 0), 0) AS avg_price, median(price) FILTER (WHERE price > 0) AS median_price,
+    coalesce(avg(price) FILTER (WHERE price > 0), 0) AS avg_price,
+    median(price) FILTER (WHERE price > 0) AS median_price,
     avg(platforms) AS avg_platforms, {percent_where("windows")} AS windows_rate, {percent_where("mac")} AS mac_rate,
     {percent_where("linux")} AS linux_rate,
     indie_ratio > 50 AS indie_led, avg_price < 10 AS low_priced, windows_rate > 90 AS windows_needed
@@ -160,7 +167,8 @@ sizes AS (
     WHERE genre IS NOT NULL GROUP BY ALL),
 leaders AS (SELECT release_year, list(genre ORDER BY size DESC, genre)[:10] AS genres FROM sizes GROUP BY release_year)
 SELECT years.*, coalesce(genres, []) AS top_genres
-FROM (SELECT release_year, {_HEADLINES} FROM placed GROUP BY release_year) AS years LEFT JOIN leaders USING (release_year)"""
+FROM (SELECT release_year, {_HEADLINES} FROM placed GROUP BY release_year) AS years
+LEFT JOIN leaders USING (release_year)"""
 
 STANDALONE_PERIOD_OVERVIEW = f"WITH {_ENTRIES} SELECT {_HEADLINES} FROM placed"
 

@@ -19,7 +19,8 @@ FROM exported"""
 
 IMPORT_EXPORT_REPLACE_INDIE = f"""
 WITH {EXPORTED}, kept AS (SELECT * FROM games WHERE NOT {EXACT_INDIE})
-SELECT app_id, 'kept' AS origin, name, type, is_free, price_final, genres, positive_reviews, negative_reviews, total_reviews
+SELECT app_id, 'kept' AS origin, name, type, is_free, price_final, genres, positive_reviews, negative_reviews,
+    total_reviews
 FROM kept
 UNION ALL
 SELECT app_id, 'imported', name, type, is_free, price_final, genres, positive_reviews, negative_reviews, total_reviews
@@ -61,4 +62,5 @@ SELECT doc_id, {number("document", "app_id")} AS app_id, document->>'$.name' AS
 FROM parsed"""
 
 COPY_GAMES_THROUGH_DATABASE = """
-SELECT app_id, name, is_free, price_final, total_reviews, release_date_text, created_at FROM games WHERE type = 'game'"""
+SELECT app_id, name, is_free, price_final, total_reviews, release_date_text, created_at
+FROM games WHERE type = 'game'"""

@@ -1,11 +1,12 @@
 """The landed JSON tables, read and parsed.
 
-A job that needs a parsed table twice, say for its result and its rejects, materializes it rather than
-parsing it again.
+Parsing is the dearest step of any job that reads them. A job that needs a parsed table twice, say for its
+result and its rejects, therefore materializes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolens.session import spread
 from ludolens.sources.app_lists import parse_pages
 from ludolens.sources.exports import parse_exports
 from ludolens.sources.responses import parse_details, parse_reviews
@@ -13,31 +14,35 @@ from ludolens.sources.standalone import parse_standalone
 from ludolens.sources.tables import read_table
 
 
+def _bodies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, table))
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed pages of the app list."""
-    return parse_pages(read_table(spark, data_dir, "app_lists"))
+    return parse_pages(_bodies(spark, data_dir, "app_lists"))
 
 
 def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened details responses, repeated deliveries included."""
-    return parse_details(read_table(spark, data_dir, "detail_payloads"))
+    return parse_details(_bodies(spark, data_dir, "detail_payloads"))
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed review responses, repeated deliveries included."""
-    return parse_reviews(read_table(spark, data_dir, "review_payloads"))
+    return parse_reviews(_bodies(spark, data_dir, "review_payloads"))
 
 
 def read_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed review responses without their review texts."""
-    return read_reviews(spark, data_dir).drop("reviews")
+    return parse_reviews(_bodies(spark, data_dir, "review_payloads"), with_texts=False)
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed export files."""
-    return parse_exports(read_table(spark, data_dir, "export_files"))
+def read_exports(spark: SparkSession, data_dir: str, fields: dict[str, str] | None = None) -> DataFrame:
+    """The parsed export files, with the given or all fields of their entries."""
+    return parse_exports(_bodies(spark, data_dir, "export_files"), fields)
 
 
 def read_standalone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed data files of the standalone dashboard."""
-    return parse_standalone(read_table(spark, data_dir, "standalone_files"))
+    return parse_standalone(_bodies(spark, data_dir, "standalone_files"))

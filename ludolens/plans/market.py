@@ -1,7 +1,5 @@
 """Market jobs: the size and structure of the market, its trends, and the companies in it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolens.operators.market import (
@@ -17,33 +15,50 @@ from ludolens.operators.market import (
     trends,
 )
 from ludolens.plans.reporting import write_report
+from ludolens.session import materialize
 from ludolens.sources.tables import read_games, read_table
 from ludolens.sources.warehouse import Warehouse
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.analysis_rows(read_games(spark, data_dir))
+
+
 def market_summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the overview, genre, price, platform and developer tables, and return a verdict on each."""
-    games = read_games(spark, data_dir)
     sections = {
-        "overview": partial(structure.market_overview, games),
-        "genres": partial(structure.genre_price_profile, games),
-        "prices": partial(structure.price_band_crosstab, games),
-        "platforms": partial(structure.platform_mix, games),
-        "developers": partial(developers.developer_ecosystem, games),
+        "overview": structure.market_overview,
+        "genres": structure.genre_price_profile,
+        "prices": structure.price_band_crosstab,
+        "platforms": structure.platform_mix,
+        "developers": developers.developer_ecosystem,
     }
-    return write_report(Warehouse(spark, output_dir), "market_summary", sections, findings.market_verdicts)
+    rows = materialize(enrichment.structure_columns(_rows(spark, data_dir)))
+    return write_report(Warehouse(spark, output_dir), "market_summary", rows, sections, findings.market_verdicts)
 
 
 def market_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the genre, price, size and success analyses as one report, and return its headline findings."""
-    games = read_games(spark, data_dir)
     sections = {
-        "genres": partial(trends.genre_trends, games),
-        "prices": partial(trends.price_range_trends, games),
-        "size": partial(trends.market_size, games),
-        "tiers": partial(success.success_tiers, games),
+        "genres": trends.genre_trends,
+        "prices": trends.price_range_trends,
+        "size": trends.market_size,
+        "tiers": success.success_tiers,
     }
-    return write_report(Warehouse(spark, output_dir), "market_trend", sections, findings.trend_findings)
+    warehouse, games = Warehouse(spark, output_dir), read_games(spark, data_dir)
+    return write_report(warehouse, "market_trend", games, sections, findings.trend_findings)
+
+
+def indie_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indie market at a glance: its budget share, usual price range, leading genre and platform reach."""
+    return structure.indie_key_figures(_rows(spark, data_dir))
+
+
+def explore_genres(
+    spark: SparkSession, data_dir: str, indie_only: bool = True, max_price: float = 50, k: int = 10
+) -> DataFrame:
+    """The largest primary genres and the price bands of the games up to a price in dollars."""
+    return trends.explore_genres(read_games(spark, data_dir), indie_only, max_price, k)
 
 
 def enrich_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +68,7 @@ def enrich_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indie games, other games and the whole market compared by size, paid prices and platforms."""
-    return structure.market_overview(read_games(spark, data_dir))
+    return structure.market_overview(_rows(spark, data_dir))
 
 
 def market_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +78,12 @@ def market_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary genres of indie games ranked by size, with market share, prices and free games."""
-    return structure.genre_price_profile(read_games(spark, data_dir))
+    return structure.genre_price_profile(_rows(spark, data_dir))
 
 
 def genre_indie_platform_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each primary genre is indie, and which platforms its indie games support."""
-    return structure.genre_indie_platform_rates(read_games(spark, data_dir))
+    return structure.genre_indie_platform_rates(_rows(spark, data_dir))
 
 
 def genre_trends(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
@@ -83,12 +98,12 @@ def genre_combinations(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def price_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """How indie and other games are spread over the price bands."""
-    return structure.price_band_crosstab(read_games(spark, data_dir))
+    return structure.price_band_crosstab(_rows(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Paid indie and other games counted in equal price bins."""
-    return structure.price_histogram(read_games(spark, data_dir), bins)
+    return structure.price_histogram(_rows(spark, data_dir), bins)
 
 
 def price_range_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +113,7 @@ def price_range_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many platforms indie games support, in which combinations and at what prices."""
-    return structure.platform_mix(read_games(spark, data_dir))
+    return structure.platform_mix(_rows(spark, data_dir))
 
 
 def release_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +133,12 @@ def indie_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def developer_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indie developer ranked by number of games, with their mean price."""
-    return developers.developer_portfolios(read_games(spark, data_dir))
+    return developers.developer_portfolios(_rows(spark, data_dir))
 
 
 def developer_ecosystem(spark: SparkSession, data_dir: str) -> DataFrame:
     """How indie output is spread over one-game, active and prolific developers."""
-    return developers.developer_ecosystem(read_games(spark, data_dir))
+    return developers.developer_ecosystem(_rows(spark, data_dir))
 
 
 def most_active_developers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -40,6 +40,27 @@ SELECT topic, value, CASE WHEN value IS NOT NULL THEN CASE topic
     ELSE if(value < 20, 'dispersed', 'led_by_few') END END AS verdict
 FROM topics"""
 
+INDIE_KEY_FIGURES = f"""
+WITH {ANALYSED},
+indie AS (SELECT *, CASE WHEN price > 0 THEN price END AS paid FROM analysed WHERE is_indie),
+leader AS (SELECT primary_genre, count(*) AS games FROM indie GROUP BY ALL ORDER BY games DESC, primary_genre LIMIT 1)
+SELECT count(*) AS games, {percent_where("price < 5")} AS budget_share,
+    {percent_where("platforms >= 2")} AS multi_platform_rate,
+    quantile_cont(paid, 0.25) AS q25_price, quantile_cont(paid, 0.5) AS median_price,
+    quantile_cont(paid, 0.75) AS q75_price, count(DISTINCT primary_genre) AS genres,
+    (SELECT primary_genre FROM leader) AS top_genre,
+    100 * (SELECT games FROM leader) / nullif(count(*), 0) AS top_genre_share
+FROM indie"""
+
+EXPLORE_GENRES = f"""
+WITH {ANALYSED},
+items AS (
+    SELECT unnest(['genre', 'band']) AS section, unnest([primary_genre, price_band]) AS item, price, platforms
+    FROM analysed WHERE has_indie_genre AND price <= 50)
+SELECT section, item, count(*) AS games, avg(price) AS avg_price, avg(platforms) AS avg_platforms,
+    (row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, item))::INT AS place
+FROM items GROUP BY section, item QUALIFY place <= 10"""
+
 ENRICH_GAMES = f"""
 WITH {ANALYSED}
 SELECT app_id, price AS price_usd, price_band, is_indie, primary_genre, primary_developer, platforms AS platform_count,
@@ -51,11 +72,13 @@ FROM analysed"""
 MARKET_OVERVIEW = f"""
 WITH {ANALYSED},
 segments AS (
-    SELECT * REPLACE (CASE WHEN price > 0 THEN price END AS price), unnest(['all', if(is_indie, 'indie', 'other')]) AS segment
+    SELECT * REPLACE (CASE WHEN price > 0 THEN price END AS price),
+        unnest(['all', if(is_indie, 'indie', 'other')]) AS segment
     FROM analysed)
 SELECT segment, count(*) AS games, 100 * count(*) / (SELECT count(*) FROM analysed) AS share,
     count(price) AS paid_games, {_PRICE_FIGURES},
-    {percent_where("windows")} AS windows_rate, {percent_where("mac")} AS mac_rate, {percent_where("linux")} AS linux_rate,
+    {percent_where("windows")} AS windows_rate, {percent_where("mac")} AS mac_rate,
+    {percent_where("linux")} AS linux_rate,
     avg(platforms) AS avg_platforms, {percent_where("platforms >= 2")} AS multi_platform_rate
 FROM segments GROUP BY segment"""
 
@@ -82,8 +105,10 @@ GENRE_INDIE_PLATFORM_RATES = f"""
 WITH {ANALYSED}
 SELECT primary_genre, count(*) AS games, {count_where("is_indie")} AS indie_games,
     {percent_where("is_indie")} AS indie_rate, avg(price) AS avg_price, avg(platforms) AS avg_platforms,
-    avg(100 * windows::INT) FILTER (WHERE is_indie) AS windows_rate, avg(100 * mac::INT) FILTER (WHERE is_indie) AS mac_rate,
-    avg(100 * linux::INT) FILTER (WHERE is_indie) AS linux_rate, avg(platforms) FILTER (WHERE is_indie) AS indie_avg_platforms
+    avg(100 * windows::INT) FILTER (WHERE is_indie) AS windows_rate,
+    avg(100 * mac::INT) FILTER (WHERE is_indie) AS mac_rate,
+    avg(100 * linux::INT) FILTER (WHERE is_indie) AS linux_rate,
+    avg(platforms) FILTER (WHERE is_indie) AS indie_avg_platforms
 FROM analysed GROUP BY primary_genre"""
 
 GENRE_TRENDS = f"""
@@ -99,7 +124,8 @@ MARKET_TREND_REPORT = f"""
 UNION ALL SELECT unnest(['indie_ratio', 'avg_price']), NULL, unnest([indie_ratio, avg_price])
     FROM ({MARKET_SIZE}) WHERE total_games > 0
 UNION ALL SELECT 'free_games', NULL, count(*) FROM games WHERE type = 'game' AND price_final = 0 HAVING count(*) > 0
-UNION ALL SELECT 'successful_price', NULL, avg(avg_price) FROM ({SUCCESS_TIERS}) WHERE tier_order <= 2 HAVING count(*) > 0"""
+UNION ALL SELECT 'successful_price', NULL, avg(avg_price)
+FROM ({SUCCESS_TIERS}) WHERE tier_order <= 2 HAVING count(*) > 0"""
 
 GENRE_COMBINATIONS = f"""
 SELECT combination, (row_number() OVER (ORDER BY count(*) DESC, combination))::INT AS place, count(*) AS games
@@ -198,10 +224,12 @@ WITH indie AS (
             || ['category ' || name FOR name IN coalesce(categories, []) IF name <> '']) AS traits
     FROM (SELECT * EXCLUDE (name) FROM games) WHERE type = 'game' AND {EXACT_INDIE}),
 pairs AS (
-    SELECT game.app_id, rival.app_id AS rival_id, rival.total_reviews, len(list_intersect(game.traits, rival.traits)) AS shared,
+    SELECT game.app_id, rival.app_id AS rival_id, rival.total_reviews,
+        len(list_intersect(game.traits, rival.traits)) AS shared,
         shared / (len(game.traits) + len(rival.traits) - shared) AS similarity
     FROM indie AS game JOIN indie AS rival ON game.market = rival.market AND game.app_id <> rival.app_id)
 SELECT app_id,
-    (row_number() OVER (PARTITION BY app_id ORDER BY similarity DESC, total_reviews DESC NULLS LAST, rival_id))::INT AS place,
+    (row_number() OVER (PARTITION BY app_id ORDER BY similarity DESC, total_reviews DESC NULLS LAST, rival_id))::INT
+        AS place,
     rival_id, similarity
 FROM pairs QUALIFY place <= 5"""

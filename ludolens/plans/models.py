@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def predict_game_success(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a game's chance of success from its price, platforms, genres and companies, and score every game."""
+    """Learn a game's chance of success from its price, platforms, genres and categories, and score every game."""
     examples = success.examples(read_games(spark, data_dir))
     columns = ("app_id", "held_out", "successful", "probability")
     return _train_and_score(Warehouse(spark, output_dir), "success", examples, success.pipeline, columns)
@@ -41,8 +41,15 @@ def estimate_game_owners(spark: SparkSession, data_dir: str, output_dir: str | N
     """Learn a game's number of owners from its reviews, players and price, and estimate it for every entry."""
     examples = owners.examples(standalone_entries(read_standalone(spark, data_dir)))
     columns = ("file_id", "entry_no", "held_out", "owners", "predicted_owners")
-    warehouse = Warehouse(spark, output_dir)
-    return _train_and_score(warehouse, "owners", examples, owners.pipeline, columns, owners.with_prediction, owners.quality)
+    return _train_and_score(
+        Warehouse(spark, output_dir),
+        "owners",
+        examples,
+        owners.pipeline,
+        columns,
+        score=owners.with_prediction,
+        assess=owners.quality,
+    )
 
 
 def cluster_market_positions(
@@ -89,8 +96,7 @@ def _train_and_score(
     else:
         log.warning("There are no labelled rows to learn %s from, so every row gets the same score.", name)
     with warehouse.commit() as commit:
-        scores = Write(f"{name}_scores", score(model, examples).select(*columns, "label"))
-        scored = commit.write(scores)[scores.table]
-        commit.write(Write(f"{name}_quality", assess(scored)))
+        scored = commit.put(f"{name}_scores", score(model, examples).select(*columns, "label"))
+        commit.put(f"{name}_quality", assess(scored))
         commit.set_mark(f"{name}_model", path)
     return scored.select(*columns)

@@ -1,7 +1,7 @@
 """Normalisation jobs: migrating the wide catalogue into the normalised tables, and the views on them."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ludolens.operators.collection import exchange
 from ludolens.operators.collection.collector import REVIEW_TOTALS
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.merge import upsert
-from ludolens.operators.core.reshape import row_counts
+from ludolens.operators.core.reshape import row_counts, union_all
 from ludolens.operators.normalization import model as normalized
 from ludolens.operators.normalization import views
 from ludolens.operators.normalization.model import MODEL_TABLES, Model
@@ -45,7 +45,7 @@ def build_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_game_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's links to its genres, developers, publishers and categories by id, with the primary one marked."""
     links = normalized.name_links(read_games(spark, data_dir))
-    return normalized.bridge_rows(links, normalized.assign_ids(links))
+    return union_all(normalized.bridge_rows(links, normalized.assign_ids(links)).values())
 
 
 def migrate(
@@ -135,7 +135,7 @@ def refresh_normalized_games(
 
 def game_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``game_analysis_view``: each game with its primary names, rating and price category."""
-    model = _model(spark, data_dir, views.PRIMARY_DIMENSIONS)
+    model = _model(spark, data_dir, views.PRIMARY_COLUMNS)
     return _publish(views.game_analysis(model), "game_analysis_view").select(
         "app_id",
         "name",
@@ -175,15 +175,15 @@ def alphabetical_genre_leaders(spark: SparkSession, data_dir: str, k: int = 10)
     return views.most_rated_genres(views.alphabetical_analysis(read_games(spark, data_dir)), k)
 
 
-def _model(spark: SparkSession, data_dir: str, dimensions: Iterable[str]) -> Model:
+def _model(spark: SparkSession, data_dir: str, dimensions: Collection[str]) -> Model:
     """The normalised tables of ``data_dir`` if it is a migrated warehouse, else the needed ones built now."""
     warehouse = Warehouse(spark, data_dir)
     if all(table in warehouse for table in MODEL_TABLES):
         return {table: warehouse.read(table) for table in MODEL_TABLES}
     companies = read_table(spark, data_dir, "major_companies") if "developers" in dimensions else None
     model = normalized.missing_rows(read_games(spark, data_dir), companies, dimensions=dimensions)
-    bridges = [f"game_{dimension}" for dimension in dimensions]
-    return {**model, **dict(zip(bridges, materialize_all(*(model[table] for table in bridges)), strict=True))}
+    bridges = {table: rows for table, rows in model.items() if table.startswith("game_")}
+    return {**model, **dict(zip(bridges, materialize_all(*bridges.values()), strict=True))}
 
 
 def _publish(rows: DataFrame, view: str) -> DataFrame:

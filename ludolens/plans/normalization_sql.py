@@ -58,7 +58,8 @@ SELECT app_id, 'updated' AS action, games.name, older.type, older.is_free, older
 FROM games JOIN first_exported AS older USING (app_id)
 UNION ALL SELECT app_id, 'inserted', name, type, is_free, price_final, positive_reviews, negative_reviews, total_reviews
 FROM games ANTI JOIN first_exported USING (app_id)
-UNION ALL SELECT app_id, 'unchanged', name, type, is_free, price_final, positive_reviews, negative_reviews, total_reviews
+UNION ALL SELECT app_id, 'unchanged', name, type, is_free, price_final, positive_reviews, negative_reviews,
+    total_reviews
 FROM first_exported ANTI JOIN games USING (app_id)"""
 
 GAME_ANALYSIS_VIEW = f"""
@@ -85,7 +86,8 @@ FROM (SELECT *, unnest(list_distinct(genres)) AS genre FROM games) WHERE genre <
 UNION ALL SELECT 'market', '', {_GAME_FIGURES} FROM games WHERE type = 'game'"""
 
 ALPHABETICAL_GENRE_VIEW = f"""
-SELECT app_id, name, price_final / 100 AS price_usd, total_reviews, positive_reviews / nullif(total_reviews, 0) AS rating,
+SELECT app_id, name, price_final / 100 AS price_usd, total_reviews,
+    positive_reviews / nullif(total_reviews, 0) AS rating,
     coalesce(list_min(list_filter(genres, lambda genre: genre <> '')), 'Unknown') AS primary_genre,
     {YEN_LABELS}[CASE WHEN price_final = 0 THEN 1 ELSE {PAID_TIER} END] AS price_category
 FROM games"""

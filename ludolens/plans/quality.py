@@ -10,12 +10,11 @@ from ludolens.operators.core.reshape import union_all
 from ludolens.operators.market.developers import most_active_developers
 from ludolens.operators.quality import integrity, profile, responses, status, validation
 from ludolens.plans import DEFAULT_AS_OF
-from ludolens.plans.inputs import read_details
+from ludolens.plans.inputs import read_details, read_exports
 from ludolens.plans.reporting import write_report
-from ludolens.sources.exports import parse_exports
 from ludolens.sources.rejects import usable
 from ludolens.sources.tables import read_games, read_table
-from ludolens.sources.warehouse import Warehouse, Write, replace
+from ludolens.sources.warehouse import Warehouse, replace
 
 DEFAULT_YEAR = datetime.fromisoformat(DEFAULT_AS_OF).year
 
@@ -32,13 +31,13 @@ def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the basic, distribution and freshness figures as one report, and return its findings with advice."""
-    games = read_games(spark, data_dir)
     sections = {
-        "basic": partial(profile.quality_basic_score, games),
-        "distribution": partial(profile.quality_distribution, games),
-        "freshness": partial(profile.quality_freshness, games, as_of),
+        "basic": profile.quality_basic_score,
+        "distribution": profile.quality_distribution,
+        "freshness": partial(profile.quality_freshness, as_of=as_of),
     }
-    return write_report(Warehouse(spark, output_dir), "quality", sections, profile.quality_findings)
+    warehouse, games = Warehouse(spark, output_dir), read_games(spark, data_dir)
+    return write_report(warehouse, "quality", games, sections, profile.quality_findings)
 
 
 def catalogue_status_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,18 +107,31 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check JSON exports before an import for repeated app ids, missing values and numbers that are not numbers."""
-    files = parse_exports(read_table(spark, data_dir, "export_files"), dict.fromkeys(integrity.AUDITED_FIELDS, "variant"))
+    files = read_exports(spark, data_dir, fields=dict.fromkeys(integrity.AUDITED_FIELDS, "variant"))
     return integrity.audit_number_fields(files.select(F.explode("entries").alias("entry")).select("entry.*"))
 
 
 def validate_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, current_year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Apply every rule to every app, store ``validation_issues`` and ``validation_summaries``, and return the latter."""
+    """Apply every rule to every app, and return each one's score.
+
+    The findings are stored in ``validation_issues`` and the scores in ``validation_summaries``.
+    """
     results = validation.all_results(read_games(spark, data_dir), current_year)
     with Warehouse(spark, output_dir).commit() as commit:
-        issues = commit.write(Write("validation_issues", results))["validation_issues"]
-        return commit.write(Write("validation_summaries", validation.record_summaries(issues)))["validation_summaries"]
+        issues = commit.put("validation_issues", results)
+        return commit.put("validation_summaries", validation.record_summaries(issues))
+
+
+def validation_advice(spark: SparkSession, data_dir: str, current_year: int = DEFAULT_YEAR) -> DataFrame:
+    """The records that need repair, each with its critical messages and what to do about it."""
+    return validation.record_advice(validation.all_results(read_games(spark, data_dir), current_year))
+
+
+def validation_rule_counts(spark: SparkSession, data_dir: str, current_year: int = DEFAULT_YEAR) -> DataFrame:
+    """How many apps each validation rule finds, which shows where cleaning pays most."""
+    return validation.rule_counts(validation.all_results(read_games(spark, data_dir), current_year))
 
 
 def validate_game_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ FROM (
     SELECT count(*) AS total_games, count(DISTINCT app_id) AS unique_app_ids,
         {count_where("name IS NULL OR name = ''")} AS missing_names, {count_where("genres IS NULL")} AS missing_genres,
         {count_where("developers IS NULL")} AS missing_developers, {count_where("len(genres) = 0")} AS empty_genres,
-        {count_where("len(developers) = 0")} AS empty_developers, {count_where("price_final IS NULL")} AS missing_prices,
+        {count_where("len(developers) = 0")} AS empty_developers,
+        {count_where("price_final IS NULL")} AS missing_prices,
         {count_where("price_final < 0")} AS negative_prices, {count_where("price_final > 10000")} AS extreme_prices,
         {count_where("positive_reviews IS NULL")} AS missing_positive,
         {count_where("negative_reviews IS NULL")} AS missing_negative,
@@ -96,7 +97,8 @@ _TEXTS = ("name", "type", "detailed_description", "short_description", "price_cu
 
 COLUMN_COMPLETENESS = f"""
 WITH sizes AS (
-    SELECT len(COLUMNS({list(_TEXTS + LISTS)})), len(COLUMNS(* EXCLUDE ({", ".join(_TEXTS + LISTS)}))::VARCHAR) FROM games),
+    SELECT len(COLUMNS({list(_TEXTS + LISTS)})), len(COLUMNS(* EXCLUDE ({", ".join(_TEXTS + LISTS)}))::VARCHAR)
+    FROM games),
 cells AS (SELECT * FROM sizes UNPIVOT INCLUDE NULLS (size FOR cell IN (COLUMNS(*))))
 SELECT column_name, count(cell) - count(size) AS null_count, {count_where("size = 0")} AS empty_count,
     {count_where("size > 0")} AS filled_count, filled_count / nullif(count(cell), 0) AS completeness
@@ -107,7 +109,8 @@ WITH counted AS (
     SELECT *, positive_reviews::BIGINT + negative_reviews AS summed,
         CASE WHEN total_reviews > 0 THEN positive_reviews / total_reviews END AS rating
     FROM games)
-SELECT app_id, 'negative_price' AS rule, price_final::DOUBLE AS actual, 0::DOUBLE AS bound FROM games WHERE price_final < 0
+SELECT app_id, 'negative_price' AS rule, price_final::DOUBLE AS actual, 0::DOUBLE AS bound
+FROM games WHERE price_final < 0
 UNION ALL SELECT app_id, 'price_above_initial', price_final, price_initial FROM games WHERE price_final > price_initial
 UNION ALL SELECT app_id, 'total_below_sum', total_reviews, summed FROM counted WHERE total_reviews < summed
 UNION ALL SELECT app_id, 'total_far_from_sum', total_reviews, summed FROM counted
@@ -117,9 +120,11 @@ UNION ALL SELECT app_id, 'rating_below_zero', rating, 0 FROM counted WHERE ratin
 
 IQR_OUTLIERS = """
 WITH measured AS (
-    SELECT 'price_final' AS measure, app_id, price_final::BIGINT AS value FROM games WHERE type = 'game' AND price_final > 0
+    SELECT 'price_final' AS measure, app_id, price_final::BIGINT AS value
+    FROM games WHERE type = 'game' AND price_final > 0
     UNION ALL SELECT 'total_reviews', app_id, total_reviews FROM games WHERE type = 'game'),
-quartiles AS (SELECT measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM measured GROUP BY ALL)
+quartiles AS (
+    SELECT measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM measured GROUP BY ALL)
 SELECT measure, app_id, value, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
 FROM measured JOIN quartiles USING (measure) WHERE value < lower_fence OR value > upper_fence"""
 
@@ -207,13 +212,15 @@ UNION ALL SELECT app_id, 'genre_category_overlap', 'classification', 'info', lis
 
 GAME_PLAUSIBILITY_ISSUES = f"""
 WITH dated AS (
-    SELECT app_id, try_cast(regexp_extract(release_date_text, '(^|[^{_WORD}])((19|20)[0-9][0-9])($|[^{_WORD}])', 2) AS INT)
+    SELECT app_id, try_cast(regexp_extract(release_date_text, '(^|[^{_WORD}])((19|20)[0-9][0-9])($|[^{_WORD}])',
+        2) AS INT)
         AS year
     FROM games)
 SELECT app_id, 'major_publisher' AS rule, 'classification' AS field_name, 'info' AS severity,
     NULL::DOUBLE AS original_value, NULL::DOUBLE AS suggested_value
     FROM games WHERE {any_matches("publishers", CLIENT_MAJORS)}
-UNION ALL SELECT app_id, 'high_price', 'pricing', 'warning', price_final / 100, NULL FROM games WHERE price_final > 20000
+UNION ALL SELECT app_id, 'high_price', 'pricing', 'warning', price_final / 100, NULL
+FROM games WHERE price_final > 20000
 UNION ALL SELECT app_id, 'low_price', 'pricing', 'info', price_final / 100, NULL
     FROM games WHERE price_final BETWEEN 1 AND 49
 UNION ALL SELECT app_id, 'odd_year', 'release_date', 'warning', year, NULL FROM dated WHERE year < 1990 OR year > 2027
@@ -225,18 +232,40 @@ UNION ALL SELECT app_id, 'long_text', field, 'warning', length(text), NULL
     FROM games UNPIVOT (text FOR field IN (name, short_description, detailed_description))
     WHERE length(text) > CASE field WHEN 'name' THEN 500 WHEN 'short_description' THEN 1000 ELSE 50000 END"""
 
+_RESULTS = f"""
+results AS (
+    SELECT app_id, if(is_valid, 'schema_valid', 'schema_invalid') AS rule, 'schema' AS field_name,
+        if(is_valid, 'info', 'error') AS severity
+    FROM ({VALIDATE_GAME_SCHEMA})
+    UNION ALL SELECT app_id, rule, field_name, severity FROM ({GAME_CONSISTENCY_ISSUES})
+    UNION ALL SELECT app_id, rule, field_name, severity FROM ({GAME_PLAUSIBILITY_ISSUES}))"""
+
 VALIDATE_GAMES = f"""
-WITH results AS (
-    SELECT app_id, if(is_valid, 'info', 'error') AS severity FROM ({VALIDATE_GAME_SCHEMA})
-    UNION ALL SELECT app_id, severity FROM ({GAME_CONSISTENCY_ISSUES})
-    UNION ALL SELECT app_id, severity FROM ({GAME_PLAUSIBILITY_ISSUES}))
+WITH {_RESULTS}
 SELECT app_id, {count_where("severity = 'info'")}::INT AS info_count,
-    {count_where("severity = 'warning'")}::INT AS warning_count, {count_where("severity = 'error'")}::INT AS error_count,
+    {count_where("severity = 'warning'")}::INT AS warning_count,
+    {count_where("severity = 'error'")}::INT AS error_count,
     {count_where("severity = 'critical'")}::INT AS critical_count, count(*)::INT AS total_results,
     1 - (0.2 * warning_count + 0.6 * error_count + critical_count) / total_results AS quality_score,
     critical_count > 0 AS fix_required_fields, error_count > 0 AS fix_errors
 FROM results GROUP BY app_id"""
 
+VALIDATION_ADVICE = f"""
+WITH {_RESULTS},
+steps AS (
+    SELECT app_id, 1 AS position, 'Fill in the required fields.' AS step FROM results WHERE severity = 'critical'
+    UNION SELECT app_id, 2, 'Correct the errors.' FROM results WHERE severity = 'error'
+    UNION SELECT app_id, 3, 'Rework ' || field_name || '.'
+        FROM results GROUP BY app_id, field_name HAVING count(*) >= 3)
+SELECT app_id, if(min(position) = 1, ['type: A required field is missing.'], []) AS critical_messages,
+    list(step ORDER BY position, step) AS advice
+FROM steps GROUP BY app_id"""
+
+VALIDATION_RULE_COUNTS = f"""
+WITH {_RESULTS}
+SELECT rule, field_name, severity, count(*) AS apps, 100 * count(*) / (SELECT count(*) FROM games) AS share
+FROM results GROUP BY rule, field_name, severity"""
+
 _DATE_OPENINGS = (
     rf"\d\d? [{_WORD}]{{3}}, \d{{4}}|[{_WORD}]{{3}} \d\d?, \d{{4}}|\d{{4}}-\d\d-\d\d|\d\d?/\d\d?/\d{{4}}"
 )
@@ -244,7 +273,8 @@ _DATE_OPENINGS = (
 VALIDATE_DETAIL_PAYLOADS = rf"""
 WITH {DETAILS},
 checked AS (
-    SELECT *, (data->>'$.price_overview.initial') IS NOT NULL AND (data->>'$.price_overview.final') IS NOT NULL AS priced
+    SELECT *, (data->>'$.price_overview.initial') IS NOT NULL AND (data->>'$.price_overview.final') IS NOT NULL
+        AS priced
     FROM flat_details),
 issues AS (
     SELECT fetch_id, app_id, unnest([

@@ -3,12 +3,11 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from ludolens.functions.logic import named
 from ludolens.session import side_by_side
@@ -18,6 +17,8 @@ log = logging.getLogger(__name__)
 
 RUNS_TABLE = "report_runs"
 
+Sections = Mapping[str, Callable[[DataFrame], DataFrame]]
+
 
 class ReportError(RuntimeError):
     """Some sections of a report failed, so it was not published."""
@@ -28,26 +29,25 @@ class ReportError(RuntimeError):
 
 
 def write_report(
-    warehouse: Warehouse, report: str, sections: Mapping[str, Callable[[], DataFrame]], conclude: Callable[..., DataFrame]
+    warehouse: Warehouse, report: str, rows: DataFrame, sections: Sections, conclude: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Store each section as ``<report>_<section>`` and return ``<report>_findings``, drawn from the stored ones.
+    """Store each section of ``rows`` as ``<report>_<section>``, and return ``<report>_findings``.
 
-    ``conclude`` takes the sections as keywords. All sections are tried, side by side. If any fails, the last
-    complete report stays in place, the run is recorded as failed, and ``ReportError`` is raised.
+    ``conclude`` draws the findings from the stored sections, which it takes as keywords. All sections are
+    tried, side by side. If any fails, the last complete report stays in place, the run is recorded as failed,
+    and ``ReportError`` is raised.
     """
     try:
         with warehouse.commit() as commit:
 
             def attempt(name: str) -> DataFrame | Exception:
-                table = f"{report}_{name}"
                 try:
-                    return commit.write(Write(table, sections[name]()))[table]
+                    return commit.put(f"{report}_{name}", sections[name](rows))
                 except (PySparkException, Py4JJavaError) as error:
                     log.exception("The section %s of the report %s failed.", name, report)
                     return error
 
-            outcomes = side_by_side(warehouse.spark, [partial(attempt, name) for name in sections])
-            stored = dict(zip(sections, outcomes, strict=True))
+            stored = dict(zip(sections, side_by_side(warehouse.spark, attempt, sections), strict=True))
             if failures := {name: error for name, error in stored.items() if isinstance(error, Exception)}:
                 raise ReportError(report, failures) from next(iter(failures.values()))
             findings = Write(f"{report}_findings", conclude(**stored))

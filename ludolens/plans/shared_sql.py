@@ -7,7 +7,8 @@ Spark code, so that a mistake there does not repeat itself here.
 
 def whole(text: str) -> str:
     """Plain numeric text as a whole number."""
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.]0+)?') THEN try_cast(split_part({text}, '.', 1) AS BIGINT) END"
+    return f"""CASE WHEN regexp_full_match({text}, '-?[0-9]+([.]0+)?')
+        THEN try_cast(split_part({text}, '.', 1) AS BIGINT) END"""
 
 
 def number(document: str, path: str) -> str:
@@ -32,7 +33,8 @@ def texts(document: str, path: str, inner: str = "$") -> str:
 
 def any_matches(names: str, pattern: str) -> str:
     """Whether a lower-cased element of a list matches a pattern."""
-    return f"coalesce(list_bool_or(list_transform({names}, lambda item: regexp_matches(lower(item), '{pattern}'))), false)"
+    matches = f"list_transform({names}, lambda item: regexp_matches(lower(item), '{pattern}'))"
+    return f"coalesce(list_bool_or({matches}), false)"
 
 
 def release_date(text: str) -> str:
@@ -72,7 +74,8 @@ MIGRATION_INDIE = f"({EXACT_INDIE} OR ({SELF_PUBLISHED} AND len(developers) > 0)
 
 KNOWN_PLATFORMS = "(platforms_windows::INT + platforms_mac::INT + platforms_linux::INT)"
 YEN_LABELS = "['無料', '低価格帯 (¥0-750)', '中価格帯 (¥750-2,250)', '高価格帯 (¥2,250-4,500)', 'プレミアム (¥4,500+)']"
-PAID_TIER = "CASE WHEN price_final <= 500 THEN 2 WHEN price_final <= 1500 THEN 3 WHEN price_final <= 3000 THEN 4 ELSE 5 END"
+PAID_TIER = """CASE WHEN price_final <= 500 THEN 2 WHEN price_final <= 1500 THEN 3
+    WHEN price_final <= 3000 THEN 4 ELSE 5 END"""
 RANGE_LABELS = "['Free', '$0-$5', '$5-$10', '$10-$20', '$20-$30', '$30+']"
 
 # The apps of type game, with the derived columns of the market and success studies.
@@ -97,7 +100,8 @@ DOCUMENT = "CASE WHEN json_valid(body) THEN body::JSON END"
 
 # Every entry of the app list, and the apps that pass screening.
 LISTED = f"""
-pages AS (SELECT list_id, {elements("page", "$.applist.apps")} AS apps FROM (SELECT *, {DOCUMENT} AS page FROM app_lists)),
+pages AS (
+    SELECT list_id, {elements("page", "$.applist.apps")} AS apps FROM (SELECT *, {DOCUMENT} AS page FROM app_lists)),
 listed AS (
     SELECT list_id, position, {number("app", "appid")} AS app_id, coalesce(app->>'$.name', '') AS name
     FROM (SELECT list_id, unnest(apps) AS app, generate_subscripts(apps, 1) AS position FROM pages)),
@@ -155,7 +159,8 @@ ruled_details AS (
 details AS (
     SELECT *, rule IN ('indie_genre', 'indie_category', 'self_published', 'small_team') AS is_indie FROM ruled_details),
 latest_details AS (
-    SELECT * FROM details QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
+    SELECT * FROM details
+    QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
 
 # The usable review responses, and each app's latest.
 REVIEWS = f"""
@@ -170,7 +175,8 @@ reviews AS (
     FROM (SELECT DISTINCT *, {DOCUMENT} AS document FROM review_payloads WHERE http_status = 200)
     WHERE {number("document", "success")} = 1 AND len(json_keys(document, '$.query_summary')) > 0),
 latest_reviews AS (
-    SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
+    SELECT * FROM reviews
+    QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
 
 # Every entry of the export files, and each app's first one that can become a catalogue row.
 EXPORTED = f"""
@@ -183,7 +189,8 @@ exported AS (
         {texts("entry", "genres")} AS genres, {number("entry", "positive_reviews")} AS positive_reviews,
         {number("entry", "negative_reviews")} AS negative_reviews, {number("entry", "total_reviews")} AS total_reviews,
         {number("entry", "estimated_owners")} AS estimated_owners, {number("entry", "peak_ccu")} AS peak_ccu
-    FROM (SELECT file_id, generate_subscripts(entries, 1)::INT AS entry_no, unnest(entries) AS entry FROM export_lists)),
+    FROM (SELECT file_id, generate_subscripts(entries, 1)::INT AS entry_no, unnest(entries) AS entry
+        FROM export_lists)),
 first_exported AS (
     SELECT * FROM exported WHERE app_id IS NOT NULL AND name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY file_id, entry_no) = 1)"""
@@ -194,7 +201,8 @@ LISTS = ("genres", "developers", "publishers", "categories")
 def links(table: str, condition: str = "name <> ''") -> str:
     """The table ``links`` of each app's distinct names, and ``names`` with their ids."""
     lists = " UNION ALL ".join(
-        f"SELECT '{names}' AS dimension, app_id, unnest({names}) AS name, {names}[1] AS head FROM {table}" for names in LISTS
+        f"SELECT '{names}' AS dimension, app_id, unnest({names}) AS name, {names}[1] AS head FROM {table}"
+        for names in LISTS
     )
     return f"""
 links AS (SELECT DISTINCT * FROM ({lists}) WHERE {condition}),

@@ -1,7 +1,6 @@
 """Success jobs: which prices, genres and platforms go with well-received games."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +14,20 @@ log = logging.getLogger(__name__)
 
 def success_factor_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the price, genre and platform success tables as one report, and return the best choice of each."""
-    games = read_games(spark, data_dir)
     sections = {
-        "prices": partial(success.price_tier_success, games),
-        "genres": partial(success.genre_success_patterns, games),
-        "platforms": partial(success.platform_strategy_success, games),
+        "prices": success.price_tier_success,
+        "genres": success.genre_success_patterns,
+        "platforms": success.platform_strategy_success,
     }
-    return write_report(Warehouse(spark, output_dir), "success_factor", sections, findings.success_recommendations)
+    warehouse, games = Warehouse(spark, output_dir), read_games(spark, data_dir)
+    return write_report(warehouse, "success_factor", games, sections, findings.success_recommendations)
 
 
 def success_summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the short report on reviewed indie games: totals, leading genres, bands and top games."""
-    games = read_games(spark, data_dir)
-    sections = {
-        "groups": partial(success.reviewed_indie_groups, games),
-        "top_games": partial(success.most_reviewed_indie_games, games),
-    }
-    lines = write_report(Warehouse(spark, output_dir), "success_summary", sections, success.success_summary)
+    sections = {"groups": success.reviewed_indie_groups, "top_games": success.most_reviewed_indie_games}
+    warehouse, games = Warehouse(spark, output_dir), read_games(spark, data_dir)
+    lines = write_report(warehouse, "success_summary", games, sections, success.success_summary)
     if lines.isEmpty():
         log.warning("No indie game has reviews, so the success summary is empty.")
     return lines

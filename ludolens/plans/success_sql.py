@@ -49,7 +49,8 @@ FROM judged WHERE windows OR platforms >= 2 GROUP BY platform_strategy"""
 SUCCESS_FACTOR_REPORT = f"""
 (SELECT 'price_tier' AS factor, price_tier AS choice, total_games, successful_games, success_rate
     FROM ({PRICE_TIER_SUCCESS}) ORDER BY success_rate DESC, tier_order LIMIT 1)
-UNION ALL SELECT 'genre', genre, total_games, successful_games, success_rate FROM ({GENRE_SUCCESS_PATTERNS}) WHERE place = 1
+UNION ALL SELECT 'genre', genre, total_games, successful_games, success_rate
+FROM ({GENRE_SUCCESS_PATTERNS}) WHERE place = 1
 UNION ALL (SELECT 'platform_strategy', platform_strategy, total_games, successful_games, success_rate
     FROM ({PLATFORM_STRATEGY_SUCCESS}) ORDER BY success_rate DESC, total_games DESC, platform_strategy LIMIT 1)"""
 

@@ -2,15 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Tuning only: results do not depend on any of these settings.
@@ -57,17 +54,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, wait for all of them and return their results in order."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
-
-
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several frames side by side."""
     spark = frames[0].sparkSession
     shared_folder(spark)
-    return side_by_side(spark, [rows.checkpoint for rows in frames])
+    return side_by_side(spark, materialize, frames)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a Spark action on each item at once, wait for all of them and return their results in order."""
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Stored rows in at least one partition per core, before a step that costs far more than reading them.
+
+    A small input in a file or two would otherwise leave most cores idle. A large one is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores) if is_small else rows

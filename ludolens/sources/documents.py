@@ -1,6 +1,6 @@
 """The schemaless document collection: one JSON document per game."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolens.functions.numbers import whole_number
@@ -30,3 +30,9 @@ def document_batches(table: str, documents: DataFrame, batch_size: int = DOCUMEN
     """A write of the documents as JSON lines, in which every file is one batch for the document store."""
     options = {"maxRecordsPerFile": str(batch_size), "ignoreNullFields": "false"}
     return Write(table, documents, file_format="json", options=options)
+
+
+def stored_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``doc_id`` and ``body`` of the documents that ``document_batches`` wrote."""
+    lines = spark.read.text(folders)
+    return lines.select(F.get_json_object("value", "$.doc_id").alias("doc_id"), F.col("value").alias("body"))

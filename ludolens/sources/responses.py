@@ -25,12 +25,12 @@ DETAILS_BODY = """map<string, struct<success: boolean, data: struct<
     platforms: struct<windows: boolean, mac: boolean, linux: boolean>,
     genres: array<struct<description: string>>, categories: array<struct<description: string>>>>>"""
 
-REVIEWS_BODY = """struct<
+SUMMARY_FIELDS = """
     success: string,
     query_summary: struct<
         total_positive: string, total_negative: string, total_reviews: string,
-        review_score: string, review_score_desc: string>,
-    reviews: array<struct<review_id: string, review: string, voted_up: boolean>>>"""
+        review_score: string, review_score_desc: string>"""
+TEXTS_FIELD = "reviews: array<struct<review_id: string, review: string, voted_up: boolean>>"
 
 
 def parse_details(payloads: DataFrame) -> DataFrame:
@@ -73,13 +73,15 @@ def parse_details(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_reviews(payloads: DataFrame) -> DataFrame:
-    """Type review responses: the summary, with missing numbers as 0, and the raw list of ``reviews``."""
+def parse_reviews(payloads: DataFrame, with_texts: bool = True) -> DataFrame:
+    """Type review responses: the summary, with missing numbers as 0, and ``with_texts`` the raw ``reviews``."""
+    fields = f"{SUMMARY_FIELDS}, {TEXTS_FIELD}" if with_texts else SUMMARY_FIELDS
+    texts = named(reviews=or_empty("document.reviews")) if with_texts else []
     summary = F.col("document.query_summary")
     any_keys = F.from_json("body", "query_summary map<string, string>")["query_summary"]
     has_summary = summary.isNotNull() & (summary["total_positive"].isNotNull() | (F.size(any_keys) > 0))
     totals = ("total_positive", "total_negative", "total_reviews")
-    return parse_json(payloads, REVIEWS_BODY).select(
+    return parse_json(payloads, f"struct<{fields}>").select(
         "fetch_id",
         "app_id",
         "fetched_at",
@@ -88,8 +90,8 @@ def parse_reviews(payloads: DataFrame) -> DataFrame:
             **{total: or_else(whole_number(summary[total]), 0) for total in totals},
             review_score=or_else(whole_number(summary["review_score"]).try_cast("int"), 0),
             review_score_desc=summary["review_score_desc"],
-            reviews=or_empty("document.reviews"),
         ),
+        *texts,
     )
 
 

@@ -10,15 +10,19 @@ from ludolens.sources.schemas import INPUT_TABLES, OPTIONAL_TABLES, input_schema
 from ludolens.sources.warehouse import Warehouse, Write, append
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether ``data_dir`` holds the input table, as plain Parquet or as a warehouse table."""
+    return files.exists(spark, f"{data_dir}/{table}.parquet") or table in Warehouse(spark, data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table. ``data_dir`` may also be a warehouse, so that reports can follow a collection."""
     warehouse = Warehouse(spark, data_dir)
     if table in warehouse:
         return conform(warehouse.read(table), stored_schema(table))
-    path = f"{data_dir}/{table}.parquet"
-    if table in OPTIONAL_TABLES and not files.exists(spark, path):
+    if table in OPTIONAL_TABLES and not has_table(spark, data_dir, table):
         return no_rows(spark, input_schema(table))
-    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
+    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,9 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+    """An input table as a stream of the Parquet files that land in it."""
+    if table in Warehouse(spark, data_dir):
+        raise ValueError(f"{table} in {data_dir} is a warehouse table; a stream needs a plain folder of Parquet files.")
     reader = spark.readStream.schema(INPUT_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,6 +77,19 @@ class Warehouse:
             raise LookupError(f"{self.root} has no table {table!r}.")
         return _load(self, self._manifest["tables"][table], partitions)
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold the table now, for readers that do not use this library."""
+        return _paths(self, self._manifest["tables"][table])
+
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that were superseded or never committed, and can go once no run is using them."""
+        unused = []
+        for table, entry in self._manifest["tables"].items():
+            in_use = {folder.split("/")[1] for folders in entry["folders"].values() for folder in folders}
+            names = files.list_names(self.spark, f"{self.root}/{table}")
+            unused += [f"{self.root}/{table}/{name}" for name in names if name not in in_use]
+        return sorted(unused)
+
     def new_path(self, name: str) -> str:
         """An unused path for something other than a table, such as a model; commit it as a mark."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -106,9 +118,13 @@ class Commit:
 
     def write(self, *writes: Write) -> dict[str, DataFrame]:
         """Write different tables side by side; returns the rows just written, read back from their files."""
-        written = side_by_side(self._warehouse.spark, [partial(self._write_one, write) for write in writes])
+        written = side_by_side(self._warehouse.spark, self._write_one, writes)
         return {write.table: rows for write, rows in zip(writes, written, strict=True)}
 
+    def put(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table; returns its rows, read back from their files."""
+        return self._write_one(Write(table, rows))
+
     def read(self, table: str) -> DataFrame:
         """The table as it will be once this commit is published."""
         return _load(self._warehouse, self._manifest["tables"][table])
@@ -150,14 +166,15 @@ class Commit:
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names if name.startswith(prefix)}
 
 
-def _load(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    paths = [
+def _paths(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None = None) -> list[str]:
+    return [
         f"{warehouse.root}/{folder}"
         for partition, folders in entry["folders"].items()
         if partitions is None or partition in partitions
         for folder in folders
     ]
-    if not paths:
-        return no_rows(warehouse.spark, schema)
-    return warehouse.spark.read.load(paths, entry["format"], schema)
+
+
+def _load(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
+    schema, paths = StructType.fromJson(entry["schema"]), _paths(warehouse, entry, partitions)
+    return warehouse.spark.read.load(paths, entry["format"], schema) if paths else no_rows(warehouse.spark, schema)

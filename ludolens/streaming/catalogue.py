@@ -1,5 +1,7 @@
 """Streams that keep the catalogue and its freshness counters current."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,18 @@ from ludolens.functions.dates import days_before, utc_day
 from ludolens.functions.indie import COLLECTOR_RULES, CollectorRules, is_game
 from ludolens.functions.logic import named, or_else
 from ludolens.operators.collection.collector import REVIEW_TOTALS, latest_responses
-from ludolens.operators.core.joins import without_keys
-from ludolens.operators.core.merge import earliest
+from ludolens.operators.core.joins import narrowed_to, without_keys
+from ludolens.operators.core.merge import earliest, insert_missing
 from ludolens.operators.quality.profile import few_recent, recency_cutoffs
-from ludolens.session import materialize
+from ludolens.session import materialize, spread
 from ludolens.sources.rejects import usable
 from ludolens.sources.responses import FETCH_ORDER, parse_details, parse_reviews
 from ludolens.sources.tables import Workspace
 from ludolens.sources.warehouse import UNPARTITIONED, Commit, Write, append
 from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_like
 
-GAME_BUCKETS = 16
+GAMES_PER_BUCKET = 250_000
+MAX_BUCKETS = 10_000
 # No calendar month reaches further back than this.
 LONGEST_MONTH_DAYS = 31
 
@@ -36,28 +39,39 @@ def stream_collect_games(
     workspace, table = Workspace(spark, data_dir, output_dir), "collected_games"
 
     def apply_batch(payloads: DataFrame, commit: Commit) -> None:
-        indie = usable(parse_details(payloads)).where(rules.is_indie()).drop("store_appid", "price_overview")
-        finds = without_keys(earliest(indie, ["app_id"], FETCH_ORDER), workspace.current("games"), "app_id")
-        known = stored_like(workspace, table, finds).select("app_id", F.struct(*FETCH_ORDER).alias("known"))
-        is_earliest = F.col("known").isNull() | (F.struct(*FETCH_ORDER) < F.col("known"))
-        winners = materialize(finds.join(known, "app_id", "left").where(is_earliest))
-        outdated_days = partitions_of(winners, utc_day("known.fetched_at"))
-        staying = stored_like(workspace, table, finds, outdated_days).join(winners, "app_id", "left_anti")
-        commit.write(Write(table, winners.drop("known").unionByName(staying), outdated_days, utc_day("fetched_at")))
+        indie = usable(parse_details(spread(payloads))).where(rules.is_indie()).drop("store_appid", "price_overview")
+        stored = narrowed_to(workspace.current("games"), payloads, "app_id")
+        finds = without_keys(earliest(indie, ["app_id"], FETCH_ORDER), stored, "app_id")
+        outdated_days = []
+        if workspace.partitions(table):
+            known = narrowed_to(workspace.read(table), payloads, "app_id")
+            known = known.select("app_id", F.struct(*FETCH_ORDER).alias("known"))
+            is_earliest = F.col("known").isNull() | (F.struct(*FETCH_ORDER) < F.col("known"))
+            winners = materialize(finds.join(known, "app_id", "left").where(is_earliest))
+            outdated_days = partitions_of(winners, utc_day("known.fetched_at"))
+            finds = insert_missing(winners.drop("known"), workspace.read(table, outdated_days), "app_id")
+        commit.write(Write(table, finds, replaces=outdated_days, partition_by=utc_day("fetched_at")))
 
     run_stream("collect_games", "detail_payloads", workspace, pace, apply_batch)
-    return workspace.read(table).select("app_id", "fetch_id", F.col("fetched_at").alias("created_at"), "name", "price_final")
+    collected = workspace.read(table).withColumnRenamed("fetched_at", "created_at")
+    return collected.select("app_id", "fetch_id", "created_at", "name", "price_final")
 
 
 def stream_refresh_review_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, buckets: int = GAME_BUCKETS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    games_per_bucket: int = GAMES_PER_BUCKET,
 ) -> DataFrame:
     """Merge arriving review totals into ``games``, never letting an older response replace a newer one.
 
-    ``latest_review_totals`` remembers each app's latest response. Both tables are split into ``buckets`` by app
-    id, and a batch rewrites only the buckets of its apps.
+    ``latest_review_totals`` remembers each app's latest response. Both tables are split into buckets by app id,
+    the more the larger the catalogue is at first, and a batch rewrites only the buckets of its apps.
     """
     workspace, table = Workspace(spark, data_dir, output_dir), "latest_review_totals"
+    buckets = workspace.mark("game_buckets") or math.ceil(workspace.current("games").count() / games_per_bucket)
+    buckets = min(max(buckets, 1), MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64("app_id"), F.lit(buckets))
     refreshes = {**REVIEW_TOTALS, "updated_at": "fetched_at"}
 
@@ -65,8 +79,8 @@ def stream_refresh_review_totals(
         return F.coalesce(F.col("response")[refreshes[name]], F.col(name))
 
     def apply_batch(payloads: DataFrame, commit: Commit) -> None:
-        arrived = usable(parse_reviews(payloads)).select("app_id", *FETCH_ORDER, *REVIEW_TOTALS.values())
-        arrived = materialize(latest_responses(arrived))
+        arrived = usable(parse_reviews(spread(payloads), with_texts=False))
+        arrived = materialize(latest_responses(arrived.select("app_id", *FETCH_ORDER, *REVIEW_TOTALS.values())))
         # The whole catalogue is bucketed at first, and again after another job has written to it.
         bucketed = workspace.mark("game_buckets") == buckets and UNPARTITIONED not in workspace.partitions("games")
         touched = partitions_of(arrived, bucket) if bucketed else None
@@ -74,7 +88,10 @@ def stream_refresh_review_totals(
         responses = latest.select("app_id", F.struct(*refreshes.values()).alias("response"))
         games = workspace.current("games", touched).join(responses, "app_id", "left")
         games = games.withColumns({name: refreshed(name) for name in refreshes}).drop("response")
-        commit.write(Write(table, latest, touched, bucket), Write("games", games, touched, bucket))
+        commit.write(
+            Write(table, latest, replaces=touched, partition_by=bucket),
+            Write("games", games, replaces=touched, partition_by=bucket),
+        )
         commit.set_mark("game_buckets", buckets)
 
     run_stream("refresh_review_totals", "review_payloads", workspace, pace, apply_batch)
@@ -90,32 +107,45 @@ def stream_catalogue_freshness(
     The cutoffs move with the newest record, so ``game_arrivals`` keeps the creation times that one may still reach.
     """
     workspace, table = Workspace(spark, data_dir, output_dir), "catalogue_freshness"
-    created, games = F.col("created_at"), F.col("games")
+    day = utc_day("created_at")
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        arrivals = materialize(batch.where(is_game()).groupBy(created).agg(F.count("*").alias("games")))
-        seen = arrivals.select(*named(total_games=games, oldest_record=created, newest_record=created))
-        totals = seen.unionByName(stored_like(workspace, table, seen)).agg(
-            *named(
-                total_games=or_else(F.sum("total_games"), 0),
-                oldest_record=F.min("oldest_record"),
-                newest_record=F.max("newest_record"),
-            )
-        )
-        totals = materialize(totals)
+        arrivals = materialize(batch.where(is_game()).groupBy("created_at").agg(F.count("*").alias("games")))
+        totals = materialize(_totals_so_far(arrivals, workspace, table))
         horizon = utc_day(days_before("newest_record", LONGEST_MONTH_DAYS)).cast("string")
         newest_micros, first_day = totals.select(F.unix_micros("newest_record"), horizon).first()
 
-        recent = arrivals.where(utc_day(created) >= F.lit(first_day).cast("date"))
-        days = [day for day in workspace.partitions("game_arrivals") if day >= first_day]
-        cutoffs = recency_cutoffs(F.timestamp_micros(F.lit(newest_micros).cast("bigint")))
-        counts = [or_else(F.sum(F.when(created >= cutoff, games)), 0).alias(name) for name, cutoff in cutoffs.items()]
-        counts = recent.unionByName(stored_like(workspace, "game_arrivals", recent, days)).agg(F.struct(*counts))
-        counters = totals.withColumn("counts", counts.scalar()).select(*totals.columns, "counts.*")
+        recent = arrivals.where(day >= F.lit(first_day).cast("date"))
+        days = [stored for stored in workspace.partitions("game_arrivals") if stored >= first_day]
+        in_reach = recent.unionByName(stored_like(workspace, "game_arrivals", recent, days))
+        counts = _recent_counts(in_reach, F.timestamp_micros(F.lit(newest_micros).cast("bigint")))
+        counters = totals.withColumn("counts", counts).select(*totals.columns, "counts.*")
         commit.write(
             Write(table, counters.withColumn("few_recent", few_recent())),
-            append("game_arrivals", recent, utc_day(created)),
+            append("game_arrivals", recent, partition_by=day),
         )
 
     run_stream("catalogue_freshness", "games", workspace, pace, apply_batch)
     return workspace.read(table)
+
+
+def _totals_so_far(arrivals: DataFrame, workspace: Workspace, table: str) -> DataFrame:
+    """One row: the published number of games and their oldest and newest record, brought up to date."""
+    created = F.col("created_at")
+    seen = arrivals.select(*named(total_games=F.col("games"), oldest_record=created, newest_record=created))
+    return seen.unionByName(stored_like(workspace, table, seen)).agg(
+        *named(
+            total_games=or_else(F.sum("total_games"), 0),
+            oldest_record=F.min("oldest_record"),
+            newest_record=F.max("newest_record"),
+        )
+    )
+
+
+def _recent_counts(arrivals: DataFrame, newest: Column) -> Column:
+    """A struct of the games that arrived in the day, week and month up to ``newest``."""
+    counts = {
+        name: or_else(F.sum(F.when(F.col("created_at") >= cutoff, F.col("games"))), 0)
+        for name, cutoff in recency_cutoffs(newest).items()
+    }
+    return arrivals.agg(F.struct(*named(**counts))).scalar()

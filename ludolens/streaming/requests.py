@@ -1,12 +1,13 @@
 """Streams that watch the collectors' calls to the store."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolens.functions.dates import utc_day
-from ludolens.functions.logic import or_else
 from ludolens.operators import requests
-from ludolens.operators.core.joins import without_keys
+from ludolens.operators.core.joins import narrowed_to, without_keys
 from ludolens.operators.core.merge import insert_missing
 from ludolens.operators.requests import LimitPolicy
 from ludolens.session import materialize
@@ -29,7 +30,7 @@ def stream_request_window_stats(
         added = requests.in_sliding_windows(minutes)
         days = partitions_of(added, day)
         windows = requests.add_tallies(added.unionByName(stored_like(workspace, table, added, days)), "window_start")
-        commit.write(Write(table, requests.with_window_figures(windows), days, day), remember)
+        commit.write(Write(table, requests.with_window_figures(windows), replaces=days, partition_by=day), remember)
 
     run_stream("request_windows", "request_log", workspace, pace, apply_batch)
     return workspace.read(table).drop(*requests.TALLIES)
@@ -55,22 +56,28 @@ def stream_adaptive_rate_limit(
         touched = partitions_of(added, day)
         days = [stored for stored in workspace.partitions(table) if touched and stored >= touched[0]]
         minutes = requests.add_tallies(added.unionByName(stored_like(workspace, table, added, days)), "minute_start")
-        opening = F.lit(policy.initial)
-        if table in workspace:
-            replayed = workspace.read(table, days).groupBy("collector_id")
-            then = replayed.agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
-            minutes = minutes.join(insert_missing(then, workspace.read("current_limits"), "collector_id"), "collector_id", "left")
-            opening = or_else("request_limit", policy.initial)
-        history = requests.replay_limits(minutes.withColumn("opening_limit", opening).drop("request_limit"), policy)
-        history = commit.write(Write(table, history, days, day), remember)[table]
+        history = requests.replay_limits(_with_opening_limits(minutes, workspace, days, policy.initial), policy)
+        history = commit.write(Write(table, history, replaces=days, partition_by=day), remember)[table]
         now = history.groupBy("collector_id").agg(F.max_by("new_limit", "minute_start").alias("request_limit"))
-        commit.write(Write("current_limits", insert_missing(now, stored_like(workspace, "current_limits", now), "collector_id")))
+        before = stored_like(workspace, "current_limits", now)
+        commit.put("current_limits", insert_missing(now, before, "collector_id"))
 
     run_stream("adaptive_rate_limit", "request_log", workspace, pace, apply_batch)
     steps = ("requests", "error_rate", "avg_response_time", "old_limit", "new_limit")
     return workspace.read(table).select("collector_id", "minute_start", *steps)
 
 
+def _with_opening_limits(minutes: DataFrame, workspace: Workspace, days: Collection[str], initial: int) -> DataFrame:
+    """Add the limit that each collector had before the replayed days; one that was idle since still has it."""
+    if "current_limits" not in workspace:
+        return minutes.withColumn("opening_limit", F.lit(initial))
+    replayed = workspace.read("limit_history", days).groupBy("collector_id")
+    then = replayed.agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
+    limits = insert_missing(then, workspace.read("current_limits"), "collector_id")
+    opened = minutes.join(limits.withColumnRenamed("request_limit", "opening_limit"), "collector_id", "left")
+    return opened.fillna({"opening_limit": initial})
+
+
 def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str) -> tuple[DataFrame, Write]:
     """The minute tallies of the batch's calls that the ledger does not list, and the write that adds them to it.
 
@@ -79,7 +86,8 @@ def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str) -> tuple[Dat
     day = utc_day("requested_at")
     calls = requests.distinct_requests(log, "collector_id", "requested_at", "success", "response_time")
     if workspace.partitions(ledger):
-        calls = without_keys(calls, workspace.read(ledger, partitions_of(log, day)), "request_id")
+        listed = narrowed_to(workspace.read(ledger, partitions_of(log, day)), log, "request_id")
+        calls = without_keys(calls, listed, "request_id")
     calls = materialize(calls)
-    seen = append(ledger, calls.select("request_id", day.alias("day")), F.col("day"))
+    seen = append(ledger, calls.select("request_id", day.alias("day")), partition_by=F.col("day"))
     return materialize(requests.minute_tallies(calls)), seen

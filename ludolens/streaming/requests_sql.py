@@ -16,7 +16,8 @@ GROUP BY collector_id, window_start"""
 STREAM_ADAPTIVE_RATE_LIMIT = f"""
 WITH RECURSIVE {_CALLS},
 minutes AS MATERIALIZED (
-    SELECT collector_id, minute_start, count(*) AS requests, count(*) FILTER (WHERE NOT success) / count(*) AS error_rate,
+    SELECT collector_id, minute_start, count(*) AS requests,
+        count(*) FILTER (WHERE NOT success) / count(*) AS error_rate,
         coalesce(avg(seconds), 0) AS avg_response_time,
         row_number() OVER (PARTITION BY collector_id ORDER BY minute_start) AS step
     FROM calls GROUP BY collector_id, minute_start),

@@ -64,6 +64,8 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return sorted(row["name"] for row in names.collect())
 
 
-def stored_like(warehouse: Warehouse, table: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+def stored_like(
+    warehouse: Warehouse, table: str, like: DataFrame, partitions: Collection[str] | None = None
+) -> DataFrame:
     """Some partitions of a state table with the columns of ``like``; no rows before the table's first batch."""
     return warehouse.read(table, partitions).select(*like.columns) if table in warehouse else like.limit(0)

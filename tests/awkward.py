@@ -14,6 +14,7 @@ INT_MAX = 2**31 - 1
 
 APP_IDS = [-3, 0, *range(1, 700), 2**31 + 5, 2**53 + 1, 2**62]
 FLAGS = [True, True, False, None]
+PLATFORM_FLAGS = ["platforms_windows", "platforms_mac", "platforms_linux"]
 TYPES = ["game"] * 14 + ["GAME", "game ", "dlc", "music", "", None]
 TITLES = ["Quiet Harbor", "Pixel Story", "Solo Run", "RETRO 🎲", "Lantern", "工房", "Orchard", "Small World"] * 2 + [
     "",
@@ -31,15 +32,17 @@ TITLES = ["Quiet Harbor", "Pixel Story", "Solo Run", "RETRO 🎲", "Lantern", "
 ]
 DESCRIPTIONS = [None, "", "x", "🎲" * 9, "ten letter", "A long enough text.", "é" * 1000, "d" * 1001]
 GENRES = ["Indie"] * 8 + ["Action"] * 4 + ["RPG", "Casual", "Puzzle"] * 2
-GENRES += ["indie", "INDIE", "Indie ", "Indie Arcade", "Independent", "Other", "Unknown", "", " ", None, "ｚ", "𝒜", "a, b"]
+GENRES += ["indie", "INDIE", "Indie ", "Indie Arcade", "Independent", "Other", "Unknown"]
+GENRES += ["", " ", None, "ｚ", "𝒜", "a, b"]
 CATEGORIES = ["Single-player", "Co-op", "Cloud", "puzzle", "Puzzle", "Indie Spotlight", "", None]
 COMPANIES = [f"Studio {number}" for number in range(60)] + ["Hub"] * 12
-COMPANIES += ["Team North", "Bivalve", "SONY", "Giant", "giant", "Titan", " Titan ", "", "  ", "\t", None, None, "ｚ", "𝒜"]
+COMPANIES += ["Team North", "Bivalve", "SONY", "Giant", "giant", "Titan", " Titan "]
+COMPANIES += ["", "  ", "\t", None, None, "ｚ", "𝒜"]
 PRICES = [None, None, 0, 0, 1, 49, 50, 499, 500, 501, 999, 1000, 1499, 1500, 2000, 2999, 3000, 3001, 5000, 5001]
 PRICES += [-1, 10_000, 10_001, 20_000, 20_001, INT_MAX]
 REVIEW_COUNTS = [(90, 10), (100, 11), (108, 12), (50, 12), (52, 13), (49, 1), (21, 9), (20, 9), (9, 0), (5, 5), (0, 0)]
-REVIEW_COUNTS += [(None, None), (7, None), (None, 12), (3, -3), (-2, 40), (0, -1), (1, 15), (3, 13), (1, 1999), (85, 14)]
-REVIEW_COUNTS += [(170, 29), (160, 40), (900, 100), (1_000_001, 0), (INT_MAX, INT_MAX)]
+REVIEW_COUNTS += [(None, None), (7, None), (None, 12), (3, -3), (-2, 40), (0, -1), (1, 15), (3, 13)]
+REVIEW_COUNTS += [(1, 1999), (85, 14), (170, 29), (160, 40), (900, 100), (1_000_001, 0), (INT_MAX, INT_MAX)]
 DATES = ["Mar 7, 2018", "7 Mar, 2018", "2018-03-07", "3/7/2018", "07 MAR, 2019", "dec 31, 2019", " 1 May, 2021 "] * 2
 DATES += ["Feb 29, 2020", "Feb 29, 2019", "31/12/2019", "2019-13-01", "2019-3-07", "\t2018-03-07", "2018-03-07\n"]
 DATES += ["March 7, 2018", "7 Okt, 2018", "Feb 2016", "2019", "Q1 2028", "1989", "x1985 1991", "1985年", "_2050", ""]
@@ -49,6 +52,14 @@ MOMENTS += [moment - timedelta(microseconds=1) for moment in MOMENTS]
 MOMENTS += [datetime(2024, 2, 29, 12, tzinfo=UTC), datetime(2025, 6, 30, 1, tzinfo=UTC), None]
 NOT_NUMBERS = ["N/A", "1,204", "", " 7", "7\n", "1e3", "NaN", "-", "٣"]
 BROKEN_BODIES = [None, "", " ", "null", "42", '"text"', "<html>", "{}", "[]", "{'a': 1}", '{"rows": [{"app_id": 1}]}']
+# Per collector: the seconds between its calls, its share of failures and its usual response time.
+COLLECTORS = [
+    ([0, 1, 1, 2], 0.03, 1.0),
+    ([20, 60], 0.7, 1.0),
+    ([30], 0.0, 5.0),
+    ([15, 45], 0.0, 0.5),
+    ([300, 86_400], 0.1, 2.5),
+]
 
 
 class _Maker(random.Random):
@@ -77,7 +88,7 @@ class _Maker(random.Random):
             "price_initial": self.choice(PRICES),
             "price_final": self.choice(PRICES),
             "release_date_text": self.choice(DATES),
-            **{f"platforms_{name}": self.choice(FLAGS) for name in ("windows", "mac", "linux")},
+            **{flag: self.choice(FLAGS) for flag in PLATFORM_FLAGS},
             "genres": self.several(GENRES),
             "categories": self.several(CATEGORIES),
             "positive_reviews": positive,
@@ -110,7 +121,8 @@ class _Maker(random.Random):
 
     def details(self, app_id):
         row = self.game(app_id)
-        price = self.fields(currency="USD", initial=self.number(row["price_initial"]), final=self.number(row["price_final"]))
+        initial, final = self.number(row["price_initial"]), self.number(row["price_final"])
+        price = self.fields(currency="USD", initial=initial, final=final)
         data = self.fields(
             store_appid=self.number(app_id),
             **{key: row[key] for key in ("name", "type", "is_free", "short_description", "developers", "publishers")},
@@ -121,7 +133,8 @@ class _Maker(random.Random):
             categories=self.described(CATEGORIES),
             unknown={"nested": [1, {"deep": None}]},
         )
-        entry = self.fields(success=self.choice([True] * 15 + [False]), data=self.choice([data] * 20 + [{}, [], {"x": 1}]))
+        success = self.choice([True] * 15 + [False])
+        entry = self.fields(success=success, data=self.choice([data] * 20 + [{}, [], {"x": 1}]))
         return self.choice([{str(app_id): entry}] * 30 + [{"1": entry, "2": entry}, [{str(app_id): entry}]])
 
     def reviews(self, app_id):
@@ -134,11 +147,14 @@ class _Maker(random.Random):
             review_score_desc=self.choice(["Liked", ""]),
         )
         listed = [
-            self.fields(review_id=self.number(self.randint(1, 400)), review=self.choice(TITLES), voted_up=self.choice(FLAGS))
+            self.fields(
+                review_id=self.number(self.randint(1, 400)), review=self.choice(TITLES), voted_up=self.choice(FLAGS)
+            )
             for _ in range(self.choice([0, 0, 1, 3, 12]))
         ]
         success = self.choice([1] * 15 + ["1", 0, 2, True])
-        return self.fields(success=success, query_summary=self.choice([summary] * 15 + [{}, {"x": app_id}]), reviews=listed)
+        summary = self.choice([summary] * 15 + [{}, {"x": app_id}])
+        return self.fields(success=success, query_summary=summary, reviews=listed)
 
     def responses(self, make_body, count):
         apps = self.sample(APP_IDS, 250) + APP_IDS[-3:] + [APP_IDS[9]] * 60
@@ -158,7 +174,7 @@ class _Maker(random.Random):
         row = self.game(self.choice(APP_IDS))
         numbers = ("app_id", "price_initial", "price_final", "positive_reviews", "negative_reviews", "total_reviews")
         others = ("name", "type", "is_free", "developers", "publishers", "genres", "release_date_text")
-        platforms = {f"platforms_{name}": self.choice([True, False, None, ABSENT]) for name in ("windows", "mac", "linux")}
+        platforms = {flag: self.choice([True, False, None, ABSENT]) for flag in PLATFORM_FLAGS}
         entry = self.fields(
             **{key: self.number(row[key]) for key in numbers},
             **{key: row[key] for key in others},
@@ -197,9 +213,7 @@ class _Maker(random.Random):
     def requests(self):
         """Runs of calls across midnight: one over the quota, and others failing, slow, healthy or sparse."""
         rows = []
-        for collector_id, (gaps, failing, seconds) in enumerate(
-            [([0, 1, 1, 2], 0.03, 1.0), ([20, 60], 0.7, 1.0), ([30], 0.0, 5.0), ([15, 45], 0.0, 0.5), ([300, 86_400], 0.1, 2.5)]
-        ):
+        for collector_id, (gaps, failing, seconds) in enumerate(COLLECTORS):
             moment = at(minutes=-8)
             for _ in range(900 if collector_id == 0 else 40 if collector_id == 4 else 90):
                 moment += timedelta(seconds=self.choice(gaps), microseconds=self.choice([0] * 30 + [1]))
@@ -223,17 +237,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "games": [make.game(app_id) for app_id in stored_ids],
         "game_reviews": [make.snapshot(number * 3) for number in range(400)],
-        "app_lists": [{"list_id": 90 - number, "fetched_at": START, "body": make.body(make.page())} for number in range(40)],
+        "app_lists": [
+            {"list_id": 90 - number, "fetched_at": START, "body": make.body(make.page())} for number in range(40)
+        ],
         "detail_payloads": make.responses(make.details, 800),
         "review_payloads": make.responses(make.reviews, 500),
         "collection_batches": [
-            {"batch_id": number * 10, "app_ids": make.sample([*APP_IDS, None], size)} for number, size in enumerate([50, 0, 30])
+            {"batch_id": number * 10, "app_ids": make.sample([*APP_IDS, None], size)}
+            for number, size in enumerate([50, 0, 30])
         ],
         "export_files": [
             {"file_id": 500 - 7 * number, "written_at": START, "body": make.body(make.export())} for number in range(70)
         ],
         "standalone_files": [{"file_id": number, "body": make.body(make.entries())} for number in range(70)],
-        "game_documents": [{"doc_id": f"game_{number}", "body": make.body(make.entry()) or ""} for number in range(200)],
+        "game_documents": [
+            {"doc_id": f"game_{number}", "body": make.body(make.entry()) or ""} for number in range(200)
+        ],
         "request_log": make.requests(),
         "major_companies": [
             {"name": "Giant", "major_developer": True, "major_publisher": False},

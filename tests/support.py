@@ -43,7 +43,9 @@ def details(fetch_id: int, app_id: int, fetched_at: datetime = START, **fields)
     return response(fetch_id, app_id, {str(app_id): {"success": True, "data": data}}, fetched_at)
 
 
-def reviews(fetch_id: int, app_id: int, positive: int, negative: int = 0, fetched_at: datetime = START, listed=()) -> dict:
+def reviews(
+    fetch_id: int, app_id: int, positive: int, negative: int = 0, fetched_at: datetime = START, listed=()
+) -> dict:
     """A review response."""
     summary = {"total_positive": positive, "total_negative": negative, "total_reviews": positive + negative}
     return response(fetch_id, app_id, {"success": 1, "query_summary": summary, "reviews": list(listed)}, fetched_at)
