@@ -48,6 +48,8 @@ def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict:
             value = text
         classes = [kind for kind in (types[name], *typing.get_args(types[name])) if dataclasses.is_dataclass(kind)]
         values[name] = classes[0](**value) if classes else value
+    # Binding fails if a required parameter is missing.
+    inspect.signature(job).bind(spark=None, data_dir=None, **values)
     return values
 
 

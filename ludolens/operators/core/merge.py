@@ -26,18 +26,22 @@ def _one_per_key(
     return rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str], **stamps: Column) -> DataFrame:
     """Insert unknown keys whole, and on known keys take only the ``updates`` columns, nulls included.
 
     Both sides have the stored columns and one row per key. The added column ``action`` says whether a row
-    was ``inserted``, ``updated`` or left ``unchanged``.
+    was ``inserted``, ``updated`` or left ``unchanged``. Each keyword sets a further column on updated rows,
+    except those that already equal the incoming row, so that repeating a merge does not stamp what it inserted.
     """
     old, new = stored.alias("old"), incoming.alias("new")
     old_key, new_key = F.col(f"old.{key}"), F.col(f"new.{key}")
+    old_values, new_values = (F.struct(*(f"{side}.{name}" for name in [*updates, *stamps])) for side in ("old", "new"))
+    stamped = (old_key == new_key) & (old_values != new_values)
 
     def merged(name: str) -> Column:
         take_new = new_key.isNotNull() if name in updates else old_key.isNull()
-        return F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        value = F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+        return (F.when(stamped, stamps[name]).otherwise(value) if name in stamps else value).alias(name)
 
     action = first_match([("inserted", old_key.isNull()), ("unchanged", new_key.isNull())], "updated")
     return old.join(new, old_key == new_key, "full").select(*map(merged, stored.columns), action.alias("action"))

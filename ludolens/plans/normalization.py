@@ -127,9 +127,9 @@ def refresh_normalized_games(
         entries = usable(exchange.checked_entries(export_entries(read_exports(spark, data_dir))))
         workspace.save(Write(table, normalized.normalized_games(exchange.exported_games(entries))))
     incoming = normalized.normalized_games(workspace.current("games"))
-    merged = upsert(workspace.read(table).select(*incoming.columns), incoming, "app_id", ["name", *REVIEW_TOTALS])
-    stamp = F.when(F.col("action") == "updated", instant(as_of)).otherwise(F.col("updated_at"))
-    written = workspace.save(Write(table, merged.withColumn("updated_at", stamp)))[table]
+    older = workspace.read(table).select(*incoming.columns)
+    merged = upsert(older, incoming, "app_id", ["name", *REVIEW_TOTALS], updated_at=instant(as_of))
+    written = workspace.save(Write(table, merged))[table]
     return written.select("app_id", "action", "name", "type", "is_free", "price_final", *REVIEW_TOTALS)
 
 

@@ -1,12 +1,15 @@
 """The shared session and the folders of tables that the tests run on."""
 
+import itertools
 import os
 
 import pytest
 
 from ludolens.session import build_session
+from ludolens.sources import files
+from ludolens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import LIKE_A_CLUSTER, Stopped, rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +42,25 @@ def settings(spark):
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Keep tiny inputs in many partitions and shuffle every join, as happens to large ones."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(LIKE_A_CLUSTER)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make a job stop once, just before it would publish its n-th commit from now, with all files written."""
+    publish = files.publish_text
+
+    def arm(number):
+        commits = itertools.count(1)
+
+        def publish_or_stop(*arguments):
+            if next(commits) == number:
+                raise Stopped
+            publish(*arguments)
+
+        monkeypatch.setattr(files, "publish_text", publish_or_stop)
+
+    return arm
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +97,9 @@ def tables(spark, tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored(spark, output_dir):
+    """The sorted rows of a table, or of some of its columns, as a new reader of ``output_dir`` sees them."""
+    return lambda table, *columns: rows_of(Warehouse(spark, output_dir).read(table), *columns)

@@ -3,19 +3,32 @@
 import json
 import math
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ludolens.sources.schemas import INPUT_TABLES, input_schema
 
 START = datetime(2025, 6, 20, tzinfo=UTC)
 
+# Settings that keep tiny inputs in many partitions and shuffle every join, as happens to large ones.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class Stopped(Exception):
+    """Stands for a run that was killed."""
+
 
 def at(**offset) -> datetime:
     """A moment relative to a fixed start."""
@@ -68,11 +81,11 @@ def request(request_id: int, requested_at: datetime, collector_id: int = 1, **co
     return {**keys, "endpoint": "details", "success": True, "response_time": 1.0, **columns}
 
 
-def write_tables(folder: Path, files: int = 1, **rows: list[dict]) -> str:
-    """Add the rows to the folder's tables as new files; tables that are not given are created empty."""
+def write_tables(folder: Path, files: int = 1, without: Collection[str] = (), **rows: list[dict]) -> str:
+    """Add the rows to the folder's tables as new files; other tables start empty unless listed in ``without``."""
     for table in INPUT_TABLES:
         location = folder / f"{table}.parquet"
-        if table in rows or not location.exists():
+        if table in rows or not (location.exists() or table in without):
             location.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 content = pa.Table.from_pylist(rows.get(table, [])[part::files], to_arrow_schema(input_schema(table)))
@@ -101,6 +114,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows) -> list:
+    """The expression's value for each row, in order; a row of one column may be given as its bare value."""
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [row[0] for row in frame_of(spark, schema, tuples).select(expression).collect()]
+
+
+def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """The rows as a frame. Going through Arrow spares the tests a Python worker for every partition."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """A frame that can be planned, but fails when its rows are computed."""
+    return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Require the same columns, types and rows as the SQL gives; doubles may differ in their last digits."""
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)

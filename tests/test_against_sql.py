@@ -2,15 +2,23 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ludolens.jobs import all_jobs
 from ludolens.plans import quality, quality_sql
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
 
 JOBS = all_jobs()
 
+# Each folder of tables, and the session settings that it is compared under.
+FOLDERS = {
+    "sample_dir": {},
+    "awkward_dir": {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_dir": {},
+}
+
 
 def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
@@ -27,7 +35,10 @@ def test_only_the_expected_jobs_lack_a_statement():
         "approx_response_time_quantiles",
         "classify_review_sentiment",
         "cluster_market_positions",
+        "create_catalogue",
         "estimate_game_owners",
+        "land_database_games",
+        "land_json_files",
         "predict_game_success",
         "quality_report",
         "sample_collection_candidates",
@@ -36,23 +47,29 @@ def test_only_the_expected_jobs_lack_a_statement():
     ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), statement_of(name), sample_dir)
+@pytest.fixture(scope="module", params=FOLDERS)
+def comparisons(spark, request):
+    """The selected jobs' comparisons on one folder. They run several at a time, since each leaves most cores idle."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in FOLDERS[request.param].items():
+        session.conf.set(setting, value)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](session, data_dir), statement_of(name), data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_many_partitions_and_another_time_zone(spark, awkward_dir, like_a_cluster, settings, name):
-    settings({"spark.sql.session.timeZone": "America/St_Johns"})
-    assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(name), empty_dir)
+def test_job_agrees_with_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", FOLDERS)
 def test_quality_report_gives_advice_exactly_where_a_rule_triggers(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     findings = quality.quality_report(spark, data_dir)
