@@ -11,16 +11,17 @@ QUANTILE_ACCURACY = 1000
 
 
 def whole_number(text: ColumnOrName) -> Column:
-    """Plain digits such as ``749`` or ``-749.0`` as a bigint; any other text is null."""
-    digits = F.substring_index(text, ".", 1)
-    return F.when(column(text).rlike(r"\A-?[0-9]+(\.0+)?\z"), digits.try_cast("bigint"))
+    """Plain digits such as ``749`` or ``-749.0`` as a bigint; any other text is null.
 
+    The exponent is there for JSON numbers read into a string field: Spark spells 20000000.0 as ``2.0E7``.
+    """
+    text = column(text)
+    digits, with_point = text.rlike(r"\A-?[0-9]+\z"), text.rlike(r"\A-?[0-9]+\.(0+|[0-9]+E[0-9]+)\z")
+    return F.when(digits, text.try_cast("bigint")).when(with_point, text.try_cast("double").try_cast("bigint"))
 
-def decimal_number(text: ColumnOrName) -> Column:
-    """Plain decimals such as ``9.99`` as a double; any other text is null.
 
-    The exponent is there for JSON numbers read into a string field: Spark spells 0.0001 as ``1.0E-4``.
-    """
+def decimal_number(text: ColumnOrName) -> Column:
+    """Plain decimals such as ``9.99``, or ``1.0E-4`` in Spark's spelling, as a double; any other text is null."""
     text = column(text)
     return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?\z"), text.try_cast("double"))
 

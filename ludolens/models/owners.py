@@ -42,7 +42,7 @@ def examples(entries: DataFrame) -> DataFrame:
 
 def pipeline(training_examples: int) -> Pipeline:
     """A power law: least squares on logarithms, solved from the normal equations in one pass."""
-    return Pipeline(stages=[LinearRegression(solver="normal", regParam=1 / training_examples, standardization=False)])
+    return Pipeline(stages=[LinearRegression(solver="normal", regParam=1 / training_examples)])
 
 
 def with_prediction(model: Transformer | None, rows: DataFrame) -> DataFrame:

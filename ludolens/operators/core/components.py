@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludolens.functions.logic import named
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.reshape import fan_out, record
-from ludolens.session import materialize
+from ludolens.session import materialize, materialize_as_table
 
 REMAINDER_EDGES = 100_000
 
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(*named(left=F.least("left", "right"), right=F.greatest("left", "right")))
-    return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
+    return materialize_as_table(ordered.where(F.col("left") != F.col("right")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolens.session import materialize
+
 BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a broadcast hash table beyond its values.
 ROW_OVERHEAD_BYTES = 64
@@ -28,24 +30,28 @@ def lookup_join(
 ) -> DataFrame:
     """Inner-join facts to a lookup table with one row per key, when a few keys may hold most of the facts.
 
-    A small table is broadcast whole. Of a large one only the rows of the ``hot_keys`` most used keys are, so
-    their facts are never shuffled; any other key has at most one in ``hot_keys`` of the facts and goes through
-    an ordinary join. ``uses`` names a column of ``lookup`` that already counts each key's facts; it saves
-    counting them and is left out of the result.
+    A small table is broadcast whole. Of a large one only the hot keys are, those with more than one in
+    ``hot_keys`` of the facts. There cannot be more than ``hot_keys`` of them, and their facts are never shuffled;
+    the rest go through an ordinary join. ``uses`` names a column of ``lookup`` that already counts each key's
+    facts; it saves counting them and is left out of the result.
     """
     keys = list(keys)
     values = lookup.drop(uses) if uses else lookup
     if fits_broadcast(values):
         return facts.join(F.broadcast(values), keys)
     if uses:
-        hot = lookup.orderBy(F.desc(uses), *keys).limit(hot_keys).drop(uses)
+        hot = _above_share(lookup, uses, hot_keys).drop(uses)
     else:
-        most_used = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(hot_keys)
+        most_used = _above_share(facts.groupBy(*keys).count(), "count", hot_keys)
         hot = lookup.join(F.broadcast(most_used), keys, "left_semi")
-    hot = F.broadcast(hot)
+    hot = F.broadcast(materialize(hot))
     return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(values, keys))
 
 
+def _above_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
+    return counts.where(F.col(count) > counts.agg(F.sum(count)).scalar() / one_in)
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A large table made ready for a join with a batch: at least its rows that have one of the batch's keys.
 

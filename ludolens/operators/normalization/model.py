@@ -15,7 +15,7 @@ from ludolens.functions.lists import distinct_names
 from ludolens.functions.logic import is_true, named, or_else
 from ludolens.operators.core.joins import lookup_join
 from ludolens.operators.core.numbering import number_rows
-from ludolens.operators.core.reshape import fan_out, record, union_all
+from ludolens.operators.core.reshape import union_all
 from ludolens.session import materialize, side_by_side
 
 # Each list of the catalogue, which also names its name table, and its id column in the bridge table.
@@ -162,14 +162,17 @@ def _missing_links(wanted: DataFrame, stored: DataFrame) -> DataFrame:
 
 def dangling_links(model: Model) -> DataFrame:
     """The ids that bridge rows point at although the ``target`` table lacks them, with the number of ``links``."""
-    targets = [
-        record(target="games_normalized", id=F.col("app_id")),
-        record(target=F.col("dimension"), id=F.col("name_id")),
-    ]
-    wanted = fan_out(stacked_bridges(model), targets).withColumn("is_link", F.lit(True))
-    games = model["games_normalized"].select(*named(target=F.lit("games_normalized"), id=F.col("app_id")))
-    names = stacked_names(model).select(F.col("dimension").alias("target"), "id")
+    targets = ["games_normalized", *DIMENSIONS]
+
+    def ids(table: str, column: str, target: str) -> DataFrame:
+        position, is_link = F.lit(targets.index(target)), F.lit(table != target)
+        return model[table].select(*named(target=position, id=F.col(column), is_link=is_link))
+
+    mentions = [ids("games_normalized", "app_id", "games_normalized")]
+    for dimension, key in DIMENSIONS.items():
+        bridge = f"game_{dimension}"
+        mentions += [ids(dimension, "id", dimension), ids(bridge, key, dimension), ids(bridge, "game_id", targets[0])]
     # One aggregate over links and targets together takes the place of eight anti joins, and minds no hot name.
-    by_target = union_all([wanted, games, names]).groupBy("target", "id")
-    counts = by_target.agg(*named(links=F.count("is_link"), rows=F.count("*")))
-    return counts.where(F.col("links") == F.col("rows")).drop("rows")
+    by_target = union_all(mentions).groupBy("target", "id")
+    counts = by_target.agg(*named(links=F.count("*"), dangling=F.every("is_link")))
+    return counts.where("dangling").select(F.lit(targets)[F.col("target")].alias("target"), "id", "links")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ludolens.functions.dates import SECOND, utc_day, utc_minute
+from ludolens.functions.dates import SECOND, floor_micros, utc_day, utc_minute
 from ludolens.functions.logic import first_match, named, or_else
 from ludolens.functions.numbers import estimated_quantiles, finite
+from ludolens.operators.core.numbering import running_sums
 from ludolens.operators.core.reshape import fan_out, record
 
 # The store allows this many calls in any period of this many seconds.
@@ -18,6 +19,10 @@ QUOTA_CALLS = 200
 QUOTA_SECONDS = 300
 SUCCESS_TARGET = 0.95
 
+# The audit cuts a collector's history into slices of this many periods, if none holds more than this many calls.
+SLICE_PERIODS = 4
+MAX_SLICE_CALLS = 1_000_000
+
 # Per-period amounts that can be added up across batches.
 TALLIES = ("requests", "failures", "timed_requests", "response_seconds")
 
@@ -28,22 +33,39 @@ def distinct_requests(request_log: DataFrame, *columns: str) -> DataFrame:
 
 
 def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, seconds: int = QUOTA_SECONDS) -> DataFrame:
-    """Per collector and UTC day: the peak of its trailing load, its requests over quota and its success rate.
-
-    A collector's history is cut into short slices of time that are audited apart, so a busy collector spreads
-    over many tasks. The last ``seconds`` of each slice are repeated in the next, where they only add load.
-    """
-    period, time = seconds * SECOND, F.col("time")
-    slice_length = 4 * period
+    """Per collector and UTC day: the peak of its trailing load, its requests over quota and its success rate."""
+    period = seconds * SECOND
     moments = (
         distinct_requests(request_log, "collector_id", "requested_at", "success")
         .groupBy("collector_id", F.unix_micros("requested_at").alias("time"))
         .agg(*named(requests=F.count("*"), successes=F.count_if("success")))
     )
-    offset = F.pmod(time, F.lit(slice_length))
+    slices = request_log.groupBy("collector_id", floor_micros("requested_at", SLICE_PERIODS * period)).count()
+    crowded = slices.where(F.col("count") > MAX_SLICE_CALLS).count()
+    loads = _loads_by_running_sum(moments, period) if crowded else _loads_by_slice(moments, period)
+
+    success_rate = F.sum("successes") / F.sum("requests")
+    return loads.groupBy("collector_id", utc_day(F.timestamp_micros("time")).alias("day")).agg(
+        *named(
+            requests=F.sum("requests"),
+            peak_load=F.max("load"),
+            over_quota=F.sum(F.when(F.col("load") > calls, F.col("requests")).otherwise(0)),
+            success_rate=success_rate,
+            meets_target=success_rate >= SUCCESS_TARGET,
+        )
+    )
+
+
+def _loads_by_slice(moments: DataFrame, period: int) -> DataFrame:
+    """Add each moment's ``load`` within short slices of time, so that a busy collector spreads over many tasks.
+
+    The last period of each slice is repeated in the next, where it only adds load.
+    """
+    time, length = F.col("time"), SLICE_PERIODS * period
+    offset = F.pmod(time, F.lit(length))
     homes = [
         record(slice=time - offset, own=True),
-        record(offset > slice_length - period, slice=time - offset + slice_length, own=False),
+        record(offset > length - period, slice=time - offset + length, own=False),
     ]
     in_slice = Window.partitionBy("collector_id", "slice").orderBy("time")
 
@@ -51,21 +73,20 @@ def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, second
         # Two running sums take linear time, whereas Spark adds up a sliding frame anew for every row.
         return or_else(F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, -lag)), 0)
 
-    loads = fan_out(moments, homes, moments.columns).withColumn("load", requests_until(0) - requests_until(period))
-    success_rate = F.sum("successes") / F.sum("requests")
-    return (
-        loads.where("own")
-        .groupBy("collector_id", utc_day(F.timestamp_micros(time)).alias("day"))
-        .agg(
-            *named(
-                requests=F.sum("requests"),
-                peak_load=F.max("load"),
-                over_quota=F.sum(F.when(F.col("load") > calls, F.col("requests")).otherwise(0)),
-                success_rate=success_rate,
-                meets_target=success_rate >= SUCCESS_TARGET,
-            )
-        )
-    )
+    sliced = fan_out(moments, homes, moments.columns)
+    return sliced.withColumn("load", requests_until(0) - requests_until(period)).where("own")
+
+
+def _loads_by_running_sum(moments: DataFrame, period: int) -> DataFrame:
+    """Add each moment's ``load`` by a global sort, which costs more than slices but splits a burst of any size.
+
+    Calls add to the load when they are made and leave it one period later. A collector's changes sum to 0, so
+    a single running sum serves all collectors in turn.
+    """
+    time, requests = F.col("time"), F.col("requests")
+    changes = [record(at=time, change=requests), record(at=time + period, change=-requests)]
+    summed = running_sums(fan_out(moments, changes, moments.columns), ["collector_id", "at", "change"], load="change")
+    return summed.where(F.col("change") > 0)
 
 
 def approx_response_time_quantiles(request_log: DataFrame) -> DataFrame:

@@ -97,6 +97,7 @@ def _train_and_score(
         log.warning("There are no labelled rows to learn %s from, so every row gets the same score.", name)
     with warehouse.commit() as commit:
         scored = commit.put(f"{name}_scores", score(model, examples).select(*columns, "label"))
-        commit.put(f"{name}_quality", assess(scored))
+        quality = commit.put(f"{name}_quality", assess(scored))
         commit.set_mark(f"{name}_model", path)
+    log.info("The %s model on held-out rows: %s", name, quality.first().asDict())
     return scored.select(*columns)

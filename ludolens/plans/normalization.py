@@ -62,8 +62,9 @@ def migrate(
     with warehouse.commit() as commit:
         commit.write(*(append(table, rows) for table, rows in additions.items()))
         model = {table: commit.read(table) for table in MODEL_TABLES}
-        if dangling := normalized.dangling_links(model).take(5):
-            raise ValueError(f"The migration would leave links that point at nothing, such as {dangling}.")
+        dangling = normalized.dangling_links(model)
+        if dangling.count():
+            raise ValueError(f"The migration would leave links that point at nothing, such as {dangling.take(5)}.")
         commit.set_mark("migration_run", max(run, warehouse.mark("migration_run", 0)))
     return model
 

@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for loops: the rows are written as Parquet, so that Spark knows their true size.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies until planning itself takes hours.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several frames side by side."""
     spark = frames[0].sparkSession

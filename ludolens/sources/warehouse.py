@@ -7,6 +7,7 @@ is replacing, and nothing is ever overwritten or deleted. A warehouse has one wr
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from ludolens.operators.core.reshape import no_rows
 from ludolens.session import new_folder, side_by_side
 from ludolens.sources import files
 
+log = logging.getLogger(__name__)
+
 UNPARTITIONED = ""
 _PARTITION_COLUMN = "partition"
 
@@ -101,6 +104,8 @@ class Warehouse:
         manifest["version"] += 1
         yield Commit(self, manifest)
         files.publish_text(self.spark, f"{self.root}/_commits/{manifest['version']:010d}.json", json.dumps(manifest))
+        changed = [table for table, entry in manifest["tables"].items() if entry != self._manifest["tables"].get(table)]
+        log.info("Committed version %d of %s: %s", manifest["version"], self.root, ", ".join(sorted(changed)))
         self._manifest = manifest
 
     def save(self, *writes: Write) -> dict[str, DataFrame]:

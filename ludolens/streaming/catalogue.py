@@ -19,7 +19,7 @@ from ludolens.sources.tables import Workspace
 from ludolens.sources.warehouse import UNPARTITIONED, Commit, Write, append
 from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_like
 
-GAMES_PER_BUCKET = 250_000
+GAMES_PER_BUCKET = 10_000
 MAX_BUCKETS = 10_000
 # No calendar month reaches further back than this.
 LONGEST_MONTH_DAYS = 31

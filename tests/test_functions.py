@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludolens.functions import dates, indie, numbers, platforms, pricing, ratings, text
 from tests.support import evaluate, frame_of
@@ -31,6 +32,11 @@ def test_a_month_before_keeps_the_utc_time_and_falls_back_to_the_last_day(spark,
     assert spark.range(1).select(before == dates.instant("2025-02-28T01:30:00")).first()[0]
 
 
+def test_a_large_whole_number_survives_being_written_as_a_json_float(spark):
+    parsed = numbers.whole_number(F.from_json("body", "number string")["number"])
+    assert evaluate(spark, parsed, "body string", ['{"number": 12345678.0}']) == [12345678]
+
+
 def test_only_plain_numeric_text_is_a_number(spark):
     texts = ["749", "-749.0", "9.99", "N/A", "1,204", "", " 7", "NaN", "9" * 20, None]
     assert evaluate(spark, numbers.whole_number("text"), "text string", texts) == [749, -749] + [None] * 8

@@ -36,3 +36,16 @@ def test_contraction_alone_resolves_a_long_chain_and_a_hub(spark, tables, like_a
     games += [game(301, type="dlc", developers=["Alone", "Hub"])]
     found = studio_networks(read_games(spark, tables(games=games)), remainder_edges=0)
     assert rows_of(found) == by_brute_force(games)
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, monkeypatch):
+    estimates, choose_leaders = [], components._choose_leaders
+
+    def watched(edges, seed):
+        estimates.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return choose_leaders(edges, seed)
+
+    monkeypatch.setattr(components, "_choose_leaders", watched)
+    chain = spark.range(60).selectExpr("string(id) AS left", "string(id + 1) AS right")
+    components.connected_components(chain, remainder_edges=10)
+    assert len(estimates) > 2 and max(estimates) < 100_000
