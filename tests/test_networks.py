@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ludolens.operators.core import components
 from ludolens.operators.market.networks import studio_networks
 from ludolens.plans import market
 from ludolens.sources.tables import read_games
