@@ -1,11 +1,13 @@
 """The shared folder and the command line."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from ludolens import cli
+from ludolens.jobs import all_jobs
 from ludolens.session import SHARED_FOLDER_SETTING, materialize, new_folder, shared_folder, spread
 from ludolens.sources.tables import read_games
 from tests.support import details, game
@@ -58,3 +60,8 @@ def test_mistakes_are_reported_before_spark_starts(arguments, complaint, capsys)
     with pytest.raises(SystemExit):
         cli.main([*arguments, "--data", "anywhere"])
     assert complaint in capsys.readouterr().err
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(all_jobs())
