@@ -19,7 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ludolens", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         settable = [key for key in inspect.signature(job).parameters if key not in ("spark", "data_dir", "output_dir")]
         command.add_argument("--data", required=True, help="the folder of input tables, or a warehouse")

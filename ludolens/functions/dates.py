@@ -9,7 +9,8 @@ from ludolens.functions.logic import ColumnOrName, first_match
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
-DAY = 24 * 60 * MINUTE
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # The formats in which the store writes a whole date, commonest first, each with the shape of its text.
 DATE_FORMATS = {

@@ -11,6 +11,7 @@ from ludolens.operators.core.merge import latest, upsert
 from ludolens.operators.core.numbering import number_rows
 from ludolens.operators.core.ranking import in_place_order, top
 from ludolens.operators.core.reshape import conform
+from ludolens.session import materialize
 from ludolens.sources.responses import FETCH_ORDER
 
 # The catalogue's review counts, and what a review summary calls them.
@@ -42,7 +43,8 @@ def confirm_shortlist(shortlisted: DataFrame, details: DataFrame) -> DataFrame:
     return confirmed.select("app_id", (F.col("rule") != "major_publisher").alias("is_indie"), "rule")
 
 
-def _saved_when_fetched(details: DataFrame) -> DataFrame:
+def saved_when_fetched(details: DataFrame) -> DataFrame:
+    """Add the catalogue's two timestamps, so that a row does not depend on when the job runs."""
     return details.withColumns({"created_at": F.col("fetched_at"), "updated_at": F.col("fetched_at")})
 
 
@@ -52,7 +54,7 @@ def new_indie_games(details: DataFrame, games: DataFrame, rules: CollectorRules
     content = F.when(rules.is_indie(), F.struct(*details.drop("app_id", *FETCH_ORDER).columns))
     judged = latest_responses(details.select("app_id", *FETCH_ORDER, content.alias("content")))
     kept = judged.where(F.col("content").isNotNull()).select("app_id", *FETCH_ORDER, "content.*")
-    return _saved_when_fetched(without_keys(kept, games, "app_id"))
+    return saved_when_fetched(without_keys(kept, games, "app_id"))
 
 
 def with_review_totals(games: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -67,14 +69,15 @@ def merge_details(games: DataFrame, details: DataFrame, reviews: DataFrame) -> D
 
     An unknown app is inserted from its first response, and the last one has the final say on what refreshes.
     """
-    details = _saved_when_fetched(details)
+    details = saved_when_fetched(details)
     fixed = [name for name in games.columns if name in details.columns and name not in ("app_id", *REFRESHED_DETAILS)]
     order = F.struct(*FETCH_ORDER)
     ends = details.groupBy("app_id").agg(
         *named(first=F.min_by(F.struct(*fixed), order), last=F.max_by(F.struct(*REFRESHED_DETAILS), order))
     )
     incoming = with_review_totals(ends.select("app_id", "first.*", "last.*"), reviews)
-    return upsert(games, conform(incoming, games.schema), "app_id", [*REFRESHED_DETAILS, *REVIEW_TOTALS])
+    incoming = materialize(conform(incoming, games.schema))
+    return upsert(games, incoming, "app_id", [*REFRESHED_DETAILS, *REVIEW_TOTALS])
 
 
 def new_snapshots(reviews: DataFrame, game_reviews: DataFrame) -> DataFrame:

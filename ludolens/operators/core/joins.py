@@ -25,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast join if they fit one, which spares the other side its shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str | None = None, hot_keys: int = HOT_KEYS
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Choosing one row per key, and merging keyed tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolens.functions.logic import first_match
-from ludolens.operators.core.joins import without_keys
+from ludolens.operators.core.joins import fits_broadcast, without_keys
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,7 +32,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[s
     Both sides have the stored columns and one row per key. The added column ``action`` says whether a row
     was ``inserted``, ``updated`` or left ``unchanged``. Each keyword sets a further column on updated rows,
     except those that already equal the incoming row, so that repeating a merge does not stamp what it inserted.
+
+    If the incoming keys fit a broadcast, only the stored rows that they touch are shuffled.
     """
+    keys = incoming.select(key)
+    if not fits_broadcast(keys):
+        return _merge(stored, incoming, key, updates, stamps)
+    touched, untouched = (stored.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
+    merged = _merge(touched, incoming, key, updates, stamps)
+    return merged.unionByName(untouched.withColumn("action", F.lit("unchanged")))
+
+
+def _merge(
+    stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str], stamps: Mapping[str, Column]
+) -> DataFrame:
     old, new = stored.alias("old"), incoming.alias("new")
     old_key, new_key = F.col(f"old.{key}"), F.col(f"new.{key}")
     old_values, new_values = (F.struct(*(f"{side}.{name}" for name in [*updates, *stamps])) for side in ("old", "new"))

@@ -19,6 +19,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def record(when: Column | None = None, **fields: Any) -> Column:
     """A struct of columns and constants for ``fan_out``, present only ``when`` the condition holds."""
     struct = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

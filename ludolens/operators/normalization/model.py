@@ -13,7 +13,7 @@ from ludolens.functions import indie
 from ludolens.functions.dates import parse_release_date
 from ludolens.functions.lists import distinct_names
 from ludolens.functions.logic import is_true, named, or_else
-from ludolens.operators.core.joins import lookup_join
+from ludolens.operators.core.joins import broadcast_if_small, lookup_join
 from ludolens.operators.core.numbering import number_rows
 from ludolens.operators.core.reshape import union_all
 from ludolens.session import materialize, side_by_side
@@ -118,7 +118,9 @@ def missing_rows(
     """Per table of the model, the rows that ``stored`` lacks for these games: without one, the whole model."""
     rows, links = normalized_games(games), name_links(games, dimensions)
     if stored and "games_normalized" in stored:
-        rows = rows.join(stored["games_normalized"], "app_id", "left_anti")
+        # Comparing ids alone keeps the wide rows out of the shuffle when few games are new.
+        new_ids = materialize(games.select("app_id").join(stored["games_normalized"], "app_id", "left_anti"))
+        rows = rows.join(broadcast_if_small(new_ids), "app_id", "left_semi")
     # A refresh may have left a game table without any names or links.
     linked = stored if stored and all(dimension in stored for dimension in dimensions) else None
     names = assign_ids(links, stacked_names(linked, dimensions) if linked else None)

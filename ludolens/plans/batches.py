@@ -14,7 +14,7 @@ from ludolens.functions.indie import COLLECTOR_RULES, CollectorRules
 from ludolens.functions.logic import named, or_else
 from ludolens.functions.numbers import percent
 from ludolens.operators.collection import collector, screening
-from ludolens.operators.core.joins import without_keys
+from ludolens.operators.core.joins import narrowed_to, without_keys
 from ludolens.operators.core.numbering import number_rows, running_sums
 from ludolens.plans.inputs import read_details, read_pages, read_summaries
 from ludolens.session import materialize, materialize_all
@@ -43,7 +43,7 @@ def resume_batch_collection(
     Returns the outcome and batch of every app handled in this warehouse, by this run or an earlier one.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    run = _BatchRun(workspace, batch_size, rules, usable(read_summaries(spark, data_dir)))
+    run = _BatchRun(workspace, batch_size, rules, with_reviews=True)
     pending = math.ceil(run.assignments.count() / batch_size)
     run.commit(pending if max_batches is None else min(pending, max_batches), batches_per_commit)
     return workspace.read("batch_outcomes")
@@ -65,7 +65,7 @@ def collect_until_target(
     review counts, which ``stream_refresh_review_totals`` or ``upsert_games`` fill in.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    run = _BatchRun(workspace, batch_size, rules)
+    run = _BatchRun(workspace, batch_size, rules, with_reviews=False)
     totals = ("batch_no", "total_processed", "total_collected")
     before = dict.fromkeys(totals, 0)
     if "target_progress" in workspace:
@@ -95,37 +95,49 @@ def _counts() -> list[Column]:
 class _BatchRun:
     """The pending candidates, in ascending order, each with its outcome and its ``batch`` in this run from 1."""
 
-    def __init__(self, workspace: Workspace, batch_size: int, rules: CollectorRules, reviews: DataFrame | None = None):
+    def __init__(self, workspace: Workspace, batch_size: int, rules: CollectorRules, with_reviews: bool):
         if batch_size < 1:
             raise ValueError("A batch holds at least one app.")
         spark, data_dir = workspace.spark, workspace.data_dir
+        finished = workspace.current("collection_batches")
+        pages, details = materialize_all(read_pages(spark, data_dir), read_details(spark, data_dir))
         self._workspace = workspace
-        games, finished = workspace.current("games"), workspace.current("collection_batches")
+        self._details = usable(details)
+        self._reviews = usable(read_summaries(spark, data_dir)) if with_reviews else None
+        self._rejects = rejects(pages=pages, details=details)
         self._batches_before, self._last_batch_id = finished.agg(F.count("*"), or_else(F.max("batch_id"), 0)).first()
 
-        pages, details = materialize_all(read_pages(spark, data_dir), read_details(spark, data_dir))
-        self._rejects = rejects(pages=pages, details=details)
         handled = finished.select(F.explode("app_ids").alias("app_id")).distinct()
         pending = without_keys(screening.candidate_ids(listed_apps(pages)), handled, "app_id")
-        outcomes = collector.outcomes(pending, games, collector.classify(usable(details), rules))
+        outcomes = collector.outcomes(pending, workspace.current("games"), collector.classify(self._details, rules))
         numbered = number_rows(outcomes, ["app_id"], "number")
         self.assignments = numbered.withColumn("batch", F.expr(f"(number - 1) div {batch_size:d} + 1"))
 
-        finds = collector.new_indie_games(usable(details), games, rules)
-        if reviews is not None:
-            finds = collector.with_review_totals(finds, reviews)
-        self._finds = finds.join(self.assignments.select("app_id", "batch"), "app_id")
-
     def commit(self, batches: int, per_commit: int, also: Callable[[Column], list[Write]] = lambda _: []) -> None:
         """Save the first ``batches`` batches; ``also`` gives further writes for an instalment's batches."""
         step = max(per_commit, math.ceil(batches / MAX_COMMITS), 1)
+        games = self._collected_games(batches)
         if batches > step:
-            self._finds = materialize(self._finds)
+            games = materialize(games)
         for first in range(1, max(batches, 1) + 1, step):
             instalment = F.col("batch").between(first, min(first + step - 1, batches))
-            self._workspace.save(*self._writes(instalment), *also(instalment), *(self._rejects if first == 1 else []))
-
-    def _writes(self, instalment: Column) -> list[Write]:
+            self._workspace.save(
+                self._workspace.extend("games", games.where(instalment)),
+                *self._progress(instalment),
+                *also(instalment),
+                *(self._rejects if first == 1 else []),
+            )
+
+    def _collected_games(self, batches: int) -> DataFrame:
+        """The catalogue rows that the first ``batches`` batches add, each with its ``batch``."""
+        collected = self.assignments.where((F.col("outcome") == "collected") & (F.col("batch") <= batches))
+        games = collector.latest_responses(narrowed_to(self._details, collected, "app_id"))
+        if self._reviews is not None:
+            games = collector.with_review_totals(games, self._reviews)
+        return collector.saved_when_fetched(games).join(collected.select("app_id", "batch"), "app_id")
+
+    def _progress(self, instalment: Column) -> list[Write]:
+        """The writes that record an instalment's batches, its apps' outcomes and the totals so far."""
         workspace, apps = self._workspace, self.assignments.where(instalment)
         batches = apps.groupBy((F.col("batch") + self._last_batch_id).alias("batch_id")).agg(
             *named(finished_at=F.current_timestamp(), app_ids=F.sort_array(F.collect_list("app_id")))
@@ -136,7 +148,6 @@ class _BatchRun:
             totals = both.agg(*(F.sum(name).alias(name) for name in both.columns))
         batch_no = (F.col("batch") + self._batches_before).alias("batch_no")
         return [
-            workspace.extend("games", self._finds.where(instalment)),
             workspace.extend("collection_batches", batches),
             append("batch_outcomes", apps.select("app_id", "outcome", batch_no)),
             Write("collection_totals", totals),

@@ -6,9 +6,9 @@ Unlike the other jobs these write to ``data_dir`` itself, which they make a ware
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolens.functions.logic import or_else
+from ludolens.functions.logic import named, or_else
 from ludolens.operators.core.numbering import number_rows
-from ludolens.operators.core.reshape import conform, no_rows, row_counts
+from ludolens.operators.core.reshape import conform, no_rows, one_row, row_counts
 from ludolens.sources import database
 from ludolens.sources.schemas import INPUT_TABLES, stored_schema
 from ludolens.sources.tables import Workspace, has_table
@@ -65,15 +65,19 @@ def create_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     They start empty, except ``major_companies``.
     """
     tables = {table: no_rows(spark, stored_schema(table)) for table in INPUT_TABLES}
-    companies = sorted({*LARGE_DEVELOPERS, *LARGE_PUBLISHERS})
-    flagged = [(name, name in LARGE_DEVELOPERS, name in LARGE_PUBLISHERS) for name in companies]
-    tables["major_companies"] = spark.createDataFrame(flagged, stored_schema("major_companies")).coalesce(1)
+    tables["major_companies"] = _major_companies(spark)
     missing = {table: rows for table, rows in tables.items() if not has_table(spark, data_dir, table)}
     workspace = Workspace(spark, data_dir, data_dir)
     workspace.save(*replace(**missing))
     return row_counts({table: workspace.current(table) for table in INPUT_TABLES})
 
 
+def _major_companies(spark: SparkSession) -> DataFrame:
+    name, names = F.col("name"), sorted({*LARGE_DEVELOPERS, *LARGE_PUBLISHERS})
+    flags = named(major_developer=name.isin(*LARGE_DEVELOPERS), major_publisher=name.isin(*LARGE_PUBLISHERS))
+    return one_row(spark).select(F.explode(F.lit(names)).alias("name")).select(name, *flags)
+
+
 def land_json_files(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
     """Add each ``.json`` file under ``folder`` to an input table as one row, and return the files added.
 

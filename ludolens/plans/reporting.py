@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named
+from ludolens.operators.core.reshape import one_row
 from ludolens.session import side_by_side
 from ludolens.sources.warehouse import Warehouse, Write, append
 
@@ -65,4 +66,4 @@ def _run_record(warehouse: Warehouse, report: str, failed_sections: int) -> Writ
         status=F.lit("failed" if failed_sections else "completed"),
         failed_sections=F.lit(failed_sections),
     )
-    return append(RUNS_TABLE, warehouse.spark.range(1, numPartitions=1).select(*line))
+    return append(RUNS_TABLE, one_row(warehouse.spark).select(*line))

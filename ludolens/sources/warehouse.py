@@ -68,7 +68,7 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[str]:
         """The table's partitions as text; none for a table that does not exist yet."""
-        return sorted(self._manifest["tables"][table]["folders"]) if table in self else []
+        return sorted(self._entry(table)["folders"]) if table in self else []
 
     def mark(self, name: str, default=None):
         """A small value that was committed together with the tables, such as a stream's last batch."""
@@ -76,13 +76,11 @@ class Warehouse:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later commits do not affect the result."""
-        if table not in self:
-            raise LookupError(f"{self.root} has no table {table!r}.")
-        return _load(self, self._manifest["tables"][table], partitions)
+        return _load(self, self._entry(table), partitions)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now, for readers that do not use this library."""
-        return _paths(self, self._manifest["tables"][table])
+        return _paths(self, self._entry(table))
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that were superseded or never committed, and can go once no run is using them."""
@@ -113,6 +111,11 @@ class Warehouse:
         with self.commit() as commit:
             return commit.write(*writes)
 
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"{self.root} has no table {table!r}.")
+        return self._manifest["tables"][table]
+
 
 class Commit:
     """Changes that have been written but are not yet visible to readers."""

@@ -9,7 +9,7 @@ from ludolens.functions.dates import days_before, utc_day
 from ludolens.functions.indie import COLLECTOR_RULES, CollectorRules, is_game
 from ludolens.functions.logic import named, or_else
 from ludolens.operators.collection.collector import REVIEW_TOTALS, latest_responses
-from ludolens.operators.core.joins import narrowed_to, without_keys
+from ludolens.operators.core.joins import broadcast_if_small, narrowed_to, without_keys
 from ludolens.operators.core.merge import earliest, insert_missing
 from ludolens.operators.quality.profile import few_recent, recency_cutoffs
 from ludolens.session import materialize, spread
@@ -85,13 +85,11 @@ def stream_refresh_review_totals(
         bucketed = workspace.mark("game_buckets") == buckets and UNPARTITIONED not in workspace.partitions("games")
         touched = partitions_of(arrived, bucket) if bucketed else None
         latest = latest_responses(arrived.unionByName(stored_like(workspace, table, arrived, touched)))
+        latest = commit.write(Write(table, latest, replaces=touched, partition_by=bucket))[table]
         responses = latest.select("app_id", F.struct(*refreshes.values()).alias("response"))
-        games = workspace.current("games", touched).join(responses, "app_id", "left")
+        games = workspace.current("games", touched).join(broadcast_if_small(responses), "app_id", "left")
         games = games.withColumns({name: refreshed(name) for name in refreshes}).drop("response")
-        commit.write(
-            Write(table, latest, replaces=touched, partition_by=bucket),
-            Write("games", games, replaces=touched, partition_by=bucket),
-        )
+        commit.write(Write("games", games, replaces=touched, partition_by=bucket))
         commit.set_mark("game_buckets", buckets)
 
     run_stream("refresh_review_totals", "review_payloads", workspace, pace, apply_batch)

@@ -1,11 +1,15 @@
-"""Streams that watch the collectors' calls to the store."""
+"""Streams that watch the collectors' calls to the store.
+
+Their tables are partitioned by time, and a batch rewrites the partitions that it touches. With many collectors
+or frequent batches, a ``partition_hours`` below the default of a day keeps those rewrites small.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolens.functions.dates import utc_day
+from ludolens.functions.dates import HOUR, floor_micros
 from ludolens.operators import requests
 from ludolens.operators.core.joins import narrowed_to, without_keys
 from ludolens.operators.core.merge import insert_missing
@@ -16,23 +20,29 @@ from ludolens.sources.warehouse import Commit, Write, append
 from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_like
 
 DEFAULT_POLICY = LimitPolicy()
+PARTITION_HOURS = 24
 
 
 def stream_request_window_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    partition_hours: int = PARTITION_HOURS,
 ) -> DataFrame:
     """Keep each collector's sliding five-minute windows in ``request_windows``: volume, success and remaining quota."""
     workspace, table = Workspace(spark, data_dir, output_dir), "request_windows"
-    day = utc_day("window_start")
+    partition = _first_hour("window_start", partition_hours)
 
     def apply_batch(log: DataFrame, commit: Commit) -> None:
-        minutes, remember = _new_minutes(log, workspace, "request_windows_seen")
+        minutes, remember = _new_minutes(log, workspace, "request_windows_seen", partition_hours)
         added = requests.in_sliding_windows(minutes)
-        days = partitions_of(added, day)
-        windows = requests.add_tallies(added.unionByName(stored_like(workspace, table, added, days)), "window_start")
-        commit.write(Write(table, requests.with_window_figures(windows), replaces=days, partition_by=day), remember)
+        touched = partitions_of(added, partition)
+        tallies = added.unionByName(stored_like(workspace, table, added, touched))
+        windows = requests.with_window_figures(requests.add_tallies(tallies, "window_start"))
+        commit.write(Write(table, windows, replaces=touched, partition_by=partition), remember)
 
-    run_stream("request_windows", "request_log", workspace, pace, apply_batch)
+    run_stream("request_windows", "request_log", workspace, pace, apply_batch, partition_hours=partition_hours)
     return workspace.read(table).drop(*requests.TALLIES)
 
 
@@ -41,53 +51,62 @@ def stream_adaptive_rate_limit(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    partition_hours: int = PARTITION_HOURS,
     policy: LimitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Adjust each collector's limit minute by minute: ``limit_history`` has every step, ``current_limits`` the last.
 
     A late call changes its own minute and so every limit after it. The history is therefore replayed from the
-    day of the batch's earliest call, starting from the limits that the collectors had then.
+    partition of the batch's earliest call, starting from the limits that the collectors had then.
     """
     workspace, table = Workspace(spark, data_dir, output_dir), "limit_history"
-    day = utc_day("minute_start")
+    partition = _first_hour("minute_start", partition_hours)
 
     def apply_batch(log: DataFrame, commit: Commit) -> None:
-        added, remember = _new_minutes(log, workspace, "limit_history_seen")
-        touched = partitions_of(added, day)
-        days = [stored for stored in workspace.partitions(table) if touched and stored >= touched[0]]
-        minutes = requests.add_tallies(added.unionByName(stored_like(workspace, table, added, days)), "minute_start")
-        history = requests.replay_limits(_with_opening_limits(minutes, workspace, days, policy.initial), policy)
-        history = commit.write(Write(table, history, replaces=days, partition_by=day), remember)[table]
-        now = history.groupBy("collector_id").agg(F.max_by("new_limit", "minute_start").alias("request_limit"))
+        added, remember = _new_minutes(log, workspace, "limit_history_seen", partition_hours)
+        earliest = min(map(int, partitions_of(added, partition)), default=float("inf"))
+        replayed = [stored for stored in workspace.partitions(table) if int(stored) >= earliest]
+        tallies = added.unionByName(stored_like(workspace, table, added, replayed))
+        minutes = _with_opening_limits(requests.add_tallies(tallies, "minute_start"), workspace, replayed, policy)
+        history = Write(table, requests.replay_limits(minutes, policy), replaces=replayed, partition_by=partition)
+        by_collector = commit.write(history, remember)[table].groupBy("collector_id")
+        now = by_collector.agg(F.max_by("new_limit", "minute_start").alias("request_limit"))
         before = stored_like(workspace, "current_limits", now)
         commit.put("current_limits", insert_missing(now, before, "collector_id"))
 
-    run_stream("adaptive_rate_limit", "request_log", workspace, pace, apply_batch)
+    run_stream("adaptive_rate_limit", "request_log", workspace, pace, apply_batch, partition_hours=partition_hours)
     steps = ("requests", "error_rate", "avg_response_time", "old_limit", "new_limit")
     return workspace.read(table).select("collector_id", "minute_start", *steps)
 
 
-def _with_opening_limits(minutes: DataFrame, workspace: Workspace, days: Collection[str], initial: int) -> DataFrame:
-    """Add the limit that each collector had before the replayed days; one that was idle since still has it."""
+def _first_hour(time: str, partition_hours: int) -> Column:
+    """The name of a moment's partition: its first hour, counted from the epoch."""
+    return (floor_micros(time, partition_hours * HOUR) / HOUR).cast("bigint")
+
+
+def _with_opening_limits(
+    minutes: DataFrame, workspace: Workspace, replayed: Collection[str], policy: LimitPolicy
+) -> DataFrame:
+    """Add the limit that each collector had before the replayed partitions; one that was idle since still has it."""
     if "current_limits" not in workspace:
-        return minutes.withColumn("opening_limit", F.lit(initial))
-    replayed = workspace.read("limit_history", days).groupBy("collector_id")
-    then = replayed.agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
+        return minutes.withColumn("opening_limit", F.lit(policy.initial))
+    by_collector = workspace.read("limit_history", replayed).groupBy("collector_id")
+    then = by_collector.agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
     limits = insert_missing(then, workspace.read("current_limits"), "collector_id")
     opened = minutes.join(limits.withColumnRenamed("request_limit", "opening_limit"), "collector_id", "left")
-    return opened.fillna({"opening_limit": initial})
+    return opened.fillna({"opening_limit": policy.initial})
 
 
-def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str) -> tuple[DataFrame, Write]:
+def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str, partition_hours: int) -> tuple[DataFrame, Write]:
     """The minute tallies of the batch's calls that the ledger does not list, and the write that adds them to it.
 
-    A repeat has the time of its original, so only the ledger's partitions for the batch's days are read.
+    A repeat has the time of its original, so only the ledger's partitions for the batch's times are read.
     """
-    day = utc_day("requested_at")
+    partition = _first_hour("requested_at", partition_hours)
     calls = requests.distinct_requests(log, "collector_id", "requested_at", "success", "response_time")
     if workspace.partitions(ledger):
-        listed = narrowed_to(workspace.read(ledger, partitions_of(log, day)), log, "request_id")
+        listed = narrowed_to(workspace.read(ledger, partitions_of(log, partition)), log, "request_id")
         calls = without_keys(calls, listed, "request_id")
     calls = materialize(calls)
-    seen = append(ledger, calls.select("request_id", day.alias("day")), partition_by=F.col("day"))
+    seen = append(ledger, calls.select("request_id", partition.alias("first_hour")), partition_by=F.col("first_hour"))
     return materialize(requests.minute_tallies(calls)), seen

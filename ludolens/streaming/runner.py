@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from ludolens.operators.core.reshape import no_rows
+from ludolens.sources import files
 from ludolens.sources.schemas import input_schema
 from ludolens.sources.tables import Workspace, stream_table
 from ludolens.sources.warehouse import Commit, Warehouse
@@ -27,24 +28,37 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    name: str, table: str, workspace: Workspace, pace: Pace, apply_batch: Callable[[DataFrame, Commit], None]
+    name: str,
+    table: str,
+    workspace: Workspace,
+    pace: Pace,
+    apply_batch: Callable[[DataFrame, Commit], None],
+    **layout: int,
 ) -> None:
     """Stream an input table, and commit whatever ``apply_batch`` writes for a batch together with its number.
 
     After a stop Spark replays the batch that it had not yet seen finish; the number tells whether to skip it.
+    The keywords are settings that shape the stored tables, so a restart must not change them.
     """
+    stored_layout = workspace.mark(f"{name}_layout", layout)
+    if stored_layout != layout:
+        raise ValueError(f"The stream {name} in {workspace.root} was started with {stored_layout}, not {layout}.")
+    checkpoint = f"{workspace.root}/_streams/{name}"
+    if workspace.mark(name) is not None and not files.exists(workspace.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which files it has already taken.")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > workspace.mark(name, -1):
             with workspace.commit() as commit:
                 apply_batch(batch, commit)
                 commit.set_mark(name, batch_id)
+                commit.set_mark(f"{name}_layout", layout)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream_table(workspace.spark, workspace.data_dir, table, pace.files_per_batch)
         .writeStream.foreachBatch(commit_once)
-        .option("checkpointLocation", f"{workspace.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
@@ -59,7 +73,7 @@ def run_stream(
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that the rows fall into. Only for days and buckets, which are few however many rows there are."""
+    """The partitions that the rows fall into. Only for periods and buckets, which stay few as rows grow."""
     names = rows.select(partition.cast("string").alias("name")).dropna().distinct()
     return sorted(row["name"] for row in names.collect())
 

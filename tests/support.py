@@ -89,7 +89,9 @@ def write_tables(folder: Path, files: int = 1, without: Collection[str] = (), **
             location.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 content = pa.Table.from_pylist(rows.get(table, [])[part::files], to_arrow_schema(input_schema(table)))
-                pq.write_table(content, location / f"{uuid.uuid4().hex}.parquet")
+                # A running stream must not see the file before it is complete.
+                pq.write_table(content, location / "_draft")
+                (location / "_draft").rename(location / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -87,7 +87,9 @@ def test_one_row_per_key_is_chosen_whole_even_where_it_holds_nulls(spark):
     assert rows_of(earliest(rows, ["key"], ["time"])) == [(1, 1, "a"), (2, 0, "b")]
 
 
-def test_merging_changes_only_what_it_should(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["large change", "small change"])
+def test_merging_changes_only_what_it_should(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     schema = "key int, name string, price int"
     stored = frame_of(spark, schema, [(1, "kept", 10), (2, "old", 20)])
     incoming = frame_of(spark, schema, [(2, None, 21), (3, "new", 30)])

@@ -1,14 +1,19 @@
 """A stream gives the result of one pass over all rows, whatever their order and wherever it was stopped."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ludolens.plans.batches import collect_until_target
 from ludolens.sources import files
 from ludolens.sources.tables import read_games
 from ludolens.sources.warehouse import Warehouse
 from ludolens.streaming import catalogue, catalogue_sql, requests, requests_sql
 from ludolens.streaming.runner import Pace
-from tests.support import Stopped, assert_matches_sql, at, details, game, request, reviews, rows_of
+from tests.support import Stopped, app_list, assert_matches_sql, at, details, game, request, reviews, rows_of
 
 
 @pytest.mark.parametrize(
@@ -30,6 +35,31 @@ def test_shuffled_rows_in_three_batches_with_a_stop(spark, awkward_dir, output_d
     assert_matches_sql(job(spark, awkward_dir, output_dir, one_file), statement, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (requests.stream_request_window_stats, requests_sql.STREAM_REQUEST_WINDOW_STATS),
+        (requests.stream_adaptive_rate_limit, requests_sql.STREAM_ADAPTIVE_RATE_LIMIT),
+    ],
+    ids=["windows", "limits"],
+)
+def test_hourly_partitions_give_the_same_result_but_cannot_be_changed(spark, tables, output_dir, job, statement):
+    calls = [request(hour, at(hours=hour, minutes=1)) for hour in range(3)]
+    job(spark, tables(request_log=calls), output_dir, partition_hours=1)
+    data_dir = tables(request_log=[calls[2], request(9, at(minutes=59), success=False)])
+    with pytest.raises(ValueError, match="partition_hours"):
+        job(spark, data_dir, output_dir)
+    assert_matches_sql(job(spark, data_dir, output_dir, partition_hours=1), statement, data_dir)
+
+
+def test_a_copy_of_a_warehouse_without_its_checkpoint_is_refused(spark, tables, output_dir, tmp_path):
+    data_dir = tables(games=[game(1)])
+    catalogue.stream_catalogue_freshness(spark, data_dir, output_dir)
+    copy = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="already taken"):
+        catalogue.stream_catalogue_freshness(spark, data_dir, str(copy))
+
+
 def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(spark, tables, output_dir, monkeypatch):
     data_dir, publish = tables(games=[game(1, created_at=at())]), files.publish_text
 
@@ -44,6 +74,27 @@ def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(spar
     assert rows_of(counters, "total_games", "last_day") == [(1, 1)]
 
 
+def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tables, output_dir, stored):
+    data_dir, pace = tables(games=[game(1)]), Pace(interval="1 second")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, output_dir).mark("catalogue_freshness") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(catalogue.stream_catalogue_freshness, spark, data_dir, output_dir, pace)
+        try:
+            wait_for_batch(0)
+            tables(games=[game(2)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "total_games") == stored("catalogue_freshness", "total_games") == [(2,)]
+
+
 def test_freshness_moves_with_the_newest_record(spark, tables, output_dir):
     def after(*games):
         counters = catalogue.stream_catalogue_freshness(spark, tables(games=games), output_dir)
@@ -77,6 +128,16 @@ def test_an_older_answer_changes_nothing_and_only_touched_buckets_are_rewritten(
     assert games == [(app_id, app_id, 50 if app_id == 7 else None) for app_id in range(40)]
 
 
+def test_a_game_collected_between_batches_gets_the_totals_that_came_before_it(spark, tables, output_dir, stored):
+    about_new_game = {"app_lists": [app_list(1, [2])], "detail_payloads": [details(1, 2)]}
+    data_dir = tables(games=[game(1)], review_payloads=[reviews(1, 2, 8)], **about_new_game)
+    catalogue.stream_refresh_review_totals(spark, data_dir, output_dir)
+    collect_until_target(spark, data_dir, output_dir)
+    assert stored("games", "app_id", "positive_reviews") == [(1, None), (2, None)]
+    catalogue.stream_refresh_review_totals(spark, tables(review_payloads=[reviews(2, 1, 3)]), output_dir)
+    assert stored("games", "app_id", "positive_reviews") == [(1, 3), (2, 8)]
+
+
 def test_a_late_failure_rewrites_the_limits_after_it(spark, tables, output_dir, stored):
     def after(*calls):
         history = requests.stream_adaptive_rate_limit(spark, tables(request_log=calls), output_dir)
