@@ -7,6 +7,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -29,12 +30,26 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="NAME=VALUE",
-            help=f"a parameter, as JSON or plain text: {', '.join(settable) or 'this job has none'}",
+            help=f"a parameter, as JSON, plain text or @file: {', '.join(settable) or 'this job has none'}",
         )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser
 
 
+def _value(text: str, annotation: type) -> typing.Any:
+    """A parameter's value. ``@path`` reads it from a file, which keeps a password off the command line."""
+    if text.startswith("@"):
+        text = Path(text[1:]).read_text("utf-8")
+    if annotation is str:
+        return text
+    try:
+        value = json.loads(text)
+    except json.JSONDecodeError:
+        value = text
+    classes = [kind for kind in (annotation, *typing.get_args(annotation)) if dataclasses.is_dataclass(kind)]
+    return classes[0](**value) if classes else value
+
+
 def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict:
     """The job's keyword arguments; a JSON object fills a parameter that is a dataclass, such as ``pace``."""
     types, values = typing.get_type_hints(job), {}
@@ -42,12 +57,7 @@ def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict:
         name, _, text = setting.partition("=")
         if name not in types:
             raise ValueError(f"{job.__name__} has no parameter {name!r}")
-        try:
-            value = json.loads(text)
-        except json.JSONDecodeError:
-            value = text
-        classes = [kind for kind in (types[name], *typing.get_args(types[name])) if dataclasses.is_dataclass(kind)]
-        values[name] = classes[0](**value) if classes else value
+        values[name] = _value(text, types[name])
     # Binding fails if a required parameter is missing.
     inspect.signature(job).bind(spark=None, data_dir=None, **values)
     return values
@@ -60,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = all_jobs()[options.job]
     try:
         parameters = _parameters(job, options.set)
-    except (TypeError, ValueError) as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     if "output_dir" in inspect.signature(job).parameters:
         parameters["output_dir"] = options.output

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ludolens.plans import (
+    adhoc,
     batches,
     collection,
     dashboards,
@@ -34,6 +35,7 @@ _MODULES = (
     models,
     catalogue,
     requests,
+    adhoc,
 )
 
 

@@ -50,13 +50,13 @@ def name_links(games: DataFrame, dimensions: Collection[str] = DIMENSIONS, keep_
 
 
 def assign_ids(links: DataFrame, stored_names: DataFrame | None = None) -> DataFrame:
-    """The linked names with their ``id``, number of ``uses``, and whether they are new (``is_new``).
+    """The linked names with their number of ``uses`` and an ``id`` in code point order.
 
-    Stored names keep their ids. New ones follow their dimension's greatest id, in code point order.
+    With ``stored_names``, those keep their ids; the others follow their dimension's greatest and are ``is_new``.
     """
     used = links.groupBy("dimension", "name").agg(F.count("*").alias("uses"))
     if stored_names is None:
-        return number_rows(used, ["name"], "id", within="dimension").withColumn("is_new", F.lit(True))
+        return number_rows(used, ["name"], "id", within="dimension")
     matched = used.join(stored_names.select("dimension", "name", "id"), ["dimension", "name"], "left")
     matched = materialize(matched.withColumn("is_new", F.col("id").isNull()))
     # The broadcast holds one row per dimension.
@@ -108,47 +108,48 @@ def stacked_bridges(model: Model, dimensions: Collection[str] = DIMENSIONS) -> D
     )
 
 
-def missing_rows(
-    games: DataFrame,
-    major_companies: DataFrame | None = None,
-    stored: Model | None = None,
-    run: int = 1,
-    dimensions: Collection[str] = DIMENSIONS,
+def full_model(
+    games: DataFrame, major_companies: DataFrame | None, run: int = 1, dimensions: Collection[str] = DIMENSIONS
 ) -> Model:
-    """Per table of the model, the rows that ``stored`` lacks for these games: without one, the whole model."""
-    rows, links = normalized_games(games), name_links(games, dimensions)
-    if stored and "games_normalized" in stored:
-        # Comparing ids alone keeps the wide rows out of the shuffle when few games are new.
-        new_ids = materialize(games.select("app_id").join(stored["games_normalized"], "app_id", "left_anti"))
-        rows = rows.join(broadcast_if_small(new_ids), "app_id", "left_semi")
-    # A refresh may have left a game table without any names or links.
-    linked = stored if stored and all(dimension in stored for dimension in dimensions) else None
-    names = assign_ids(links, stacked_names(linked, dimensions) if linked else None)
-    return {"games_normalized": rows} | _dimension_tables(links, names, major_companies, linked, run, dimensions)
+    """The model of these games, built from nothing; its names record ``run`` as their ``first_run``."""
+    links = name_links(games, dimensions)
+    names = assign_ids(links)
+    return _as_tables(games, with_company_flags(names, major_companies), bridge_rows(links, names, dimensions), run)
 
 
 def indie_model(games: DataFrame) -> Model:
-    """A whole model of the indie games alone, in which empty names count and no link is primary."""
+    """The model of the indie games alone, in which empty names count, no link is primary and no company flagged."""
     games = games.where(indie.is_game() & indie.by_exact_genre())
     links = name_links(games, keep_empty=True).withColumn("is_primary", F.lit(False))
-    return {"games_normalized": normalized_games(games)} | _dimension_tables(links, assign_ids(links))
-
-
-def _dimension_tables(
-    links: DataFrame,
-    names: DataFrame,
-    major_companies: DataFrame | None = None,
-    stored: Model | None = None,
-    run: int = 1,
-    dimensions: Collection[str] = DIMENSIONS,
-) -> dict[str, DataFrame]:
-    new_names = with_company_flags(names.where("is_new"), major_companies).withColumn("first_run", F.lit(run))
-    tables = {}
-    for dimension, bridge in bridge_rows(links, names, dimensions).items():
+    names = assign_ids(links)
+    return _as_tables(games, with_company_flags(names, None), bridge_rows(links, names), run=1)
+
+
+def missing_rows(games: DataFrame, major_companies: DataFrame | None, stored: Model, run: int) -> Model:
+    """Per table, the games, names and links that the ``stored`` model lacks for these games."""
+    links = name_links(games)
+    names = assign_ids(links, stacked_names(stored))
+    new_links = {
+        dimension: _missing_links(wanted, stacked_bridges(stored, [dimension]))
+        for dimension, wanted in bridge_rows(links, names).items()
+    }
+    new_names = with_company_flags(names.where("is_new"), major_companies)
+    return _as_tables(missing_games(games, stored["games_normalized"]), new_names, new_links, run)
+
+
+def missing_games(games: DataFrame, stored: DataFrame) -> DataFrame:
+    """The games that are not stored. Comparing ids first keeps the wide rows out of the shuffle if few are new."""
+    new_ids = materialize(games.select("app_id").join(stored, "app_id", "left_anti"))
+    return games.join(broadcast_if_small(new_ids), "app_id", "left_semi")
+
+
+def _as_tables(games: DataFrame, names: DataFrame, bridges: Mapping[str, DataFrame], run: int) -> Model:
+    """Catalogue rows, stacked names and each dimension's links in the shapes of the stored tables."""
+    tables = {"games_normalized": normalized_games(games)}
+    names = names.withColumn("first_run", F.lit(run))
+    for dimension, bridge in bridges.items():
         flags = [COMPANY_FLAGS[dimension]] if dimension in COMPANY_FLAGS else []
-        tables[dimension] = new_names.where(F.col("dimension") == dimension).select("id", "name", *flags, "first_run")
-        if stored:
-            bridge = _missing_links(bridge, stacked_bridges(stored, [dimension]))
+        tables[dimension] = names.where(F.col("dimension") == dimension).select("id", "name", *flags, "first_run")
         ids = named(game_id=F.col("app_id"), **{DIMENSIONS[dimension]: F.col("name_id")})
         tables[f"game_{dimension}"] = bridge.select(*ids, *([] if dimension == "categories" else ["is_primary"]))
     return tables

@@ -209,7 +209,8 @@ def record_summaries(results: DataFrame) -> DataFrame:
 def record_advice(results: DataFrame) -> DataFrame:
     """Per app that needs repair: the messages of its critical findings, and the steps that would repair it."""
     critical = F.col("severity") == "critical"
-    fields = results.groupBy("app_id", "field_name").agg(
+    findings = results.where(F.col("rule") != "schema_valid")
+    fields = findings.groupBy("app_id", "field_name").agg(
         *named(
             findings=F.count("*"),
             errors=F.count_if(F.col("severity") == "error"),

@@ -22,7 +22,7 @@ from ludolens.plans.inputs import read_exports
 from ludolens.session import materialize_all
 from ludolens.sources.exports import export_entries
 from ludolens.sources.rejects import usable
-from ludolens.sources.tables import Workspace, read_games, read_table
+from ludolens.sources.tables import Workspace, has_table, read_games, read_table
 from ludolens.sources.warehouse import Warehouse, Write, append, replace
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,24 @@ def build_game_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(normalized.bridge_rows(links, normalized.assign_ids(links)).values())
 
 
+def stored_model(warehouse: Warehouse) -> Model | None:
+    """The warehouse's normalised tables, if it has all of them."""
+    if all(table in warehouse for table in MODEL_TABLES):
+        return {table: warehouse.read(table) for table in MODEL_TABLES}
+    return None
+
+
+def _additions(warehouse: Warehouse, games: DataFrame, major_companies: DataFrame | None, run: int) -> Model:
+    if stored := stored_model(warehouse):
+        return normalized.missing_rows(games, major_companies, stored, run)
+    model = normalized.full_model(games, major_companies, run)
+    if "games_normalized" not in warehouse:
+        return model
+    # A refresh has left a game table without any names or links.
+    new_games = normalized.missing_games(model["games_normalized"], warehouse.read("games_normalized"))
+    return {**model, "games_normalized": new_games}
+
+
 def migrate(
     warehouse: Warehouse, games: DataFrame, major_companies: DataFrame | None = None, run: int | None = None
 ) -> dict[str, DataFrame]:
@@ -57,8 +75,7 @@ def migrate(
     the ``run`` that added them, by default the one after the last.
     """
     run = run or warehouse.mark("migration_run", 0) + 1
-    stored = {table: warehouse.read(table) for table in MODEL_TABLES if table in warehouse}
-    additions = normalized.missing_rows(games, major_companies, stored, run)
+    additions = _additions(warehouse, games, major_companies, run)
     with warehouse.commit() as commit:
         commit.write(*(append(table, rows) for table, rows in additions.items()))
         model = {table: commit.read(table) for table in MODEL_TABLES}
@@ -74,9 +91,7 @@ def migrate_to_normalized(spark: SparkSession, data_dir: str, output_dir: str |
     workspace = Workspace(spark, data_dir, output_dir)
     games = workspace.current("games")
     model = migrate(workspace, games, workspace.current("major_companies"))
-    _publish(views.game_analysis(model), "game_analysis_view")
-    _publish(views.market_stats(model), "market_stats_view")
-    _publish(views.genre_stats(model), "genre_stats_view")
+    publish_views(model)
     return row_counts({"games": games, **model, "indie_games": model["games_normalized"].where("is_indie")})
 
 
@@ -89,8 +104,9 @@ def incremental_migration(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     games = workspace.current("games")
-    migrate(workspace, games.where(F.col("created_at") < instant(first_run_before)), run=1)
-    model = migrate(workspace, games, run=2)
+    companies = workspace.current("major_companies") if has_table(spark, data_dir, "major_companies") else None
+    migrate(workspace, games.where(F.col("created_at") < instant(first_run_before)), companies, run=1)
+    model = migrate(workspace, games, companies, run=2)
     links = normalized.stacked_bridges(model).groupBy("dimension", F.col("name_id").alias("id")).count()
     names = normalized.stacked_names(model).join(links, ["dimension", "id"], "left")
     return names.select("dimension", "name", "id", "first_run", or_else("count", 0).alias("games"))
@@ -134,6 +150,13 @@ def refresh_normalized_games(
     return written.select("app_id", "action", "name", "type", "is_free", "price_final", *REVIEW_TOTALS)
 
 
+def publish_views(model: Model) -> None:
+    """Register the analysis, market and genre views of the model as temporary views."""
+    _publish(views.game_analysis(model), "game_analysis_view")
+    _publish(views.market_stats(model), "market_stats_view")
+    _publish(views.genre_stats(model), "genre_stats_view")
+
+
 def game_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``game_analysis_view``: each game with its primary names, rating and price category."""
     model = _model(spark, data_dir, views.PRIMARY_COLUMNS)
@@ -178,11 +201,10 @@ def alphabetical_genre_leaders(spark: SparkSession, data_dir: str, k: int = 10)
 
 def _model(spark: SparkSession, data_dir: str, dimensions: Collection[str]) -> Model:
     """The normalised tables of ``data_dir`` if it is a migrated warehouse, else the needed ones built now."""
-    warehouse = Warehouse(spark, data_dir)
-    if all(table in warehouse for table in MODEL_TABLES):
-        return {table: warehouse.read(table) for table in MODEL_TABLES}
+    if stored := stored_model(Warehouse(spark, data_dir)):
+        return stored
     companies = read_table(spark, data_dir, "major_companies") if "developers" in dimensions else None
-    model = normalized.missing_rows(read_games(spark, data_dir), companies, dimensions=dimensions)
+    model = normalized.full_model(read_games(spark, data_dir), companies, dimensions=dimensions)
     bridges = {table: rows for table, rows in model.items() if table.startswith("game_")}
     return {**model, **dict(zip(bridges, materialize_all(*bridges.values()), strict=True))}
 

@@ -16,8 +16,12 @@ from ludolens.sources.json_bodies import parse_json
 # Responses to the same app apply in this order.
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# Stores name the key of an app's own id after themselves, so a session setting can say what it is called.
+ID_KEY_SETTING = "spark.ludolens.detailsIdKey"
+DEFAULT_ID_KEY = "store_appid"
+
 DETAILS_BODY = """map<string, struct<success: boolean, data: struct<
-    store_appid: string, name: string, type: string, is_free: boolean,
+    `{id_key}`: string, name: string, type: string, is_free: boolean,
     detailed_description: string, short_description: string,
     developers: array<string>, publishers: array<string>,
     price_overview: struct<currency: string, initial: string, final: string, discount_percent: string>,
@@ -35,6 +39,7 @@ TEXTS_FIELD = "reviews: array<struct<review_id: string, review: string, voted_up
 
 def parse_details(payloads: DataFrame) -> DataFrame:
     """Flatten details responses into the catalogue's columns, with ``store_appid`` and the raw ``price_overview``."""
+    id_key = payloads.sparkSession.conf.get(ID_KEY_SETTING, DEFAULT_ID_KEY)
     entry = F.when(F.size("document") == 1, F.get(F.map_values("document"), 0))
     data = F.col("data")
     # Data with none of the declared keys looks empty, so the few nameless responses have their keys counted.
@@ -42,7 +47,7 @@ def parse_details(payloads: DataFrame) -> DataFrame:
     has_data = data.isNotNull() & (data["name"].isNotNull() | (F.size(any_keys) > 0))
     price, release = data["price_overview"], data["release_date"]
     return (
-        parse_json(payloads, DETAILS_BODY)
+        parse_json(payloads, DETAILS_BODY.format(id_key=id_key))
         .withColumns({"accepted": entry["success"], "data": entry["data"]})
         .select(
             "fetch_id",
@@ -50,7 +55,7 @@ def parse_details(payloads: DataFrame) -> DataFrame:
             "fetched_at",
             *named(
                 problem=_problem(F.col("accepted"), has_data),
-                store_appid=whole_number(data["store_appid"]),
+                store_appid=whole_number(data[id_key]),
                 price_overview=price,
                 name=data["name"],
                 type=data["type"],

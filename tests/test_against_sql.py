@@ -41,6 +41,7 @@ def test_only_the_expected_jobs_lack_a_statement():
         "land_json_files",
         "predict_game_success",
         "quality_report",
+        "run_sql",
         "sample_collection_candidates",
         "studio_networks",
         "write_insight_texts",

@@ -11,6 +11,7 @@ import pytest
 from ludolens.functions.indie import CollectorRules
 from ludolens.operators.collection.screening import sample_candidates
 from ludolens.plans import collection
+from ludolens.sources.responses import ID_KEY_SETTING
 from ludolens.sources.tables import read_games
 from ludolens.sources.warehouse import Warehouse
 from tests.support import START, Stopped, app_list, at, details, frame_of, game, response, reviews, rows_of
@@ -44,6 +45,13 @@ def test_publishers_can_be_matched_as_whole_words(spark, tables):
     assert rows_of(verdicts, "app_id", "is_indie") == [(1, True), (2, False)]
 
 
+def test_the_key_of_the_app_id_is_a_setting(spark, tables):
+    data_dir, session = tables(detail_payloads=[details(1, 1, store_appid=None, shop_id=1)]), spark.newSession()
+    session.conf.set(ID_KEY_SETTING, "shop_id")
+    assert rows_of(collection.classify_indie_payloads(spark, data_dir), "rule") == [("incomplete",)]
+    assert rows_of(collection.classify_indie_payloads(session, data_dir), "rule") == [("indie_genre",)]
+
+
 def test_unusable_responses_are_set_aside_with_their_problem(spark, tables, output_dir, stored):
     good = details(0, 1)
     bodies = [

@@ -97,3 +97,11 @@ def test_a_refresh_stamps_only_known_games_and_can_be_repeated(spark, tables, ou
     assert rows_of(once.where(F.col("updated_at") == instant("2025-06-21")), "app_id") == [(1,)]
     assert stored("games_normalized", "app_id", "updated_at")[1] == (2, START)
     assert rows_of(refreshed()) == rows_of(once)
+
+
+def test_a_migration_after_a_refresh_adds_the_links_but_doubles_no_game(spark, catalogue, output_dir, stored):
+    normalization.refresh_normalized_games(spark, catalogue, output_dir)
+    normalization.incremental_migration(spark, catalogue, output_dir)
+    assert stored("games_normalized", "app_id") == [(1,), (2,)]
+    assert stored("game_categories") == [(2, 1)]
+    assert stored("developers", "name", "is_indie", "first_run") == [("Giant", False, 2), ("Small", True, 2)]

@@ -15,7 +15,7 @@ READ_ONLY = {
     name: job
     for name, job in all_jobs().items()
     if not {"output_dir", "connection"} & set(inspect.signature(job).parameters)
-    and not job.__module__.endswith("landing")
+    and not job.__module__.endswith(("landing", "adhoc"))
 }
 
 

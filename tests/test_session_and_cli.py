@@ -48,6 +48,14 @@ def test_a_job_takes_parameters_and_stores_and_prints_its_result(tables, output_
     assert "indie_genre" in capsys.readouterr().out
 
 
+def test_sql_from_a_file_sees_the_tables_and_views_of_a_migrated_folder(tables, output_dir, stored, tmp_path):
+    data_dir, statement = tables(games=[game(1, genres=["RPG", "Indie"])]), tmp_path / "statement.sql"
+    statement.write_text("SELECT primary_genre, genres FROM game_analysis_view JOIN games USING (app_id)")
+    cli.main(["migrate_to_normalized", "--data", data_dir, "--output", data_dir])
+    cli.main(["run_sql", "--data", data_dir, "--output", output_dir, "--set", f"statement=@{statement}"])
+    assert stored("run_sql_result") == [("RPG", ["RPG", "Indie"])]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
