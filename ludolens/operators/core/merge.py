@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import first_match
 from ludolens.operators.core.joins import fits_broadcast, without_keys
+from ludolens.operators.core.reshape import union_all
+from ludolens.session import materialize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,14 +35,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[s
     was ``inserted``, ``updated`` or left ``unchanged``. Each keyword sets a further column on updated rows,
     except those that already equal the incoming row, so that repeating a merge does not stamp what it inserted.
 
-    If the incoming keys fit a broadcast, only the stored rows that they touch are shuffled.
+    If the keys that both sides have fit a broadcast, only their rows are shuffled and the rest just pass through.
     """
-    keys = incoming.select(key)
-    if not fits_broadcast(keys):
+    shared = materialize(stored.select(key).join(incoming, key, "left_semi"))
+    if not fits_broadcast(shared):
         return _merge(stored, incoming, key, updates, stamps)
-    touched, untouched = (stored.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
-    merged = _merge(touched, incoming, key, updates, stamps)
-    return merged.unionByName(untouched.withColumn("action", F.lit("unchanged")))
+    known, updating = (side.join(F.broadcast(shared), key, "left_semi") for side in (stored, incoming))
+    unchanged, inserted = (side.join(F.broadcast(shared), key, "left_anti") for side in (stored, incoming))
+    return union_all(
+        [
+            _merge(known, updating, key, updates, stamps),
+            unchanged.withColumn("action", F.lit("unchanged")),
+            inserted.withColumn("action", F.lit("inserted")),
+        ]
+    )
 
 
 def _merge(

@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Tuning only: results do not depend on any of these settings.
@@ -72,9 +76,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, materialize, frames)
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Run a Spark action on each item at once, wait for all of them and return their results in order."""
     if len(items) < 2:
         return [action(item) for item in items]
@@ -88,6 +90,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A small input in a file or two would otherwise leave most cores idle. A large one is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores
-    return rows.repartition(cores) if is_small else rows
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if partitions > cores:
+        return rows
+    # A small file is often a single row group, which only one of its partitions can read.
+    busy = min(partitions, len(rows.inputFiles()) or partitions)
+    return rows.repartition(cores) if 2 * busy <= cores else rows
