@@ -44,17 +44,11 @@ def lookup_join(
     values = lookup.drop(uses) if uses else lookup
     if fits_broadcast(values):
         return facts.join(F.broadcast(values), keys)
-    if uses:
-        hot = _above_share(lookup, uses, hot_keys).drop(uses)
-    else:
-        most_used = _above_share(facts.groupBy(*keys).count(), "count", hot_keys)
-        hot = lookup.join(F.broadcast(most_used), keys, "left_semi")
-    hot = F.broadcast(materialize(hot))
-    return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(values, keys))
-
-
-def _above_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
-    return counts.where(F.col(count) > counts.agg(F.sum(count)).scalar() / one_in)
+    counts = lookup.select(*keys, F.col(uses).alias("count")) if uses else facts.groupBy(*keys).count()
+    is_hot = F.col("count") > counts.agg(F.sum("count")).scalar() / hot_keys
+    hot = F.broadcast(materialize(counts.where(is_hot).select(*keys)))
+    of_hot_keys = facts.join(F.broadcast(values.join(hot, keys, "left_semi")), keys)
+    return of_hot_keys.unionByName(facts.join(hot, keys, "left_anti").join(values, keys))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

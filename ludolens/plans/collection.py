@@ -116,7 +116,10 @@ def collection_run_summary(spark: SparkSession, data_dir: str, rules: CollectorR
 
 
 def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all fetched details into ``games``: insert unknown apps, refresh texts and review counts of known ones."""
+    """Merge all fetched details into ``games``: insert unknown apps, refresh texts and review counts of known ones.
+
+    The stored table gains a column ``action``, which says what this run did to each row.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     details = reject_when(read_details(spark, data_dir), F.col("name").isNull(), "missing_name")
     details, reviews = materialize_all(details, read_summaries(spark, data_dir))

@@ -16,6 +16,7 @@ from tests.support import LIKE_A_CLUSTER, Stopped, rows_of, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -53,7 +53,8 @@ def test_running_sums_carry_over_partitions_and_skip_nulls(spark, like_a_cluster
 
 def skewed_facts(spark):
     """30,000 facts, a third of them on key 0, and a lookup table that lacks the keys from 900 on."""
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    facts = spark.range(30_000, numPartitions=8).withColumn("key", key)
     counts = facts.where("key < 900").groupBy("key").count()
     return facts, counts.withColumn("value", F.col("key") * 2)
 
@@ -66,6 +67,12 @@ def test_a_large_lookup_is_complete_and_overloads_no_partition(spark, like_a_clu
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000
 
 
+def test_a_hot_key_that_the_lookup_lacks_matches_nothing(spark, like_a_cluster):
+    facts, lookup = skewed_facts(spark)
+    joined = joins.lookup_join(facts, lookup.where("key > 0"), ["key"], hot_keys=5)
+    assert rows_of(joined, "id") == rows_of(facts.where("key BETWEEN 1 AND 899"), "id")
+
+
 def test_only_a_lookup_of_measured_size_is_broadcast_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(0))

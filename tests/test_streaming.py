@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ludolens.plans.batches import collect_until_target
 from ludolens.sources import files
 from ludolens.sources.tables import read_games
-from ludolens.sources.warehouse import Warehouse
+from ludolens.sources.warehouse import Warehouse, Write
 from ludolens.streaming import catalogue, catalogue_sql, requests, requests_sql
 from ludolens.streaming.runner import Pace
 from tests.support import Stopped, app_list, assert_matches_sql, at, details, game, request, reviews, rows_of
@@ -60,6 +60,13 @@ def test_a_copy_of_a_warehouse_without_its_checkpoint_is_refused(spark, tables,
         catalogue.stream_catalogue_freshness(spark, data_dir, str(copy))
 
 
+def test_a_table_that_jobs_have_taken_over_cannot_be_streamed(spark, tables):
+    data_dir = tables(games=[game(1)])
+    Warehouse(spark, data_dir).save(Write("games", read_games(spark, data_dir)))
+    with pytest.raises(ValueError, match="plain folder"):
+        catalogue.stream_catalogue_freshness(spark, data_dir)
+
+
 def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(spark, tables, output_dir, monkeypatch):
     data_dir, publish = tables(games=[game(1, created_at=at())]), files.publish_text
 
