@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,13 @@ from ludolens.jobs import all_jobs
 from ludolens.session import build_session
 from ludolens.sources.warehouse import Warehouse, Write
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ludolens", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         settable = [key for key in inspect.signature(job).parameters if key not in ("spark", "data_dir", "output_dir")]
@@ -63,11 +65,12 @@ def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict:
     return values
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, store its result if there is an output location, and print its first rows."""
-    parser = _parser()
+    jobs = jobs or all_jobs()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job = all_jobs()[options.job]
+    job = jobs[options.job]
     try:
         parameters = _parameters(job, options.set)
     except (OSError, TypeError, ValueError) as error:
