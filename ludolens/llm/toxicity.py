@@ -18,11 +18,13 @@ MAX_TOXIC = 4000
 MAX_UNLABELLED = 10_000
 MAX_FEATURES = 2000
 
-_MIN_EVIDENCE = 3.0
-_STEPS = 400
-_STEP_SIZE = 0.1
-_SPARSITY = 0.01
-_NEVER = -20.0
+# A feature is considered if it is so many standard errors commoner in toxic text, and so often means toxic text.
+_MIN_EVIDENCE = 2.0
+_MIN_PRECISION = 0.5
+# A unit of weight costs as much as this share of one missed toxic example.
+_SPARSITY = 0.03
+_FIRST_WEIGHT, _FIRST_BIAS = 0.5, -4.0
+_STEPS, _STEP_SIZE = 300, 0.1
 
 
 def train_toxicity_classifier(
@@ -37,7 +39,7 @@ def train_toxicity_classifier(
 
     ``prior`` is the share of all documents that are toxic. The model is fitted on samples of at most ``max_toxic``
     and ``max_unlabelled`` documents, the same in every run. Ids that are null or name no document are ignored.
-    Without a toxic example every text scores next to 0.
+    Without a toxic example every text scores 0.02.
     """
     if not 0 < prior < 1:
         raise ValueError("The share of toxic documents must lie strictly between 0 and 1.")
@@ -51,18 +53,18 @@ def train_toxicity_classifier(
 
 
 def fit_positive_unlabelled(positive: Indicators, unlabelled: Indicators, prior: float) -> LinearModel:
-    """Minimise the non-negative risk under logistic loss, by Adam.
+    """Minimise the non-negative risk under the sigmoid loss, by Adam.
 
     Weights are kept sparse and never negative, so that neither a long text adds up to a false alarm nor harmless
     padding hides an insult.
     """
     if not len(positive):
-        return LinearModel(FEATURES, pd.Index([], dtype=np.uint32), np.empty(0), bias=_NEVER)
+        return LinearModel(FEATURES, pd.Index([], dtype=np.uint32), np.empty(0), _FIRST_BIAS)
     vocabulary = _suspicious_features(positive, unlabelled, prior)
     positive, unlabelled = positive.over(vocabulary), unlabelled.over(vocabulary)
-    penalty = np.append(np.full(len(vocabulary), _SPARSITY * prior / np.sqrt(len(positive))), 0)
-    parameters, mean, square = np.zeros((3, len(vocabulary) + 1))
-    parameters[-1] = np.log(prior / (1 - prior))
+    penalty = np.append(np.full(len(vocabulary), _SPARSITY * prior / len(positive)), 0)
+    parameters = np.append(np.full(len(vocabulary), _FIRST_WEIGHT), _FIRST_BIAS)
+    mean, square = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
         gradient = risk_gradient(parameters, positive, unlabelled, prior) + penalty
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -76,25 +78,27 @@ def fit_positive_unlabelled(positive: Indicators, unlabelled: Indicators, prior:
 def risk_gradient(parameters: np.ndarray, positive: Indicators, unlabelled: Indicators, prior: float) -> np.ndarray:
     """The direction to descend against, for the weights and, last, the bias.
 
-    It is the gradient of the whole risk, or if the clean part's estimate is negative, of minus that estimate.
+    A text's loss as clean text is its score, and as toxic text one minus that. This is the gradient of the whole
+    risk, or if the estimate of its clean part is negative, of minus that estimate.
     """
-    weights, bias = parameters[:-1], parameters[-1]
-    on_positive, on_unlabelled = positive.times(weights) + bias, unlabelled.times(weights) + bias
-    clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
 
-    def mean_gradient(matrix: Indicators, slopes: np.ndarray) -> np.ndarray:
-        return np.append(matrix.column_sums(slopes, len(weights)), slopes.sum()) / len(matrix)
+    def mean_score(matrix: Indicators) -> tuple[float, np.ndarray]:
+        scores = logistic(matrix.times(parameters[:-1]) + parameters[-1])
+        slopes = scores * (1 - scores) / len(matrix)
+        return scores.mean(), np.append(matrix.column_sums(slopes, len(parameters) - 1), slopes.sum())
 
-    clean = mean_gradient(unlabelled, logistic(on_unlabelled)) - prior * mean_gradient(positive, logistic(on_positive))
-    return -clean if clean_risk < 0 else clean - prior * mean_gradient(positive, logistic(-on_positive))
+    (of_toxic, toxic_gradient), (of_all, all_gradient) = mean_score(positive), mean_score(unlabelled)
+    clean_risk, clean_gradient = of_all - prior * of_toxic, all_gradient - prior * toxic_gradient
+    return -clean_gradient if clean_risk < 0 else clean_gradient - prior * toxic_gradient
 
 
 def _suspicious_features(positive: Indicators, unlabelled: Indicators, prior: float) -> pd.Index:
     """The features that are clearly commoner in toxic text than in text at large, best evidence first."""
     features, in_positive = np.unique(positive.columns, return_counts=True)
     in_unlabelled = np.bincount(unlabelled.over(pd.Index(features)).columns, minlength=len(features))
+    precision = prior * (in_positive / len(positive)) / ((in_unlabelled + 1) / len(unlabelled))
     share, uses = len(positive) / (len(positive) + len(unlabelled)), in_positive + in_unlabelled
     # The arcsine makes the z-score of a share hold for small counts too.
     evidence = 2 * np.sqrt(uses) * (np.arcsin(np.sqrt(in_positive / (uses + 1))) - np.arcsin(np.sqrt(share)))
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    return pd.Index(features[best[evidence[best] >= _MIN_EVIDENCE]])
+    suspicious = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (precision >= _MIN_PRECISION))
+    return pd.Index(features[suspicious[np.argsort(-evidence[suspicious], kind="stable")][:MAX_FEATURES]])
