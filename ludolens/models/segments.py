@@ -13,9 +13,6 @@ from ludolens.session import materialize, side_by_side
 FEATURES = ("log_price", "log_reviews", "rating", "platforms")
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
-# K-means runs on the occupied cells of a grid with this many steps per standard deviation.
-GRID_STEPS = 4
-MIN_CELLS_PER_SEGMENT = 10
 
 
 def positions(games: DataFrame) -> DataFrame:
@@ -40,27 +37,16 @@ def _mean_position() -> Column:
     return F.array(*(F.avg(F.col("position")[axis]) for axis in range(len(FEATURES))))
 
 
-def _weighted_cells(rows: DataFrame, cell: Column) -> DataFrame:
-    cells = rows.groupBy(cell).agg(*named(features=array_to_vector(_mean_position()), games=F.count("*")))
-    return materialize(cells.select("features", "games"))
-
-
 def assign_segments(rows: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add each position's ``segment``, from 0.
-
-    The games are summed into grid cells once, so the many passes of k-means do not grow with the catalogue.
-    """
-    grid = F.array(*(F.floor(F.col("position")[axis] * GRID_STEPS) for axis in range(len(FEATURES))))
-    cells = _weighted_cells(rows, grid)
-    occupied = cells.count()
-    if not occupied:
+    """Add each position's ``segment``, from 0, by k-means on all distinct positions, weighted by their games."""
+    points = rows.groupBy("position").agg(F.count("*").alias("games"))
+    points = materialize(points.select(array_to_vector("position").alias("features"), "games"))
+    if points.isEmpty():
         return rows.withColumn("segment", F.lit(0))
-    if occupied < MIN_CELLS_PER_SEGMENT * segments:
-        cells = _weighted_cells(rows, F.col("position"))
 
     def fit(start: int) -> KMeansModel:
         means = KMeans(k=segments, seed=seed + start, maxIter=20, tol=0.02, weightCol="games", predictionCol="segment")
-        return means.fit(cells)
+        return means.fit(points)
 
     best = min(side_by_side(rows.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(rows.withColumn("features", array_to_vector("position"))).drop("features")

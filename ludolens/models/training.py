@@ -3,14 +3,13 @@
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolens.functions.logic import ColumnOrName, column, named, or_else
+from ludolens.operators.core.numbering import running_sums
 
 HELD_OUT_ONE_IN = 5
-# Probabilities closer together than one in this many count as tied in the ROC curve.
-ROC_STEPS = 100_000
 
 
 def is_held_out(key: ColumnOrName) -> Column:
@@ -43,8 +42,7 @@ def with_probability(model: Transformer | None, examples: DataFrame) -> DataFram
 def classifier_quality(scored: DataFrame) -> DataFrame:
     """One row on the held-out examples: their number, the area under the ROC curve and the accuracy."""
     label, probability, negatives = F.col("label"), F.col("probability"), F.col("negatives")
-    steps = held_out_rows(scored).groupBy(F.floor(probability * ROC_STEPS).alias("step"))
-    steps = steps.agg(
+    steps = held_out_rows(scored).groupBy(probability).agg(
         *named(
             positives=F.sum(label),
             negatives=F.sum(1 - label),
@@ -53,7 +51,8 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
         )
     )
     # Each positive beats the negatives of all lower steps and half of those in its own.
-    beaten = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
+    beaten = F.col("negatives_so_far") - negatives / 2
+    steps = running_sums(steps, [probability], negatives_so_far=negatives.cast("bigint"))
     return steps.withColumn("wins", F.col("positives") * beaten).agg(
         *named(
             held_out_examples=or_else(F.sum("examples"), 0),

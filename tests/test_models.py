@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from ludolens.plans import models, models_sql
+from ludolens.plans import models
 from ludolens.sources.warehouse import Warehouse
+from tests import models_sql
 from tests.awkward import PLATFORM_FLAGS
 from tests.support import assert_matches_sql, at, game, reviews, rows_of, stored_rows, write_tables
 
