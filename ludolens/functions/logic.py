@@ -1,6 +1,6 @@
 """Two-valued flags and ordered rules."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ def is_true(flag: ColumnOrName) -> Column:
     return or_else(flag, False)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, which Spark does not see to within a lambda or a branch."""
+    return F.transform(F.array(value), body)[0]
+
+
 def first_match(cases: Iterable[tuple[Any, Column]], otherwise: Any = None) -> Column:
     """The outcome of the first ``(outcome, condition)`` pair whose condition holds."""
     (outcome, condition), *rest = cases

@@ -17,7 +17,8 @@ def whole_number(text: ColumnOrName) -> Column:
     """
     text = column(text)
     digits, with_point = text.rlike(r"\A-?[0-9]+\z"), text.rlike(r"\A-?[0-9]+\.(0+|[0-9]+E[0-9]+)\z")
-    return F.when(digits, text.try_cast("bigint")).when(with_point, text.try_cast("double").try_cast("bigint"))
+    number = text.try_cast("double")
+    return F.when(digits, text.try_cast("bigint")).when(with_point & (number % 1 == 0), number.try_cast("bigint"))
 
 
 def decimal_number(text: ColumnOrName) -> Column:

@@ -56,7 +56,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     A small batch's keys are broadcast, so that the table is only scanned rather than shuffled whole.
     """
-    keys = batch.select(key)
+    keys = batch.select(key).distinct()
     return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
 
 

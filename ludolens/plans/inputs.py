@@ -6,12 +6,18 @@ result and its rejects, therefore materializes it.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolens.operators.core.joins import narrowed_to
+from ludolens.operators.core.reshape import no_rows
 from ludolens.session import spread
 from ludolens.sources.app_lists import parse_pages
+from ludolens.sources.documents import parse_documents, stored_documents
 from ludolens.sources.exports import parse_exports
+from ludolens.sources.rejects import usable
 from ludolens.sources.responses import parse_details, parse_reviews
+from ludolens.sources.schemas import input_schema
 from ludolens.sources.standalone import parse_standalone
-from ludolens.sources.tables import read_table
+from ludolens.sources.tables import has_table, read_table
+from ludolens.sources.warehouse import Warehouse
 
 
 def _bodies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,11 +44,27 @@ def read_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_reviews(_bodies(spark, data_dir, "review_payloads"), with_texts=False)
 
 
+def landed_summaries(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
+    """The usable summaries, none if the folder has no review responses. With ``apps``, others may go unparsed."""
+    table = "review_payloads"
+    landed = has_table(spark, data_dir, table)
+    payloads = _bodies(spark, data_dir, table) if landed else no_rows(spark, input_schema(table))
+    return usable(parse_reviews(payloads if apps is None else narrowed_to(payloads, apps, "app_id"), with_texts=False))
+
+
 def read_exports(spark: SparkSession, data_dir: str, fields: dict[str, str] | None = None) -> DataFrame:
     """The parsed export files, with the given or all fields of their entries."""
     return parse_exports(_bodies(spark, data_dir, "export_files"), fields)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed documents; in a warehouse that ``import_game_documents`` has filled, those that it stored."""
+    warehouse = Warehouse(spark, data_dir)
+    if "documents" in warehouse:
+        return parse_documents(stored_documents(spark, warehouse.folders("documents")))
+    return parse_documents(read_table(spark, data_dir, "game_documents"))
+
+
 def read_standalone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed data files of the standalone dashboard."""
     return parse_standalone(_bodies(spark, data_dir, "standalone_files"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named, or_else
 from ludolens.functions.numbers import whole_number
-from ludolens.sources.json_bodies import list_problem, parse_json
+from ludolens.sources.json_bodies import parse_json, reading_problem
 
 PAGE_BODY = "struct<applist: struct<apps: array<struct<appid: string, name: string>>>>"
 
@@ -16,7 +16,8 @@ LIST_ORDER = ("list_id", "position")
 def parse_pages(app_lists: DataFrame) -> DataFrame:
     """One row per page: its ``entries``, or the ``problem`` that kept them from being read."""
     entries = F.col("document.applist.apps")
-    return parse_json(app_lists, PAGE_BODY).select("list_id", *named(entries=entries, problem=list_problem(entries)))
+    parsed = parse_json(app_lists, PAGE_BODY)
+    return parsed.select("list_id", *named(entries=entries, problem=reading_problem(entries)))
 
 
 def listed_apps(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolens.functions.numbers import whole_number
-from ludolens.sources.json_bodies import parse_json
+from ludolens.sources.json_bodies import parse_json, reading_problem
 from ludolens.sources.warehouse import Write
 
 # The most documents that the document store takes in one batch.
@@ -21,8 +21,9 @@ _WHOLE_NUMBERS = ("app_id", "price_final", "positive_reviews", "negative_reviews
 
 
 def parse_documents(game_documents: DataFrame) -> DataFrame:
-    """One typed row per document; a body that is no JSON object has only nulls."""
-    fields = parse_json(game_documents, DOCUMENT_BODY).select("doc_id", F.col("document.*"))
+    """One typed row per document; a body that is no JSON object has only nulls, and a ``problem``."""
+    problem = reading_problem(F.col("document")).alias("problem")
+    fields = parse_json(game_documents, DOCUMENT_BODY).select("doc_id", F.col("document.*"), problem)
     return fields.withColumns({name: whole_number(name) for name in _WHOLE_NUMBERS})
 
 

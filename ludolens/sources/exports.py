@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from ludolens.functions.logic import named
 from ludolens.functions.numbers import whole_number
 from ludolens.operators.core.ranking import in_place_order
-from ludolens.sources.json_bodies import list_problem, parse_json
+from ludolens.sources.json_bodies import parse_json, reading_problem
 
 # Entries are exported in this order.
 ENTRY_ORDER = ("file_id", "entry_no")
@@ -53,7 +53,7 @@ def parse_exports(export_files: DataFrame, fields: dict[str, str] | None = None)
     text = F.when(F.col("body").rlike(r"\A\s*\["), wrapped).otherwise(F.col("body"))
     entries = F.col("document.games")
     parsed = parse_json(export_files, f"struct<games: array<struct<{entry}>>>", text)
-    return parsed.select("file_id", "written_at", *named(entries=entries, problem=list_problem(entries)))
+    return parsed.select("file_id", "written_at", *named(entries=entries, problem=reading_problem(entries)))
 
 
 def export_entries(files: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from ludolens.functions.logic import ColumnOrName, is_true
+from ludolens.functions.logic import ColumnOrName, is_true, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,23 +14,58 @@ _STRICT = {
 
 
 def parse_json(rows: DataFrame, document_type: str, text: ColumnOrName = "body") -> DataFrame:
-    """Add ``valid_json`` and the ``document`` of the declared type, which is null unless the JSON is valid.
+    """Add ``valid_json`` and the ``document`` of the declared type, which is null unless the ``body`` is valid JSON.
 
-    A field of an unexpected type is null and does not invalidate its document. On its own ``from_json``
-    cannot tell that from a syntax error, and it ignores whatever follows the first value. So the text is
-    parsed inside an envelope whose last field is only reached if the text was exactly one value, and the
-    rare rows that troubled the parser have their syntax checked separately.
+    ``text`` may wrap the body. A field or list element of an unexpected type is null and harms nothing around it.
+
+    ``from_json`` ignores whatever follows the first value, and cannot tell a wrong type from a syntax error. So a
+    body must hold up between both kinds of bracket, of which trailing text could only close one.
     """
+    declared = DataType.fromDDL(document_type)
     enveloped = F.concat(F.lit('{"document":'), text, F.lit(',"_closed":true}'))
-    envelope = F.from_json(enveloped, f"document {document_type}, _closed boolean, _troubled string", _STRICT)
-    well_formed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    valid = is_true(F.col("_closed") & (F.col("_troubled").isNull() | well_formed))
+
+    def envelope(kind: DataType) -> Column:
+        fields = StructType().add("document", kind).add("_closed", "boolean").add("_troubled", "string")
+        return F.from_json(enveloped, fields, _STRICT)
+
+    one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     # As a generator's output the document is parsed once; a plain column would be parsed again by each filter.
-    parsed = rows.select("*", F.inline(F.array(envelope)))
-    checked = parsed.withColumns({"valid_json": valid, "document": F.when(valid, F.col("document"))})
-    return checked.drop("_closed", "_troubled")
+    parsed = rows.select("*", F.inline(F.array(envelope(declared))))
+    valid, document = is_true(F.col("_closed") & one_value), F.col("document")
+    if (loose := _with_untyped_elements(declared)) != declared:
+        # One element that is no object makes the parser give up its whole list, so the rare troubled row is read again.
+        one_by_one = let(envelope(loose)["document"], lambda found: _with_typed_elements(found, declared))
+        document = F.when(F.col("_troubled").isNull(), document).otherwise(one_by_one)
+    outcome = let(valid, lambda sound: F.struct(sound.alias("valid_json"), F.when(sound, document).alias("document")))
+    return parsed.select(*rows.columns, F.inline(F.array(outcome)))
+
+
+def reading_problem(content: Column) -> Column:
+    """Why a parsed body does not give the wanted content; null if it does, even an empty list."""
+    return F.when(~F.col("valid_json"), "invalid_json").when(content.isNull(), "unknown_shape")
+
+
+def _with_untyped_elements(kind: DataType) -> DataType:
+    """The type with variants in place of the objects in its lists."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_untyped_elements(field.dataType)) for field in kind])
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, _with_untyped_elements(kind.valueType))
+    is_list_of_objects = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+    return ArrayType(VariantType()) if is_list_of_objects else kind
 
 
-def list_problem(entries: Column) -> Column:
-    """Why a parsed file gives no list of entries; null if it gives one, even an empty one."""
-    return F.when(~F.col("valid_json"), "invalid_json").when(entries.isNull(), "unknown_shape")
+def _with_typed_elements(value: Column, kind: DataType) -> Column:
+    """A value of ``_with_untyped_elements(kind)`` as one of ``kind``, each list element parsed on its own."""
+    if _with_untyped_elements(kind) == kind:
+        return value
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, entry: _with_typed_elements(entry, kind.valueType))
+    if isinstance(kind, ArrayType):
+        texts = F.transform(value, lambda element: F.to_json(element))
+        return F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType)))
+    typed = value
+    for field in kind:
+        if _with_untyped_elements(field.dataType) != field.dataType:
+            typed = typed.withField(field.name, _with_typed_elements(value[field.name], field.dataType))
+    return typed

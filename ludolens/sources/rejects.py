@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludolens.sources.warehouse import Write
 
 # The columns that identify a record in the input tables.
-_IDENTIFIERS = ("fetch_id", "list_id", "file_id", "entry_no", "app_id")
+_IDENTIFIERS = ("fetch_id", "list_id", "file_id", "entry_no", "doc_id", "app_id")
 
 
 def usable(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from ludolens.functions.dates import parse_release_date
 from ludolens.functions.logic import named
 from ludolens.functions.numbers import decimal_number, whole_number
 from ludolens.functions.ratings import review_sum, smoothed_percent
-from ludolens.sources.json_bodies import list_problem, parse_json
+from ludolens.sources.json_bodies import parse_json, reading_problem
 
 FILE_BODY = """array<struct<
     app_id: string, name: string, price: string, positive_reviews: string, negative_reviews: string,
@@ -20,7 +20,7 @@ def parse_standalone(standalone_files: DataFrame) -> DataFrame:
     """One row per file: its ``entries``, or the ``problem`` that kept them from being read."""
     entries = F.col("document")
     parsed = parse_json(standalone_files, FILE_BODY)
-    return parsed.select("file_id", *named(entries=entries, problem=list_problem(entries)))
+    return parsed.select("file_id", *named(entries=entries, problem=reading_problem(entries)))
 
 
 def standalone_entries(files: DataFrame) -> DataFrame:
