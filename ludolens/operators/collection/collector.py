@@ -1,5 +1,7 @@
 """Turning usable store responses into catalogue rows and review snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ludolens.operators.core.merge import latest, upsert
 from ludolens.operators.core.numbering import number_rows
 from ludolens.operators.core.ranking import in_place_order, top
 from ludolens.operators.core.reshape import conform
-from ludolens.session import materialize
+from ludolens.session import materialize_as_table
 from ludolens.sources.responses import FETCH_ORDER
 
 # The catalogue's review counts, and what a review summary calls them.
@@ -76,14 +78,14 @@ def merge_details(games: DataFrame, details: DataFrame, reviews: DataFrame) -> D
         *named(first=F.min_by(F.struct(*fixed), order), last=F.max_by(F.struct(*REFRESHED_DETAILS), order))
     )
     incoming = with_review_totals(ends.select("app_id", "first.*", "last.*"), reviews)
-    incoming = materialize(conform(incoming, games.schema))
+    incoming = materialize_as_table(conform(incoming, games.schema))
     return upsert(games, incoming, "app_id", [*REFRESHED_DETAILS, *REVIEW_TOTALS])
 
 
-def new_snapshots(reviews: DataFrame, game_reviews: DataFrame) -> DataFrame:
-    """One history row per review response, with ids that follow the stored ones in order of fetching."""
+def new_snapshots(reviews: DataFrame, game_reviews: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """One history row per review response, with ids that follow the stored ones in the ``order`` of saving."""
     last_id = game_reviews.agg(or_else(F.max("id"), 0)).scalar()
-    numbered = number_rows(reviews, FETCH_ORDER, "id")
+    numbered = number_rows(reviews, order, "id")
     return numbered.withColumn("id", F.col("id") + last_id).withColumnRenamed("fetched_at", "created_at")
 
 

@@ -1,6 +1,6 @@
 """Choosing one row per key, and merging keyed tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,46 +28,49 @@ def _one_per_key(
     return rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str], **stamps: Column) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str]) -> DataFrame:
     """Insert unknown keys whole, and on known keys take only the ``updates`` columns, nulls included.
 
     Both sides have the stored columns and one row per key. The added column ``action`` says whether a row
-    was ``inserted``, ``updated`` or left ``unchanged``. Each keyword sets a further column on updated rows,
-    except those that already equal the incoming row, so that repeating a merge does not stamp what it inserted.
+    was ``inserted``, ``updated`` or left ``unchanged``.
 
     If the keys that both sides have fit a broadcast, only their rows are shuffled and the rest just pass through.
     """
     shared = materialize(stored.select(key).join(incoming, key, "left_semi"))
     if not fits_broadcast(shared):
-        return _merge(stored, incoming, key, updates, stamps)
+        return _merge(stored, incoming, key, updates)
     known, updating = (side.join(F.broadcast(shared), key, "left_semi") for side in (stored, incoming))
     unchanged, inserted = (side.join(F.broadcast(shared), key, "left_anti") for side in (stored, incoming))
     return union_all(
         [
-            _merge(known, updating, key, updates, stamps),
+            _merge(known, updating, key, updates),
             unchanged.withColumn("action", F.lit("unchanged")),
             inserted.withColumn("action", F.lit("inserted")),
         ]
     )
 
 
-def _merge(
-    stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str], stamps: Mapping[str, Column]
-) -> DataFrame:
+def _merge(stored: DataFrame, incoming: DataFrame, key: str, updates: Sequence[str]) -> DataFrame:
     old, new = stored.alias("old"), incoming.alias("new")
     old_key, new_key = F.col(f"old.{key}"), F.col(f"new.{key}")
-    old_values, new_values = (F.struct(*(f"{side}.{name}" for name in [*updates, *stamps])) for side in ("old", "new"))
-    stamped = (old_key == new_key) & (old_values != new_values)
 
     def merged(name: str) -> Column:
         take_new = new_key.isNotNull() if name in updates else old_key.isNull()
-        value = F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
-        return (F.when(stamped, stamps[name]).otherwise(value) if name in stamps else value).alias(name)
+        return F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
     action = first_match([("inserted", old_key.isNull()), ("unchanged", new_key.isNull())], "updated")
     return old.join(new, old_key == new_key, "full").select(*map(merged, stored.columns), action.alias("action"))
 
 
+def with_updates(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The stored rows, with the columns that ``updates`` also has taken from the key's last update, if it has one."""
+    changing = [name for name in updates.columns if name in stored.columns and name != key]
+    newest = updates.groupBy(key).agg(F.max_by(F.struct(*changing), F.struct(*order)).alias("_update"))
+    update = F.col("_update")
+    values = {name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name)) for name in changing}
+    return stored.join(newest, key, "left").withColumns(values).select(*stored.columns)
+
+
 def insert_missing(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The stored rows unchanged, plus the incoming rows whose key they lack."""
     return stored.unionByName(without_keys(incoming, stored, key))

@@ -26,7 +26,8 @@ DIMENSIONS = {
     "categories": "category_id",
 }
 COMPANY_FLAGS = {"developers": "is_indie", "publishers": "is_major"}
-MODEL_TABLES = ("games_normalized", *DIMENSIONS, *(f"game_{dimension}" for dimension in DIMENSIONS))
+BRIDGE_TABLES = tuple(f"game_{dimension}" for dimension in DIMENSIONS)
+MODEL_TABLES = ("games_normalized", *DIMENSIONS, *BRIDGE_TABLES)
 
 Model = Mapping[str, DataFrame]
 
@@ -137,16 +138,34 @@ def missing_rows(games: DataFrame, major_companies: DataFrame | None, stored: Mo
     return _as_tables(missing_games(games, stored["games_normalized"]), new_names, new_links, run)
 
 
+def completed_tables(
+    games: DataFrame, major_companies: DataFrame | None, stored: Model, run: int
+) -> dict[str, DataFrame]:
+    """For a ``stored`` model from ``indie_model``: the games that it lacks, and its other tables made whole.
+
+    These games are linked anew, now with their primary names. All names keep their ids, and all companies get flags.
+    """
+    links, known = name_links(games), stacked_names(stored)
+    names = assign_ids(links, known)
+    all_names = union_all([known.select("dimension", "name", "id", "first_run"), names.where("is_new")])
+    flagged = with_company_flags(all_names, major_companies)
+    tables = _as_tables(missing_games(games, stored["games_normalized"]), flagged, bridge_rows(links, names), run)
+    relinked = games.select(F.col("app_id").alias("game_id"))
+    for bridge in BRIDGE_TABLES:
+        tables[bridge] = tables[bridge].unionByName(stored[bridge].join(relinked, "game_id", "left_anti"))
+    return tables
+
+
 def missing_games(games: DataFrame, stored: DataFrame) -> DataFrame:
     """The games that are not stored. Comparing ids first keeps the wide rows out of the shuffle if few are new."""
     new_ids = materialize(games.select("app_id").join(stored, "app_id", "left_anti"))
     return games.join(broadcast_if_small(new_ids), "app_id", "left_semi")
 
 
-def _as_tables(games: DataFrame, names: DataFrame, bridges: Mapping[str, DataFrame], run: int) -> Model:
+def _as_tables(games: DataFrame, names: DataFrame, bridges: Mapping[str, DataFrame], run: int) -> dict[str, DataFrame]:
     """Catalogue rows, stacked names and each dimension's links in the shapes of the stored tables."""
     tables = {"games_normalized": normalized_games(games)}
-    names = names.withColumn("first_run", F.lit(run))
+    names = names.withColumn("first_run", or_else("first_run", run) if "first_run" in names.columns else F.lit(run))
     for dimension, bridge in bridges.items():
         flags = [COMPANY_FLAGS[dimension]] if dimension in COMPANY_FLAGS else []
         tables[dimension] = names.where(F.col("dimension") == dimension).select("id", "name", *flags, "first_run")

@@ -18,12 +18,12 @@ from ludolens.session import side_by_side
 PRIMARY_COLUMNS = {
     "genres": {"name": "primary_genre"},
     "developers": {"name": "primary_developer", "is_indie": "developer_is_indie"},
-    "publishers": {"name": "primary_publisher"},
+    "publishers": {"name": "primary_publisher", "is_major": "publisher_is_major"},
 }
 
 
-def game_analysis(model: Model) -> DataFrame:
-    """One row per game: its normalised columns, primary names, rating and price category."""
+def with_primary_names(apps: DataFrame, model: Model) -> DataFrame:
+    """Add each app's primary genre, developer and publisher, and the flags of those two companies."""
 
     def primaries(dimension: str) -> DataFrame:
         key, shown = DIMENSIONS[dimension], PRIMARY_COLUMNS[dimension]
@@ -31,10 +31,15 @@ def game_analysis(model: Model) -> DataFrame:
         names = model[dimension].select("id", *shown).withColumnsRenamed({"id": key, **shown})
         return lookup_join(links, names, [key]).drop(key)
 
+    for names in side_by_side(apps.sparkSession, primaries, PRIMARY_COLUMNS):
+        apps = apps.join(names, "app_id", "left")
+    return apps
+
+
+def game_analysis(model: Model) -> DataFrame:
+    """One row per game: its normalised columns, primary names, rating and price category."""
     games = model["games_normalized"].where(is_game()).drop("detailed_description")
-    for names in side_by_side(games.sparkSession, primaries, PRIMARY_COLUMNS):
-        games = games.join(names, "app_id", "left")
-    return games.withColumns(
+    return with_primary_names(games, model).withColumns(
         {
             "price_usd": dollars("price_final"),
             "platform_count": known_platform_count(),

@@ -9,14 +9,13 @@ from ludolens.functions.numbers import whole_number
 from ludolens.operators.collection import collector, screening
 from ludolens.operators.core.joins import lookup_join, without_keys
 from ludolens.operators.core.reshape import row_counts
-from ludolens.plans.inputs import read_details, read_pages, read_summaries
+from ludolens.plans.inputs import read_details, read_pages, read_reviews, read_summaries
 from ludolens.plans.normalization import migrate
-from ludolens.session import materialize, materialize_all
+from ludolens.session import materialize, materialize_as_table, side_by_side
 from ludolens.sources.app_lists import listed_apps
 from ludolens.sources.rejects import reject_when, rejects, usable
-from ludolens.sources.responses import parse_details, parse_reviews
-from ludolens.sources.tables import Workspace, read_games, read_table
-from ludolens.sources.warehouse import Warehouse, Write
+from ludolens.sources.tables import Workspace, read_games
+from ludolens.sources.warehouse import Warehouse, write_labelled
 
 
 def screen_app_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,21 +46,20 @@ def classify_indie_payloads(spark: SparkSession, data_dir: str, rules: Collector
 
 def flatten_game_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each usable details response into a flat, typed catalogue row."""
-    details = materialize(parse_details(read_table(spark, data_dir, "detail_payloads").distinct()))
+    details = materialize(read_details(spark, data_dir).drop("fetched_at", "store_appid", "price_overview"))
     Warehouse(spark, output_dir).save(*rejects(details=details))
-    return usable(details).drop("fetched_at", "store_appid", "price_overview")
+    return usable(details).dropDuplicates(["fetch_id"])
 
 
 def ingest_review_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reviews_kept: int = 10
 ) -> DataFrame:
     """Turn each usable review response into a typed summary that keeps its first reviews."""
-    reviews = parse_reviews(read_table(spark, data_dir, "review_payloads").distinct())
-    reviews = materialize(reviews.withColumn("reviews", F.slice("reviews", 1, reviews_kept)))
+    reviews = materialize(read_reviews(spark, data_dir).withColumn("reviews", F.slice("reviews", 1, reviews_kept)))
     Warehouse(spark, output_dir).save(*rejects(reviews=reviews))
     kept = named(review_ids=F.transform("reviews.review_id", whole_number), review_texts=F.col("reviews.review"))
     summaries = usable(reviews).withColumn("review_score_desc", or_else("review_score_desc", ""))
-    return summaries.select("*", *kept).drop("reviews")
+    return summaries.select("*", *kept).drop("reviews").dropDuplicates(["fetch_id"])
 
 
 def collect_new_games(
@@ -94,7 +92,8 @@ def collect_and_migrate(
 def _collect(workspace: Workspace, rules: CollectorRules, pages: DataFrame | None = None) -> DataFrame:
     """Commit the new indie games with their snapshots; with ``pages``, only those that pass screening."""
     spark, data_dir = workspace.spark, workspace.data_dir
-    details, reviews = materialize_all(read_details(spark, data_dir), read_summaries(spark, data_dir))
+    responses = read_details(spark, data_dir), read_summaries(spark, data_dir)
+    details, reviews = side_by_side(spark, materialize_as_table, responses)
     unusable = rejects(details=details, reviews=reviews)
     finds = collector.new_indie_games(usable(details), workspace.current("games"), rules)
     if pages is not None:
@@ -118,13 +117,14 @@ def collection_run_summary(spark: SparkSession, data_dir: str, rules: CollectorR
 def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all fetched details into ``games``: insert unknown apps, refresh texts and review counts of known ones.
 
-    The stored table gains a column ``action``, which says what this run did to each row.
+    What this run did to each row, its ``action``, is kept apart in ``games_actions``.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     details = reject_when(read_details(spark, data_dir), F.col("name").isNull(), "missing_name")
-    details, reviews = materialize_all(details, read_summaries(spark, data_dir))
+    details, reviews = side_by_side(spark, materialize_as_table, [details, read_summaries(spark, data_dir)])
     merged = collector.merge_details(workspace.current("games"), usable(details), usable(reviews))
-    written = workspace.save(Write("games", merged), *rejects(details=details, reviews=reviews))["games"]
+    with workspace.commit() as commit:
+        written = write_labelled(commit, "games", merged, "action", *rejects(details=details, reviews=reviews))
     described = ("name", "type", "short_description", "price_final")
     return written.select("app_id", "action", *described, *collector.REVIEW_TOTALS, "created_at", "updated_at")
 

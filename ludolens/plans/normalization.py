@@ -16,14 +16,14 @@ from ludolens.operators.core.merge import upsert
 from ludolens.operators.core.reshape import row_counts, union_all
 from ludolens.operators.normalization import model as normalized
 from ludolens.operators.normalization import views
-from ludolens.operators.normalization.model import MODEL_TABLES, Model
+from ludolens.operators.normalization.model import BRIDGE_TABLES, MODEL_TABLES, Model
 from ludolens.plans import DEFAULT_AS_OF
 from ludolens.plans.inputs import read_exports
 from ludolens.session import materialize_all
 from ludolens.sources.exports import export_entries
 from ludolens.sources.rejects import usable
 from ludolens.sources.tables import Workspace, has_table, read_games, read_table
-from ludolens.sources.warehouse import Warehouse, Write, append, replace
+from ludolens.sources.warehouse import Commit, Warehouse, Write, append, replace, write_labelled
 
 log = logging.getLogger(__name__)
 
@@ -66,20 +66,34 @@ def _additions(warehouse: Warehouse, games: DataFrame, major_companies: DataFram
     return {**model, "games_normalized": new_games}
 
 
+def _complete_rebuilt(
+    commit: Commit, stored: Model, games: DataFrame, major_companies: DataFrame | None, run: int
+) -> Model:
+    """Give a rebuilt model its primary links and company flags; it counts as rebuilt until all games have them."""
+    tables = normalized.completed_tables(games, major_companies, stored, run)
+    written = commit.write(append("games_normalized", tables.pop("games_normalized")), *replace(**tables))
+    left_out = stored["games_normalized"].join(games, "app_id", "left_anti")
+    commit.set_mark("model_is_rebuilt", major_companies is None or not left_out.isEmpty())
+    return written
+
+
 def migrate(
     warehouse: Warehouse, games: DataFrame, major_companies: DataFrame | None = None, run: int | None = None
 ) -> dict[str, DataFrame]:
-    """Add to the warehouse's normalised tables what they lack, verify them, and return them.
+    """Add to the warehouse's normalised tables what they lack, verify the additions, and return the tables.
 
-    All nine tables change in one commit, and only if every link has its game and its name. New names record
-    the ``run`` that added them, by default the one after the last.
+    All nine tables change in one commit, and only if every written link has its game and its name. New names
+    record the ``run`` that added them, by default the one after the last. Ids never change.
     """
     run = run or warehouse.mark("migration_run", 0) + 1
-    additions = _additions(warehouse, games, major_companies, run)
     with warehouse.commit() as commit:
-        commit.write(*(append(table, rows) for table, rows in additions.items()))
+        if warehouse.mark("model_is_rebuilt"):
+            written = _complete_rebuilt(commit, stored_model(warehouse), games, major_companies, run)
+        else:
+            additions = _additions(warehouse, games, major_companies, run)
+            written = commit.write(*(append(table, rows) for table, rows in additions.items()))
         model = {table: commit.read(table) for table in MODEL_TABLES}
-        dangling = normalized.dangling_links(model)
+        dangling = normalized.dangling_links(model | {table: written[table] for table in BRIDGE_TABLES})
         if dangling.count():
             raise ValueError(f"The migration would leave links that point at nothing, such as {dangling.take(5)}.")
         commit.set_mark("migration_run", max(run, warehouse.mark("migration_run", 0)))
@@ -112,13 +126,13 @@ def incremental_migration(
     return names.select("dimension", "name", "id", "first_run", or_else("count", 0).alias("games"))
 
 
-def rebuild(warehouse: Warehouse, games: DataFrame) -> dict[str, DataFrame]:
-    """Replace the warehouse's normalised tables, all at once, by those of the indie games, and return them."""
-    with warehouse.commit() as commit:
-        model = commit.write(*replace(**normalized.indie_model(games)))
-        counts = dict(row_counts({table: model[table] for table in ("games_normalized", "game_genres")}).collect())
-        commit.set_mark("migration_run", 1)
-        commit.set_mark("rebuilt_rows", counts)
+def rebuild(commit: Commit, games: DataFrame) -> dict[str, DataFrame]:
+    """Replace all normalised tables by those of the indie games, and return them."""
+    model = commit.write(*replace(**normalized.indie_model(games)))
+    counts = dict(row_counts({table: model[table] for table in ("games_normalized", "game_genres")}).collect())
+    commit.set_mark("migration_run", 1)
+    commit.set_mark("model_is_rebuilt", True)
+    commit.set_mark("rebuilt_rows", counts)
     log.info("Rebuilt %(games_normalized)d games with %(game_genres)d genre links.", counts)
     return model
 
@@ -126,7 +140,8 @@ def rebuild(warehouse: Warehouse, games: DataFrame) -> dict[str, DataFrame]:
 def rebuild_indie_normalized(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the normalised tables from scratch for indie games only; returns the written links with their names."""
     workspace = Workspace(spark, data_dir, output_dir)
-    model = rebuild(workspace, workspace.current("games"))
+    with workspace.commit() as commit:
+        model = rebuild(commit, workspace.current("games"))
     names = normalized.stacked_names(model).select("dimension", F.col("id").alias("name_id"), "name")
     links = lookup_join(normalized.stacked_bridges(model), names, ["dimension", "name_id"])
     return links.select("dimension", "app_id", "name_id", "name")
@@ -137,16 +152,18 @@ def refresh_normalized_games(
 ) -> DataFrame:
     """Upsert the catalogue into ``games_normalized``, refreshing only names and review counts of known games.
 
-    A warehouse without that table first gets one from the export files. Refreshed rows are stamped ``as_of``.
+    A warehouse without that table first gets one from the export files. Inserted and updated rows are stamped
+    ``as_of``, and each row's ``action`` is kept apart in ``games_normalized_actions``.
     """
     workspace, table = Workspace(spark, data_dir, output_dir), "games_normalized"
     if table not in workspace:
         entries = usable(exchange.checked_entries(export_entries(read_exports(spark, data_dir))))
         workspace.save(Write(table, normalized.normalized_games(exchange.exported_games(entries))))
-    incoming = normalized.normalized_games(workspace.current("games"))
+    incoming = normalized.normalized_games(workspace.current("games")).withColumn("updated_at", instant(as_of))
     older = workspace.read(table).select(*incoming.columns)
-    merged = upsert(older, incoming, "app_id", ["name", *REVIEW_TOTALS], updated_at=instant(as_of))
-    written = workspace.save(Write(table, merged))[table]
+    merged = upsert(older, incoming, "app_id", ["name", *REVIEW_TOTALS, "updated_at"])
+    with workspace.commit() as commit:
+        written = write_labelled(commit, table, merged, "action")
     return written.select("app_id", "action", "name", "type", "is_free", "price_final", *REVIEW_TOTALS)
 
 

@@ -63,14 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """As ``materialize``, for loops: the rows are written as Parquet, so that Spark knows their true size.
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """As ``materialize``, but as Parquet: Spark knows the true size, and reads only the wanted columns and partitions.
 
-    A checkpoint keeps its plan's size estimate, which every join multiplies until planning itself takes hours.
+    Loops need this. A checkpoint keeps its plan's size estimate, which every join multiplies until planning itself
+    takes hours.
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

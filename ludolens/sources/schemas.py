@@ -33,7 +33,7 @@ INPUT_TABLES = {
     "major_companies": "name string, major_developer boolean, major_publisher boolean",
 }
 # Tables that are read as empty where they do not exist yet.
-OPTIONAL_TABLES = ("collection_batches",)
+OPTIONAL_TABLES = ("collection_batches", "game_reviews")
 
 
 @cache

@@ -58,6 +58,10 @@ class Workspace(Warehouse):
         rows = conform(rows, stored_schema(table))
         return append(table, rows) if table in self else Write(table, self.current(table).unionByName(rows))
 
+    def take_over(self, table: str) -> list[Write]:
+        """The write that copies an input table into the warehouse, if it is not there yet."""
+        return [] if table in self else [Write(table, self.current(table))]
+
     def check_readable(self, table: str) -> None:
         """Fail early if the table cannot be opened or lacks columns, which Spark would read as nulls."""
         if table not in self and table not in Warehouse(self.spark, self.data_dir):

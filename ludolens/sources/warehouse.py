@@ -9,13 +9,14 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ludolens.operators.core.merge import with_updates
 from ludolens.operators.core.reshape import no_rows
 from ludolens.session import new_folder, side_by_side
 from ludolens.sources import files
@@ -76,10 +77,10 @@ class Warehouse:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later commits do not affect the result."""
-        return _load(self, self._entry(table), partitions)
+        return _read(self, self._manifest["tables"], self._entry(table), partitions)
 
     def folders(self, table: str) -> list[str]:
-        """The folders that hold the table now, for readers that do not use this library."""
+        """The folders that hold the table now, without its overlay, for readers that do not use this library."""
         return _paths(self, self._entry(table))
 
     def unused_folders(self) -> list[str]:
@@ -135,7 +136,15 @@ class Commit:
 
     def read(self, table: str) -> DataFrame:
         """The table as it will be once this commit is published."""
-        return _load(self._warehouse, self._manifest["tables"][table])
+        tables = self._manifest["tables"]
+        return _read(self._warehouse, tables, tables[table])
+
+    def overlay(self, table: str, updates: str, key: str, order: Sequence[str]) -> None:
+        """Have readers of a wide table apply each key's latest row of a narrow one, until it is replaced whole.
+
+        Frequent changes to a few columns then need not rewrite all the others.
+        """
+        self._manifest["tables"][table]["overlay"] = {"table": updates, "key": key, "order": list(order)}
 
     def set_mark(self, name: str, value) -> None:
         """Commit a small JSON value together with the tables."""
@@ -147,7 +156,8 @@ class Commit:
         for partition, paths in added.items():
             folders[partition] = folders.get(partition, []) + paths
         entry = {"schema": write.rows.schema.jsonValue(), "format": write.file_format, "folders": folders}
-        self._manifest["tables"][write.table] = entry
+        kept = {} if write.replaces is None else self._manifest["tables"].get(write.table, {})
+        self._manifest["tables"][write.table] = kept | entry
         return _load(self._warehouse, {**entry, "folders": added})
 
     def _surviving_folders(self, write: Write) -> dict[str, list[str]]:
@@ -174,6 +184,16 @@ class Commit:
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names if name.startswith(prefix)}
 
 
+def write_labelled(commit: Commit, table: str, rows: DataFrame, label: str, *others: Write) -> DataFrame:
+    """Replace a table of apps beside ``others``, and return its rows with the ``label`` that this run gave them.
+
+    The labels go to ``<table>_<label>s``, so that repeating the run leaves the table itself the same.
+    """
+    labels = Write(f"{table}_{label}s", rows.select("app_id", label))
+    written = commit.write(Write(table, rows.drop(label)), labels, *others)
+    return written[table].join(written[labels.table], "app_id")
+
+
 def _paths(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None = None) -> list[str]:
     return [
         f"{warehouse.root}/{folder}"
@@ -183,6 +203,13 @@ def _paths(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None
     ]
 
 
+def _read(warehouse: Warehouse, tables: dict, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
+    rows = _load(warehouse, entry, partitions)
+    if overlay := entry.get("overlay"):
+        return with_updates(rows, _load(warehouse, tables[overlay["table"]]), overlay["key"], overlay["order"])
+    return rows
+
+
 def _load(warehouse: Warehouse, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
     schema, paths = StructType.fromJson(entry["schema"]), _paths(warehouse, entry, partitions)
     return warehouse.spark.read.load(paths, entry["format"], schema) if paths else no_rows(warehouse.spark, schema)

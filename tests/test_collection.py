@@ -141,9 +141,9 @@ def test_an_upsert_refreshes_texts_and_reviews_but_keeps_prices(spark, fetched,
     assert stored("games", "app_id", "detailed_description", "developers")[0] == (1, "Longer", None)
     assert stored("rejected_details", "app_id", "problem") == [(7, "missing_name")]
 
-    once = rows_of(read_games(spark, output_dir))
+    once = stored("games")
     collection.upsert_games(spark, fetched, output_dir)
-    assert rows_of(read_games(spark, output_dir)) == once
+    assert stored("games") == once
 
 
 def test_a_stopped_upsert_leaves_the_previous_catalogue(spark, fetched, output_dir, stored, stop_at_commit):

@@ -84,17 +84,17 @@ def test_a_rebuild_replaces_every_table_or_none(spark, catalogue, output_dir, st
     assert Warehouse(spark, output_dir).mark("rebuilt_rows") == {"games_normalized": 1, "game_genres": 2}
 
 
-def test_a_refresh_stamps_only_known_games_and_can_be_repeated(spark, tables, output_dir, stored):
+def test_a_refresh_stamps_all_that_it_writes_and_can_be_repeated(spark, tables, output_dir, stored):
     older = export_file(1, game(1, name="Old", price_final=100), game(2))
     data_dir = tables(games=[game(1, name="New", price_final=200), game(3)], export_files=[older])
 
     def refreshed():
         normalization.refresh_normalized_games(spark, data_dir, output_dir, as_of="2025-06-21")
-        return Warehouse(spark, output_dir).read("games_normalized").drop("action")
+        return Warehouse(spark, output_dir).read("games_normalized")
 
     once = refreshed()
     assert rows_of(once, "app_id", "name", "price_final") == [(1, "New", 100), (2, "Game 2", None), (3, "Game 3", None)]
-    assert rows_of(once.where(F.col("updated_at") == instant("2025-06-21")), "app_id") == [(1,)]
+    assert rows_of(once.where(F.col("updated_at") == instant("2025-06-21")), "app_id") == [(1,), (3,)]
     assert stored("games_normalized", "app_id", "updated_at")[1] == (2, START)
     assert rows_of(refreshed()) == rows_of(once)
 
