@@ -61,6 +61,4 @@ SELECT doc_id, {number("document", "app_id")} AS app_id, document->>'$.name' AS
         ELSE coalesce(len({texts("document", "platforms")}), 1) END::INT AS platform_count
 FROM parsed"""
 
-COPY_GAMES_THROUGH_DATABASE = """
-SELECT app_id, name, is_free, price_final, total_reviews, release_date_text, created_at
-FROM games WHERE type = 'game'"""
+COPY_GAMES_THROUGH_DATABASE = "SELECT * FROM games WHERE type = 'game'"

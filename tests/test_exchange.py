@@ -95,8 +95,24 @@ def test_the_database_keeps_one_row_per_app_through_reruns_retried_tasks_and_fai
     with pytest.raises(PySparkException, match="made to fail"):
         database.write_games(failing(games), connection, "games")
     landed = landing.land_database_games(spark, output_dir, connection)
-    assert rows_of(landed, *database.GAME_COLUMNS) == rows_of(games, *database.GAME_COLUMNS)
-    assert rows_of(landed, "genres") == [(None,), (None,)]
+    assert rows_of(landed) == rows_of(games)
+
+
+def test_the_database_returns_numbers_that_it_could_not_hold_as_such(spark, tables):
+    scores = [float("nan"), float("-inf"), 5e-324, 0.1]
+    data_dir = tables(games=[game(app_id, recommendation_score=score) for app_id, score in enumerate(scores)])
+    copied = exchange.copy_games_through_database(spark, data_dir)
+    assert repr(rows_of(copied, "app_id", "recommendation_score")) == repr(list(enumerate(scores)))
+
+
+def test_importing_again_leaves_every_stored_column_the_same(spark, tables, output_dir, stored):
+    exported = export_file(1, game(1, name="Restored"), game(3, genres=["RPG"]))
+    data_dir = tables(games=[game(1), game(2, genres=["RPG"])], export_files=[exported])
+    exchange.import_export_replace_indie(spark, data_dir, output_dir)
+    once = stored("games")
+    assert stored("games_origins") == [(1, "imported"), (2, "kept"), (3, "imported")]
+    exchange.import_export_replace_indie(spark, data_dir, output_dir)
+    assert stored("games") == once
 
 
 def test_a_table_name_cannot_carry_sql(spark):
