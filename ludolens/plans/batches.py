@@ -1,11 +1,10 @@
 """The batch collector, which works through the app list in numbered batches and can stop and go on.
 
 Batches are its unit of progress, not of execution: Spark handles all pending batches together, and the
-finished ones are committed in a few instalments, each with its games, its ids and the totals so far.
+finished ones are committed in instalments, each with its games, their snapshots, its ids and the totals so far.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from ludolens.functions.numbers import percent
 from ludolens.operators.collection import collector, screening
 from ludolens.operators.core.joins import narrowed_to, without_keys
 from ludolens.operators.core.numbering import number_rows, running_sums
-from ludolens.plans.inputs import read_details, read_pages, read_summaries
-from ludolens.session import materialize, materialize_all
+from ludolens.plans.inputs import landed_summaries, read_details, read_pages
+from ludolens.session import materialize, materialize_all, materialize_as_table, side_by_side
 from ludolens.sources.app_lists import listed_apps
 from ludolens.sources.rejects import rejects, usable
 from ludolens.sources.tables import Workspace
@@ -25,8 +24,6 @@ from ludolens.sources.warehouse import Write, append
 
 BATCH_SIZE = 50
 BATCHES_PER_COMMIT = 10_000
-# A longer run makes its instalments larger, because each of them reads through the pending batches.
-MAX_COMMITS = 8
 
 
 def resume_batch_collection(
@@ -43,7 +40,7 @@ def resume_batch_collection(
     Returns the outcome and batch of every app handled in this warehouse, by this run or an earlier one.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    run = _BatchRun(workspace, batch_size, rules, with_reviews=True)
+    run = _BatchRun(workspace, batch_size, rules)
     pending = math.ceil(run.assignments.count() / batch_size)
     run.commit(pending if max_batches is None else min(pending, max_batches), batches_per_commit)
     return workspace.read("batch_outcomes")
@@ -61,11 +58,10 @@ def collect_until_target(
 ) -> DataFrame:
     """Collect batch after batch until ``target`` new indie games are stored, and report each batch's progress.
 
-    A run that goes on from a stopped one continues its batch numbers and totals. The games are stored without
-    review counts, which ``stream_refresh_review_totals`` or ``upsert_games`` fill in.
+    A run that goes on from a stopped one continues its batch numbers and totals.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    run = _BatchRun(workspace, batch_size, rules, with_reviews=False)
+    run = _BatchRun(workspace, batch_size, rules)
     totals = ("batch_no", "total_processed", "total_collected")
     before = dict.fromkeys(totals, 0)
     if "target_progress" in workspace:
@@ -78,13 +74,10 @@ def collect_until_target(
         {name: F.col(name) + before[name] for name in totals}
     )
     needed = progress.where(F.col("total_collected") - F.col("collected") < target).count()
-
-    def progress_of(instalment: Column) -> list[Write]:
-        completion = percent("total_collected", F.lit(target)).alias("completion_rate")
-        rows = progress.where(instalment).select("batch_no", "processed", "collected", *totals[1:], completion)
-        return [append("target_progress", rows)]
-
-    run.commit(needed if max_batches is None else min(needed, max_batches), batches_per_commit, progress_of)
+    completion = percent("total_collected", F.lit(target)).alias("completion_rate")
+    progress = progress.select("batch", "batch_no", "processed", "collected", *totals[1:], completion)
+    batches_to_run = needed if max_batches is None else min(needed, max_batches)
+    run.commit(batches_to_run, batches_per_commit, target_progress=progress)
     return workspace.read("target_progress")
 
 
@@ -95,7 +88,7 @@ def _counts() -> list[Column]:
 class _BatchRun:
     """The pending candidates, in ascending order, each with its outcome and its ``batch`` in this run from 1."""
 
-    def __init__(self, workspace: Workspace, batch_size: int, rules: CollectorRules, with_reviews: bool):
+    def __init__(self, workspace: Workspace, batch_size: int, rules: CollectorRules):
         if batch_size < 1:
             raise ValueError("A batch holds at least one app.")
         spark, data_dir = workspace.spark, workspace.data_dir
@@ -103,7 +96,7 @@ class _BatchRun:
         pages, details = materialize_all(read_pages(spark, data_dir), read_details(spark, data_dir))
         self._workspace = workspace
         self._details = usable(details)
-        self._reviews = usable(read_summaries(spark, data_dir)) if with_reviews else None
+        self._reviews = landed_summaries(spark, data_dir)
         self._rejects = rejects(pages=pages, details=details)
         self._batches_before, self._last_batch_id = finished.agg(F.count("*"), or_else(F.max("batch_id"), 0)).first()
 
@@ -113,32 +106,44 @@ class _BatchRun:
         numbered = number_rows(outcomes, ["app_id"], "number")
         self.assignments = numbered.withColumn("batch", F.expr(f"(number - 1) div {batch_size:d} + 1"))
 
-    def commit(self, batches: int, per_commit: int, also: Callable[[Column], list[Write]] = lambda _: []) -> None:
-        """Save the first ``batches`` batches; ``also`` gives further writes for an instalment's batches."""
-        step = max(per_commit, math.ceil(batches / MAX_COMMITS), 1)
-        games = self._collected_games(batches)
-        if batches > step:
-            games = materialize(games)
-        for first in range(1, max(batches, 1) + 1, step):
-            instalment = F.col("batch").between(first, min(first + step - 1, batches))
-            self._workspace.save(
-                self._workspace.extend("games", games.where(instalment)),
-                *self._progress(instalment),
-                *also(instalment),
-                *(self._rejects if first == 1 else []),
+    def commit(self, batches: int, per_commit: int, **logs: DataFrame) -> None:
+        """Save the first ``batches`` batches. Each keyword names a table and the rows, by ``batch``, to add to it.
+
+        Everything is first stored by instalment, so that a commit reads only its own rows.
+        """
+        if per_commit < 1:
+            raise ValueError("A commit holds at least one batch.")
+        workspace, instalment = self._workspace, F.expr(f"(batch - 1) div {per_commit:d}")
+
+        def by_instalment(rows: DataFrame) -> DataFrame:
+            wanted = rows.where(F.col("batch") <= batches)
+            return materialize_as_table(wanted.withColumn("instalment", instalment), partition_by="instalment")
+
+        pending = {"apps": self.assignments, **self._finds(batches), **logs}
+        pending = dict(zip(pending, side_by_side(workspace.spark, by_instalment, pending.values()), strict=True))
+        for number in range(max(math.ceil(batches / per_commit), 1)):
+            own = {name: rows.where(F.col("instalment") == number).drop("instalment") for name, rows in pending.items()}
+            workspace.save(
+                *(workspace.extend(table, own[table]) for table in ("games", "game_reviews")),
+                *self._progress(own["apps"]),
+                *(append(table, own[table].drop("batch")) for table in logs),
+                *([] if number else self._rejects),
             )
 
-    def _collected_games(self, batches: int) -> DataFrame:
-        """The catalogue rows that the first ``batches`` batches add, each with its ``batch``."""
+    def _finds(self, batches: int) -> dict[str, DataFrame]:
+        """The rows that the first ``batches`` batches add to ``games`` and ``game_reviews``, with their ``batch``."""
         collected = self.assignments.where((F.col("outcome") == "collected") & (F.col("batch") <= batches))
-        games = collector.latest_responses(narrowed_to(self._details, collected, "app_id"))
-        if self._reviews is not None:
-            games = collector.with_review_totals(games, self._reviews)
-        return collector.saved_when_fetched(games).join(collected.select("app_id", "batch"), "app_id")
-
-    def _progress(self, instalment: Column) -> list[Write]:
+        collected = collected.select("app_id", "batch")
+        summaries = materialize(collector.latest_responses(self._reviews).join(collected, "app_id"))
+        games = collector.latest_responses(narrowed_to(self._details, collected, "app_id")).join(collected, "app_id")
+        return {
+            "games": collector.saved_when_fetched(collector.with_review_totals(games, summaries)),
+            "game_reviews": collector.new_snapshots(summaries, self._workspace.current("game_reviews"), ["app_id"]),
+        }
+
+    def _progress(self, apps: DataFrame) -> list[Write]:
         """The writes that record an instalment's batches, its apps' outcomes and the totals so far."""
-        workspace, apps = self._workspace, self.assignments.where(instalment)
+        workspace = self._workspace
         batches = apps.groupBy((F.col("batch") + self._last_batch_id).alias("batch_id")).agg(
             *named(finished_at=F.current_timestamp(), app_ids=F.sort_array(F.collect_list("app_id")))
         )

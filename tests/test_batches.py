@@ -3,6 +3,7 @@
 import pytest
 
 from ludolens.plans import batches
+from ludolens.sources.warehouse import Warehouse
 from tests.support import Stopped, app_list, details, game, reviews, rows_of, write_tables
 
 
@@ -37,6 +38,13 @@ def test_a_stopped_run_goes_on_where_it_was(spark, listed, output_dir, stored, s
     finished = stored("collection_batches", "batch_id", "app_ids")
     assert finished[1:] == [(71, [2, 3, 4, 5]), (72, [6, 7, 8, 9]), (73, [10])]
     assert stored("collection_totals") == [(9, 6)]
+    assert stored("game_reviews", "id", "app_id", "total_reviews") == [(1, 5, 10)]
+
+
+def test_every_batch_gets_its_own_commit_if_that_is_asked_for(spark, tables, output_dir):
+    data_dir = tables(app_lists=[app_list(1, range(1, 21))])
+    batches.resume_batch_collection(spark, data_dir, output_dir, batch_size=1, batches_per_commit=1)
+    assert len(Warehouse(spark, output_dir).folders("batch_outcomes")) == 20
 
 
 def test_a_run_towards_a_target_keeps_its_totals_and_then_stays_finished(spark, listed, output_dir, stored):
@@ -48,9 +56,10 @@ def test_a_run_towards_a_target_keeps_its_totals_and_then_stays_finished(spark,
     assert run() == progress
     assert run() == progress
     assert stored("games", "app_id") == [(app_id,) for app_id in (2, *range(5, 10))]
+    assert stored("games", "app_id", "total_reviews")[1:2] == stored("game_reviews", "app_id", "total_reviews")
 
 
-def test_a_first_run_needs_no_saved_progress(spark, tmp_path):
+def test_a_first_run_needs_neither_saved_progress_nor_reviews(spark, tmp_path):
     rows = {"app_lists": [app_list(1, [1])], "detail_payloads": [details(1, 1)]}
-    data_dir = write_tables(tmp_path, without=["collection_batches"], **rows)
+    data_dir = write_tables(tmp_path, without=["collection_batches", "review_payloads", "game_reviews"], **rows)
     assert rows_of(batches.resume_batch_collection(spark, data_dir)) == [(1, "collected", 1)]
