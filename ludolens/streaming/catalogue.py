@@ -1,26 +1,26 @@
 """Streams that keep the catalogue and its freshness counters current."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolens.functions.dates import days_before, utc_day
 from ludolens.functions.indie import COLLECTOR_RULES, CollectorRules, is_game
 from ludolens.functions.logic import named, or_else
-from ludolens.operators.collection.collector import REVIEW_TOTALS, latest_responses
-from ludolens.operators.core.joins import broadcast_if_small, narrowed_to, without_keys
-from ludolens.operators.core.merge import earliest, insert_missing
+from ludolens.operators.collection import collector
+from ludolens.operators.collection.collector import REVIEW_TOTALS
+from ludolens.operators.core.joins import narrowed_to, without_keys
+from ludolens.operators.core.merge import earliest, insert_missing, latest
+from ludolens.operators.core.reshape import conform
 from ludolens.operators.quality.profile import few_recent, recency_cutoffs
+from ludolens.plans.inputs import landed_summaries
 from ludolens.session import materialize, spread
 from ludolens.sources.rejects import usable
 from ludolens.sources.responses import FETCH_ORDER, parse_details, parse_reviews
+from ludolens.sources.schemas import stored_schema
 from ludolens.sources.tables import Workspace
 from ludolens.sources.warehouse import UNPARTITIONED, Commit, Write, append
 from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_like
 
-GAMES_PER_BUCKET = 10_000
-MAX_BUCKETS = 10_000
 # No calendar month reaches further back than this.
 LONGEST_MONTH_DAYS = 31
 
@@ -32,69 +32,62 @@ def stream_collect_games(
     pace: Pace = CATCH_UP,
     rules: CollectorRules = COLLECTOR_RULES,
 ) -> DataFrame:
-    """Add each new indie game once to ``collected_games``, from its earliest indie response, as responses land.
+    """Add each new indie game once to ``games``, from its earliest indie response, as responses land.
 
-    New games are appended. A day's partition is only rewritten if a late response predates one of its rows.
+    A game takes the counts of its latest review response, which is also saved in ``game_reviews``.
+    ``collected_games`` lists the finds. Both it and ``games`` hold them by day, and a day is only rewritten if a
+    late response predates one of its rows. A find is final once another job has rewritten the catalogue.
     """
     workspace, table = Workspace(spark, data_dir, output_dir), "collected_games"
 
     def apply_batch(payloads: DataFrame, commit: Commit) -> None:
-        indie = usable(parse_details(spread(payloads))).where(rules.is_indie()).drop("store_appid", "price_overview")
-        stored = narrowed_to(workspace.current("games"), payloads, "app_id")
-        finds = without_keys(earliest(indie, ["app_id"], FETCH_ORDER), stored, "app_id")
-        outdated_days = []
-        if workspace.partitions(table):
-            known = narrowed_to(workspace.read(table), payloads, "app_id")
-            known = known.select("app_id", F.struct(*FETCH_ORDER).alias("known"))
-            is_earliest = F.col("known").isNull() | (F.struct(*FETCH_ORDER) < F.col("known"))
-            winners = materialize(finds.join(known, "app_id", "left").where(is_earliest))
-            outdated_days = partitions_of(winners, utc_day("known.fetched_at"))
-            finds = insert_missing(winners.drop("known"), workspace.read(table, outdated_days), "app_id")
-        commit.write(Write(table, finds, replaces=outdated_days, partition_by=utc_day("fetched_at")))
+        winners = materialize(_earliest_finds(payloads, workspace, table, rules))
+        summaries = collector.latest_responses(landed_summaries(spark, data_dir, winners))
+        summaries = materialize(summaries.join(winners.select("app_id", "known"), "app_id"))
+        games = collector.saved_when_fetched(collector.with_review_totals(winners, summaries))
+        snapshots = collector.new_snapshots(summaries.where("known IS NULL"), workspace.current("game_reviews"))
+        outdated_days = partitions_of(winners, utc_day("known.fetched_at"))
+
+        def by_day(name: str, rows: DataFrame) -> Write:
+            if outdated_days:
+                rows = insert_missing(rows, workspace.read(name, outdated_days), "app_id")
+            return Write(name, rows, replaces=outdated_days, partition_by=utc_day("created_at"))
+
+        commit.write(*workspace.take_over("games"), workspace.extend("game_reviews", snapshots))
+        commit.write(
+            by_day("games", conform(games, stored_schema("games"))),
+            by_day(table, games.select("app_id", "fetch_id", "created_at", "name", "price_final")),
+        )
 
     run_stream("collect_games", "detail_payloads", workspace, pace, apply_batch)
-    collected = workspace.read(table).withColumnRenamed("fetched_at", "created_at")
-    return collected.select("app_id", "fetch_id", "created_at", "name", "price_final")
+    return workspace.read(table)
 
 
 def stream_refresh_review_totals(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    games_per_bucket: int = GAMES_PER_BUCKET,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, fold_after: int = 100
 ) -> DataFrame:
     """Merge arriving review totals into ``games``, never letting an older response replace a newer one.
 
-    ``latest_review_totals`` remembers each app's latest response. Both tables are split into buckets by app id,
-    the more the larger the catalogue is at first, and a batch rewrites only the buckets of its apps.
+    A batch only appends its own apps' totals to ``review_total_updates``, which every reader of ``games`` applies.
+    Once that table holds ``fold_after`` batches, the next one leaves just the latest row of each app.
     """
-    workspace, table = Workspace(spark, data_dir, output_dir), "latest_review_totals"
-    buckets = workspace.mark("game_buckets") or math.ceil(workspace.current("games").count() / games_per_bucket)
-    buckets = min(max(buckets, 1), MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64("app_id"), F.lit(buckets))
-    refreshes = {**REVIEW_TOTALS, "updated_at": "fetched_at"}
-
-    def refreshed(name: str) -> Column:
-        return F.coalesce(F.col("response")[refreshes[name]], F.col(name))
+    workspace, table = Workspace(spark, data_dir, output_dir), "review_total_updates"
+    refreshes, order = {**REVIEW_TOTALS, "updated_at": "fetched_at"}, ["updated_at", "fetch_id"]
 
     def apply_batch(payloads: DataFrame, commit: Commit) -> None:
         arrived = usable(parse_reviews(spread(payloads), with_texts=False))
-        arrived = materialize(latest_responses(arrived.select("app_id", *FETCH_ORDER, *REVIEW_TOTALS.values())))
-        # The whole catalogue is bucketed at first, and again after another job has written to it.
-        bucketed = workspace.mark("game_buckets") == buckets and UNPARTITIONED not in workspace.partitions("games")
-        touched = partitions_of(arrived, bucket) if bucketed else None
-        latest = latest_responses(arrived.unionByName(stored_like(workspace, table, arrived, touched)))
-        latest = commit.write(Write(table, latest, replaces=touched, partition_by=bucket))[table]
-        responses = latest.select("app_id", F.struct(*refreshes.values()).alias("response"))
-        games = workspace.current("games", touched).join(broadcast_if_small(responses), "app_id", "left")
-        games = games.withColumns({name: refreshed(name) for name in refreshes}).drop("response")
-        commit.write(Write("games", games, replaces=touched, partition_by=bucket))
-        commit.set_mark("game_buckets", buckets)
+        updates = arrived.select("app_id", "fetch_id", *(F.col(field).alias(name) for name, field in refreshes.items()))
+        if table in workspace and len(workspace.folders(table)) >= fold_after:
+            write = Write(table, latest(updates.unionByName(workspace.read(table)), ["app_id"], order))
+        else:
+            write = append(table, latest(updates, ["app_id"], order))
+        commit.write(write, *workspace.take_over("games"))
+        commit.overlay("games", table, "app_id", order)
 
     run_stream("refresh_review_totals", "review_payloads", workspace, pace, apply_batch)
-    games = workspace.current("games").join(workspace.read(table).select("app_id", "fetch_id"), "app_id", "left")
-    return games.select("app_id", F.col("fetch_id").isNotNull().alias("refreshed"), *refreshes)
+    answered = workspace.read(table).select("app_id", F.lit(True).alias("refreshed")).distinct()
+    games = workspace.current("games").join(answered, "app_id", "left")
+    return games.select("app_id", or_else("refreshed", False).alias("refreshed"), *refreshes)
 
 
 def stream_catalogue_freshness(
@@ -127,6 +120,18 @@ def stream_catalogue_freshness(
     return workspace.read(table)
 
 
+def _earliest_finds(payloads: DataFrame, workspace: Workspace, ledger: str, rules: CollectorRules) -> DataFrame:
+    """The batch's indie responses that add a game, or that predate the response ``known`` for an earlier find."""
+    indie = usable(parse_details(spread(payloads))).where(rules.is_indie()).drop("store_appid", "price_overview")
+    stored = narrowed_to(workspace.current("games", [UNPARTITIONED]), payloads, "app_id")
+    finds = without_keys(earliest(indie, ["app_id"], FETCH_ORDER), stored, "app_id")
+    listed = stored_like(workspace, ledger, finds.select("app_id", "fetch_id", F.col("fetched_at").alias("created_at")))
+    listed = listed.withColumnRenamed("created_at", "fetched_at")
+    known = listed.select("app_id", F.struct(*FETCH_ORDER).alias("known"))
+    known = narrowed_to(known, payloads, "app_id") if ledger in workspace else known
+    return finds.join(known, "app_id", "left").where(or_else(F.struct(*FETCH_ORDER) < F.col("known"), True))
+
+
 def _totals_so_far(arrivals: DataFrame, workspace: Workspace, table: str) -> DataFrame:
     """One row: the published number of games and their oldest and newest record, brought up to date."""
     created = F.col("created_at")

@@ -1,26 +1,47 @@
 """Streams that watch the collectors' calls to the store.
 
-Their tables are partitioned by time, and a batch rewrites the partitions that it touches. With many collectors
-or frequent batches, a ``partition_hours`` below the default of a day keeps those rewrites small.
+Their tables are cut by period and by bucket of collectors, and a batch rewrites only the partitions that it changes.
 """
 
-from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolens.functions.dates import HOUR, floor_micros
+from ludolens.functions.dates import MINUTE, floor_micros
+from ludolens.functions.logic import is_true
 from ludolens.operators import requests
-from ludolens.operators.core.joins import narrowed_to, without_keys
+from ludolens.operators.core.joins import without_keys
 from ludolens.operators.core.merge import insert_missing
 from ludolens.operators.requests import LimitPolicy
 from ludolens.session import materialize
 from ludolens.sources.tables import Workspace
-from ludolens.sources.warehouse import Commit, Write, append
-from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_like
+from ludolens.sources.warehouse import Commit, Write
+from ludolens.streaming.runner import CATCH_UP, Pace, partitions_of, run_stream, stored_layout, stored_like
 
+
+@dataclass(frozen=True)
+class Layout:
+    """How a stream's tables are cut. It cannot change once the stream has started."""
+
+    period_minutes: int
+    collector_buckets: int
+
+    def bucket(self) -> Column:
+        """The bucket of ``collector_id``."""
+        return F.pmod(F.xxhash64("collector_id"), F.lit(self.collector_buckets))
+
+    def partition(self, time: str) -> Column:
+        """A partition's name: its bucket, and the first minute of its period, counted from the epoch."""
+        first_minute = (floor_micros(time, self.period_minutes * MINUTE) / MINUTE).cast("bigint")
+        return F.concat_ws("_", self.bucket(), first_minute)
+
+
+# A stream that keeps running rewrites its newest partitions in every batch, so they are small. One that catches up
+# and stops makes few large batches, which would scatter over countless files.
+RUNNING_LAYOUT = Layout(period_minutes=15, collector_buckets=16)
+CATCH_UP_LAYOUT = Layout(period_minutes=24 * 60, collector_buckets=4)
 DEFAULT_POLICY = LimitPolicy()
-PARTITION_HOURS = 24
 
 
 def stream_request_window_stats(
@@ -28,21 +49,22 @@ def stream_request_window_stats(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    partition_hours: int = PARTITION_HOURS,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Keep each collector's sliding five-minute windows in ``request_windows``: volume, success and remaining quota."""
     workspace, table = Workspace(spark, data_dir, output_dir), "request_windows"
-    partition = _first_hour("window_start", partition_hours)
+    layout = layout or _default_layout(workspace, table, pace)
+    partition = layout.partition("window_start")
 
     def apply_batch(log: DataFrame, commit: Commit) -> None:
-        minutes, remember = _new_minutes(log, workspace, "request_windows_seen", partition_hours)
+        minutes, remember = _new_minutes(log, workspace, "request_windows_seen", layout)
         added = requests.in_sliding_windows(minutes)
-        touched = partitions_of(added, partition)
+        touched = partitions_of(added, partition) if table in workspace else []
         tallies = added.unionByName(stored_like(workspace, table, added, touched))
         windows = requests.with_window_figures(requests.add_tallies(tallies, "window_start"))
         commit.write(Write(table, windows, replaces=touched, partition_by=partition), remember)
 
-    run_stream("request_windows", "request_log", workspace, pace, apply_batch, partition_hours=partition_hours)
+    run_stream(table, "request_log", workspace, pace, apply_batch, **asdict(layout))
     return workspace.read(table).drop(*requests.TALLIES)
 
 
@@ -51,62 +73,81 @@ def stream_adaptive_rate_limit(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    partition_hours: int = PARTITION_HOURS,
+    layout: Layout | None = None,
     policy: LimitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Adjust each collector's limit minute by minute: ``limit_history`` has every step, ``current_limits`` the last.
 
-    A late call changes its own minute and so every limit after it. The history is therefore replayed from the
-    partition of the batch's earliest call, starting from the limits that the collectors had then.
+    A late call changes its own minute and so every later limit of its collector. Each collector in a batch is
+    therefore replayed from its own earliest new call, starting from the limit that it had then.
     """
-    workspace, table = Workspace(spark, data_dir, output_dir), "limit_history"
-    partition = _first_hour("minute_start", partition_hours)
+    workspace, name, table = Workspace(spark, data_dir, output_dir), "adaptive_rate_limit", "limit_history"
+    layout = layout or _default_layout(workspace, name, pace)
 
     def apply_batch(log: DataFrame, commit: Commit) -> None:
-        added, remember = _new_minutes(log, workspace, "limit_history_seen", partition_hours)
-        earliest = min(map(int, partitions_of(added, partition)), default=float("inf"))
-        replayed = [stored for stored in workspace.partitions(table) if int(stored) >= earliest]
-        tallies = added.unionByName(stored_like(workspace, table, added, replayed))
-        minutes = _with_opening_limits(requests.add_tallies(tallies, "minute_start"), workspace, replayed, policy)
-        history = Write(table, requests.replay_limits(minutes, policy), replaces=replayed, partition_by=partition)
-        by_collector = commit.write(history, remember)[table].groupBy("collector_id")
-        now = by_collector.agg(F.max_by("new_limit", "minute_start").alias("request_limit"))
-        before = stored_like(workspace, "current_limits", now)
-        commit.put("current_limits", insert_missing(now, before, "collector_id"))
-
-    run_stream("adaptive_rate_limit", "request_log", workspace, pace, apply_batch, partition_hours=partition_hours)
+        added, remember = _new_minutes(log, workspace, "limit_history_seen", layout)
+        if table in workspace:
+            steps, history = _replayed(added, workspace, layout, policy)
+        else:
+            opened = added.withColumn("opening_limit", F.lit(policy.initial))
+            steps = materialize(requests.replay_limits(opened, policy))
+            history = Write(table, steps, partition_by=layout.partition("minute_start"))
+        buckets = partitions_of(added, layout.bucket())
+        now = steps.groupBy("collector_id").agg(F.max_by("new_limit", "minute_start").alias("request_limit"))
+        limits = insert_missing(now, stored_like(workspace, "current_limits", now, buckets), "collector_id")
+        commit.write(history, remember, Write("current_limits", limits, buckets, partition_by=layout.bucket()))
+
+    run_stream(name, "request_log", workspace, pace, apply_batch, **asdict(layout))
     steps = ("requests", "error_rate", "avg_response_time", "old_limit", "new_limit")
     return workspace.read(table).select("collector_id", "minute_start", *steps)
 
 
-def _first_hour(time: str, partition_hours: int) -> Column:
-    """The name of a moment's partition: its first hour, counted from the epoch."""
-    return (floor_micros(time, partition_hours * HOUR) / HOUR).cast("bigint")
+def _default_layout(workspace: Workspace, stream: str, pace: Pace) -> Layout:
+    if stored := stored_layout(workspace, stream):
+        return Layout(**stored)
+    return RUNNING_LAYOUT if pace.interval else CATCH_UP_LAYOUT
+
+
+def _replayed(added: DataFrame, workspace: Workspace, layout: Layout, policy: LimitPolicy) -> tuple[DataFrame, Write]:
+    """The steps that the ``added`` minute tallies bring or change, and the write that puts them in the history."""
+    table, partition = "limit_history", layout.partition("minute_start")
+    earliest: dict[int, int] = {}
+    for bucket, period in sorted(map(_bucket_and_period, partitions_of(added, partition))):
+        earliest.setdefault(bucket, period)
+    places = {name: _bucket_and_period(name) for name in workspace.partitions(table)}
+    in_reach = [name for name, (bucket, period) in places.items() if period >= earliest.get(bucket, float("inf"))]
+
+    changes = added.groupBy("collector_id").agg(F.min("minute_start").alias("changed_from"))
+    is_outdated = is_true(F.col("minute_start") >= F.col("changed_from"))
+    outdated = materialize(workspace.read(table, in_reach).join(changes, "collector_id").where(is_outdated))
+    # A collector without outdated steps goes on from its current limit.
+    then = outdated.groupBy("collector_id").agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
+    limits = insert_missing(then, workspace.read("current_limits", list(map(str, earliest))), "collector_id")
+    minutes = requests.add_tallies(added.unionByName(outdated.select(*added.columns)), "minute_start")
+    opened = minutes.join(limits.withColumnRenamed("request_limit", "opening_limit"), "collector_id", "left")
+    steps = materialize(requests.replay_limits(opened.fillna({"opening_limit": policy.initial}), policy))
 
+    touched = partitions_of(steps, partition)
+    unchanged = workspace.read(table, touched).join(changes, "collector_id", "left").where(~is_outdated)
+    return steps, Write(table, steps.unionByName(unchanged.drop("changed_from")), touched, partition_by=partition)
 
-def _with_opening_limits(
-    minutes: DataFrame, workspace: Workspace, replayed: Collection[str], policy: LimitPolicy
-) -> DataFrame:
-    """Add the limit that each collector had before the replayed partitions; one that was idle since still has it."""
-    if "current_limits" not in workspace:
-        return minutes.withColumn("opening_limit", F.lit(policy.initial))
-    by_collector = workspace.read("limit_history", replayed).groupBy("collector_id")
-    then = by_collector.agg(F.min_by("old_limit", "minute_start").alias("request_limit"))
-    limits = insert_missing(then, workspace.read("current_limits"), "collector_id")
-    opened = minutes.join(limits.withColumnRenamed("request_limit", "opening_limit"), "collector_id", "left")
-    return opened.fillna({"opening_limit": policy.initial})
+
+def _bucket_and_period(partition: str) -> tuple[int, int]:
+    bucket, period = partition.split("_")
+    return int(bucket), int(period)
 
 
-def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str, partition_hours: int) -> tuple[DataFrame, Write]:
+def _new_minutes(log: DataFrame, workspace: Workspace, ledger: str, layout: Layout) -> tuple[DataFrame, Write]:
     """The minute tallies of the batch's calls that the ledger does not list, and the write that adds them to it.
 
-    A repeat has the time of its original, so only the ledger's partitions for the batch's times are read.
+    A repeat has the collector and time of its original, so only the batch's own partitions of the ledger are read.
     """
-    partition = _first_hour("requested_at", partition_hours)
+    partition = layout.partition("requested_at")
     calls = requests.distinct_requests(log, "collector_id", "requested_at", "success", "response_time")
-    if workspace.partitions(ledger):
-        listed = narrowed_to(workspace.read(ledger, partitions_of(log, partition)), log, "request_id")
-        calls = without_keys(calls, listed, "request_id")
+    touched = partitions_of(log, partition) if ledger in workspace else []
+    if touched:
+        calls = without_keys(calls, workspace.read(ledger, touched), "request_id")
     calls = materialize(calls)
-    seen = append(ledger, calls.select("request_id", partition.alias("first_hour")), partition_by=F.col("first_hour"))
-    return materialize(requests.minute_tallies(calls)), seen
+    seen = calls.select("request_id", partition.alias("place"))
+    seen = seen.unionByName(stored_like(workspace, ledger, seen, touched))
+    return materialize(requests.minute_tallies(calls)), Write(ledger, seen, touched, partition_by=F.col("place"))

@@ -40,9 +40,8 @@ def run_stream(
     After a stop Spark replays the batch that it had not yet seen finish; the number tells whether to skip it.
     The keywords are settings that shape the stored tables, so a restart must not change them.
     """
-    stored_layout = workspace.mark(f"{name}_layout", layout)
-    if stored_layout != layout:
-        raise ValueError(f"The stream {name} in {workspace.root} was started with {stored_layout}, not {layout}.")
+    if (before := stored_layout(workspace, name)) not in (None, layout):
+        raise ValueError(f"The stream {name} in {workspace.root} was started with {before}, not {layout}.")
     checkpoint = f"{workspace.root}/_streams/{name}"
     if workspace.mark(name) is not None and not files.exists(workspace.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which files it has already taken.")
@@ -72,6 +71,11 @@ def run_stream(
             apply_batch(no_rows(workspace.spark, input_schema(table)), commit)
 
 
+def stored_layout(warehouse: Warehouse, stream: str) -> dict[str, int] | None:
+    """The settings that a stream was started with, if it has committed a batch."""
+    return warehouse.mark(f"{stream}_layout")
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that the rows fall into. Only for periods and buckets, which stay few as rows grow."""
     names = rows.select(partition.cast("string").alias("name")).dropna().distinct()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ludolens.plans.batches import collect_until_target
+from ludolens.plans.collection import upsert_games
 from ludolens.sources import files
 from ludolens.sources.tables import read_games
 from ludolens.sources.warehouse import Warehouse, Write
@@ -45,11 +46,11 @@ def test_shuffled_rows_in_three_batches_with_a_stop(spark, awkward_dir, output_d
 )
 def test_hourly_partitions_give_the_same_result_but_cannot_be_changed(spark, tables, output_dir, job, statement):
     calls = [request(hour, at(hours=hour, minutes=1)) for hour in range(3)]
-    job(spark, tables(request_log=calls), output_dir, partition_hours=1)
+    job(spark, tables(request_log=calls), output_dir, layout=requests.Layout(60, 2))
     data_dir = tables(request_log=[calls[2], request(9, at(minutes=59), success=False)])
-    with pytest.raises(ValueError, match="partition_hours"):
-        job(spark, data_dir, output_dir)
-    assert_matches_sql(job(spark, data_dir, output_dir, partition_hours=1), statement, data_dir)
+    with pytest.raises(ValueError, match="period_minutes"):
+        job(spark, data_dir, output_dir, layout=requests.RUNNING_LAYOUT)
+    assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
 
 
 def test_a_copy_of_a_warehouse_without_its_checkpoint_is_refused(spark, tables, output_dir, tmp_path):
@@ -112,27 +113,41 @@ def test_freshness_moves_with_the_newest_record(spark, tables, output_dir):
     assert after(game(3, created_at=at(days=30)), game(4, created_at=at(microseconds=-1))) == (4, 1, 1, 2)
 
 
-def test_a_late_but_earlier_response_replaces_a_collected_game(spark, tables, output_dir):
+def test_a_late_but_earlier_response_replaces_a_collected_game(spark, tables, output_dir, stored):
+    tables(games=[game(9)], review_payloads=[reviews(1, 1, 4)])
+
     def after(*payloads):
         collected = catalogue.stream_collect_games(spark, tables(detail_payloads=payloads), output_dir)
         return rows_of(collected, "app_id", "fetch_id")
 
     assert after(details(5, 1), details(6, 2)) == [(1, 5), (2, 6)]
-    assert after(details(7, 1, at(days=-3)), details(8, 2, at(days=1))) == [(1, 7), (2, 6)]
+    assert after(details(7, 1, at(days=-3), name="Early"), details(8, 2, at(days=1), name="Late")) == [(1, 7), (2, 6)]
+    games = stored("games", "app_id", "name", "total_reviews")
+    assert games == [(1, "Early", 4), (2, "Game 2", None), (9, "Game 9", None)]
+    assert stored("game_reviews", "app_id", "total_reviews") == [(1, 4)]
 
 
-def test_an_older_answer_changes_nothing_and_only_touched_buckets_are_rewritten(spark, tables, output_dir):
-    tables(games=[game(app_id, price_final=app_id) for app_id in range(40)])
+def test_a_batch_of_review_totals_writes_only_its_own_narrow_rows(spark, tables, output_dir, stored):
+    tables(games=[game(app_id, price_final=app_id) for app_id in range(100)])
 
     def after(*payloads):
-        catalogue.stream_refresh_review_totals(spark, tables(review_payloads=payloads), output_dir, games_per_bucket=10)
-        return set(Warehouse(spark, output_dir).folders("games"))
+        catalogue.stream_refresh_review_totals(spark, tables(review_payloads=payloads), output_dir, fold_after=2)
+        games = rows_of(read_games(spark, output_dir), "app_id", "price_final", "positive_reviews")
+        assert [row[:2] for row in games] == [(app_id, app_id) for app_id in range(100)]
+        return {app_id: positive for app_id, _, positive in games if positive}, len(stored("review_total_updates"))
+
+    assert after(reviews(1, 7, 50)) == ({7: 50}, 1)
+    wide_folders = Warehouse(spark, output_dir).folders("games")
+    assert after(reviews(2, 7, 20, fetched_at=at(days=-1))) == ({7: 50}, 2)
+    assert after(reviews(3, 8, 5)) == ({7: 50, 8: 5}, 2)
+    assert Warehouse(spark, output_dir).folders("games") == wide_folders
+
 
-    before = after(reviews(1, 7, 50))
-    assert len(before) == 4
-    assert len(before & after(reviews(2, 7, 20, fetched_at=at(days=-1)))) == 3
-    games = rows_of(read_games(spark, output_dir), "app_id", "price_final", "positive_reviews")
-    assert games == [(app_id, app_id, 50 if app_id == 7 else None) for app_id in range(40)]
+def test_a_job_that_rewrites_the_catalogue_takes_the_streamed_totals_in(spark, tables, output_dir, stored):
+    data_dir = tables(games=[game(1), game(2)], review_payloads=[reviews(1, 1, 5), reviews(2, 2, 6)])
+    catalogue.stream_refresh_review_totals(spark, data_dir, output_dir)
+    upsert_games(spark, tables(detail_payloads=[details(1, 2)], review_payloads=[reviews(3, 2, 9)]), output_dir)
+    assert stored("games", "app_id", "positive_reviews") == [(1, 5), (2, 9)]
 
 
 def test_a_game_collected_between_batches_gets_the_totals_that_came_before_it(spark, tables, output_dir, stored):
@@ -140,7 +155,7 @@ def test_a_game_collected_between_batches_gets_the_totals_that_came_before_it(sp
     data_dir = tables(games=[game(1)], review_payloads=[reviews(1, 2, 8)], **about_new_game)
     catalogue.stream_refresh_review_totals(spark, data_dir, output_dir)
     collect_until_target(spark, data_dir, output_dir)
-    assert stored("games", "app_id", "positive_reviews") == [(1, None), (2, None)]
+    assert stored("games", "app_id", "positive_reviews") == [(1, None), (2, 8)]
     catalogue.stream_refresh_review_totals(spark, tables(review_payloads=[reviews(2, 1, 3)]), output_dir)
     assert stored("games", "app_id", "positive_reviews") == [(1, 3), (2, 8)]
 
@@ -155,3 +170,22 @@ def test_a_late_failure_rewrites_the_limits_after_it(spark, tables, output_dir,
     assert after(request(3, at(days=1), success=False), calls[2]) == [(100, 110), (110, 88), (88, 96)]
     assert after(request(4, at(days=9)))[-1] == (96, 105)
     assert stored("current_limits") == [(1, 105), (2, 110)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rewritten"),
+    [
+        (requests.stream_request_window_stats, "request_windows", 1),
+        (requests.stream_adaptive_rate_limit, "limit_history", 2),
+    ],
+    ids=["windows", "limits"],
+)
+def test_one_late_call_leaves_other_buckets_and_earlier_days_alone(spark, tables, output_dir, job, table, rewritten):
+    def folders_after(*calls):
+        job(spark, tables(request_log=calls), output_dir)
+        return [set(Warehouse(spark, output_dir).folders(name)) for name in (table, f"{table}_seen")]
+
+    before, ledger = folders_after(*(request(n, at(days=n % 3, hours=9), collector_id=n // 3) for n in range(60)))
+    after, later_ledger = folders_after(request(99, at(days=1, hours=5), success=False))
+    assert len(before) == len(after) == len(later_ledger) == 12
+    assert (len(after - before), len(later_ledger - ledger)) == (rewritten, 1)
