@@ -13,7 +13,7 @@ from ludolens.functions.platforms import PLATFORMS, platform_rates, runs_only_on
 from ludolens.functions.pricing import BUDGET_BANDS, dollars, paid_cents
 from ludolens.operators.core.histogram import equal_width_histogram
 from ludolens.operators.core.numbering import running_sums
-from ludolens.operators.core.quantiles import aggregate_with_quantiles
+from ludolens.operators.core.quantiles import aggregate_with_quantiles, profile_columns
 from ludolens.operators.core.ranking import share_of_all
 
 PRICE_QUARTILES = {"q25_price": 0.25, "median_price": 0.5, "q75_price": 0.75}
@@ -32,26 +32,34 @@ def _price_moments() -> list[Column]:
 def market_overview(rows: DataFrame) -> DataFrame:
     """Size, paid prices and platform support of the segments ``all``, ``indie`` and ``other``."""
     own_segment = F.when(F.col("is_indie"), "indie").otherwise("other")
-    rows = rows.withColumns({"cents": paid_cents("cents"), "price_usd": dollars(paid_cents("cents"))})
+    rows = rows.withColumn("cents", paid_cents("cents"))
     rows = rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
-    figures = named(
-        games=F.count("*"),
-        paid_games=F.count("cents"),
-        avg_platforms=F.avg("platform_count"),
-        multi_platform_rate=percent_where(F.col("platform_count") >= 2),
-    )
-    segments = aggregate_with_quantiles(
-        rows, ["segment"], figures + _price_moments() + platform_rates(), price_usd=PRICE_QUARTILES
+    cents, platforms, paid = F.col("cents"), F.col("platform_count"), F.col("paid_games")
+    fractions = {"min_price": 0, **PRICE_QUARTILES, "max_price": 1}
+    segments = profile_columns(
+        rows,
+        ["segment"],
+        {"cents": fractions},
+        ["platform_count", *PLATFORMS.values()],
+        paid_games=cents.isNotNull().cast("int"),
+        total=cents,
+        squares=cents * cents,
+        platforms=platforms,
+        multi_platform=(platforms >= 2).cast("int"),
+        **{platform: F.col(flag).cast("int") for platform, flag in PLATFORMS.items()},
     )
-    return segments.select(
+    mean = F.try_divide("total", paid)
+    variance = F.try_divide(F.abs(F.col("squares") - F.col("total") * mean), paid - 1)
+    # There are three segments, so their shares need no further shuffle.
+    return segments.coalesce(1).select(
         "segment",
-        "games",
-        share_of_all("games", per=F.col("segment") == "all").alias("share"),
-        "paid_games",
-        *PRICE_FIGURES,
-        *(f"{platform}_rate" for platform in PLATFORMS),
-        "avg_platforms",
-        "multi_platform_rate",
+        *named(games=F.col("row_count"), share=share_of_all("row_count", per=F.col("segment") == "all")),
+        paid,
+        *named(avg_price=dollars(mean), std_price=dollars(F.sqrt(variance))),
+        *(dollars(name).alias(name) for name in fractions),
+        *(percent(platform, "row_count").alias(f"{platform}_rate") for platform in PLATFORMS),
+        (F.col("platforms") / F.col("row_count")).alias("avg_platforms"),
+        percent("multi_platform", "row_count").alias("multi_platform_rate"),
     )
 
 

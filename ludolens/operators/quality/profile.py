@@ -12,7 +12,7 @@ from ludolens.functions.numbers import percent
 from ludolens.functions.platforms import PLATFORMS
 from ludolens.functions.pricing import dollars, paid_cents
 from ludolens.functions.ratings import review_sum
-from ludolens.operators.core.quantiles import aggregate_with_quantiles
+from ludolens.operators.core.quantiles import profile_columns
 from ludolens.operators.core.reshape import fan_out, record
 
 EXTREME_PRICE_CENTS = 10_000
@@ -63,24 +63,33 @@ def quality_basic_score(games: DataFrame) -> DataFrame:
 
 def quality_distribution(games: DataFrame) -> DataFrame:
     """One row with the distributions of paid prices, review counts and platforms."""
-    rows = games.where(indie.is_game()).withColumns({"price": dollars(paid_cents()), "reviews": review_sum()})
-    platforms = {f"{platform}_count": F.count_if(flag) for platform, flag in PLATFORMS.items()}
-    figures = named(
-        total_games=F.count("*"),
-        min_price=F.min("price"),
-        max_price=F.max("price"),
-        avg_price=dollars(F.avg(paid_cents())),
-        min_reviews=F.min("reviews"),
-        max_reviews=F.max("reviews"),
-        avg_reviews=F.avg("reviews"),
-        zero_reviews=F.count_if(F.col("reviews") == 0),
+    rows = games.where(indie.is_game()).withColumns({"cents": paid_cents(), "reviews": review_sum()})
+    cents, reviews = F.col("cents"), F.col("reviews")
+    prices = {"min_price": 0, "q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75, "max_price": 1}
+    platforms = {f"{platform}_count": F.col(flag).cast("int") for platform, flag in PLATFORMS.items()}
+    profile = profile_columns(
+        rows,
+        [],
+        {"cents": prices, "reviews": {"min_reviews": 0, "median_reviews": 0.5, "max_reviews": 1}},
+        list(PLATFORMS.values()),
+        all_cents=cents,
+        priced=cents.isNotNull().cast("int"),
+        all_reviews=reviews,
+        reviewed=reviews.isNotNull().cast("int"),
+        zero_reviews=(reviews == 0).cast("int"),
         **platforms,
     )
-    quartiles = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
-    profile = aggregate_with_quantiles(rows, [], figures, price=quartiles, reviews={"median_reviews": 0.5})
-    prices = ["min_price", *quartiles, "max_price", "avg_price"]
-    reviews = ["min_reviews", "median_reviews", "max_reviews", "avg_reviews", "zero_reviews"]
-    return profile.select("total_games", *prices, *reviews, *platforms)
+    return profile.select(
+        F.col("row_count").alias("total_games"),
+        *(dollars(name).alias(name) for name in prices),
+        dollars(F.try_divide("all_cents", "priced")).alias("avg_price"),
+        F.col("min_reviews").try_cast("bigint"),
+        "median_reviews",
+        F.col("max_reviews").try_cast("bigint"),
+        F.try_divide("all_reviews", "reviewed").alias("avg_reviews"),
+        "zero_reviews",
+        *platforms,
+    )
 
 
 def recency_cutoffs(moment: Column) -> dict[str, Column]:

@@ -11,17 +11,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ludolens.functions.dates import SECOND, floor_micros, utc_day, utc_minute
 from ludolens.functions.logic import first_match, named, or_else
 from ludolens.functions.numbers import estimated_quantiles, finite
-from ludolens.operators.core.numbering import running_sums
-from ludolens.operators.core.reshape import fan_out, record
+from ludolens.operators.core.reshape import fan_out, record, union_all
 
 # The store allows this many calls in any period of this many seconds.
 QUOTA_CALLS = 200
 QUOTA_SECONDS = 300
 SUCCESS_TARGET = 0.95
 
-# The audit cuts a collector's history into slices of this many periods, if none holds more than this many calls.
-SLICE_PERIODS = 4
-MAX_SLICE_CALLS = 1_000_000
+# The audit cuts a period into this many slices, which must divide a second's microseconds.
+SLICES_PER_PERIOD = 5
 
 # Per-period amounts that can be added up across batches.
 TALLIES = ("requests", "failures", "timed_requests", "response_seconds")
@@ -34,59 +32,36 @@ def distinct_requests(request_log: DataFrame, *columns: str) -> DataFrame:
 
 def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, seconds: int = QUOTA_SECONDS) -> DataFrame:
     """Per collector and UTC day: the peak of its trailing load, its requests over quota and its success rate."""
-    period = seconds * SECOND
-    moments = (
-        distinct_requests(request_log, "collector_id", "requested_at", "success")
-        .groupBy("collector_id", F.unix_micros("requested_at").alias("time"))
-        .agg(*named(requests=F.count("*"), successes=F.count_if("success")))
-    )
-    slices = request_log.groupBy("collector_id", floor_micros("requested_at", SLICE_PERIODS * period)).count()
-    crowded = slices.where(F.col("count") > MAX_SLICE_CALLS).count()
-    loads = _loads_by_running_sum(moments, period) if crowded else _loads_by_slice(moments, period)
-
-    success_rate = F.sum("successes") / F.sum("requests")
-    return loads.groupBy("collector_id", utc_day(F.timestamp_micros("time")).alias("day")).agg(
+    loads = _with_loads(distinct_requests(request_log, "collector_id", "requested_at", "success"), seconds * SECOND)
+    success_rate = F.count_if("success") / F.count("*")
+    return loads.groupBy("collector_id", utc_day("requested_at").alias("day")).agg(
         *named(
-            requests=F.sum("requests"),
+            requests=F.count("*"),
             peak_load=F.max("load"),
-            over_quota=F.sum(F.when(F.col("load") > calls, F.col("requests")).otherwise(0)),
+            over_quota=F.count_if(F.col("load") > calls),
             success_rate=success_rate,
             meets_target=success_rate >= SUCCESS_TARGET,
         )
     )
 
 
-def _loads_by_slice(moments: DataFrame, period: int) -> DataFrame:
-    """Add each moment's ``load`` within short slices of time, so that a busy collector spreads over many tasks.
+def _with_loads(calls: DataFrame, period: int) -> DataFrame:
+    """Each call's ``load``, found within short slices of time, so that a busy collector spreads over many tasks.
 
-    The last period of each slice is repeated in the next, where it only adds load.
+    A call adds to the load when it is made and leaves it one period later. A slice opens with the totals of the
+    slices in the period before it, and from there a running sum over its own arrivals and departures is exact.
     """
-    time, length = F.col("time"), SLICE_PERIODS * period
-    offset = F.pmod(time, F.lit(length))
-    homes = [
-        record(slice=time - offset, own=True),
-        record(offset > length - period, slice=time - offset + length, own=False),
+    length, time, start = period // SLICES_PER_PERIOD, F.unix_micros("requested_at"), F.col("slice")
+    calls = calls.withColumn("slice", floor_micros("requested_at", length))
+    moves = [
+        record(slice=start, time=time, change=1, is_call=True),
+        record(slice=start + period, time=time + period, change=-1, is_call=False),
     ]
-    in_slice = Window.partitionBy("collector_id", "slice").orderBy("time")
-
-    def requests_until(lag: int) -> Column:
-        # Two running sums take linear time, whereas Spark adds up a sliding frame anew for every row.
-        return or_else(F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, -lag)), 0)
-
-    sliced = fan_out(moments, homes, moments.columns)
-    return sliced.withColumn("load", requests_until(0) - requests_until(period)).where("own")
-
-
-def _loads_by_running_sum(moments: DataFrame, period: int) -> DataFrame:
-    """Add each moment's ``load`` by a global sort, which costs more than slices but splits a burst of any size.
-
-    Calls add to the load when they are made and leave it one period later. A collector's changes sum to 0, so
-    a single running sum serves all collectors in turn.
-    """
-    time, requests = F.col("time"), F.col("requests")
-    changes = [record(at=time, change=requests), record(at=time + period, change=-requests)]
-    summed = running_sums(fan_out(moments, changes, moments.columns), ["collector_id", "at", "change"], load="change")
-    return summed.where(F.col("change") > 0)
+    following = F.explode(F.sequence(start + length, start + period, F.lit(length)))
+    openings = calls.groupBy("collector_id", "slice").agg(F.count("*").alias("change")).withColumn("slice", following)
+    changes = union_all([fan_out(calls, moves, ["collector_id", "success"]), openings.withColumn("time", start)])
+    load = F.sum("change").over(Window.partitionBy("collector_id", "slice").orderBy("time"))
+    return changes.withColumn("load", load).where("is_call").withColumn("requested_at", F.timestamp_micros("time"))
 
 
 def approx_response_time_quantiles(request_log: DataFrame) -> DataFrame:

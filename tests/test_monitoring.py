@@ -1,17 +1,9 @@
-"""The quota audit, by both of its methods."""
+"""The quota audit."""
 
-import pytest
-
-from ludolens.operators import requests
 from ludolens.plans import monitoring, monitoring_sql
 from tests.support import assert_matches_sql, at, request, rows_of
 
 
-@pytest.fixture(params=[requests.MAX_SLICE_CALLS, 0], ids=["in slices", "by running sum"], autouse=True)
-def method(request, monkeypatch):
-    monkeypatch.setattr(requests, "MAX_SLICE_CALLS", request.param)
-
-
 def test_load_crosses_midnight_counts_simultaneous_calls_and_ends_after_exactly_one_period(spark, tables):
     offsets = [-300, -299, 0, 0, 300]
     calls = [request(number, at(seconds=offset), success=offset < 300) for number, offset in enumerate(offsets)]
@@ -22,3 +14,9 @@ def test_load_crosses_midnight_counts_simultaneous_calls_and_ends_after_exactly_
 def test_the_audit_agrees_with_its_statement(spark, awkward_dir, like_a_cluster):
     audit = monitoring.request_quota_audit(spark, awkward_dir)
     assert_matches_sql(audit, monitoring_sql.REQUEST_QUOTA_AUDIT, awkward_dir)
+
+
+def test_a_steady_stream_of_calls_has_the_same_load_across_every_slice_edge(spark, tables):
+    calls = [request(number, at(seconds=7 * number)) for number in range(200)]
+    audit = monitoring.request_quota_audit(spark, tables(request_log=calls), calls=42)
+    assert rows_of(audit, "peak_load", "over_quota") == [(43, 200 - 42)]

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from ludolens.jobs import all_jobs
-from ludolens.plans import market, quality, success
+from ludolens.plans import collection, market, monitoring, quality, success
 
 # The jobs that only read, so that their result's plan shows how they work.
 READ_ONLY = {
@@ -52,3 +52,15 @@ def test_row_checks_do_not_shuffle(spark, small_dir, job):
 def test_a_hot_app_is_reduced_before_its_snapshots_are_shuffled(spark, small_dir, like_a_cluster, job):
     above_scan = plan_of(job(spark, small_dir)).partition("FileScan")[0]
     assert "partial_" in above_scan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("job", [market.market_overview, quality.quality_distribution, monitoring.request_quota_audit])
+def test_figures_that_need_an_order_still_take_one_scan(spark, small_dir, job):
+    result = job(spark, small_dir)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", [collection.flatten_game_payloads, collection.ingest_review_payloads])
+def test_repeated_deliveries_are_found_by_their_id_and_not_by_their_body(spark, small_dir, job):
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan_of(job(spark, small_dir))) == ["fetch_id"]
