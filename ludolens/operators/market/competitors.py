@@ -1,4 +1,4 @@
-"""Each indie game's closest rivals by the Jaccard similarity of their traits: exact, and without pairing games.
+"""Each indie game's closest rivals by the Jaccard similarity of their traits, found exactly.
 
 1. Games with the same primary genre and traits share a *profile*, which is searched for once.
 2. For every subset of a profile's traits, an index keeps the few best games that have all of that subset:
@@ -8,9 +8,10 @@
 3. A first, narrow lookup finds the *bar*, a similarity that enough rivals are sure to reach. Only the lists
    that can reach it are then fetched.
 
-A *wide* profile has too many traits to list their subsets. It lists those of its first few, which still gives
-a bar, and its remaining rivals are found through its rarest traits (prefix filtering, after Bayardo, Ma and
-Srikant, "Scaling up all pairs similarity search", 2007).
+A *wide* profile has too many traits to list their subsets. Its bar comes from a few games that share some of its
+traits chosen by lot. Pairs with a wide side are then found through their rarest traits, by prefix and position
+filtering (Xiao and others, "Efficient similarity joins for near duplicate detection", 2008), and scored once. If
+many wide games draw on few traits, no trait is rare, and the pairs still grow with the square of their number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +30,13 @@ LISTED_TRAITS = 12
 SLACK = 1e-9
 # The holders of a trait are split into parts of about this many, so that a common trait spreads over tasks.
 HOLDERS_PER_PART = 1000
+# A wide profile draws so many lots, and meets the games that share its first 1, 2, ... traits in each.
+LOTS, LOT_TRAITS = 6, 4
 
 # A trait is identified by one 64-bit hash and a set of traits by two, which are cheaper to shuffle than names.
 _PROFILE = ["profile_high", "profile_low"]
 _SUBSET = ["subset_high", "subset_low"]
+_NO_TRAIT = 2**63 - 1
 
 
 def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int = LISTED_TRAITS) -> DataFrame:
@@ -44,14 +48,16 @@ def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int =
     contenders = materialize(top(rows, wanted, ["obscurity", "app_id"], per=_PROFILE))
     profiles = contenders.where(F.col("place") == 1).select(*_PROFILE, "market", "common", "traits", "size")
 
-    index = materialize(_subset_index(spread(contenders), wanted, listed_traits))
-    seekers = _with_bar(profiles, index, wanted, listed_traits)
-    if profiles.where(F.size("traits") > listed_traits).isEmpty():
+    wide = F.size("traits") > listed_traits
+    index = materialize(_subset_index(spread(contenders).where(~wide), wanted, listed_traits))
+    seekers = _with_bar(profiles.where(~wide), index, wanted, listed_traits)
+    if profiles.where(wide).isEmpty():
         candidates = _found_by_subsets(seekers, index, listed_traits)
     else:
-        seekers = materialize(seekers)
-        by_rare_traits = _found_by_rare_traits(seekers, contenders, listed_traits)
-        candidates = _found_by_subsets(seekers, index, listed_traits).unionByName(by_rare_traits)
+        seekers = materialize(seekers.unionByName(_with_bar_by_lot(profiles.where(wide), contenders, wanted)))
+        pairs = _pairs_with_a_wide_side(seekers, contenders, wide, wanted)
+        by_subsets = _found_by_subsets(seekers.where(~wide), index, listed_traits)
+        candidates = by_subsets.unionByName(_reaching_bar(pairs, _shared()))
 
     others = F.slice(F.filter("rivals", lambda rival: rival["rival_id"] != F.col("app_id")), 1, k)
     return (
@@ -69,6 +75,10 @@ def _similarity(shared: ColumnOrName, rival_size: ColumnOrName) -> Column:
     return column(shared) / (F.col("size") + column(rival_size) - column(shared))
 
 
+def _shared() -> Column:
+    return F.col("common") + F.size(F.array_intersect("traits", "rival_traits"))
+
+
 def _as_rival() -> Column:
     """Ascending order of this struct is the order of preference among games that share the same traits."""
     return F.struct("size", "obscurity", "app_id")
@@ -93,9 +103,9 @@ def _with_traits(games: DataFrame) -> DataFrame:
 
 
 def _subsets(rows: DataFrame, listed_traits: int, least_shared: Column | int = 0) -> DataFrame:
-    """Each row once per subset of its listed traits; ``shared`` counts them together with the common ones."""
+    """Each row once per subset of its traits; ``shared`` counts them together with the common ones."""
     mask = F.col("mask")
-    masks = F.expr(f"sequence(0, shiftleft(1, least(size(traits), {listed_traits:d})) - 1)")
+    masks = F.expr("sequence(0, shiftleft(1, size(traits)) - 1)")
     chosen = [F.when(mask.bitwiseAND(1 << bit) != 0, F.get("traits", bit)) for bit in range(listed_traits)]
     return (
         rows.withColumn("mask", F.explode(masks))
@@ -116,7 +126,25 @@ def _with_bar(profiles: DataFrame, index: DataFrame, wanted: int, listed_traits:
     """Add each profile's ``bar``: everyone on a full list is at least as similar as its last game is sure to be."""
     full_lists = index.where(F.size("best") == wanted).select(*_SUBSET, F.array_max("best.size").alias("last_size"))
     found = lookup_join(_subsets(profiles, listed_traits), full_lists, _SUBSET)
-    bars = found.groupBy(*_PROFILE).agg(F.max(_similarity("shared", "last_size")).alias("bar"))
+    return _barred(profiles, found.groupBy(*_PROFILE).agg(F.max(_similarity("shared", "last_size")).alias("bar")))
+
+
+def _with_bar_by_lot(profiles: DataFrame, contenders: DataFrame, wanted: int) -> DataFrame:
+    """Add each profile's ``bar``: the true similarity of the last of the best games that it meets by lot."""
+
+    def tickets(lot: Column) -> Column:
+        drawn = F.sort_array(F.transform("traits", lambda trait: F.xxhash64(lot, trait)))
+        return F.array(*(F.xxhash64("market", F.slice(drawn, 1, count + 1)) for count in range(LOT_TRAITS)))
+
+    ticket = F.explode(F.array_distinct(F.flatten(F.transform(F.lit(list(range(LOTS))), tickets)))).alias("ticket")
+    offers = contenders.select(ticket, *named(rival=_as_rival(), rival_traits=F.col("traits")))
+    met = profiles.select("*", ticket).join(top(offers, wanted, ["rival"], per=["ticket"]), "ticket")
+    rated = met.select(*_PROFILE, "rival.app_id", _similarity(_shared(), "rival.size").alias("bar")).distinct()
+    last = top(rated, wanted, [F.desc("bar")], per=_PROFILE).where(F.col("place") == wanted)
+    return _barred(profiles, last.select(*_PROFILE, "bar"))
+
+
+def _barred(profiles: DataFrame, bars: DataFrame) -> DataFrame:
     return profiles.join(bars, _PROFILE, "left").withColumn("bar", or_else("bar", 0.0) - SLACK)
 
 
@@ -126,32 +154,43 @@ def _found_by_subsets(seekers: DataFrame, index: DataFrame, listed_traits: int)
     return _reaching_bar(rivals, F.col("shared"))
 
 
-def _found_by_rare_traits(seekers: DataFrame, contenders: DataFrame, listed_traits: int) -> DataFrame:
-    """The rivals that subsets can miss: any rival of a wide profile, and wide rivals of the others."""
-    size, bar, wide = F.col("size"), F.col("bar"), F.size("traits") > listed_traits
-    keys = ["market", "trait", "for_wide"]
+def _pairs_with_a_wide_side(seekers: DataFrame, contenders: DataFrame, wide: Column, wanted: int) -> DataFrame:
+    """The pairs that subsets miss and that might reach the seeker's bar, each once: at its rarest shared trait.
 
-    offers = (
-        contenders.withColumn("trait", F.explode("traits"))
-        .withColumn("for_wide", F.explode(F.when(wide, F.lit([True, False])).otherwise(F.lit([True]))))
-        .select(*keys, *named(rival=_as_rival(), rival_traits=F.col("traits")))
-    )
-    parts = F.ceil(F.count("*") / HOLDERS_PER_PART)
-    supply = materialize(offers.groupBy(*keys).agg(*named(holders=F.count("*"), parts=parts)))
-    offers = lookup_join(offers, supply, keys, uses="holders").withColumn("part", F.pmod(F.xxhash64("rival"), "parts"))
-
-    near_wide = size >= bar * (F.col("common") + listed_traits + 1)
-    asked = seekers.where(wide | near_wide).withColumn("trait", F.explode("traits")).withColumn("for_wide", wide)
-    commonness = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy(F.desc("holders"), "trait"))
-    # The commonest traits alone are too few to reach the bar, so a rival must have one of the rarer ones.
-    probes = (
-        lookup_join(asked, supply, keys)
-        .withColumn("commonness", commonness)
-        .where(F.col("common") + F.col("commonness") >= bar * size)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    shared = F.col("common") + F.size(F.array_intersect("traits", "rival_traits"))
-    return _reaching_bar(probes.join(offers, [*keys, "part"]).where(F.col("rival.size") >= bar * size), shared)
+    From there on, a pair can share no more traits than either side has ``left``. A last trait that everybody has
+    stands for sharing none, and is offered only by the best few, as in the subset index.
+    """
+    keys, size, bar = ["market", "trait", "for_wide"], F.col("size"), F.col("bar")
+    rarest_first = materialize(_rarest_first(seekers))
+
+    def by_trait(rows: DataFrame) -> DataFrame:
+        ordered = rows.join(rarest_first, _PROFILE, "left").withColumn("traits", F.coalesce("ordered", "traits"))
+        placed = ordered.select("*", F.posexplode(F.array_append("traits", _NO_TRAIT)).alias("passed", "trait"))
+        return placed.withColumn("left", size - F.col("passed")).drop("ordered")
+
+    probes = by_trait(seekers).where(F.col("left") >= bar * size).withColumn("for_wide", wide)
+    demand = materialize(probes.groupBy(*keys).agg(F.min("bar").alias("bar")))
+    offers = by_trait(contenders).withColumn("for_wide", F.explode(F.array_distinct(F.array(F.lit(True), ~wide))))
+    offers = lookup_join(offers, demand, keys).where(F.col("left") >= bar * size)
+    offers = offers.select(*keys, *named(rival=_as_rival(), rival_traits=F.col("traits"), rival_left=F.col("left")))
+    shares_none = F.col("trait") == _NO_TRAIT
+    best_few = top(offers.where(shares_none), wanted, ["rival"], per=keys).drop("place")
+    offers = materialize(offers.where(~shares_none).unionByName(best_few))
+
+    supply = materialize(offers.groupBy(*keys).agg(F.ceil(F.count("*") / HOLDERS_PER_PART).alias("parts")))
+    offers = lookup_join(offers, supply, keys).withColumn("part", F.pmod(F.xxhash64("rival"), "parts"))
+    probes = lookup_join(probes, supply, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    in_reach = _similarity(F.least("left", "rival_left"), "rival.size") >= bar
+    met_before = F.arrays_overlap(F.slice("traits", 1, F.col("passed")), "rival_traits")
+    return probes.join(offers.drop("parts"), [*keys, "part"]).where(in_reach & ~met_before)
+
+
+def _rarest_first(profiles: DataFrame) -> DataFrame:
+    """Per profile with traits: those ``ordered`` by how many profiles of its market have them."""
+    held = profiles.select(*_PROFILE, "market", F.explode("traits").alias("trait"))
+    counted = lookup_join(held, materialize(held.groupBy("market", "trait").count()), ["market", "trait"])
+    ordered = F.sort_array(F.collect_list(F.struct("count", "trait")))["trait"]
+    return counted.groupBy(*_PROFILE).agg(ordered.alias("ordered"))
 
 
 def _reaching_bar(pairs: DataFrame, shared: Column) -> DataFrame:

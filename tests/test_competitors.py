@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludolens.operators.market import competitors
 from ludolens.sources.tables import read_games
@@ -17,11 +18,11 @@ def by_brute_force(games: list[dict], k: int) -> list[tuple]:
         return "Other" if row["genres"][0] is None else row["genres"][0]
 
     indie = [row for row in games if "Indie" in row["genres"]]
-    found = []
+    found, own = [], {row["app_id"]: traits(row) for row in indie}
     for row in indie:
         rivals = sorted(
             (
-                -len(traits(row) & traits(rival)) / len(traits(row) | traits(rival)),
+                -len(own[row["app_id"]] & own[rival["app_id"]]) / len(own[row["app_id"]] | own[rival["app_id"]]),
                 float("inf") if rival.get("total_reviews") is None else -rival["total_reviews"],
                 rival["app_id"],
             )
@@ -57,3 +58,18 @@ def test_rivals_are_exact(spark, tables, monkeypatch, most_categories, listed_tr
     games = random_games(listed_traits, most_categories)
     found = competitors.similar_competitor_games(read_games(spark, tables(games=games)), k, listed_traits)
     assert rows_of(found) == by_brute_force(games, k)
+
+
+def test_among_wide_games_fewer_pairs_are_scored_than_a_self_join_makes_and_none_twice(spark, tables, monkeypatch):
+    chance, scored, find_pairs = random.Random(1), [], competitors._pairs_with_a_wide_side
+
+    def watched(*arguments):
+        pairs = find_pairs(*arguments)
+        scored.extend(pairs.agg(F.count("*"), F.count_distinct("profile_high", "rival.app_id")).first())
+        return pairs
+
+    monkeypatch.setattr(competitors, "_pairs_with_a_wide_side", watched)
+    games = [game(app_id, categories=list(map(str, chance.sample(range(40), 16)))) for app_id in range(1000)]
+    found = competitors.similar_competitor_games(read_games(spark, tables(games=games)))
+    assert rows_of(found) == by_brute_force(games, 5)
+    assert scored[0] == scored[1] < 1000 * 999
