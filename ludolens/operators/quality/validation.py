@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.indie import MAJOR_PUBLISHERS
 from ludolens.functions.lists import any_mentions, length_of
-from ludolens.functions.logic import named, or_else
+from ludolens.functions.logic import is_true, named, or_else
 from ludolens.functions.numbers import percent
 from ludolens.functions.pricing import dollars
 from ludolens.functions.ratings import filled_review_sum
@@ -88,25 +88,22 @@ def _failed_fields() -> Column:
     )
 
 
-def validate_game_schema(games: DataFrame) -> DataFrame:
-    """Per app: which fields break the record schema, and its name, type and company lists normalised."""
+def normalized_fields() -> dict[str, Column]:
+    """The name trimmed, the type in lower case, and the company lists trimmed and null if no name is left."""
 
     def cleaned(names: str) -> Column:
         kept = F.filter(F.transform(names, trim_white_space), lambda name: name != "")
         return F.nullif(kept, F.array())
 
+    lists = {names: cleaned(names) for names in ("developers", "publishers")}
+    return {"name": trim_white_space("name"), "type": F.lower("type"), **lists}
+
+
+def validate_game_schema(games: DataFrame) -> DataFrame:
+    """Per app: which fields break the record schema, and its name, type and company lists normalised."""
     failed = F.col("failed")
-    return games.withColumn("failed", _failed_fields()).select(
-        "app_id",
-        *named(
-            is_valid=failed == "",
-            failed_fields=F.array_remove(F.split(failed, ", "), ""),
-            name=trim_white_space("name"),
-            type=F.lower("type"),
-            developers=cleaned("developers"),
-            publishers=cleaned("publishers"),
-        ),
-    )
+    verdict = named(is_valid=failed == "", failed_fields=F.array_remove(F.split(failed, ", "), ""))
+    return games.withColumn("failed", _failed_fields()).select("app_id", *verdict, *named(**normalized_fields()))
 
 
 def schema_rules(failed: Column) -> list[Rule]:
@@ -185,25 +182,33 @@ def game_plausibility_issues(games: DataFrame, current_year: int) -> DataFrame:
     return apply_rules(games, plausibility_rules(current_year), value_type="double").drop("message")
 
 
-def all_results(games: DataFrame, current_year: int) -> DataFrame:
-    """Every result of every rule, at least one per app."""
+def _prepared(games: DataFrame, current_year: int) -> tuple[DataFrame, list[Rule]]:
+    """All rules, and the games with the columns that those need."""
     rules = [*schema_rules(F.col("failed")), *consistency_rules(), *plausibility_rules(current_year)]
-    return apply_rules(with_shared_names(games).withColumn("failed", _failed_fields()), rules)
+    return with_shared_names(games).withColumn("failed", _failed_fields()), rules
 
 
-def record_summaries(results: DataFrame) -> DataFrame:
-    """Per app: its results by severity, a score from 0 to 1, and what needs fixing."""
-    counts = {severity: F.count_if(F.col("severity") == severity) for severity in SEVERITY_PENALTIES}
-    penalty = sum(tenths * counts[severity] for severity, tenths in SEVERITY_PENALTIES.items())
-    return results.groupBy("app_id").agg(
-        *(count.cast("int").alias(f"{severity}_count") for severity, count in counts.items()),
-        *named(
-            total_results=F.count("*").cast("int"),
-            quality_score=1 - penalty / (10 * F.count("*")),
-            fix_required_fields=counts["critical"] > 0,
-            fix_errors=counts["error"] > 0,
-        ),
+def all_results(games: DataFrame, current_year: int) -> DataFrame:
+    """Every result of every rule, at least one per app."""
+    return apply_rules(*_prepared(games, current_year))
+
+
+def with_summary(games: DataFrame, current_year: int) -> DataFrame:
+    """Add each row's ``summary``, without a shuffle: its results by severity, a score from 0 to 1, and what to fix."""
+    rows, rules = _prepared(games, current_year)
+    found = {
+        f"{severity}_count": sum(is_true(rule.applies).cast("int") for rule in rules if rule.severity == severity)
+        for severity in SEVERITY_PENALTIES
+    }
+    counts = {severity: F.col(f"{severity}_count") for severity in SEVERITY_PENALTIES}
+    results, penalty = sum(counts.values()), sum(counts[level] * cost for level, cost in SEVERITY_PENALTIES.items())
+    verdict = named(
+        total_results=results,
+        quality_score=1 - penalty / (10 * results),
+        fix_required_fields=counts["critical"] > 0,
+        fix_errors=counts["error"] > 0,
     )
+    return rows.withColumns(found).select(*games.columns, F.struct(*found, *verdict).alias("summary"))
 
 
 def record_advice(results: DataFrame) -> DataFrame:

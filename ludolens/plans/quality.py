@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ludolens.operators.core.reshape import union_all
 from ludolens.operators.market.developers import most_active_developers
-from ludolens.operators.quality import integrity, profile, responses, status, validation
+from ludolens.operators.quality import integrity, profile, repair, responses, status, validation
 from ludolens.plans import DEFAULT_AS_OF
 from ludolens.plans.inputs import read_details, read_exports
 from ludolens.plans.reporting import write_report
+from ludolens.session import materialize_as_table
 from ludolens.sources.rejects import usable
 from ludolens.sources.tables import read_games, read_table
 from ludolens.sources.warehouse import Warehouse, replace
@@ -118,10 +119,31 @@ def validate_games(
 
     The findings are stored in ``validation_issues`` and the scores in ``validation_summaries``.
     """
-    results = validation.all_results(read_games(spark, data_dir), current_year)
-    with Warehouse(spark, output_dir).commit() as commit:
-        issues = commit.put("validation_issues", results)
-        return commit.put("validation_summaries", validation.record_summaries(issues))
+    games = read_games(spark, data_dir)
+    summaries = validation.with_summary(games, current_year).select("app_id", "summary.*")
+    tables = replace(validation_issues=validation.all_results(games, current_year), validation_summaries=summaries)
+    return Warehouse(spark, output_dir).save(*tables)["validation_summaries"]
+
+
+def repair_and_quarantine_games(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, current_year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Repair every record as the validator suggests, validate it again, and set aside those that still fail.
+
+    Stores ``clean_games``, ``quarantined_games`` with their ``quarantine_issues``, and each change in ``game_repairs``.
+    """
+    games = read_games(spark, data_dir)
+    repaired = materialize_as_table(repair.repair_games(games, current_year))
+    quarantined = repaired.where("quarantined").select(*games.columns)
+    tables = replace(
+        clean_games=repaired.where("NOT quarantined").select(*games.columns),
+        quarantined_games=quarantined,
+        quarantine_issues=validation.all_results(quarantined, current_year).where(F.col("rule") != "schema_valid"),
+        game_repairs=repair.changes(repaired),
+    )
+    Warehouse(spark, output_dir).save(*tables)
+    verdict = ("repaired_fields", "score_before", "score_after", "quarantined")
+    return repaired.select("app_id", *repair.REPAIRED_FIELDS, *verdict)
 
 
 def validation_advice(spark: SparkSession, data_dir: str, current_year: int = DEFAULT_YEAR) -> DataFrame:
