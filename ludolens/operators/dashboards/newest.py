@@ -72,6 +72,12 @@ def band_counts(selected: DataFrame) -> DataFrame:
     return selected.groupBy("selection", "price_band").agg(F.count("*").alias("games"))
 
 
+def paid_price_range(selected: DataFrame) -> DataFrame:
+    """Per selection: the least and the greatest price of its paid games, null without any."""
+    paid = dollars(paid_cents("cents"))
+    return selected.groupBy("selection").agg(*named(min_price=F.min(paid), max_price=F.max(paid)))
+
+
 def preview(newest: DataFrame, k: int = 10) -> DataFrame:
     """The very newest games, as shown in the data preview."""
     shown = ("place", "app_id", "name", "created_at", "price_usd", "primary_genre", "platform_count", "rating")

@@ -1,5 +1,6 @@
 """The standalone dashboard, over the entries of its own data files."""
 
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,14 @@ from ludolens.functions.numbers import percent_where
 from ludolens.operators.core.histogram import equal_width_histogram
 from ludolens.operators.core.quantiles import aggregate_with_quantiles
 from ludolens.operators.core.ranking import commonest, in_place_order, top
-from ludolens.operators.core.reshape import fan_out, record
+from ludolens.operators.core.reshape import fan_out, record, union_all
 from ludolens.operators.market.trends import under_each_genre
 from ludolens.session import materialize
 
 SUCCESS_SCORE = 85
 SUCCESS_REVIEWS = 100
 SCORE_BIN_WIDTH = 5
+MEASURES = ("review_score", "total_reviews", "price")
 
 # The edges of each scheme's price ranges, in dollars; a range includes only its upper edge.
 PRICE_SCHEMES = {"dashboard": (0, 5, 10, 20, 50, 100), "documented": (0, 5, 15, 30, float("inf"))}
@@ -58,11 +60,10 @@ def period_overview(entries: DataFrame, first_year: int, last_year: int) -> Data
     return shown_entries(entries).where(F.col("release_year").between(first_year, last_year)).agg(*_headlines())
 
 
-def top_games(entries: DataFrame, k: int = 20) -> DataFrame:
+def top_games(entries: DataFrame, k: int = 20, details: Sequence[str] = ("name", *MEASURES)) -> DataFrame:
     """The first entries by each of score, review count and price."""
-    measures = ("review_score", "total_reviews", "price")
-    shown = ["file_id", "entry_no", "name", *measures]
-    lists = [record(F.col(name).isNotNull(), sort_by=name, value=F.col(name).cast("double")) for name in measures]
+    shown = ["file_id", "entry_no", *details]
+    lists = [record(F.col(name).isNotNull(), sort_by=name, value=F.col(name).cast("double")) for name in MEASURES]
     leaders = top(fan_out(entries, lists, shown), k, [F.desc("value"), "file_id", "entry_no"], per=["sort_by"])
     return leaders.select("sort_by", "place", *shown)
 
@@ -109,3 +110,39 @@ def price_histogram(entries: DataFrame, bins: int = 20) -> DataFrame:
     paid = materialize(entries.select("price", _is_success().alias("successful"))).where(F.col("price") > 0)
     counts = equal_width_histogram(paid, "price", bins, games=F.lit(True), successful_games=F.col("successful"))
     return counts.withColumnsRenamed({"lower": "lower_usd", "upper": "upper_usd"})
+
+
+def within(shown: DataFrame, price_range: Sequence[float], year_range: Sequence[int]) -> DataFrame:
+    """The shown entries in a range of dollar prices and one of release years, all bounds included."""
+    return shown.where(F.col("price").between(*price_range) & F.col("release_year").between(*year_range))
+
+
+def tabs(selected: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the whole dashboard for one selection of entries; an empty selection has no rows in any."""
+    return {
+        "headlines": selected.agg(*_headlines()).where("games > 0"),
+        "genres": commonest(under_each_genre(selected), "genre", 10),
+        "price_ranges": price_effect(selected).where(F.col("scheme") == "dashboard").drop("scheme"),
+        "price_histogram": price_histogram(selected),
+        "review_histograms": review_histograms(selected),
+        "top_games": top_games(selected, details=("name", *MEASURES, "release_date")),
+    }
+
+
+def key_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The leading ``value`` per ``selection``, ``section`` and ``item`` of the tables of ``tabs``."""
+
+    def section(table: str, name: Column | str, item: Column | str, value: str) -> DataFrame:
+        figure = named(section=F.lit(name), item=F.lit(item).cast("string"), value=F.col(value).cast("double"))
+        return tables[table].select("selection", *figure)
+
+    headlines = tables["headlines"].drop("selection").columns
+    return union_all(
+        [
+            *(section("headlines", "overview", figure, figure) for figure in headlines),
+            section("genres", "genre", F.col("genre"), "games"),
+            section("price_ranges", "price_range", F.col("lower_edge"), "median_score"),
+            section("review_histograms", F.col("measure"), F.col("lower_edge"), "games"),
+            section("top_games", F.concat(F.lit("top_"), "sort_by"), F.concat_ws(":", "file_id", "entry_no"), "place"),
+        ]
+    )

@@ -1,18 +1,25 @@
 """Dashboard jobs: one per page, with the page's filters as parameters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludolens.functions.logic import named
 from ludolens.functions.pricing import YEN_PER_DOLLAR
+from ludolens.operators.core.ranking import commonest
+from ludolens.operators.core.reshape import union_all
 from ludolens.operators.dashboards import newest, overview, prices, standalone
 from ludolens.operators.dashboards.prices import DEFAULT_PRICE_RANGE
-from ludolens.plans.inputs import read_standalone
-from ludolens.session import materialize
+from ludolens.plans.inputs import read_documents, read_exports, read_standalone
+from ludolens.session import materialize, materialize_as_table, side_by_side
+from ludolens.sources.exports import export_entries
 from ludolens.sources.rejects import rejects
 from ludolens.sources.standalone import standalone_entries
 from ludolens.sources.tables import read_games
-from ludolens.sources.warehouse import Warehouse, replace
+from ludolens.sources.warehouse import Warehouse, Write, replace
+
+_HOSTED_SOURCES = {"documents": read_documents, "exports": read_exports}
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,53 @@ def dashboard_market_overview(spark: SparkSession, data_dir: str, output_dir: st
     return Warehouse(spark, output_dir).save(*page)["overview_headlines"]
 
 
+def publish_hosted_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: Sequence[str] = tuple(_HOSTED_SOURCES)
+) -> DataFrame:
+    """The overview page as it runs without the catalogue, from the ``documents``, the ``exports`` or each in turn.
+
+    Stores ``hosted_headlines``, ``hosted_genres`` and ``hosted_prices``, and what was unreadable.
+    """
+    if not sources or set(sources) - set(_HOSTED_SOURCES):
+        raise ValueError(f"The sources must be some of {', '.join(_HOSTED_SOURCES)}.")
+    parsed = {source: _HOSTED_SOURCES[source](spark, data_dir) for source in sources}
+    parsed = dict(zip(parsed, side_by_side(spark, materialize_as_table, parsed.values()), strict=True))
+
+    def page(source: str) -> dict[str, DataFrame]:
+        rows = overview.hosted_rows(export_entries(parsed[source]) if source == "exports" else parsed[source])
+        counts = {"genres": commonest(rows, "primary_genre", 10), "prices": overview.price_categories(rows)}
+        return {"headlines": overview.market_headlines(rows), **counts}
+
+    tables = _publish(Warehouse(spark, output_dir), "hosted", "source", list(parsed), page, rejects(**parsed))
+    in_order = F.sort_array(F.collect_list(F.struct("category_order", "price_category", "games"))).alias("categories")
+    pages = tables["headlines"].join(tables["prices"].groupBy("source").agg(in_order), "source", "left")
+    categories = F.coalesce("categories", F.array())
+    return pages.select(
+        *("source", "total_games", "free_games", "free_ratio", "reviewed_ratio", "avg_reviews"),
+        *("avg_price", "avg_price_jpy", "top_genres"),
+        *named(price_categories=categories["price_category"], category_counts=categories["games"]),
+        *("activity", "price_level", "free_level"),
+    )
+
+
+def _publish(
+    warehouse: Warehouse,
+    dashboard: str,
+    key: str,
+    variants: Sequence[str],
+    page: Callable[[str], Mapping[str, DataFrame]],
+    unreadable: Sequence[Write],
+) -> dict[str, DataFrame]:
+    """Store each table of a page as ``<dashboard>_<table>``, with its variants told apart by the ``key`` column."""
+    pages = dict(zip(variants, side_by_side(warehouse.spark, page, variants), strict=True))
+    tables = {
+        table: union_all(own[table].select(F.lit(variant).alias(key), "*") for variant, own in pages.items())
+        for table in pages[variants[0]]
+    }
+    written = warehouse.save(*(Write(f"{dashboard}_{table}", rows) for table, rows in tables.items()), *unreadable)
+    return {table: written[f"{dashboard}_{table}"] for table in tables}
+
+
 def dashboard_price_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of indie games in each price category."""
     return overview.price_categories(_rows(spark, data_dir))
@@ -85,13 +139,14 @@ def newest_games_dashboard(
     count: int = 1000,
     price_range: Sequence[float] = DEFAULT_PRICE_RANGE,
 ) -> DataFrame:
-    """Headline figures and verdicts on the newest games, stored with their genres, price bands and a preview."""
+    """Headline figures and verdicts on the newest games, stored with their genres, prices and a preview."""
     games = materialize(newest.newest_games(read_games(spark, data_dir), count))
     selected = newest.selections(games, price_range)
     page = replace(
         newest_headlines=newest.headlines(selected),
         newest_genres=newest.largest_genres(selected),
         newest_price_bands=newest.band_counts(selected),
+        newest_paid_prices=newest.paid_price_range(selected),
         newest_preview=newest.preview(games),
     )
     return Warehouse(spark, output_dir).save(*page)["newest_headlines"]
@@ -113,6 +168,27 @@ def standalone_overview(spark: SparkSession, data_dir: str, output_dir: str | No
     return standalone.yearly_overview(standalone_entries(files))
 
 
+def publish_standalone_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    price_range: Sequence[float] = (5, 20),
+    year_range: Sequence[int] = (2020, 2024),
+) -> DataFrame:
+    """Every tab of the standalone dashboard, for ``all`` entries and for those ``filtered`` by price and year.
+
+    Stores the tabs as ``standalone_*`` tables, and returns their leading figures.
+    """
+    files = materialize(read_standalone(spark, data_dir))
+    shown = materialize_as_table(standalone.shown_entries(standalone_entries(files)))
+
+    def page(selection: str) -> dict[str, DataFrame]:
+        return standalone.tabs(shown if selection == "all" else standalone.within(shown, price_range, year_range))
+
+    warehouse, unreadable = Warehouse(spark, output_dir), rejects(standalone_files=files)
+    return standalone.key_figures(_publish(warehouse, "standalone", "selection", ["all", "filtered"], page, unreadable))
+
+
 def standalone_period_overview(
     spark: SparkSession, data_dir: str, first_year: int = 1, last_year: int = 9999
 ) -> DataFrame:
