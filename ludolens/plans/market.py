@@ -10,6 +10,7 @@ from ludolens.operators.market import (
     findings,
     momentum,
     networks,
+    niches,
     structure,
     success,
     trends,
@@ -151,6 +152,11 @@ def studio_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.studio_networks(read_games(spark, data_dir))
 
 
+def find_market_niches(spark: SparkSession, data_dir: str, min_rated: int = 5) -> DataFrame:
+    """Every mix of genres in which indie games succeed more often than overall, and how crowded it is."""
+    return niches.find_niches(read_games(spark, data_dir), min_rated)
+
+
 def similar_competitor_games(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each indie game's closest competitors by shared genres and categories."""
     return competitors.similar_competitor_games(read_games(spark, data_dir), k)
