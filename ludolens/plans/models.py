@@ -6,18 +6,20 @@ the mark ``<name>_model`` together with the tables ``<name>_scores`` and ``<name
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolens.models import owners, segments, sentiment, success
+from ludolens.models import forecast, owners, segments, sentiment, success
 from ludolens.models.training import classifier_quality, training_rows, with_probability
 from ludolens.operators.dashboards import commentary
+from ludolens.plans import DEFAULT_AS_OF
 from ludolens.plans.inputs import read_reviews, read_standalone
 from ludolens.session import materialize
 from ludolens.sources.rejects import usable
 from ludolens.sources.standalone import standalone_entries
-from ludolens.sources.tables import read_games
+from ludolens.sources.tables import read_games, read_table
 from ludolens.sources.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,26 @@ def estimate_game_owners(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def forecast_review_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_end: datetime | str = "2025-04-01",
+    forecast_at: datetime | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Learn from the snapshots before ``history_end`` how review totals grow, and forecast each app's total.
+
+    An app with later snapshots is held out and forecast for the latest of them; any other for ``forecast_at``.
+    The model is small enough to be a table, ``forecast_model``.
+    """
+    apps = materialize(forecast.histories(read_table(spark, data_dir, "game_reviews"), history_end, forecast_at))
+    with Warehouse(spark, output_dir).commit() as commit:
+        model = commit.put("forecast_model", forecast.train(apps))
+        forecasts = commit.put("forecast_scores", forecast.forecast(apps, model))
+        commit.put("forecast_quality", forecast.quality(forecasts))
+    return forecasts
+
+
 def cluster_market_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 8, seed: int = 0
 ) -> DataFrame:
