@@ -13,6 +13,7 @@ from ludolens.plans import (
     dashboards,
     exchange,
     landing,
+    maintenance,
     market,
     models,
     monitoring,
@@ -28,6 +29,7 @@ _MODULES = (
     batches,
     exchange,
     normalization,
+    maintenance,
     market,
     success,
     quality,

@@ -37,10 +37,16 @@ def test_only_the_expected_jobs_lack_a_statement():
         "cluster_market_positions",
         "create_catalogue",
         "estimate_game_owners",
+        "find_market_niches",
+        "forecast_review_totals",
         "land_database_games",
         "land_json_files",
+        "maintain_shared_catalogue",
         "predict_game_success",
+        "publish_hosted_dashboard",
+        "publish_standalone_dashboard",
         "quality_report",
+        "repair_and_quarantine_games",
         "run_sql",
         "sample_collection_candidates",
         "studio_networks",
