@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolens.functions.logic import let
 from ludolens.operators.core.reshape import record
 from ludolens.session import materialize
 
@@ -70,7 +71,7 @@ def _children(seed: int) -> Column:
             return record(population=rest, draws=urn["draws"] - hits, drawn=F.concat(urn["drawn"], F.array(hits)))
 
         own_seed = F.xxhash64(F.lit(seed), low, high, entry["source"])
-        return _let(hypergeometric(urn["population"], entry["quota"], urn["draws"], own_seed), taken_out)
+        return let(hypergeometric(urn["population"], entry["quota"], urn["draws"], own_seed), taken_out)
 
     def halves(drawn: Column) -> Column:
         def half(first: Column, end: Column, share: Callable[[Column, Column], Column]) -> Column:
@@ -83,9 +84,4 @@ def _children(seed: int) -> Column:
         return F.array(half(low, middle, lambda entry, hits: entry.withField("quota", hits)), half(middle, high, rest))
 
     urn = record(population=total, draws=due, drawn=F.array().cast("array<bigint>"))
-    return _let(F.aggregate(stock, urn, draw_from_source)["drawn"], halves)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, which Spark does not see to within a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.aggregate(stock, urn, draw_from_source)["drawn"], halves)

@@ -28,6 +28,7 @@ CHARACTER_CLASSES = {
     "digit": r"\p{N}",
     "prose_punctuation": r"""[.,;:'"()?¿。、，\p{Pd}\p{Pi}\p{Pf}]""",
 }
+_CLASSES = len(CHARACTER_CLASSES) + 1
 _TERM = r"[\p{L}\p{M}]+"
 
 
@@ -37,8 +38,8 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.3
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.22
     # A histogram of n items diverges by chance, the more the smaller n is. So many times that is forgiven.
     chance_allowance: float = 1.5
     # The guards: histograms of fewer items are not judged, and a language with fewer terms is no reference.
@@ -48,8 +49,9 @@ class QualityLimits:
 
 
 def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
-    """For each ``lang``, over all its documents: ``class_counts``, its ``common`` terms and ``term_counts``.
+    """For each ``lang``, over all its documents: ``class_shares``, its ``common`` terms and ``term_counts``.
 
+    A class's share is its median per thousand characters, so that junk does not pull the reference its way.
     Terms are runs of letters in lower case. ``term_counts`` ends with the count of all terms that are not common.
     Rows without a language are left out.
     """
@@ -58,11 +60,13 @@ def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
     lists = named(common=in_place_order("term"), counts=in_place_order("count"))
     common = commonest(terms, "term", common_words, per=["lang"], count="count").groupBy("lang").agg(*lists)
 
-    classes = F.array(*(F.sum(F.col("classes")[index]) for index in range(len(CHARACTER_CLASSES) + 1)))
-    totals = _with_classes(texts).groupBy("lang").agg(*named(class_counts=classes, n_terms=F.sum(F.size(_terms()))))
+    # Rounding leaves a median at most a thousand and one values to keep.
+    shares = (F.try_divide(1000.0 * F.col("classes")[index], F.col("lengths")[0]) for index in range(_CLASSES))
+    classes = F.array(*(F.median(F.rint(share)) for share in shares))
+    totals = _with_classes(texts).groupBy("lang").agg(*named(class_shares=classes, n_terms=F.sum(F.size(_terms()))))
     common, totals = materialize_all(common, totals)
     term_counts = _with_rest(F.col("counts"), F.col("n_terms")).alias("term_counts")
-    return materialize(totals.join(common, "lang").select("lang", "class_counts", "common", term_counts))
+    return materialize(totals.join(common, "lang").select("lang", "class_shares", "common", term_counts))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -96,9 +100,9 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits
     histograms = {"terms": _with_rest(common_counts, F.size("ranks")), "classes": F.col("classes")}
     figures = record(**{name: count.cast("long") for name, count in counts.items()}, **histograms)
     # A generator stops a later filter from being pushed down, which would recompute whole arrays for each element.
-    measured = rows.select("document.doc_id", "class_counts", "term_counts", F.inline(F.array(figures)))
+    measured = rows.select("document.doc_id", "class_shares", "term_counts", F.inline(F.array(figures)))
     comparisons = {
-        "by_class": _compared(F.col("classes"), F.col("class_counts"), limits.min_characters),
+        "by_class": _compared(F.col("classes"), F.col("class_shares"), limits.min_characters),
         "by_term": _compared(F.col("terms"), F.col("term_counts"), limits.min_terms),
     }
 
@@ -115,7 +119,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits
 
 
 def jensen_shannon_divergence(counts: Column, reference: Column) -> Column:
-    """The divergence in bits, from 0 to 1, between two histograms that are not empty; its root is the distance."""
+    """The divergence in bits, from 0 to 1, between two histograms; its root is the distance."""
 
     def towards_mean(share: Column, other: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
@@ -133,7 +137,7 @@ def _compared(counts: Column, reference: Column, least: int) -> Column:
 
 
 def _with_classes(texts: DataFrame) -> DataFrame:
-    """Add the histogram ``classes`` and the ``unclassed`` characters. Each class is cut from what the last left."""
+    """Cut the classes out one by one: adds the ``lengths`` on the way, the ``classes`` and the ``unclassed`` rest."""
     texts = texts.withColumns({"unclassed": F.col("text"), "lengths": F.array(F.length("text"))})
     for members in CHARACTER_CLASSES.values():
         texts = texts.withColumn("unclassed", F.regexp_replace("unclassed", f"{members}+", ""))
@@ -171,9 +175,9 @@ def _total(counts: Column) -> Column:
 
 def _shares(counts: Column) -> Column:
     def divide(total: Column) -> Column:
-        return F.transform(counts, lambda count: count / total)
+        return F.transform(counts, lambda count: F.try_divide(count, total))
 
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count, divide)
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count, divide)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:

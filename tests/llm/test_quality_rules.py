@@ -54,11 +54,13 @@ def test_the_divergence_of_known_histograms(spark):
 
 
 def test_a_reference_and_the_distances_from_it_by_hand(spark):
-    rows = [(1, "A a b.", "en"), (2, "b a c 7#", "en"), (3, "zzz", None), (4, None, "en"), (5, None, "fr")]
+    rows = [(1, "A a b.7#", "en"), (2, "B a c.7#", "en"), (6, "###", "en"), (3, "zzz", None)]
+    rows += [(4, None, "en"), (5, None, "fr")]
     references = language_references(documents(spark, rows, "lang string"), common_words=2)
-    assert references.collect() == [("en", [5, 5, 1, 1, 1, 1], ["a", "b"], [3, 2, 1])]
+    assert references.collect() == [("en", [250, 250, 125, 125, 125, 125], ["a", "b"], [3, 2, 1])]
     no_guards = QualityLimits(min_characters=0, min_terms=0, min_reference_terms=0)
-    same, other = sorted(judged(spark, [(1, "A a b.b a c 7#", "en"), (2, "a", "en")], references, no_guards).collect())
+    texts = [(1, "A a b.7#B a c.7#", "en"), (2, "a", "en")]
+    same, other = sorted(judged(spark, texts, references, no_guards).collect())
     assert (same.character_distance, same.word_distance) == pytest.approx((0, 0), abs=1e-7)
     assert other.word_distance == pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3)))
 
