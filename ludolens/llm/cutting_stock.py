@@ -42,8 +42,7 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
     a row have saved nothing worthwhile: less than half a sequence, or less than ``OPTIMALITY_GAP`` of the total.
     Every basis places all pieces, so stopping early can only cost padding.
     """
-    basis, uses = _greedy_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse, uses = _greedy_basis(lengths, demand, capacity)
     bound, totals = lengths @ demand / capacity, [np.inf] * PATIENCE
     worthwhile = max(0.5, OPTIMALITY_GAP * bound)
     while True:
@@ -91,25 +90,36 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, pattern: np.ndarray) -> int:
     shrinking = np.flatnonzero(direction > _EPSILON)
     # The allowance settles ties in favour of the largest pivot, which keeps the inverse accurate.
     leaving = shrinking[((uses[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
-    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    touched = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-    inverse[touched] -= np.outer(direction[touched], row)
+    step = uses[leaving] / direction[leaving]
     np.maximum(uses - step * direction, 0, out=uses)
-    uses[leaving], inverse[leaving] = step, row
+    uses[leaving] = step
+    _exchange(inverse, direction, leaving)
     return leaving
 
 
-def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """A feasible start. Each pattern is used until one of its lengths runs out, so the basis is triangular."""
-    basis, uses = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths))
+def _exchange(inverse: np.ndarray, direction: np.ndarray, place: int) -> None:
+    """Update the inverse for a new pattern at ``place``, given as the ``direction`` that it has in the old basis."""
+    row, touched = inverse[place] / direction[place], np.flatnonzero(np.abs(direction) > _EPSILON**2)
+    inverse[touched] -= np.outer(direction[touched], row)
+    inverse[place] = row
+
+
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A feasible start: its patterns, its inverse and its uses.
+
+    Each pattern is used until one of its lengths runs out, and takes that length's place. No later pattern has
+    that length, so the basis is triangular and every pattern is its own direction.
+    """
+    basis, inverse, uses = np.eye(len(lengths)), np.eye(len(lengths)), np.zeros(len(lengths))
     left, is_open = demand.astype(float), np.ones(len(lengths), bool)
-    for place in range(len(lengths)):
-        basis[place] = pattern = _longest_first(lengths, is_open * np.maximum(np.ceil(left), 1), capacity)
+    while is_open.any():
+        pattern = _longest_first(lengths, is_open * np.maximum(np.ceil(left), 1), capacity)
         held = np.flatnonzero(pattern)
-        scarcest = held[(left[held] / pattern[held]).argmin()]
-        uses[place], is_open[scarcest] = left[scarcest] / pattern[scarcest], False
+        place = held[(left[held] / pattern[held]).argmin()]
+        basis[place], uses[place], is_open[place] = pattern, left[place] / pattern[place], False
+        _exchange(inverse, pattern, place)
         left = np.maximum(left - uses[place] * pattern, 0)
-    return basis, uses
+    return basis, inverse, uses
 
 
 def _longest_first(lengths: np.ndarray, available: np.ndarray, room: int) -> np.ndarray:
