@@ -92,16 +92,17 @@ def _group(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
 def _partition(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
     """Add the ``part`` that each record is settled in: its bucket, or if that is ``sliced``, one of its slices."""
     size = F.octet_length("text").cast("long") + _RECORD_OVERHEAD_BYTES
-    sizes = materialize(records.select("document", size.alias("size")))
+    hashed = records.withColumn("hash", F.xxhash64(F.lit(level), "text"))
+    sizes = materialize(hashed.select("hash", size.alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 1
     # Tables smaller than the budget keep all partitions busy when there is little text.
     limit = min(table_bytes, max(total / shuffle_partitions(records.sparkSession), _SMALLEST_TABLE_BYTES))
     buckets = math.ceil(_BUCKETS_PER_TABLE * total / limit)
-    bucket = F.pmod(F.xxhash64(F.lit(level), "document.text_hash"), F.lit(buckets))
+    bucket = F.pmod("hash", F.lit(buckets))
 
     slices = F.least(F.ceil(F.sum("size") / limit), F.ceil(F.count("*") / _LEAST_SLICE_RECORDS))
     oversized = materialize(sizes.groupBy(bucket.alias("bucket")).agg(slices.alias("slices")).where("slices > 1"))
-    located = records.withColumn("bucket", bucket).join(broadcast_if_small(oversized), "bucket", "left")
+    located = hashed.withColumn("bucket", bucket).join(broadcast_if_small(oversized), "bucket", "left")
     slice_number = F.pmod(F.xxhash64(F.lit(level), "document", "origin"), or_else("slices", 1))
     placement = named(part=F.col("bucket") + buckets * slice_number, sliced=F.col("slices").isNotNull())
     return located.select(*records.columns, *placement)
