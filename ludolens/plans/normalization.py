@@ -80,22 +80,25 @@ def _complete_rebuilt(
 def migrate(
     warehouse: Warehouse, games: DataFrame, major_companies: DataFrame | None = None, run: int | None = None
 ) -> dict[str, DataFrame]:
-    """Add to the warehouse's normalised tables what they lack, verify the additions, and return the tables.
+    """Add to the warehouse's normalised tables what they lack, verify them, and return them.
 
-    All nine tables change in one commit, and only if every written link has its game and its name. New names
-    record the ``run`` that added them, by default the one after the last. Ids never change.
+    All nine tables change in one commit, and only if every link has its game and its name. New names record
+    the ``run`` that added them, by default the one after the last. Ids never change.
     """
     run = run or warehouse.mark("migration_run", 0) + 1
     with warehouse.commit() as commit:
+        # Stored links need no second look unless another job has touched the tables since they were verified.
+        is_verified = commit.fingerprint(MODEL_TABLES) == warehouse.mark("verified_model")
         if warehouse.mark("model_is_rebuilt"):
             written = _complete_rebuilt(commit, stored_model(warehouse), games, major_companies, run)
         else:
             additions = _additions(warehouse, games, major_companies, run)
             written = commit.write(*(append(table, rows) for table, rows in additions.items()))
         model = {table: commit.read(table) for table in MODEL_TABLES}
-        dangling = normalized.dangling_links(model | {table: written[table] for table in BRIDGE_TABLES})
+        dangling = normalized.dangling_links(model | {table: written[table] for table in BRIDGE_TABLES if is_verified})
         if dangling.count():
             raise ValueError(f"The migration would leave links that point at nothing, such as {dangling.take(5)}.")
+        commit.set_mark("verified_model", commit.fingerprint(MODEL_TABLES))
         commit.set_mark("migration_run", max(run, warehouse.mark("migration_run", 0)))
     return model
 

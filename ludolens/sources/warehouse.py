@@ -6,6 +6,7 @@ is replacing, and nothing is ever overwritten or deleted. A warehouse has one wr
 """
 
 import copy
+import hashlib
 import json
 import logging
 import uuid
@@ -139,6 +140,11 @@ class Commit:
         tables = self._manifest["tables"]
         return _read(self._warehouse, tables, tables[table])
 
+    def fingerprint(self, tables: Collection[str]) -> str:
+        """A short text that changes whenever one of these tables does."""
+        entries = [self._manifest["tables"].get(table) for table in tables]
+        return hashlib.sha256(json.dumps(entries, sort_keys=True).encode()).hexdigest()
+
     def overlay(self, table: str, updates: str, key: str, order: Sequence[str]) -> None:
         """Have readers of a wide table apply each key's latest row of a narrow one, until it is replaced whole.
 

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from ludolens.operators.core.reshape import constant_table
 from ludolens.sources.schemas import INPUT_TABLES, input_schema
 
 START = datetime(2025, 6, 20, tzinfo=UTC)
@@ -124,9 +124,7 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, rows) -> list
 
 def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """The rows as a frame. Going through Arrow spares the tests a Python worker for every partition."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return constant_table(spark, rows, schema)
 
 
 def failing(rows: DataFrame) -> DataFrame:
@@ -168,5 +166,5 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
