@@ -30,7 +30,8 @@ class FeatureSet:
     word_grams: int = 1
     # The longest n-grams of token shapes: capitals, digits, punctuation, and whether the token was just used.
     shape_grams: int = 0
-    # Lengths of word beginnings, which let a model learn a stem from some of its inflections.
+    # Lengths of word beginnings, which let a model learn a stem from some of its inflections. A beginning that
+    # several words of a text have gives a second feature, since one such word may be chance.
     stem_lengths: tuple[int, ...] = ()
 
     def indicators(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,9 @@ def _stems(
     for length in lengths:
         stems = _scrambled(_hashes(pc.utf8_slice_codeunits(vocabulary, 0, length)))
         long_enough = word_lengths >= length
-        yield rows[long_enough], stems[codes[long_enough]]
+        texts, found, words = ragged.tally(rows[long_enough], stems.astype(np.uint32)[codes[long_enough]])
+        yield texts, found
+        yield texts[words > 1], ~found[words > 1]
 
 
 def _looks(vocabulary: pa.Array) -> np.ndarray:

@@ -20,7 +20,7 @@ from ludolens.session import materialize, materialize_all
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
-# A character counts in the first class that has it; all others, mostly symbols, form one more class.
+# A character counts in the first class that has it; all others, ``SYMBOLS`` among them, form one more class.
 CHARACTER_CLASSES = {
     "small_or_caseless_letter": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "space": r"[\s\p{Z}]",
