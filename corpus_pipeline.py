@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns that they were given. How a stage treats null, empty, long and repeated rows is stated
-with the operator that it calls; no documents in give no rows out.
+the last return the columns that they were given, whatever their names and with their nulls as they were. Every stage
+reads whole texts, takes a null id like any other, and gives no rows for no documents.
 """
 
 import argparse
@@ -21,28 +21,40 @@ from ludolens.session import build_session, materialize_as_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It is trained on the folder's own documents and labels."""
+    """Drop what the quality classifier rejects. It is trained on the folder's own documents and labels.
+
+    Null and empty texts share the verdict of the model's bias, a score of exactly 0.5 stays, and repeats fare alike.
+    """
     model = jobs.quality_model(jobs.read("documents", spark, sf_dir), jobs.read("labels", spark, sf_dir))
     return keep_predicted(docs, model, label=1)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep one row with the largest id. Null equals empty, and a null id is the smallest."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts with close SimHash fingerprints, keep the one with the smallest id."""
+    """Of each group of texts with close SimHash fingerprints, keep one row with the smallest id.
+
+    Null and blank texts fall into one group, and a null id only stays where its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shuffled mix, in which a document stands as often as it is taken: from not at all to three times."""
+    """The shuffled mix, in which a document stands as often as it is taken: from not at all to three times.
+
+    A null source is a source of its own, null and empty texts weigh nothing, and repeats are taken together.
+    """
     return plan_mix(docs, cycling_weights(docs, jobs.SOURCE_WEIGHT_CYCLE)).apply(docs).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum, and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum, and its place in a sequence.
+
+    A null or empty text is the end id alone, a long one is cut, and a document is packed as often as it stands.
+    """
     pieces = cut_documents(docs, tokenizer_path(jobs.PACKING_TOKENIZER), jobs.SEQUENCE_TOKENS, jobs.END_ID)
     return pack_pieces(pieces, jobs.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
