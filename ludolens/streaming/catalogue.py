@@ -125,11 +125,12 @@ def _earliest_finds(payloads: DataFrame, workspace: Workspace, ledger: str, rule
     indie = usable(parse_details(spread(payloads))).where(rules.is_indie()).drop("store_appid", "price_overview")
     stored = narrowed_to(workspace.current("games", [UNPARTITIONED]), payloads, "app_id")
     finds = without_keys(earliest(indie, ["app_id"], FETCH_ORDER), stored, "app_id")
-    listed = stored_like(workspace, ledger, finds.select("app_id", "fetch_id", F.col("fetched_at").alias("created_at")))
-    listed = listed.withColumnRenamed("created_at", "fetched_at")
-    known = listed.select("app_id", F.struct(*FETCH_ORDER).alias("known"))
-    known = narrowed_to(known, payloads, "app_id") if ledger in workspace else known
-    return finds.join(known, "app_id", "left").where(or_else(F.struct(*FETCH_ORDER) < F.col("known"), True))
+    order = F.struct(*FETCH_ORDER)
+    if ledger not in workspace:
+        return finds.withColumn("known", F.when(F.lit(False), order))
+    listed = narrowed_to(workspace.read(ledger), payloads, "app_id").withColumnRenamed("created_at", "fetched_at")
+    known = listed.select("app_id", order.alias("known"))
+    return finds.join(known, "app_id", "left").where(or_else(order < F.col("known"), True))
 
 
 def _totals_so_far(arrivals: DataFrame, workspace: Workspace, table: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Building input tables and comparing results."""
 
+import contextlib
+import io
 import json
 import math
 import uuid
@@ -127,6 +129,13 @@ def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return constant_table(spark, rows, schema)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The frame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """A frame that can be planned, but fails when its rows are computed."""
     return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())

@@ -1,14 +1,13 @@
 """The shape of the plans, on which the jobs' cost at scale depends."""
 
-import contextlib
 import inspect
-import io
 import re
 
 import pytest
 
 from ludolens.jobs import all_jobs
 from ludolens.plans import collection, market, monitoring, quality, success
+from tests.support import plan_of
 
 # The jobs that only read, so that their result's plan shows how they work.
 READ_ONLY = {
@@ -19,12 +18,6 @@ READ_ONLY = {
 }
 
 
-def plan_of(frame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_dir, name):
     plan = plan_of(READ_ONLY[name](spark, small_dir))
