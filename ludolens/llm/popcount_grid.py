@@ -25,6 +25,8 @@ from ludolens.session import materialize, spread
 
 SEGMENTS = 32
 PART_POINTS = 2048
+# With three groups to a grid, a distance of 4 takes 35 grids, which suits up to about a billion fingerprints.
+GROUPS_PER_GRID = 3
 
 _LOW_BITS = 0x5555_5555_5555_5555
 # How often two random segments have the same count, and what a shuffled row costs in comparisons.
@@ -33,19 +35,20 @@ _ROW_COST = 100
 
 
 def spanning_links(
-    points: DataFrame, max_distance: int, groups: int | None = None, part_points: int = PART_POINTS
+    points: DataFrame, max_distance: int, groups_per_grid: int = GROUPS_PER_GRID, part_points: int = PART_POINTS
 ) -> DataFrame:
     """Pairs ``left`` and ``right`` that connect the stored, distinct ``fingerprint`` values just as all links do.
 
     A task joins the links that it finds into sets, and pairs each point with the first of its set. So a dense
     cluster gives no more pairs than points per tile, and a pair may be linked only through other points.
-    ``groups`` and ``part_points`` only shape the work; the first defaults to ``cheapest_groups``.
+    The last two parameters only shape the work; ``best_groups_per_grid`` suggests a value for a known size.
     """
-    if not 0 <= max_distance < (groups or SEGMENTS) <= SEGMENTS:
-        raise ValueError(f"The distance must be less than the number of groups, which is at most {SEGMENTS}.")
-    masks = grid_masks(groups or cheapest_groups(points.count(), max_distance), max_distance)
+    groups = max_distance + groups_per_grid
+    if not 0 <= max_distance < groups <= SEGMENTS:
+        raise ValueError(f"A grid needs a group, and the distance and its groups may add up to {SEGMENTS} at most.")
+    masks = grid_masks(groups, max_distance)
     counts = segment_counts(F.col("fingerprint"))
-    placed = spread(points).select("fingerprint", F.explode(F.lit(np.array(masks))).alias("mask"))
+    placed = spread(points).select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
     # Should two cells share a hash, they are merely searched together.
     cells = placed.select("fingerprint", F.xxhash64("mask", counts.bitwiseAND(F.col("mask"))).alias("cell"))
     tiles = _tiles(cells, part_points).repartition("tile")
@@ -71,14 +74,14 @@ def grid_masks(groups: int, max_distance: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def cheapest_groups(points: int, max_distance: int) -> int:
+def best_groups_per_grid(points: int, max_distance: int) -> int:
     """More groups mean more grids but emptier cells; this is the best trade for so many random points."""
 
-    def cost(groups: int) -> float:
-        cell_mates = points * _SAME_COUNT ** (SEGMENTS * (groups - max_distance) / groups)
-        return math.comb(groups, max_distance) * (_ROW_COST + cell_mates / 2)
+    def cost(used: int) -> float:
+        cell_mates = points * _SAME_COUNT ** (SEGMENTS * used / (used + max_distance))
+        return math.comb(used + max_distance, used) * (_ROW_COST + cell_mates / 2)
 
-    return min(range(max_distance + 1, SEGMENTS + 1), key=cost)
+    return min(range(1, SEGMENTS - max_distance + 1), key=cost)
 
 
 def _tiles(cells: DataFrame, part_points: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named
 from ludolens.llm.documents import DOCUMENT_TYPE, keep_chosen, keyed_texts
-from ludolens.llm.popcount_grid import spanning_links
+from ludolens.llm.popcount_grid import GROUPS_PER_GRID, spanning_links
 from ludolens.llm.workers import Batches, map_batches, text_blocks
 from ludolens.operators.core.components import connected_components
 from ludolens.operators.core.joins import lookup_join
@@ -36,7 +36,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups_per_grid: int = GROUPS_PER_GRID
+) -> DataFrame:
     """For each row: ``document``, ``doc_id``, ``fingerprint``, ``component_id``, ``component_size`` and ``kept``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is all that links reach.
@@ -45,12 +47,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     read whole, and repeats each get their row. Other columns are ignored, and an empty table gives no rows.
 
     Only distinct fingerprints are searched, so a group of copies costs no more than one document.
+    ``groups_per_grid`` changes the cost of the search and never its result.
     """
     prints = materialize_as_table(_fingerprints(docs, shingle_words))
     order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
     points = materialize_as_table(prints.groupBy("fingerprint").agg(*named(first=F.min(order), rows=F.count("*"))))
 
-    links = spanning_links(points.select("fingerprint"), max_distance)
+    links = spanning_links(points.select("fingerprint"), max_distance, groups_per_grid)
     linked = connected_components(links.select(*named(left=F.hex("left"), right=F.hex("right"))))
     points = points.withColumn("node", F.hex("fingerprint")).join(linked, "node", "left")
     points = materialize(points.withColumn("component", F.coalesce("component", "node")).drop("node"))
@@ -63,9 +66,11 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return members.select("document", "document.doc_id", "fingerprint", "component_size", *outcome)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups_per_grid: int = GROUPS_PER_GRID
+) -> DataFrame:
     """One row of each component of ``find_near_duplicates``, with all its columns."""
-    return keep_chosen(docs, find_near_duplicates(docs, shingle_words, max_distance))
+    return keep_chosen(docs, find_near_duplicates(docs, shingle_words, max_distance, groups_per_grid))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

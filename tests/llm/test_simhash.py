@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ludolens.llm import jobs
-from ludolens.llm.popcount_grid import cheapest_groups, segment_counts, spanning_links
+from ludolens.llm.popcount_grid import best_groups_per_grid, segment_counts, spanning_links
 from ludolens.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 from tests.support import evaluate, frame_of, stored_rows
@@ -61,11 +61,11 @@ def test_segment_counts_are_in_unary(spark):
     assert evaluate(spark, segment_counts(F.col("x")), "x long", prints) == [0b11_01_01_00, -1, 2**62]
 
 
-def test_larger_inputs_get_finer_grids():
-    assert [cheapest_groups(10**power, 4) for power in (3, 6, 8)] == [5, 6, 7]
+def test_finer_grids_are_suggested_for_larger_inputs():
+    assert [best_groups_per_grid(10**power, 4) for power in (3, 6, 8)] == [1, 2, 3]
 
 
-@pytest.mark.parametrize(("distance", "groups", "part_points"), [(4, None, 2048), (4, 8, 2048), (4, 5, 16), (1, 3, 8)])
+@pytest.mark.parametrize(("distance", "groups", "part_points"), [(4, 3, 2048), (4, 4, 2048), (4, 1, 16), (1, 2, 8)])
 def test_links_connect_exactly_what_all_pairs_do(spark, settings, distance, groups, part_points):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     chance = random.Random(distance)
