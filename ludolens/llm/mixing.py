@@ -71,7 +71,9 @@ class MixPlan:
         placements = broadcast_if_small(materialize_as_table(self.placements))
         position = F.row_number().over(Window.partitionBy("shard").orderBy("lot")) - 1
         placed = keyed_rows(docs, _source_key()).join(placements, _ITEM)
-        return placed.select("shard", position.alias("position"), "row")
+        # The window alone would not do: Spark drops it, and the order with it, if nobody reads the position.
+        shuffled = placed.repartition("shard").sortWithinPartitions("shard", "lot")
+        return shuffled.select("shard", position.alias("position"), "row")
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[int]) -> DataFrame:

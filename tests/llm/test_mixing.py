@@ -84,6 +84,7 @@ def test_a_hot_source_and_caps_that_cascade(spark, like_a_cluster):
         own = [row for row in mix if row.shard == shard]
         assert [row.position for row in own] == list(range(len(own)))
         assert len(own) == pytest.approx(len(mix) / 6, rel=0.2) and len({row.row.source for row in own[:30]}) > 2
+    assert plan.apply(docs).select("row.*").collect() == [placed.row for placed in mix]
     rerun = plan_mix(docs.repartition(5), cycling_weights(docs, (1, 2, 3)), FEW_SHARDS)
     assert bag(rerun.apply(docs)) == Counter(map(tuple, mix))
 
