@@ -7,16 +7,17 @@ Jensen-Shannon distance. All of a document's figures are computed within its row
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolens.functions.logic import is_true, named, or_else
+from ludolens.functions.logic import is_true, let, named
 from ludolens.llm.documents import WORD, keyed_texts, words_of
 from ludolens.operators.core.joins import broadcast_if_small
-from ludolens.operators.core.ranking import commonest, in_place_order
+from ludolens.operators.core.ranking import in_place_order, top
 from ludolens.operators.core.reshape import record
-from ludolens.session import materialize, materialize_all
+from ludolens.session import materialize, materialize_as_table, side_by_side
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -56,17 +57,18 @@ def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
     Rows without a language are left out.
     """
     texts = keyed_texts(docs.where(F.col("lang").isNotNull()), "lang")
-    terms = texts.select("lang", F.explode(_terms()).alias("term"))
-    lists = named(common=in_place_order("term"), counts=in_place_order("count"))
-    common = commonest(terms, "term", common_words, per=["lang"], count="count").groupBy("lang").agg(*lists)
-
+    terms = texts.select("lang", F.explode(_terms()).alias("term")).groupBy("lang", "term").count()
     # Rounding leaves a median at most a thousand and one values to keep.
-    shares = (F.try_divide(1000.0 * F.col("classes")[index], F.col("lengths")[0]) for index in range(_CLASSES))
-    classes = F.array(*(F.median(F.rint(share)) for share in shares))
-    totals = _with_classes(texts).groupBy("lang").agg(*named(class_shares=classes, n_terms=F.sum(F.size(_terms()))))
-    common, totals = materialize_all(common, totals)
+    shares = (F.try_divide(1000.0 * F.col("classes")[index], _total(F.col("classes"))) for index in range(_CLASSES))
+    medians = F.array(*(F.median(F.rint(share)) for share in shares)).alias("class_shares")
+    classes = _with_classes(texts).groupBy("lang").agg(medians)
+    terms, classes = side_by_side(docs.sparkSession, materialize_as_table, [terms, classes])
+
+    lists = named(common=in_place_order("term"), counts=in_place_order("count"))
+    common = top(terms, common_words, [F.desc("count"), "term"], per=["lang"]).groupBy("lang").agg(*lists)
+    common = common.join(terms.groupBy("lang").agg(F.sum("count").alias("n_terms")), "lang")
     term_counts = _with_rest(F.col("counts"), F.col("n_terms")).alias("term_counts")
-    return materialize(totals.join(common, "lang").select("lang", "class_shares", "common", term_counts))
+    return materialize(classes.join(common, "lang").select("lang", "class_shares", "common", term_counts))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -82,11 +84,13 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits
     repeats and null ids each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     sufficient = references.where(_total(F.col("term_counts")) >= limits.min_reference_terms)
+    sufficient = sufficient.withColumn("listed", F.array_join("common", ","))
     rows = _with_classes(keyed_texts(docs, "lang").join(broadcast_if_small(sufficient), "lang", "left"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    ranks = F.transform(_terms(), lambda term: F.array_position(F.col("common"), term))
+    ranks = F.transform(_terms(), lambda term: F.find_in_set(term, F.col("listed")))
     rows = rows.withColumns({"words": words_of("text"), "lines": lines, "ranks": ranks})
-    rows = rows.withColumns({"windows": _sorted_windows(F.col("words")), "hits": F.array_remove("ranks", 0)})
+    rows = rows.withColumns({"keys": _window_keys(F.col("words")), "hits": F.array_remove("ranks", 0)})
+    rows = rows.withColumn("windows", _suspect_windows(F.col("words"), F.col("keys")))
 
     hits = F.col("hits")
     common_counts = F.transform("common", lambda _, index: F.size(hits) - F.size(F.array_remove(hits, index + 1)))
@@ -137,27 +141,48 @@ def _compared(counts: Column, reference: Column, least: int) -> Column:
 
 
 def _with_classes(texts: DataFrame) -> DataFrame:
-    """Cut the classes out one by one: adds the ``lengths`` on the way, the ``classes`` and the ``unclassed`` rest."""
-    texts = texts.withColumns({"unclassed": F.col("text"), "lengths": F.array(F.length("text"))})
+    """Add the histogram ``classes`` and the ``unclassed`` rest, by cutting the classes out one after another.
+
+    Plain spaces go first and without a pattern, which leaves one run of letters per phrase rather than per word.
+    """
+    texts = texts.withColumn("unclassed", F.replace("text", F.lit(" ")))
+    texts = texts.withColumn("lengths", F.array(F.length("unclassed")))
     for members in CHARACTER_CLASSES.values():
         texts = texts.withColumn("unclassed", F.regexp_replace("unclassed", f"{members}+", ""))
         texts = texts.withColumn("lengths", F.array_append("lengths", F.length("unclassed")))
-    classes = F.transform("lengths", lambda length, index: length - or_else(F.get("lengths", index + 1), 0))
-    return texts.withColumn("classes", classes)
+    lengths = F.col("lengths")
+    counts = {name: lengths[place] - lengths[place + 1] for place, name in enumerate(CHARACTER_CLASSES)}
+    counts["space"] += F.length("text") - lengths[0]
+    return texts.withColumn("classes", F.array(*counts.values(), lengths[len(counts)]))
 
 
 def _terms() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's words and its ``start``, sorted so that equal windows are neighbours."""
-    last_start = F.size(words) - REPEAT_WINDOW
+def _window_keys(words: Column) -> Column:
+    """For each window one number, its hash in the upper half and its start in the lower, sorted.
+
+    Plain numbers sort many times faster than texts, and leave only a few windows to be compared word for word.
+    """
+    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    shifted = (F.slice(words, word + 1, count) for word in range(REPEAT_WINDOW))
+    hashes = reduce(lambda so_far, more: F.zip_with(so_far, more, lambda a, b: F.xxhash64(a, b)), shifted)
+    return F.sort_array(F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32).bitwiseOR(start)))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The ``words`` and ``start`` of each window whose hash another has too, sorted so that equals are neighbours."""
+
+    def if_alike(key: Column, following: Column) -> Column:
+        return F.when(F.shiftright(key, 32) == F.shiftright(following, 32), F.array(key, following))
 
-    def window(start: Column) -> Column:
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
         return record(words=F.concat_ws(" ", *(words[start + word] for word in range(REPEAT_WINDOW))), start=start)
 
-    return F.when(last_start >= 0, F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window)))
+    pairs = F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_alike))
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(pairs)), window))
 
 
 def _repeat_words(windows: Column) -> Column:
@@ -166,7 +191,7 @@ def _repeat_words(windows: Column) -> Column:
 
     starts = F.filter(windows, is_repeated)["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)))
-    return or_else(F.array_size(F.array_distinct(covered)), 0)
+    return F.size(F.array_distinct(covered))
 
 
 def _total(counts: Column) -> Column:
@@ -181,4 +206,4 @@ def _shares(counts: Column) -> Column:
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
-    return F.array_append(counts.cast("array<bigint>"), total - _total(counts))
+    return let(counts.cast("array<bigint>"), lambda known: F.array_append(known, total - _total(known)))
