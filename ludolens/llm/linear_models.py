@@ -17,6 +17,10 @@ from ludolens.session import materialize, spread
 
 THRESHOLD = 0.5
 
+# A training sample is worked through in pieces, so that fitting takes little more memory than the sample itself.
+_ROWS_AT_ONCE = 256
+_FEATURE_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Indicators:
@@ -30,9 +34,14 @@ class Indicators:
 
     def over(self, vocabulary: pd.Index) -> "Indicators":
         """The matrix with only these columns, numbered by their place among them."""
-        places = vocabulary.get_indexer(self.columns)
-        known = np.flatnonzero(places >= 0)
-        return Indicators(places[known].astype(np.int32), np.searchsorted(known, self.bounds))
+        columns, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for first in range(0, len(self), _ROWS_AT_ONCE):
+            bounds = self.bounds[first : first + _ROWS_AT_ONCE + 1]
+            places = vocabulary.get_indexer(self.columns[bounds[0] : bounds[-1]])
+            known = np.flatnonzero(places >= 0)
+            columns.append(places[known].astype(np.int32))
+            lengths.append(np.diff(np.searchsorted(known, bounds - bounds[0])))
+        return Indicators(np.concatenate(columns), ragged.bounds_of(np.concatenate(lengths)))
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector that has a value per column."""
@@ -120,8 +129,22 @@ def sample_examples(docs: DataFrame, ids: DataFrame, features: FeatureSet, limit
             yield pa.record_batch({"doc_id": block["doc_id"], "row": pa.array(rows, pa.binary())})
 
     described = map_batches(texts, describe, "doc_id long, row binary").groupBy("doc_id").agg(F.max("row").alias("row"))
-    rows = [np.frombuffer(row, np.uint32) for _, row in sorted(described.toLocalIterator(prefetchPartitions=True))]
-    return Indicators(np.concatenate([np.empty(0, np.uint32), *rows]), ragged.bounds_of([len(row) for row in rows]))
+    content, lengths = bytearray(), []
+    for _, row in described.orderBy("doc_id").toLocalIterator(prefetchPartitions=True):
+        content += row
+        lengths.append(len(row) // np.dtype(np.uint32).itemsize)
+    return Indicators(np.frombuffer(content, np.uint32), ragged.bounds_of(lengths))
+
+
+def recurring_features(*matrices: Indicators) -> tuple[np.ndarray, np.ndarray]:
+    """The features that more than one row has, in order, and how many rows have them."""
+    found, width = [], 2**32 // _FEATURE_RANGES
+    for low in range(0, 2**32, width):
+        parts = [each.columns[(each.columns >= low) & (each.columns <= low + width - 1)] for each in matrices]
+        features, uses = np.unique(np.concatenate(parts), return_counts=True)
+        found.append((features[uses > 1], uses[uses > 1]))
+    features, uses = zip(*found, strict=True)
+    return np.concatenate(features), np.concatenate(uses)
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

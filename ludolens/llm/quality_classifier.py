@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolens.llm.features import FeatureSet
-from ludolens.llm.linear_models import Indicators, LinearModel, agreed_labels, sample_examples
+from ludolens.llm.linear_models import Indicators, LinearModel, agreed_labels, recurring_features, sample_examples
 from ludolens.session import materialize, side_by_side
 
 FEATURES = FeatureSet(word_grams=2, shape_grams=5)
@@ -47,9 +47,8 @@ def fit_nbsvm(good: Indicators, bad: Indicators, cost: float = 1.0, seed: int =
     """The model for the ``FEATURES`` of good and bad documents; ``cost`` is the price of a unit of hinge loss."""
     if not len(good) or not len(bad):
         return LinearModel(FEATURES, pd.Index([], dtype=np.uint32), np.empty(0), bias=0.0)
-    features, uses = np.unique(np.concatenate([good.columns, bad.columns]), return_counts=True)
-    commonest = np.argsort(-uses, kind="stable")[: min(MAX_FEATURES, np.count_nonzero(uses > 1))]
-    vocabulary = pd.Index(features[commonest])
+    features, uses = recurring_features(good, bad)
+    vocabulary = pd.Index(features[np.argsort(-uses, kind="stable")[:MAX_FEATURES]])
     good, bad = good.over(vocabulary), bad.over(vocabulary)
     ratios = log_count_ratios(good, bad, len(vocabulary))
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ludolens.llm.features import FeatureSet
-from ludolens.llm.linear_models import Indicators, LinearModel, logistic, sample_examples
+from ludolens.llm.linear_models import Indicators, LinearModel, logistic, recurring_features, sample_examples
 from ludolens.session import side_by_side
 
 FEATURES = FeatureSet(stem_lengths=(3, 4, 5, 6, 7))
@@ -94,7 +94,7 @@ def risk_gradient(parameters: np.ndarray, positive: Indicators, unlabelled: Indi
 
 def _suspicious_features(positive: Indicators, unlabelled: Indicators, prior: float) -> pd.Index:
     """The features that are clearly commoner in toxic text than in text at large, best evidence first."""
-    features, in_positive = np.unique(positive.columns, return_counts=True)
+    features, in_positive = recurring_features(positive)
     in_unlabelled = np.bincount(unlabelled.over(pd.Index(features)).columns, minlength=len(features))
     precision = prior * (in_positive / len(positive)) / ((in_unlabelled + 1) / len(unlabelled))
     share, uses = len(positive) / (len(positive) + len(unlabelled)), in_positive + in_unlabelled

@@ -19,8 +19,8 @@ from ludolens.sources import files
 
 Batches = Iterator[pa.RecordBatch]
 
-# The arrays that are derived from a block take some thirty times its size.
-BLOCK_BYTES = 2 * 2**20
+# The arrays that are derived from a block take up to a hundred times its size.
+BLOCK_BYTES = 2**20
 
 _shipping = threading.Lock()
 
