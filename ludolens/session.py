@@ -1,5 +1,6 @@
 """The Spark session, its shared folder, and running several Spark jobs side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -9,10 +10,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolens.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
 # Tuning only: results do not depend on any of these settings.
 SESSION_SETTINGS = {
@@ -102,3 +107,16 @@ def spread(rows: DataFrame) -> DataFrame:
     # A small file is often a single row group, which only one of its partitions can read.
     busy = min(partitions, len(rows.inputFiles()) or partitions)
     return rows.repartition(cores) if 2 * busy <= cores else rows
+
+
+def spread_files(rows: DataFrame) -> DataFrame:
+    """As ``spread``, but judged by the input files alone, so that no part of the plan is run to find out.
+
+    Rows that come from no file stay as they are.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not paths or 2 * len(paths) > cores:
+        return rows
+    busy = sum(math.ceil(files.size_of(spark, path) / ROW_GROUP_BYTES) for path in paths)
+    return rows.repartition(cores) if 2 * busy <= cores else rows

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from ludolens import cli
+from ludolens import cli, session
 from ludolens.jobs import all_jobs
-from ludolens.session import SHARED_FOLDER_SETTING, materialize, new_folder, shared_folder, spread
+from ludolens.session import SHARED_FOLDER_SETTING, materialize, new_folder, shared_folder, spread, spread_files
 from ludolens.sources.tables import read_games
-from tests.support import details, game
+from tests.support import details, failing, game, plan_of, write_tables
 
 
 def session_without_shared_folder(master: str):
@@ -40,6 +40,13 @@ def test_only_an_input_in_few_files_is_spread(spark, tables):
     assert spread(many_files) is many_files
 
 
+def test_spreading_by_files_runs_nothing_and_leaves_large_files_alone(spark, tmp_path, monkeypatch):
+    games = read_games(spark, write_tables(tmp_path / "with space", games=[game(1)]))
+    assert "RoundRobin" in plan_of(spread_files(failing(games).distinct()))
+    monkeypatch.setattr(session, "ROW_GROUP_BYTES", 100)
+    assert spread_files(games) is games
+
+
 def test_a_job_takes_parameters_and_stores_and_prints_its_result(tables, output_dir, stored, capsys):
     data_dir = tables(detail_payloads=[details(1, 1, publishers=["Team North"])])
     locations = ["--data", data_dir, "--output", output_dir]
