@@ -7,7 +7,7 @@ from ludolens.functions.logic import ColumnOrName, named, or_else
 from ludolens.operators.core.joins import broadcast_if_small
 from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import record
-from ludolens.session import materialize_as_table, spread
+from ludolens.session import materialize_as_table, spread_files
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -30,7 +30,7 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
     """``document``, a ``text`` that is never null and the ``more`` columns, spread over all cores."""
-    return spread(docs.select(*named(document=document_key(), text=whole_text()), *more))
+    return spread_files(docs.select(*named(document=document_key(), text=whole_text()), *more))
 
 
 def keyed_rows(docs: DataFrame, *more: ColumnOrName) -> DataFrame:

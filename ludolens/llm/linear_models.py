@@ -13,7 +13,7 @@ from ludolens.llm import ragged
 from ludolens.llm.documents import keyed_texts, whole_text
 from ludolens.llm.features import FeatureSet
 from ludolens.llm.workers import Batches, map_batches, ship_library, text_blocks
-from ludolens.session import materialize, spread
+from ludolens.session import materialize, spread_files
 
 THRESHOLD = 0.5
 
@@ -96,14 +96,14 @@ def score_documents(docs: DataFrame, model: LinearModel) -> DataFrame:
     The score depends on the whole text and on nothing else. Null and empty texts get the score of the model's
     bias. Repeats and null ids each get their row. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = spread(docs.select("doc_id", "text"))
+    texts = spread_files(docs.select("doc_id", "text"))
     scored = texts.select("doc_id", model.score_column(docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def keep_predicted(docs: DataFrame, model: LinearModel, label: int) -> DataFrame:
     """The rows for which ``score_documents`` predicts the label, with all their columns and without a shuffle."""
-    return spread(docs).where((model.score_column(docs.sparkSession) >= THRESHOLD) == bool(label))
+    return spread_files(docs).where((model.score_column(docs.sparkSession) >= THRESHOLD) == bool(label))
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:

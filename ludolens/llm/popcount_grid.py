@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ludolens.functions.logic import named, or_else
 from ludolens.llm.workers import Batches, map_batches
 from ludolens.operators.core.joins import broadcast_if_small
-from ludolens.session import materialize, spread
+from ludolens.session import materialize, spread_files
 
 SEGMENTS = 32
 PART_POINTS = 2048
@@ -48,7 +48,7 @@ def spanning_links(
         raise ValueError(f"A grid needs a group, and the distance and its groups may add up to {SEGMENTS} at most.")
     masks = grid_masks(groups, max_distance)
     counts = segment_counts(F.col("fingerprint"))
-    placed = spread(points).select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    placed = spread_files(points).select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
     # Should two cells share a hash, they are merely searched together.
     cells = placed.select("fingerprint", F.xxhash64("mask", counts.bitwiseAND(F.col("mask"))).alias("cell"))
     tiles = _tiles(cells, part_points).repartition("tile")
