@@ -3,8 +3,8 @@
 Records are hashed into buckets, and a bucket that fits in memory is settled by an open-addressing table that
 compares whole texts, so that no hash collision can merge two of them. A bucket that is too large is cut into
 slices. Each slice sheds its own copies, and the survivors go to spill files in the shared folder, which are
-partitioned again by another hash until every bucket fits. So even a text that makes up most of the corpus never
-comes together in one task.
+partitioned again by another hash until every bucket fits. The first slices are cut where the input is read, so of
+a text that makes up most of the corpus only one copy per slice is ever shuffled.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named, or_else
 from ludolens.llm.documents import DOCUMENT_TYPE, keep_chosen, keyed_texts
-from ludolens.llm.workers import ship_library
+from ludolens.llm.workers import Batches, map_batches, ship_library, text_blocks
 from ludolens.operators.core.joins import broadcast_if_small
 from ludolens.session import materialize, materialize_as_table, shuffle_partitions
 
@@ -28,6 +28,7 @@ _RECORD_OVERHEAD_BYTES = 64
 _BUCKETS_PER_TABLE = 4
 # However long the texts are, a slice gets several, so that every level shrinks a group of copies.
 _LEAST_SLICE_RECORDS = 8
+_BLOCKS_PER_SLICE = 8
 _ENTRY_TYPE = "struct<part: bigint, holder: bigint>"
 _SETTLED = (
     f"document {DOCUMENT_TYPE}, text_sha256 string, origin {_ENTRY_TYPE}, "
@@ -76,7 +77,12 @@ def _group(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
     """Each record's group. A record stands for ``copies`` rows, which met in the table entry ``origin``."""
     digest = F.sha2("text", 256).alias("text_sha256")
     parts = _partition(records, table_bytes, level).select("*", digest)
-    settled = materialize_as_table(parts.groupBy("part").applyInArrow(_settle, _SETTLED))
+    if level == 0:
+        in_place = _settle_in_place(parts.where("sliced"), table_bytes)
+        settled = materialize_as_table(_settle_parts(parts.where("NOT sliced")).unionByName(in_place))
+    else:
+        # Survivors may lie one to a task, so only a shuffle is sure to bring some of them together.
+        settled = materialize_as_table(_settle_parts(parts))
     provisional = settled.where(F.col("entry").isNotNull())
     if provisional.isEmpty():
         return settled
@@ -108,6 +114,30 @@ def _partition(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
     return located.select(*records.columns, *placement)
 
 
+def _settle_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("part").applyInArrow(_settle, _SETTLED)
+
+
+def _settle_in_place(records: DataFrame, table_bytes: int) -> DataFrame:
+    """Settle consecutive records as one slice, without a shuffle and however many of them share an id.
+
+    Entries are numbered and used within one task's output, so a repeated task may cut its slices differently.
+    """
+
+    def settle(batches: Batches) -> Batches:
+        held, size = [], 0
+        for block in text_blocks(batches, math.ceil(table_bytes / _BLOCKS_PER_SLICE)):
+            held.append(block)
+            size += block["text"].nbytes + _RECORD_OVERHEAD_BYTES * len(block)
+            if size >= table_bytes:
+                yield from _settle(pa.Table.from_batches(held)).to_batches()
+                held, size = [], 0
+        if held:
+            yield from _settle(pa.Table.from_batches(held)).to_batches()
+
+    return map_batches(records.withColumn("part", F.monotonically_increasing_id()), settle, _SETTLED)
+
+
 def _settle(part: pa.Table) -> pa.Table:
     """Group one part. Rows of a slice name their table ``entry``, whose survivor keeps its text."""
     texts, (ids, hashes) = part["text"].combine_chunks(), part["document"].combine_chunks().flatten()
@@ -118,7 +148,8 @@ def _settle(part: pa.Table) -> pa.Table:
     np.add.at(sizes, holders, part["copies"].to_numpy())
     keepers = by_id[last_place[holders]]
     kept, sliced = keepers == np.arange(len(part)), part["sliced"].to_numpy()
-    entry = pa.StructArray.from_arrays([part["part"].to_numpy(), holders], ["part", "holder"], mask=pa.array(~sliced))
+    holder_parts = part["part"].to_numpy()[holders]
+    entry = pa.StructArray.from_arrays([holder_parts, holders], ["part", "holder"], mask=pa.array(~sliced))
     document = pa.StructArray.from_arrays([ids, hashes], ["doc_id", "text_hash"])
     carried = {"document": document, "text_sha256": part["text_sha256"], "origin": part["origin"]}
     groups = {"keep_id": ids.take(keepers), "group_size": sizes[holders], "kept": kept, "entry": entry}

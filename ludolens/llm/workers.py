@@ -31,10 +31,10 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The batches cut between rows into blocks of about ``BLOCK_BYTES`` of ``text``."""
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Batches:
+    """The batches cut between rows into blocks of about ``block_bytes`` of ``text``."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // block_bytes
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in itertools.pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

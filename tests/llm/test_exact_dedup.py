@@ -48,6 +48,20 @@ def test_a_hot_text_is_settled_in_small_parts_over_several_levels(spark, like_a_
     assert len(largest_parts) >= 3 and max(largest_parts) < 60
 
 
+def test_hot_copies_are_combined_before_the_shuffle_even_if_they_share_an_id(spark, monkeypatch):
+    shuffled, settle_parts = Counter(), exact_dedup._settle_parts
+
+    def watched(parts):
+        shuffled.update(bag(parts, "text"))
+        return settle_parts(parts)
+
+    monkeypatch.setattr(exact_dedup, "_settle_parts", watched)
+    hot = prose(0, 15)
+    rows = [(None, hot), (7, hot)] * 2000 + [(number, prose(number, 15)) for number in range(1, 200)]
+    assert bag(find_exact_duplicates(documents(spark, rows), table_bytes=50_000).drop("document")) == brute_force(rows)
+    assert 0 < shuffled[(hot,)] < 20
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "c"), (None, "a"), (4, None), (0, "")]
     kept = drop_exact_duplicates(with_clashes(documents(spark, rows)))
