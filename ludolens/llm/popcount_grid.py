@@ -8,6 +8,10 @@ One grid on all 32 axes would give a cell a hundred thousand neighbours to probe
 and there is one grid for each way to leave out ``max_distance`` groups. Points within that distance differ in no
 more groups than that, and so share a cell of some grid. There a range join along the sum of all axes proposes
 candidates, the Manhattan bound thins them out, and the fingerprints themselves decide. No link is missed.
+
+A large group of near copies crowds into a few cells. Those are first searched in random parts of bounded size,
+which is enough to connect nearly all of the group. Two points that are connected need no link of their own, so
+only the stragglers outside a cell's largest component are then compared with the other parts.
 """
 
 import itertools
@@ -20,8 +24,9 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named, or_else
 from ludolens.llm.workers import Batches, map_batches
-from ludolens.operators.core.joins import broadcast_if_small
-from ludolens.session import materialize, spread_files
+from ludolens.operators.core.components import connected_components
+from ludolens.operators.core.joins import broadcast_if_small, lookup_join
+from ludolens.session import materialize, materialize_as_table, spread_files
 
 SEGMENTS = 32
 PART_POINTS = 2048
@@ -51,14 +56,25 @@ def spanning_links(
     placed = spread_files(points).select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
     # Should two cells share a hash, they are merely searched together.
     cells = placed.select("fingerprint", F.xxhash64("mask", counts.bitwiseAND(F.col("mask"))).alias("cell"))
-    tiles = _tiles(cells, part_points).repartition("tile")
-    in_order = tiles.select("*", *named(ones=F.bit_count("fingerprint"), counts=counts))
-    in_order = in_order.sortWithinPartitions("tile", "ones", "fingerprint")
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / part_points).alias("parts"))
+    crowded = materialize(sizes.where("parts > 2"))
+    cells = cells.join(broadcast_if_small(crowded), "cell", "left")
+    own_part = F.xxhash64("cell", _part_among(or_else("parts", 1))).alias("tile")
+    links = _search(cells.select("fingerprint", own_part), max_distance)
+    if crowded.isEmpty():
+        return links
 
-    def join_tiles(batches: Batches) -> Batches:
-        return (_range_join(block, max_distance) for block in _whole_tiles(batches))
+    known = materialize_as_table(linked_components(links))
+    members = cells.where(F.col("parts").isNotNull()).join(known, "fingerprint", "left")
+    members = members.select("cell", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    further = _search(_straggler_tiles(materialize_as_table(members), part_points), max_distance)
+    return known.where("fingerprint != component").toDF("left", "right").unionByName(further)
 
-    return map_batches(in_order, join_tiles, "left long, right long")
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` that has a link, and the fingerprint that names its ``component``."""
+    found = connected_components(links.select(F.col("left").cast("string"), F.col("right").cast("string")))
+    return found.select(*named(fingerprint=F.col("node").cast("long"), component=F.col("component").cast("long")))
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -84,17 +100,43 @@ def best_groups_per_grid(points: int, max_distance: int) -> int:
     return min(range(1, SEGMENTS - max_distance + 1), key=cost)
 
 
-def _tiles(cells: DataFrame, part_points: int) -> DataFrame:
-    """A cell is one ``tile``, unless it is crowded: then it is cut into parts, and every two parts are a tile."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / part_points).alias("parts"))
-    crowded = materialize(sizes.where("parts > 2"))
-    parts = or_else("parts", 1)
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    met = cells.join(broadcast_if_small(crowded), "cell", "left")
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).where((own != other) | (parts == 1))
+def _part_among(parts: Column) -> Column:
+    """A random part for a point, drawn anew in each cell so that it meets other points there."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), parts)
+
+
+def _straggler_tiles(members: DataFrame, part_points: int) -> DataFrame:
+    """A ``tile`` for each part of a cell's stragglers with each other part, be it of stragglers or of the core."""
+    core = F.max(F.struct("count", "component"))
+    sizes = members.groupBy("cell", "component").count()
+    cells = sizes.groupBy("cell").agg(
+        *named(
+            core=core["component"],
+            core_parts=F.ceil(core["count"] / part_points),
+            straggler_parts=F.ceil((F.sum("count") - core["count"]) / part_points),
+            points=F.sum("count"),
+        )
+    )
+    met = lookup_join(members, materialize(cells.where("straggler_parts > 0")), ["cell"], uses="points")
+    # The stragglers' parts are numbered first.
+    in_core, stragglers, other = F.col("component") == F.col("core"), F.col("straggler_parts"), F.col("other")
+    own = F.when(in_core, stragglers + _part_among(F.col("core_parts"))).otherwise(_part_among(stragglers))
+    partners = F.when(in_core, stragglers).otherwise(stragglers + F.col("core_parts"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).where(own != other)
     return met.select("fingerprint", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"))
 
 
+def _search(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """The spanning links within each ``tile``."""
+    coordinates = named(ones=F.bit_count("fingerprint"), counts=segment_counts(F.col("fingerprint")))
+    in_order = tiles.repartition("tile").select("*", *coordinates).sortWithinPartitions("tile", "ones", "fingerprint")
+
+    def join_tiles(batches: Batches) -> Batches:
+        return (_range_join(block, max_distance) for block in _whole_tiles(batches))
+
+    return map_batches(in_order, join_tiles, "left long, right long")
+
+
 def _whole_tiles(batches: Batches) -> Batches:
     """The sorted batches, cut anew so that no tile lies in two."""
     rest = []

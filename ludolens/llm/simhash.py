@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named
 from ludolens.llm.documents import DOCUMENT_TYPE, keep_chosen, keyed_texts
-from ludolens.llm.popcount_grid import GROUPS_PER_GRID, spanning_links
+from ludolens.llm.popcount_grid import GROUPS_PER_GRID, linked_components, spanning_links
 from ludolens.llm.workers import Batches, map_batches, text_blocks
-from ludolens.operators.core.components import connected_components
 from ludolens.operators.core.joins import lookup_join
 from ludolens.session import materialize, materialize_as_table
 
@@ -54,9 +53,8 @@ def find_near_duplicates(
     points = materialize_as_table(prints.groupBy("fingerprint").agg(*named(first=F.min(order), rows=F.count("*"))))
 
     links = spanning_links(points.select("fingerprint"), max_distance, groups_per_grid)
-    linked = connected_components(links.select(*named(left=F.hex("left"), right=F.hex("right"))))
-    points = points.withColumn("node", F.hex("fingerprint")).join(linked, "node", "left")
-    points = materialize(points.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    points = points.join(linked_components(links), "fingerprint", "left")
+    points = materialize(points.withColumn("component", F.coalesce("component", "fingerprint")))
 
     totals = named(leader=F.min("first")["document"], component_size=F.sum("rows"), points=F.count("*"))
     components = materialize(points.groupBy("component").agg(*totals))

@@ -1,5 +1,6 @@
 """Fingerprints, the grid join and the components, against comparing every pair."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ludolens.llm import jobs
+from ludolens.llm import jobs, popcount_grid
 from ludolens.llm.popcount_grid import best_groups_per_grid, segment_counts, spanning_links
 from ludolens.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
@@ -82,6 +83,25 @@ def test_links_connect_exactly_what_all_pairs_do(spark, settings, distance, grou
     assert components(prints, found) == components(prints, wanted)
 
 
+def test_a_dense_crowd_is_not_compared_part_by_part(spark, monkeypatch):
+    searched, search = [], popcount_grid._search
+
+    def watched(tiles, max_distance):
+        searched.append(bag(tiles, "tile"))
+        return search(tiles, max_distance)
+
+    monkeypatch.setattr(popcount_grid, "_search", watched)
+    # Only segments of the first of five groups vary, so in four of the five grids all points share one cell.
+    bits = [1 << 2 * segment + half for segment in range(0, 32, 5) for half in (0, 1)]
+    crowd = [sum(chosen) for count in range(5) for chosen in itertools.combinations(bits, count)]
+    prints = [*crowd, sum(bits), sum(bits[1:])]
+    points = frame_of(spark, "fingerprint long", [(number,) for number in prints])
+    found = components(prints, set(bag(spanning_links(points, 4, groups_per_grid=1, part_points=32))))
+    assert set(found.values()) == {frozenset(crowd), frozenset(prints[-2:])}
+    assert sum(tiles.total() for tiles in searched) < 12 * len(prints)
+    assert max(max(tiles.values()) for tiles in searched) <= 3 * 32
+
+
 def test_odd_rows_copies_and_near_copies(spark, like_a_cluster):
     base = prose(30, 3000)
     rows = odd_rows() + [(100 + number, f"{base} edit {number % 40}") for number in range(120)] + [(99, base.upper())]
