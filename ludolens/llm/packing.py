@@ -37,9 +37,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     load_tokenizer(tokenizer_file)
 
     def cut(batches: Batches) -> Batches:
-        encode = RunMemo(load_tokenizer(tokenizer_file).ids, pa.uint32())
+        tokenizer = load_tokenizer(tokenizer_file)
+        encode = RunMemo(tokenizer.ids, pa.uint32())
         for block in text_blocks(batches):
-            text_ids, bounds = encode(block["text"])
+            text_ids, bounds = encode(tokenizer.marked(block["text"]))
             ids = np.insert(text_ids.to_numpy(), bounds[1:], end_id).astype(ID_TYPE, copy=False)
             sizes = np.diff(bounds) + 1
             pieces = ragged.bounds_of(-(-sizes // capacity))

@@ -59,14 +59,15 @@ def pre_token_frequencies(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """For each input row, a heading with its ``n_bytes``, and the ``frequency`` of each ``pre_token`` in it."""
 
     def frequencies(batches: Batches) -> Batches:
-        split = RunMemo(load_tokenizer(tokenizer_file).pre_tokens, pa.string())
+        tokenizer = load_tokenizer(tokenizer_file)
+        split = RunMemo(tokenizer.pre_tokens, pa.string())
         for block in text_blocks(batches):
             documents = block.select(_DOCUMENT)
             sizes = np.diff(ragged.utf8_bytes(block["text"])[1])
             heading = [pa.array(sizes), pa.nulls(len(block), pa.string()), pa.nulls(len(block), pa.int64())]
             yield pa.record_batch([*documents.columns, *heading], names=columns)
 
-            words, bounds = split(block["text"])
+            words, bounds = split(tokenizer.marked(block["text"]))
             coded = words.dictionary_encode()
             rows, codes, counts = ragged.tally(ragged.owners(bounds), coded.indices.to_numpy())
             entries = [pa.nulls(len(rows), pa.int64()), coded.dictionary.take(codes), pa.array(counts)]

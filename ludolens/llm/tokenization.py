@@ -2,7 +2,7 @@
 
 Pre-tokenizers never join a word with the space or the full stop after it. Texts can therefore be cut at those
 places into *runs*, mostly single words, whose tokens add up to exactly those of the whole text. Runs repeat so
-often that a task hands only a small share of them to the ``tokenizers`` library.
+often that a task hands only a small share of them to the tokenizer's library.
 """
 
 import functools
@@ -13,12 +13,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ludolens.llm import ragged
 
 REMEMBERED_RUNS = 2**19
 
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _ASCII_LETTER = ragged.byte_set(string.ascii_letters.encode())
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
@@ -26,7 +29,7 @@ _PROBE = f"It's a  test,   isn't it... 12,345.67 e.g.\n\n  Élan, café. × \t\n
 
 
 class RunTokenizer:
-    """A tokenizer file applied to runs, with the library's defaults but without truncation or padding.
+    """A ``tokenizers`` file applied to runs, with the library's defaults but without truncation or padding.
 
     A tokenizer whose tokens reach across the edges of runs, or that marks the start of a text, is refused.
     """
@@ -52,6 +55,10 @@ class RunTokenizer:
         if by_runs != library.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"The tokenizer {path} does not treat words independently of their neighbours.")
 
+    def marked(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are to be cut into runs: unchanged."""
+        return texts
+
     def pre_tokens(self, run: str) -> list[str]:
         """The strings of a run that the tokenizer's model cuts into pieces one by one, and its added tokens."""
         return [run.translate(self._spelling)] if _PLAIN_WORD.fullmatch(run) else self._library_pre_tokens(run)
@@ -74,6 +81,43 @@ class RunTokenizer:
         return words
 
 
+class PieceTokenizer:
+    """A SentencePiece model applied to runs. It has no pre-tokenizer, so each run is one pre-token.
+
+    A model with a piece that reaches across the edge of a run, or that rewrites white space, is refused.
+    """
+
+    def __init__(self, path: str):
+        library = SentencePieceProcessor(model_file=path)
+        self._encode = library.encode
+        self._mark = library.normalize("a").removesuffix("a").replace(_PIECE_SPACE, " ")
+        # The library marks the start of whatever it is given. A line feed, which joins nothing, takes that mark.
+        self._lead_ids = len(library.encode("\n"))
+
+        pieces = [library.id_to_piece(number).replace(_PIECE_SPACE, " ") for number in range(library.vocab_size())]
+        crossing = len(split_runs(pa.array(pieces))[0]) > len(pieces)
+        joins_lines = any("\n" in piece and len(piece) > 1 for piece in pieces)
+        runs = split_runs(self.marked(pa.array([_PROBE])))[0].to_pylist()
+        if crossing or joins_lines or [number for run in runs for number in self.ids(run)] != library.encode(_PROBE):
+            raise ValueError(f"The tokenizer {path} does not treat words independently of their neighbours.")
+
+    def marked(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are to be cut into runs: with the space that the model puts before any but an empty one."""
+        return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, self._mark))
+
+    def pre_tokens(self, run: str) -> list[str]:
+        """The run itself."""
+        return [run]
+
+    def piece_count(self, pre_token: str) -> int:
+        """How many tokens a pre-token gives."""
+        return len(self.ids(pre_token))
+
+    def ids(self, run: str) -> list[int]:
+        """The token ids of a run."""
+        return self._encode(f"\n{run}")[self._lead_ids :]
+
+
 class RunMemo:
     """Applies a function from a run to a list to whole texts. It starts afresh once it holds ``capacity`` runs."""
 
@@ -106,9 +150,9 @@ def tokenizer_path(name: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> RunTokenizer:
-    """The tokenizer in a file that every machine has under this path, read once per process."""
-    return RunTokenizer(path)
+def load_tokenizer(path: str) -> RunTokenizer | PieceTokenizer:
+    """The tokenizer in a ``.json`` or ``.model`` file that every machine has under this path, read once per process."""
+    return PieceTokenizer(path) if path.endswith(".model") else RunTokenizer(path)
 
 
 def split_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

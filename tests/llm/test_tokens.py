@@ -10,35 +10,41 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ludolens.llm import jobs
+from ludolens.llm.packing import cut_documents
 from ludolens.llm.token_counts import count_tokens
 from ludolens.llm.tokenization import RunMemo, RunTokenizer, load_tokenizer, tokenizer_path
 from tests.llm.corpus import bag, documents, odd_rows, with_clashes
 from tests.support import stored_rows
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*"aZéÉß×÷Σİ17.,'!-_<|>", *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301日🙂", " ", "  ", ".\n", "'s", "'ll"]
-FRAGMENTS += ["word", " the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS += ["word", " the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "▁"]
 
 
 @functools.cache
 def library(name):
-    return Tokenizer.from_file(tokenizer_path(name))
+    path = tokenizer_path(name)
+    return SentencePieceProcessor(model_file=path) if name == PIECE_BPE else Tokenizer.from_file(path)
 
 
 def whole_ids(name, text):
+    if name == PIECE_BPE:
+        return library(name).encode(text or "")
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), max_size=5))
 def test_runs_give_the_ids_of_the_whole_text(name, texts):
-    encode = RunMemo(load_tokenizer(tokenizer_path(name)).ids, pa.uint32(), capacity=8)
+    tokenizer = load_tokenizer(tokenizer_path(name))
+    encode = RunMemo(tokenizer.ids, pa.uint32(), capacity=8)
     for block in (texts, texts[::-1]):
-        ids, bounds = encode(pa.array(["before", *block])[1:])
+        ids, bounds = encode(tokenizer.marked(pa.array(["before", *block])[1:]))
         assert list(np.diff(bounds)) == [len(whole_ids(name, text)) for text in block]
         assert ids.to_pylist() == [token for text in block for token in whole_ids(name, text)]
 
@@ -51,13 +57,21 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_is_refused(tmp_path):
         RunTokenizer(str(tmp_path / "marking.json"))
 
 
-@pytest.mark.parametrize(("name", "broadcast_bytes"), [(WORD_BPE, 0), (WORD_BPE, 5000), (BYTE_BPE, 2**20)])
+@pytest.mark.parametrize(
+    ("name", "broadcast_bytes"), [(WORD_BPE, 0), (WORD_BPE, 5000), (BYTE_BPE, 2**20), (PIECE_BPE, 5000)]
+)
 def test_odd_rows_count_alike_whatever_is_broadcast(spark, like_a_cluster, name, broadcast_bytes):
     rows = [*odd_rows(), (12, "a<|endoftext|> <|startoftext|>b")]
     counts = count_tokens(with_clashes(documents(spark, rows)), tokenizer_path(name), broadcast_bytes)
     assert bag(counts) == Counter((key, len((text or "").encode()), len(whole_ids(name, text))) for key, text in rows)
 
 
+def test_documents_are_cut_into_the_ids_of_a_sentencepiece_model(spark):
+    pieces = cut_documents(documents(spark, odd_rows()), tokenizer_path(PIECE_BPE), capacity=10**6, end_id=2)
+    expected = [(key, np.array([*whole_ids(PIECE_BPE, text), 2], "<u4").tobytes()) for key, text in odd_rows()]
+    assert bag(pieces, "doc_id", "ids") == Counter(expected)
+
+
 def test_no_documents_or_no_tokens(spark):
     assert count_tokens(documents(spark, []), tokenizer_path(WORD_BPE)).count() == 0
     assert list(bag(count_tokens(documents(spark, [(1, None)]), tokenizer_path(WORD_BPE)))) == [(1, 0, 0)]
