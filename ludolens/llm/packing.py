@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludolens.functions.logic import named
@@ -25,6 +25,7 @@ from ludolens.session import materialize_as_table, shuffle_partitions
 
 ID_TYPE = np.dtype("<u4")
 _SLICES_PER_PARTITION = 4
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -59,8 +60,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """The pieces with a ``sequence_id``, from 0 without gaps, and their ``offset`` in that sequence.
 
     Patterns are planned on the histogram of ``length``. The pieces of each length are then ranked, and the n-th
-    takes the n-th slot of that length. Ties are ranked by a hash of the row, so reruns agree. Columns named like
-    the two new ones are replaced. A length that is null or not between 1 and ``capacity`` is an error.
+    takes the n-th slot of that length. Ties are ranked by a hash of the row, so reruns agree. Sequences are numbered
+    so that any stretch of ids holds each pattern at about its share, and copies of a piece lie far apart.
+
+    Columns named like the two new ones are replaced. A length that is null or not between 1 and ``capacity`` is an
+    error.
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset")
@@ -68,12 +72,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         rows.select(*named(length=F.col("length").cast("long"), lot=F.xxhash64("*"), row=F.struct("*")))
     )
     histogram = dict(stored.groupBy(F.least(F.coalesce("length", F.lit(0)), F.lit(capacity + 1))).count().collect())
-    slots = _slots(spark, histogram, capacity)
+    slots, sequences = _slots(spark, histogram, capacity)
     place = F.col("rank") - F.col("first_rank")
     placed = _ranked(stored, histogram).join(F.broadcast(slots), "length").where(place.between(0, F.col("slots") - 1))
     return placed.select(
         "row.*",
-        (F.col("first_sequence") + place % F.col("uses")).alias("sequence_id"),
+        _interleaved(F.col("first_sequence") + place % F.col("uses"), sequences).alias("sequence_id"),
         (F.col("first_offset") + F.expr("(rank - first_rank) DIV uses") * F.col("length")).alias("offset"),
     )
 
@@ -88,8 +92,8 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", pieces.alias("pieces"))
 
 
-def _slots(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
-    """One row per pattern and length in it: which ranks it takes, and into which sequences and offsets."""
+def _slots(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> tuple[DataFrame, int]:
+    """For each pattern and length in it, which ranks go to which sequences and offsets; and the sequences' number."""
     rows, ranks_taken, first_sequence = [], Counter(), 0
     for pattern, uses in plan_patterns(histogram, capacity):
         offset = 0
@@ -99,7 +103,15 @@ def _slots(spark: SparkSession, histogram: Mapping[int, int], capacity: int) ->
             offset += count * length
         first_sequence += uses
     schema = "length long, first_rank long, slots long, uses long, first_sequence long, first_offset long"
-    return constant_table(spark, rows, schema)
+    return constant_table(spark, rows, schema), first_sequence
+
+
+def _interleaved(number: Column, count: int) -> Column:
+    """A permutation of the numbers below ``count`` that deals each run of them evenly over the whole range."""
+    stride = round(count * _GOLDEN_SECTION)
+    while math.gcd(stride, count) != 1:
+        stride += 1
+    return (number.cast("decimal(18, 0)") * stride % max(count, 1)).cast("long")
 
 
 def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

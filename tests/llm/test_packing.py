@@ -89,6 +89,15 @@ def test_one_hot_length_and_clashing_columns(spark, like_a_cluster):
     assert bag(packed) == bag(pack_pieces(pieces.repartition(5), 10))
 
 
+def test_sequences_in_order_mix_the_patterns_and_keep_copies_apart(spark):
+    rows = [(number, 10) for number in range(250)] * 2 + [(number, 5) for number in range(1000, 2000)]
+    packed = pack_pieces(frame_of(spark, "doc_id long, length long", rows), 10)
+    whole = sorted(bag(packed.where("length = 10"), "doc_id", "sequence_id"))
+    per_hundred = Counter(sequence // 100 for _, sequence in whole)
+    assert len(per_hundred) == 10 and all(45 <= count <= 55 for count in per_hundred.values())
+    assert all(second - first > 300 for (_, first), (_, second) in zip(whole[::2], whole[1::2], strict=True))
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_length_that_cannot_be_packed(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):
