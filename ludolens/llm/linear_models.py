@@ -1,7 +1,7 @@
 """What the text classifiers share: a bounded training sample, a sparse matrix, and scoring a corpus in one scan."""
 
 import functools
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from ludolens.llm import ragged
 from ludolens.llm.documents import keyed_texts, whole_text
 from ludolens.llm.features import FeatureSet
 from ludolens.llm.workers import Batches, map_batches, ship_library, text_blocks
+from ludolens.operators.core.reshape import constant_table
 from ludolens.session import materialize, spread_files
 
 THRESHOLD = 0.5
@@ -20,6 +21,10 @@ THRESHOLD = 0.5
 # A training sample is worked through in pieces, so that fitting takes little more memory than the sample itself.
 _ROWS_AT_ONCE = 256
 _FEATURE_RANGES = 16
+_STORED_MODEL = (
+    "word_grams int, shape_grams int, stem_lengths array<int>, "
+    "vocabulary array<bigint>, weights array<double>, bias double, scales array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,19 @@ class LinearModel:
 
         return score(whole_text())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later crawls can be judged by the same standard."""
+        row = (*astuple(self.features), self.vocabulary.tolist(), self.weights, self.bias, self.scales)
+        constant_table(spark, [row], _STORED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that ``save`` wrote; it gives exactly the same scores."""
+        row = spark.read.schema(_STORED_MODEL).parquet(path).first()
+        features = FeatureSet(row.word_grams, row.shape_grams, tuple(row.stem_lengths))
+        scales = None if row.scales is None else np.array(row.scales)
+        return cls(features, pd.Index(row.vocabulary, dtype=np.uint32), np.array(row.weights), row.bias, scales)
+
 
 def score_documents(docs: DataFrame, model: LinearModel) -> DataFrame:
     """For each row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.

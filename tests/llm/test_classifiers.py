@@ -9,7 +9,14 @@ import pytest
 
 from ludolens.llm import jobs
 from ludolens.llm.features import FeatureSet
-from ludolens.llm.linear_models import Indicators, agreed_labels, keep_predicted, sample_examples, score_documents
+from ludolens.llm.linear_models import (
+    Indicators,
+    LinearModel,
+    agreed_labels,
+    keep_predicted,
+    sample_examples,
+    score_documents,
+)
 from ludolens.llm.quality_classifier import dual_coordinate_descent, log_count_ratios, train_quality_classifier
 from ludolens.llm.ragged import bounds_of
 from ludolens.llm.toxicity import risk_gradient, train_toxicity_classifier
@@ -147,3 +154,11 @@ def test_recall_of_both_classes_on_held_out_documents(spark, large_dir, job, col
     held_out = job(spark, large_dir).where("held_out").collect()
     for label, least in enumerate(least_recalls):
         assert np.mean([row.predicted == label for row in held_out if labels.get(row.doc_id) == label]) >= least
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, quality_model, toxicity_model):
+    texts = pa.array(["", prose(900), junk(901), insulting(902)])
+    for name, model in {"quality": quality_model, "toxicity": toxicity_model}.items():
+        model.save(spark, str(tmp_path / name))
+        scores = LinearModel.load(spark, str(tmp_path / name)).scores(texts).tolist()
+        assert scores == model.scores(texts).tolist() and len(set(scores)) > 1
