@@ -6,6 +6,7 @@ reads whole texts, takes a null id like any other, and gives no rows for no docu
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from ludolens.llm.mixing import cycling_weights, plan_mix
 from ludolens.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from ludolens.llm.simhash import drop_near_duplicates
 from ludolens.llm.tokenization import tokenizer_path
-from ludolens.session import build_session, materialize_as_table
+from ludolens.session import build_session
+from ludolens.sources.warehouse import Warehouse
+
+log = logging.getLogger("ludolens.pipeline")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,21 +72,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    The results are the tables of a warehouse in ``work_dir``, by default a new one in the shared folder. Stages that
+    are finished there are skipped, so new or changed input needs a new ``work_dir``.
+    """
+    results = Warehouse(spark, work_dir)
+    if results.mark("input", str(sf_dir)) != str(sf_dir):
+        raise ValueError(f"{work_dir} holds a run over {results.mark('input')}.")
     rows = jobs.read("documents", spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize_as_table(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        if name not in results:
+            with results.commit() as commit:
+                commit.put(name, stage(spark, rows, sf_dir))
+                commit.set_mark("input", str(sf_dir))
+        rows = results.read(name)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s gave %d rows", name, rows.count())
     return rows
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     """Run the pipeline and write one row per padded sequence."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the sequences")
-    options = parser.parse_args()
-    packed = run(build_session(), options.data_dir)
+    parser.add_argument("--work-dir", help="where the stages' results are kept; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    packed = run(build_session(), options.data_dir, options.work_dir)
     assemble_sequences(packed, jobs.SEQUENCE_TOKENS, pad_id=jobs.END_ID).write.parquet(options.output_dir)
 
 
