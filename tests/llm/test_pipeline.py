@@ -11,7 +11,7 @@ from ludolens.jobs import all_jobs
 from ludolens.llm import jobs
 from ludolens.session import materialize_as_table, side_by_side
 from tests.llm.corpus import bag, junk, odd_rows, prose, with_clashes, write_corpus
-from tests.support import plan_of
+from tests.support import Stopped, plan_of
 
 
 def test_each_stage_takes_effect_among_odd_rows_and_clashing_columns(spark, tmp_path):
@@ -43,6 +43,26 @@ def test_the_whole_run_fills_its_sequences(spark, sample_dir):
     assert id_bytes == 4 * tokens and 0.98 < tokens / (1024 * sequences) <= 1
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, stop_at_commit):
+    started = []
+
+    def drop_the_first(spark, docs, data_dir):
+        started.append(data_dir)
+        return docs.where("doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", drop_the_first), corpus_pipeline.STAGES[-1]])
+    data_dir = write_corpus(tmp_path, [(1, "one"), (2, "two"), (3, "three")])
+    sequences, work_dir = str(tmp_path / "sequences"), str(tmp_path / "work")
+    stop_at_commit(2)
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    corpus_pipeline.main([data_dir, sequences, "--work-dir", work_dir])
+    assert started == [data_dir]
+    assert [(row.n_tokens, len(row.ids)) for row in spark.read.parquet(sequences).collect()] == [(4, 4 * 1024)]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), work_dir)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     data_dir, everything = write_corpus(tmp_path, []), [*all_jobs([jobs]).values(), corpus_pipeline.run]
     assert side_by_side(spark, lambda job: job(spark, data_dir).collect(), everything) == [[]] * 11
