@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from ludolens.plans import market, normalization, quality, success
+from ludolens.plans import dashboards, market, normalization, quality, success
 from tests.support import START, assert_same_rows, at, game, request, rows_of, write_tables
 
 
@@ -68,6 +68,54 @@ EXPECTED = {
     quality.quality_basic_score: [
         (6, 6, 1, 1, 0, 0, 1, 1, 0, 0, 0, 1, 0, 0, 18.0, 132.5**0.5, 100 * 67 / 72, 100 * 5 / 6)
     ],
+    normalization.genre_and_market_stats: [
+        ("genre", "Indie", 4, 3, 1, None, 0.9, 65.0),
+        ("genre", "RPG", 5, 3, 0, None, 0.85, 56.0),
+        ("market", "", 6, 4, 1, None, 0.88, 46.8),
+    ],
+    normalization.build_game_bridges: [
+        *[("developers", app_id, name_id, True) for app_id, name_id in enumerate([3, 3, 4, 2, 1], 1)],
+        ("genres", 1, 1, False),
+        ("genres", 1, 2, True),
+        ("genres", 2, 1, False),
+        ("genres", 2, 2, True),
+        ("genres", 3, 2, True),
+        ("genres", 4, 1, True),
+        ("genres", 5, 2, True),
+        ("genres", 7, 1, False),
+        ("genres", 7, 2, True),
+        ("publishers", 3, 2, True),
+        ("publishers", 5, 1, True),
+    ],
+    market.enrich_games: [
+        (1, 5.0, "Mid-range ($5-15)", True, "RPG", "b", 3, 108, 12, 120, 0.9),
+        (2, 10.0, "Mid-range ($5-15)", True, "RPG", "b", 2, 52, 13, 65, 0.8),
+        (3, 15.0, "Premium ($15-30)", False, "RPG", "c", 1, 21, 9, 30, 0.7),
+        (4, 0.0, "Free", True, "Indie", "a", 1, 10, 0, 10, 1.0),
+        (5, 30.0, "AAA ($30+)", True, "RPG", "B", 1, 9, 0, 9, 1.0),
+        (6, None, "AAA ($30+)", False, "Other", "Unknown", 0, 70, 0, 0, 0.0),
+    ],
+    market.genre_indie_platform_rates: [
+        ("Indie", 1, 1, 100.0, 0.0, 1.0, 100.0, 0.0, 0.0, 1.0),
+        ("Other", 1, 0, 0.0, None, 0.0, None, None, None, None),
+        ("RPG", 4, 3, 75.0, 15.0, 1.75, 200 / 3, 100.0, 100 / 3, 2.0),
+    ],
+    market.genre_combinations: [("RPG, Indie", 1, 1), ("RPG, Indie, RPG", 2, 1)],
+    market.indie_definition_agreement: [
+        (False, False, False, False, False, 2, 100 / 3),
+        (False, False, False, True, True, 1, 100 / 6),
+        (True, True, True, True, True, 3, 50.0),
+    ],
+    market.most_active_developers: [("b", 1, 2, 92.5)],
+    success.success_correlations: [
+        ("all", "", 5, 4, 80.0, 0.925, 51.0, 4, None, None),
+        ("genre", "Indie", 1, 1, 100.0, 1.0, 10.0, 1, None, None),
+        ("genre", "RPG", 4, 3, 75.0, 0.9, 194 / 3, 3, None, None),
+    ],
+    dashboards.dashboard_price_strategy: [
+        ("all", "", 3, 15.0, 10.0, 100 / 3, "low", True, None),
+        ("genre", "RPG", 2, 7.5, 7.5, 0.0, "low", False, None),
+    ],
 }
 # The jobs of which only some columns are stated.
 EXPECTED_COLUMNS = {
@@ -94,6 +142,22 @@ EXPECTED_COLUMNS = {
             ("total_mismatch", 1),
         ],
     ),
+    dashboards.load_indie_dashboard: (
+        ("app_id", "is_free", "price_jpy", "platform_count", "rating", "primary_publisher", "price_category"),
+        [
+            (1, False, 750.0, 3, 90.0, "Unknown", "低価格帯 (¥0-750)"),
+            (2, False, 1500.0, None, 80.0, "Unknown", "中価格帯 (¥750-2,250)"),
+            (4, True, 4500.0, None, 100.0, "Unknown", "無料"),
+        ],
+    ),
+    dashboards.dashboard_competitor_tiers: (
+        ("tier_order", "games", "share", "median_price", "avg_rating", "avg_reviews"),
+        [(2, 1, 100 / 3, 5.0, 90.0, 120.0), (3, 1, 100 / 3, 10.0, 80.0, 65.0), (4, 1, 100 / 3, 30.0, 100.0, 10.0)],
+    ),
+    normalization.build_games_normalized: (
+        ("app_id", "is_indie"),
+        [(1, True), (2, True), (3, False), (4, True), (5, True), (6, False), (7, True)],
+    ),
     success.niche_games: (("app_id",), [(1,), (2,), (4,), (5,)]),
     normalization.alphabetical_genre_leaders: (("primary_genre", "avg_price"), [("Indie", 11.5), ("RPG", 22.5)]),
 }
@@ -118,6 +182,23 @@ def test_top_lists_take_apps_of_any_type_and_break_ties_by_id(spark, six_games):
     assert order(quality.recently_added_games) == [6, 7, 4, 5, 2]
 
 
+def test_the_price_histogram_keeps_empty_bins_and_puts_the_dearest_game_in_the_last(spark, six_games):
+    bins = rows_of(market.price_histogram(spark, six_games), "bin", "indie_games", "other_games")
+    assert len(bins) == 30
+    assert [row for row in bins if any(row[1:])] == [(0, 1, 0), (6, 1, 0), (12, 0, 1), (29, 1, 0)]
+
+
+def test_completeness_tells_null_from_empty(spark, six_games):
+    counts = {name: figures for name, *figures in rows_of(quality.column_completeness(spark, six_games))}
+    assert len(counts) == 25
+    assert [counts[name] for name in ("name", "developers", "negative_reviews", "categories")] == [
+        [0, 1, 6, 6 / 7],
+        [1, 1, 5, 5 / 7],
+        [1, 0, 6, 6 / 7],
+        [7, 0, 0, 0],
+    ]
+
+
 def test_exploring_stops_at_the_price_ceiling_and_the_indie_switch(spark, six_games):
     explored = market.explore_genres(spark, six_games, indie_only=True, max_price=5)
     assert rows_of(explored, "section", "item", "games", "place") == [
