@@ -34,20 +34,20 @@ def market_overview(rows: DataFrame) -> DataFrame:
     own_segment = F.when(F.col("is_indie"), "indie").otherwise("other")
     rows = rows.withColumn("cents", paid_cents("cents"))
     rows = rows.withColumn("segment", F.explode(F.array(F.lit("all"), own_segment)))
-    cents, platforms, paid = F.col("cents"), F.col("platform_count"), F.col("paid_games")
     fractions = {"min_price": 0, **PRICE_QUARTILES, "max_price": 1}
     segments = profile_columns(
         rows,
         ["segment"],
         {"cents": fractions},
         ["platform_count", *PLATFORMS.values()],
-        paid_games=cents.isNotNull().cast("int"),
-        total=cents,
-        squares=cents * cents,
-        platforms=platforms,
-        multi_platform=(platforms >= 2).cast("int"),
-        **{platform: F.col(flag).cast("int") for platform, flag in PLATFORMS.items()},
+        paid_games="int(cents IS NOT NULL)",
+        total="cents",
+        squares="cents * cents",
+        platforms="platform_count",
+        multi_platform="int(platform_count >= 2)",
+        **{platform: f"int({flag})" for platform, flag in PLATFORMS.items()},
     )
+    paid = F.col("paid_games")
     mean = F.try_divide("total", paid)
     variance = F.try_divide(F.abs(F.col("squares") - F.col("total") * mean), paid - 1)
     # There are three segments, so their shares need no further shuffle.

@@ -64,19 +64,18 @@ def quality_basic_score(games: DataFrame) -> DataFrame:
 def quality_distribution(games: DataFrame) -> DataFrame:
     """One row with the distributions of paid prices, review counts and platforms."""
     rows = games.where(indie.is_game()).withColumns({"cents": paid_cents(), "reviews": review_sum()})
-    cents, reviews = F.col("cents"), F.col("reviews")
     prices = {"min_price": 0, "q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75, "max_price": 1}
-    platforms = {f"{platform}_count": F.col(flag).cast("int") for platform, flag in PLATFORMS.items()}
+    platforms = {f"{platform}_count": f"int({flag})" for platform, flag in PLATFORMS.items()}
     profile = profile_columns(
         rows,
         [],
         {"cents": prices, "reviews": {"min_reviews": 0, "median_reviews": 0.5, "max_reviews": 1}},
         list(PLATFORMS.values()),
-        all_cents=cents,
-        priced=cents.isNotNull().cast("int"),
-        all_reviews=reviews,
-        reviewed=reviews.isNotNull().cast("int"),
-        zero_reviews=(reviews == 0).cast("int"),
+        all_cents="cents",
+        priced="int(cents IS NOT NULL)",
+        all_reviews="reviews",
+        reviewed="int(reviews IS NOT NULL)",
+        zero_reviews="int(reviews = 0)",
         **platforms,
     )
     return profile.select(
