@@ -32,7 +32,7 @@ def distinct_requests(request_log: DataFrame, *columns: str) -> DataFrame:
 
 def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, seconds: int = QUOTA_SECONDS) -> DataFrame:
     """Per collector and UTC day: the peak of its trailing load, its requests over quota and its success rate."""
-    loads = _with_loads(distinct_requests(request_log, "collector_id", "requested_at", "success"), seconds * SECOND)
+    loads = _with_loads(request_log.select("request_id", "collector_id", "requested_at", "success"), seconds * SECOND)
     success_rate = F.count_if("success") / F.count("*")
     return loads.groupBy("collector_id", utc_day("requested_at").alias("day")).agg(
         *named(
@@ -46,13 +46,15 @@ def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, second
 
 
 def _with_loads(calls: DataFrame, period: int) -> DataFrame:
-    """Each call's ``load``, found within short slices of time, so that a busy collector spreads over many tasks.
+    """Each distinct call's ``load``, found in short slices of time, so that a busy collector spreads over many tasks.
 
     A call adds to the load when it is made and leaves it one period later. A slice opens with the totals of the
     slices in the period before it, and from there a running sum over its own arrivals and departures is exact.
     """
     length, time, start = period // SLICES_PER_PERIOD, F.unix_micros("requested_at"), F.col("slice")
+    # Repeats share their slice, so one shuffle serves both to drop them and to total the slices.
     calls = calls.withColumn("slice", floor_micros("requested_at", length))
+    calls = calls.repartition("collector_id", "slice").distinct()
     moves = [
         record(slice=start, time=time, change=1, is_call=True),
         record(slice=start + period, time=time + period, change=-1, is_call=False),
