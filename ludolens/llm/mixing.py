@@ -21,13 +21,12 @@ from ludolens.llm.documents import keyed_rows, keyed_texts, words_of
 from ludolens.llm.hypergeometric import deal_quotas
 from ludolens.operators.core.joins import broadcast_if_small, lookup_join
 from ludolens.operators.core.numbering import number_rows, running_sums
-from ludolens.operators.core.ranking import in_place_order, top
+from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import record
 from ludolens.session import materialize, materialize_as_table
 
 _ITEM = ["source", "document"]
 _BLOCKS_PER_SHARD = 256
-_FILLER_CANDIDATES = 64
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _PERMUTING_PRIME = 2**61 - 1
 
@@ -145,37 +144,68 @@ def _stream(items: DataFrame) -> DataFrame:
     """One row for each ``epoch`` in which an item is taken, with its ``offset`` in its source's stream of words."""
     epochs = F.floor(F.try_divide("target", "source_size"))
     remainder = F.col("target") - epochs * F.col("source_size")
-    items = items.where("target > 0").withColumns({"epochs": epochs, "room": remainder - F.col("before")})
-    fits = (F.col("room") > 0) & (F.col("words") <= F.col("room"))
-    fillers = broadcast_if_small(materialize(_fillers(items.where(~fits & (remainder > 0)))))
+    items = items.where("target > 0").withColumns({"epoch": epochs, "room": remainder - F.col("before")})
+    whole = items.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
+    whole = whole.withColumn("offset", F.col("epoch") * F.col("source_size") + F.col("before"))
 
-    marked = items.join(fillers, _ITEM, "left")
-    times = F.col("epochs") + (fits | F.col("filler").isNotNull()).cast("long")
-    taken = marked.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-    offset = F.col("epoch") * F.col("source_size") + F.col("before")
-    return taken.select(*_ITEM, "target", "epoch", offset.alias("offset"))
+    last = _last_epoch(items.where(remainder > 0).select(*_ITEM, "target", "epoch", "words", "before", "room"))
+    # Skipped items take no place in the stream, or all that follow a long one would crowd into the last block.
+    last = last.withColumn("offset", F.col("target") - F.col("room"))
+    columns = [*_ITEM, "target", "epoch", "offset"]
+    return whole.select(columns).union(last.select(columns))
 
 
-def _fillers(beyond: DataFrame) -> DataFrame:
-    """The items that close the gap between a source's last, partial epoch and its target.
+def _fits() -> Column:
+    """Whether an item fits the ``room`` that the items ahead of it leave."""
+    return (F.col("room") > 0) & (F.col("words") <= F.col("room"))
 
-    Of the next few items, each is taken that still fits; then the smallest other one, if that ends nearer.
-    """
-
-    def fill(state: Column, candidates: Column, stretch: int) -> Column:
-        def consider(state: Column, item: Column) -> Column:
-            wanted = (item["words"] <= stretch * state["room"]) & ~F.array_contains(state["taken"], item)
-            more = record(room=state["room"] - item["words"], taken=F.array_append(state["taken"], item))
-            return F.when(wanted, more).otherwise(state)
 
-        return F.aggregate(candidates, state, consider)
+def _last_epoch(items: DataFrame) -> DataFrame:
+    """The items of each source's last, partial epoch, each with the ``room`` that was left when it was taken.
 
-    following = top(beyond.where("words > 0"), _FILLER_CANDIDATES, ["before"], per=["source"])
-    in_order = in_place_order(F.struct("words", "document"))
-    gaps = following.groupBy("source").agg(*named(room=F.max("room"), next=in_order))
-    first_fit = fill(record(room=F.col("room"), taken=F.slice("next", 1, 0)), F.col("next"), stretch=1)
-    chosen = fill(first_fit, F.sort_array("next"), stretch=2)["taken"]["document"]
-    return gaps.select("source", F.explode(chosen).alias("document"), F.lit(True).alias("filler"))
+    Every item is taken that still fits at its turn. The smallest other one is then swapped for taken items that fit
+    its excess, which may be none, if that ends nearer to the target.
+    """
+    beyond = items.where(~_fits() & (F.col("words") > 0))
+    gaps = materialize_as_table(beyond.groupBy("source").agg(F.max("room").alias("room")))
+    fillers = _first_fit(beyond, gaps)
+    taken = items.where(_fits()).unionByName(fillers)
+
+    rooms = gaps.union(fillers.select("source", F.col("room") - F.col("words")))
+    # Whole words cannot come nearer than half a word.
+    gaps = rooms.groupBy("source").agg(F.min("room").alias("room")).where("room >= 0.5")
+    smallest = top(_without(beyond, fillers), 1, ["words", "document"], per=["source"])
+    extras = materialize_as_table(smallest.drop("place", "room").join(gaps, "source"))
+    excess = extras.select("source", (F.col("words") - F.col("room")).alias("room"))
+    displaced = _first_fit(taken.where("words > 0"), excess)
+
+    freed = displaced.groupBy("source").agg(F.sum("words").alias("freed"))
+    nearer = F.col("words") - or_else("freed", 0) <= 2 * F.col("room")
+    extras = materialize_as_table(extras.join(freed, "source", "left").where(nearer).drop("freed"))
+    return _without(taken, lookup_join(displaced, extras.select("source"), ["source"])).unionByName(extras)
+
+
+def _first_fit(items: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The items that fit one after the other into their source's ``room`` in ``gaps``, with the room that each found.
+
+    A pass leaves out the items larger than the room, and takes the others up to the first that overflows it. That one
+    is too large for the next pass, so in a random order the passes grow only with the logarithm of the room.
+    """
+    taken, ahead = items.limit(0), F.col("through") - F.col("words")
+    while True:
+        candidates = materialize_as_table(lookup_join(items.drop("room"), gaps, ["source"]).where(_fits()))
+        if candidates.isEmpty():
+            return materialize_as_table(taken)
+        queue = running_sums(candidates, ["source", "before"], through="words")
+        queue = lookup_join(queue, queue.groupBy("source").agg(F.min(ahead).alias("start")), ["source"])
+        queue = queue.withColumn("room", F.col("room") - (ahead - F.col("start")))
+        queue = materialize_as_table(queue.select(taken.columns))
+        taken, items = taken.union(queue.where(_fits())), queue.where(~_fits())
+        gaps = items.groupBy("source").agg(F.max("room").alias("room"))
+
+
+def _without(items: DataFrame, others: DataFrame) -> DataFrame:
+    return items.join(broadcast_if_small(others.select(*_ITEM)), _ITEM, "left_anti")
 
 
 def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:

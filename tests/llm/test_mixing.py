@@ -106,6 +106,27 @@ def test_a_single_document_is_taken_as_often_as_comes_nearest(spark):
     assert set(bag(usage, "doc_id", "target", "taken")) == {(1, 90, 100), (2, 180, 170)}
 
 
+def usage_beside_short_documents(spark, long_rows, target):
+    """The usage of one source of 130,000 words: 3,000 short documents, and 100,000 words in ``long_rows``."""
+    short_rows = [(number, "w " * (1, 7, 13, 19)[number % 4], "a") for number in range(3000)]
+    docs = documents(spark, short_rows + long_rows, "source string")
+    settings = MixSettings(scale=target / 130_000, min_shards=6)
+    return plan_mix(docs, cycling_weights(docs, (1,)), settings).usage().collect()
+
+
+@pytest.mark.parametrize("words, repeats", [(100_000, 1), (50, 2000)])
+def test_short_documents_close_the_gap_at_a_long_item_and_fill_the_shards_evenly(spark, words, repeats):
+    usage = usage_beside_short_documents(spark, [(-1, "w " * words, "a")] * repeats, target=29_000)
+    assert sum(row.taken for row in usage) == 29_000 and all(len(row.shards) <= 1 for row in usage)
+    shard_words = [sum(row.size for row in usage if shard in row.shards) for shard in range(6)]
+    assert shard_words == pytest.approx([29_000 / 6] * 6, rel=0.1)
+
+
+def test_short_documents_make_way_for_a_long_one_that_the_target_needs(spark):
+    usage = usage_beside_short_documents(spark, [(-1, "w " * 100_000, "a")], target=101_000)
+    assert sum(row.taken for row in usage) == 101_000 and all(len(row.shards) <= 1 for row in usage)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [], "source string")
     assert plan_mix(docs, cycling_weights(docs, (1, 2, 3)), FEW_SHARDS).usage().count() == 0
