@@ -1,6 +1,8 @@
 """What the text classifiers share: a bounded training sample, a sparse matrix, and scoring a corpus in one scan."""
 
+import ctypes
 import functools
+import platform
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -147,11 +149,19 @@ def sample_examples(docs: DataFrame, ids: DataFrame, features: FeatureSet, limit
             yield pa.record_batch({"doc_id": block["doc_id"], "row": pa.array(rows, pa.binary())})
 
     described = map_batches(texts, describe, "doc_id long, row binary").groupBy("doc_id").agg(F.max("row").alias("row"))
-    content, lengths = bytearray(), []
+    # Arrow can hand a large buffer back to the system, whereas the C allocator keeps it for the thread that grew it.
+    content, lengths = pa.BufferOutputStream(), []
     for _, row in described.orderBy("doc_id").toLocalIterator(prefetchPartitions=True):
-        content += row
+        content.write(row)
         lengths.append(len(row) // np.dtype(np.uint32).itemsize)
-    return Indicators(np.frombuffer(content, np.uint32), ragged.bounds_of(lengths))
+    return Indicators(np.frombuffer(content.getvalue(), np.uint32), ragged.bounds_of(lengths))
+
+
+def release_freed_memory() -> None:
+    """Return what a finished fit has freed to the system; the process would hold it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(ctypes.c_size_t(0))
 
 
 def recurring_features(*matrices: Indicators) -> tuple[np.ndarray, np.ndarray]:

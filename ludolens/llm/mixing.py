@@ -22,11 +22,15 @@ from ludolens.llm.hypergeometric import deal_quotas
 from ludolens.operators.core.joins import broadcast_if_small, lookup_join
 from ludolens.operators.core.numbering import number_rows, running_sums
 from ludolens.operators.core.ranking import top
-from ludolens.operators.core.reshape import record
+from ludolens.operators.core.reshape import record, union_all
 from ludolens.session import materialize, materialize_as_table
 
 _ITEM = ["source", "document"]
 _BLOCKS_PER_SHARD = 256
+# How many neighbours in the random order form a stretch, and about how many items one task tries in a row. They
+# change the number of passes over the last epoch, never its items.
+_STRETCH_ITEMS = 1024
+_QUEUE_ITEMS = 4096
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _PERMUTING_PRIME = 2**61 - 1
 
@@ -96,7 +100,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     items = sized.groupBy(*_ITEM, "size").agg(F.count("*").alias("rows"))
     items = items.withColumn("words", F.col("size") * F.col("rows"))
     order = ["source", F.xxhash64(F.lit(settings.seed), "document"), "document"]
-    items = materialize_as_table(running_sums(items, order, through="words"))
+    items = running_sums(items, order, through="words", turn=F.lit(1))
+    items = materialize_as_table(items.withColumn("stretch", F.floor(F.col("turn") / _STRETCH_ITEMS)).drop("turn"))
 
     before = F.col("through") - F.col("words")
     totals = named(source_size=F.sum("words"), start=F.min(before), items=F.count("*"))
@@ -148,9 +153,9 @@ def _stream(items: DataFrame) -> DataFrame:
     whole = items.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     whole = whole.withColumn("offset", F.col("epoch") * F.col("source_size") + F.col("before"))
 
-    last = _last_epoch(items.where(remainder > 0).select(*_ITEM, "target", "epoch", "words", "before", "room"))
+    partial = items.where(remainder > 0).select(*_ITEM, "target", "epoch", "words", "before", "stretch", "room")
     # Skipped items take no place in the stream, or all that follow a long one would crowd into the last block.
-    last = last.withColumn("offset", F.col("target") - F.col("room"))
+    last = _last_epoch(partial).withColumn("offset", F.col("target") - F.col("room"))
     columns = [*_ITEM, "target", "epoch", "offset"]
     return whole.select(columns).union(last.select(columns))
 
@@ -188,20 +193,54 @@ def _last_epoch(items: DataFrame) -> DataFrame:
 def _first_fit(items: DataFrame, gaps: DataFrame) -> DataFrame:
     """The items that fit one after the other into their source's ``room`` in ``gaps``, with the room that each found.
 
-    A pass leaves out the items larger than the room, and takes the others up to the first that overflows it. That one
-    is too large for the next pass, so in a random order the passes grow only with the logarithm of the room.
+    A pass leaves out the items larger than the room, takes the others up to the first that overflows it, and tries
+    some thousand more. Another follows as long as an untried item fits what is left. That is seldom, which matters
+    because the Spark application holds on to the plans and metrics of every pass.
     """
-    taken, ahead = items.limit(0), F.col("through") - F.col("words")
-    while True:
-        candidates = materialize_as_table(lookup_join(items.drop("room"), gaps, ["source"]).where(_fits()))
-        if candidates.isEmpty():
-            return materialize_as_table(taken)
-        queue = running_sums(candidates, ["source", "before"], through="words")
-        queue = lookup_join(queue, queue.groupBy("source").agg(F.min(ahead).alias("start")), ["source"])
-        queue = queue.withColumn("room", F.col("room") - (ahead - F.col("start")))
-        queue = materialize_as_table(queue.select(taken.columns))
-        taken, items = taken.union(queue.where(_fits())), queue.where(~_fits())
-        gaps = items.groupBy("source").agg(F.max("room").alias("room"))
+    taken, gaps = [], gaps.withColumn("tried", F.lit(-1))
+    while not taken or not gaps.isEmpty():
+        candidates = lookup_join(items.drop("room"), gaps, ["source"]).where("stretch > tried").where(_fits())
+        walks = materialize_as_table(_walked(_queues(candidates.select(items.columns))))
+        taken.append(walks.select(F.inline("taken")))
+        ends = named(room=F.min("room"), tried=F.max("tried"), smallest_untried=F.min("smallest_untried"))
+        gaps = walks.groupBy("source").agg(*ends).where("smallest_untried <= room")
+    return union_all(taken)
+
+
+def _queues(candidates: DataFrame) -> DataFrame:
+    """The candidates of one pass, as a ``queue`` of bounded length per row, with the ``room`` at its start.
+
+    A stretch that fits whole is a queue. The first that does not is joined by those after it, up to ``_QUEUE_ITEMS``.
+    ``tried`` is a queue's last stretch, and ``smallest_untried`` the fewest words of a candidate beyond all queues.
+    """
+    totals = named(room=F.max("room"), words=F.sum("words"), items=F.count("*"), smallest=F.min("words"))
+    in_source = Window.partitionBy("source")
+    earlier = in_source.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        candidates.groupBy("source", "stretch")
+        .agg(*totals)
+        .withColumn("room", F.col("room") - or_else(F.sum("words").over(earlier), 0))
+        .withColumn("queued", or_else(F.sum(F.when(~_fits(), F.col("items"))).over(earlier), 0) < _QUEUE_ITEMS)
+        .withColumn("smallest_untried", F.min(F.when(~F.col("queued"), F.col("smallest"))).over(in_source))
+        .where("queued")
+        .select("source", "stretch", "room", "smallest_untried", F.when(_fits(), F.col("stretch")).alias("whole"))
+    )
+    item = F.struct("before", *candidates.drop("before").columns)
+    contents = named(queue=F.sort_array(F.collect_list(item)), room=F.max("room"), tried=F.max("stretch"))
+    queued = candidates.drop("room").join(stretches, ["source", "stretch"])
+    return queued.groupBy("source", "smallest_untried", "whole").agg(*contents)
+
+
+def _walked(queues: DataFrame) -> DataFrame:
+    """Each queue tried item by item: those ``taken``, with the room that each found, and the ``room`` left."""
+
+    def step(walk: Column, item: Column) -> Column:
+        taken = F.concat(walk["taken"], F.array(item.withField("room", walk["room"])))
+        room = walk["room"] - item["words"]
+        return F.when(room >= 0, record(taken=taken, room=room)).otherwise(walk)
+
+    end = F.aggregate("queue", record(taken=F.slice("queue", 1, 0), room=F.col("room")), step)
+    return queues.withColumn("end", end).select("source", "tried", "smallest_untried", "end.*")
 
 
 def _without(items: DataFrame, others: DataFrame) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolens.llm.features import FeatureSet
-from ludolens.llm.linear_models import Indicators, LinearModel, agreed_labels, recurring_features, sample_examples
+from ludolens.llm.linear_models import (
+    Indicators,
+    LinearModel,
+    agreed_labels,
+    recurring_features,
+    release_freed_memory,
+    sample_examples,
+)
 from ludolens.session import materialize, side_by_side
 
 FEATURES = FeatureSet(word_grams=2, shape_grams=5)
@@ -40,7 +47,9 @@ def train_quality_classifier(
     def examples(label: int) -> Indicators:
         return sample_examples(docs, known.where(F.col("label") == label), FEATURES, max_examples, seed)
 
-    return fit_nbsvm(*side_by_side(docs.sparkSession, examples, (1, 0)), cost, seed)
+    model = fit_nbsvm(*side_by_side(docs.sparkSession, examples, (1, 0)), cost, seed)
+    release_freed_memory()
+    return model
 
 
 def fit_nbsvm(good: Indicators, bad: Indicators, cost: float = 1.0, seed: int = 0) -> LinearModel:

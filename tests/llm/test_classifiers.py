@@ -1,7 +1,9 @@
 """The text features, the two fitting methods, and accuracy on held-out documents."""
 
+import mmap
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -162,3 +164,17 @@ def test_a_stored_model_gives_the_same_scores(spark, tmp_path, quality_model, to
         model.save(spark, str(tmp_path / name))
         scores = LinearModel.load(spark, str(tmp_path / name)).scores(texts).tolist()
         assert scores == model.scores(texts).tolist() and len(set(scores)) > 1
+
+
+def test_training_returns_freed_memory_to_the_system(spark):
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    docs = documents(spark, [(1, prose(1)), (2, junk(2))])
+    labels = frame_of(spark, "doc_id long, label int", [(1, 1), (2, 0)])
+    # 240 MB are freed between blocks that stay in use, so the allocator does not return them by itself.
+    blocks = [np.ones(2**16, np.uint8) for _ in range(2**12)]
+    blocks = blocks[15::16]
+    before = resident_bytes()
+    train_quality_classifier(docs, labels)
+    assert resident_bytes() < before - 100 * 2**20

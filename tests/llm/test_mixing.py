@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ludolens.llm import jobs
+from ludolens.llm import jobs, mixing
 from ludolens.llm.hypergeometric import deal_quotas, hypergeometric
 from ludolens.llm.mixing import MixSettings, cycling_weights, plan_mix
 from tests.llm.corpus import bag, documents, odd_rows, with_clashes
@@ -127,6 +127,49 @@ def test_short_documents_make_way_for_a_long_one_that_the_target_needs(spark):
     assert sum(row.taken for row in usage) == 101_000 and all(len(row.shards) <= 1 for row in usage)
 
 
+def first_fit(spark, sizes, rooms, stretch_items):
+    """What the last epoch takes from each source's ``sizes``, having checked it against trying them one by one."""
+    rows, expected = [], []
+    for source, own in sizes.items():
+        before, room = 0, rooms.get(source, 0)
+        for turn, words in enumerate(own):
+            rows.append((source, words, before, turn // stretch_items, None))
+            if words <= room:
+                expected.append((source, before, room))
+                room -= words
+            before += words
+    items = frame_of(spark, "source string, words long, before long, stretch long, room double", rows)
+    taken = mixing._first_fit(items, frame_of(spark, "source string, room double", list(rooms.items())))
+    assert bag(taken, "source", "before", "room") == Counter(expected)
+    return expected
+
+
+def test_many_overflows_do_not_multiply_the_spark_jobs(spark):
+    context = spark.sparkContext
+
+    def jobs_for(overflows):
+        # Each long item fits the room until the single word ahead of it is taken.
+        sizes = [words for taken in range(overflows) for words in (1, 100 - taken)]
+        context.setLocalProperty("spark.jobGroup.id", f"overflows-{overflows}")
+        try:
+            assert len(first_fit(spark, {"a": sizes}, {"a": 100.0}, stretch_items=4)) == overflows
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"overflows-{overflows}"))
+
+    assert jobs_for(12) < 2 * jobs_for(1)
+
+
+def test_items_beyond_a_full_queue_are_tried_in_further_passes(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(mixing, "_QUEUE_ITEMS", 8)
+    chance = random.Random(2)
+    rooms = {"none": 0.0, "tight": 7.5, "narrow": 61.25, "wide": 2500.1, "all": 10.0**6}
+    sizes = {source: [chance.randint(1, 60) for _ in range(200)] for source in [*rooms, "unlisted"]}
+    sizes["late"], rooms["late"] = [60] * 100 + [30] * 100 + [10], 100.0
+    taken = first_fit(spark, sizes, rooms, stretch_items=4)
+    assert [room for source, _, room in taken if source == "late"] == [100, 40, 10]
+
+
 def test_no_documents(spark):
     docs = documents(spark, [], "source string")
     assert plan_mix(docs, cycling_weights(docs, (1, 2, 3)), FEW_SHARDS).usage().count() == 0
