@@ -57,7 +57,8 @@ def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int =
         seekers = materialize(seekers.unionByName(_with_bar_by_lot(profiles.where(wide), contenders, wanted)))
         pairs = _pairs_with_a_wide_side(seekers, contenders, wide, wanted)
         by_subsets = _found_by_subsets(seekers.where(~wide), index, listed_traits)
-        candidates = by_subsets.unionByName(_reaching_bar(pairs, _shared()))
+        # Unlike its subsets, a profile's pairs have no bound, so only the best may meet in one task.
+        candidates = by_subsets.unionByName(_ranked(_reaching_bar(pairs, _shared()), wanted).drop("place"))
 
     others = F.slice(F.filter("rivals", lambda rival: rival["rival_id"] != F.col("app_id")), 1, k)
     return (
@@ -195,15 +196,20 @@ def _rarest_first(profiles: DataFrame) -> DataFrame:
 
 def _reaching_bar(pairs: DataFrame, shared: Column) -> DataFrame:
     rated = pairs.withColumn("similarity", _similarity(shared, "rival.size"))
-    return rated.where(F.col("similarity") >= F.col("bar")).select(*_PROFILE, "rival.*", "similarity")
+    return rated.where(F.col("similarity") >= F.col("bar")).select(*_PROFILE, "rival.*", "similarity").drop("size")
 
 
-def _closest(candidates: DataFrame, wanted: int) -> DataFrame:
-    """Per profile: its closest ``rivals`` in order.
+def _ranked(candidates: DataFrame, wanted: int) -> DataFrame:
+    """Each profile's closest candidates with their ``place``.
 
     A rival found through part of the shared traits is underrated there, so its best rating is the true one.
     """
-    rivals = candidates.groupBy(*_PROFILE, "obscurity", "app_id").agg(F.max("similarity").alias("similarity"))
-    ranked = top(rivals, wanted, [F.desc("similarity"), "obscurity", "app_id"], per=_PROFILE)
+    rivals = top(candidates, 1, [F.desc("similarity")], per=[*_PROFILE, "obscurity", "app_id"])
+    return top(rivals, wanted, [F.desc("similarity"), "obscurity", "app_id"], per=_PROFILE)
+
+
+def _closest(candidates: DataFrame, wanted: int) -> DataFrame:
+    """Per profile: its closest ``rivals`` in order. One shuffle serves to drop repeats, to rank and to gather them."""
+    ranked = _ranked(candidates.repartition(*_PROFILE), wanted)
     found = record(place=F.col("place"), rival_id=F.col("app_id"), similarity=F.col("similarity"))
     return ranked.groupBy(*_PROFILE).agg(F.sort_array(F.collect_list(found)).alias("rivals"))

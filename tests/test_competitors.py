@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolens.operators.market import competitors
 from ludolens.sources.tables import read_games
-from tests.support import game, rows_of
+from tests.support import frame_of, game, plan_of, rows_of
 
 
 def by_brute_force(games: list[dict], k: int) -> list[tuple]:
@@ -73,3 +73,25 @@ def test_among_wide_games_fewer_pairs_are_scored_than_a_self_join_makes_and_none
     found = competitors.similar_competitor_games(read_games(spark, tables(games=games)))
     assert rows_of(found) == by_brute_force(games, 5)
     assert scored[0] == scored[1] < 1000 * 999
+
+
+def test_candidates_are_shuffled_once_and_keep_their_best_rating(spark):
+    schema = "profile_high long, profile_low long, obscurity long, app_id long, similarity double"
+    ratings = [(7, 0.25), (7, 0.75), (7, 0.5), (8, 0.5), (9, 0.5)]
+    closest = competitors._closest(frame_of(spark, schema, [(1, 1, 0, *rating) for rating in ratings]), 2)
+    assert plan_of(closest).count("Exchange") == 1
+    assert closest.first()["rivals"] == [(1, 7, 0.75), (2, 8, 0.5)]
+
+
+def test_a_repeated_game_is_one_rival_and_a_game_without_an_id_is_none(spark, tables):
+    games = [
+        *[game(1, categories=["Co-op"])] * 2,
+        game(2, categories=["Co-op", "", None]),
+        game(2, categories=["Editor"], total_reviews=5),
+        game(3, categories=None),
+        game(None, categories=[]),
+        game(4, genres=None),
+        game(5, genres=[None, "Indie"]),
+    ]
+    found = competitors.similar_competitor_games(read_games(spark, tables(games=games)), k=2)
+    assert rows_of(found) == [(1, 1, 2, 1.0), (1, 1, 2, 1.0), (2, 1, 1, 1.0), (2, 1, 3, 0.5), (3, 1, 2, 0.5)]
