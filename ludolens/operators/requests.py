request_quota_audit: shuffle each call once

Symptom: On 36 MB of requests the audit wrote 79 MB of shuffle and read 109.
Evidence: After the 30 MB shuffle that drops repeats, every call moved again as an arrival and as a departure: 5.1 million rows and 48 MB for 2.4 million calls.
Fix: Keep twelve one-minute slices that lie a quota period apart in one partition, with a copy of the slice before them, so calls expire where they already are and only slice totals move again. Repeats are dropped in the sort. The largest group is now 13 separate minutes of one collector instead of 2.
Effect: at 1 GB of input CPU 320 -> 252 s, shuffle 0.77 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 879 -> 271 MB; at 6 GB of input CPU 1085 -> 803 s, shuffle 4.65 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1288 -> 549 MB; with hot keys, at 1 GB of input CPU 326 -> 295 s, shuffle 0.78 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 879 -> 271 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ludolens.functions.dates import SECOND, floor_micros, utc_day, utc_minute
 from ludolens.functions.logic import first_match, named, or_else
 from ludolens.functions.numbers import estimated_quantiles, finite
+from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import fan_out, record, union_all
 
 # The store allows this many calls in any period of this many seconds.
@@ -20,6 +21,8 @@ SUCCESS_TARGET = 0.95
 
 # The audit cuts a period into this many slices, which must divide a second's microseconds.
 SLICES_PER_PERIOD = 5
+# So many slices share a task, and the last of them is shuffled twice: more means less shuffle, but larger groups.
+SLICES_PER_LANE = 12
 
 # Per-period amounts that can be added up across batches.
 TALLIES = ("requests", "failures", "timed_requests", "response_seconds")
@@ -48,22 +51,36 @@ def request_quota_audit(request_log: DataFrame, calls: int = QUOTA_CALLS, second
 def _with_loads(calls: DataFrame, period: int) -> DataFrame:
     """Each distinct call's ``load``, found in short slices of time, so that a busy collector spreads over many tasks.
 
-    A call adds to the load when it is made and leaves it one period later. A slice opens with the totals of the
-    slices in the period before it, and from there a running sum over its own arrivals and departures is exact.
+    A call adds to the load when it is made and leaves it one period later. Slices a period apart therefore share a
+    *lane*, which also gets a copy of the slice a period before its first. Of the slices in between it needs only the
+    totals. A load is then the lane's running sum less that of a period earlier, and no call has to move again.
     """
-    length, time, start = period // SLICES_PER_PERIOD, F.unix_micros("requested_at"), F.col("slice")
-    # Repeats share their slice, so one shuffle serves both to drop them and to total the slices.
-    calls = calls.withColumn("slice", floor_micros("requested_at", length))
-    calls = calls.repartition("collector_id", "slice").distinct()
-    moves = [
-        record(slice=start, time=time, change=1, is_call=True),
-        record(slice=start + period, time=time + period, change=-1, is_call=False),
-    ]
-    following = F.explode(F.sequence(start + length, start + period, F.lit(length)))
-    openings = calls.groupBy("collector_id", "slice").agg(F.count("*").alias("change")).withColumn("slice", following)
-    changes = union_all([fan_out(calls, moves, ["collector_id", "success"]), openings.withColumn("time", start)])
-    load = F.sum("change").over(Window.partitionBy("collector_id", "slice").orderBy("time"))
-    return changes.withColumn("load", load).where("is_call").withColumn("requested_at", F.timestamp_micros("time"))
+    length, time = period // SLICES_PER_PERIOD, F.col("time")
+    keys = ["lane", "collector_id"]
+
+    def lane(micros: Column) -> Column:
+        moment = F.timestamp_micros(micros)
+        return floor_micros(moment, SLICES_PER_LANE * period) + F.pmod(floor_micros(moment, length), F.lit(period))
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        # This sorts as the running sums need it, whereas a distinct would hold a hash table besides.
+        return top(rows, 1, ["is_own"], per=[*keys, "time", "request_id", "success"])
+
+    own, later = lane(time), lane(time + period)
+    copies = [record(lane=own, is_own=True), record(when=later != own, lane=later, is_own=False)]
+    calls = calls.withColumn("time", F.unix_micros("requested_at"))
+    calls = fan_out(calls, copies, ["request_id", "time", "success", "collector_id"]).repartition(*keys)
+
+    start = floor_micros(F.timestamp_micros(time), length).alias("time")
+    following = F.explode(F.array(*(lane(time + offset * length) for offset in range(1, SLICES_PER_PERIOD))))
+    totals = without_repeats(calls).where("is_own").groupBy(*keys, start).count().withColumn("lane", following)
+    # Both sides are partitioned alike, so their union needs no shuffle.
+    counts = without_repeats(union_all([calls.withColumn("count", F.lit(1)), totals.repartition(*keys)]))
+
+    so_far = Window.partitionBy(*keys).orderBy("time")
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -period)
+    load = F.sum("count").over(so_far) - or_else(F.sum("count").over(expired), 0)
+    return counts.withColumn("load", load).where("is_own").withColumn("requested_at", F.timestamp_micros("time"))
 
 
 def approx_response_time_quantiles(request_log: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """The quota audit."""
 
+import random
+import re
+
 from ludolens.plans import monitoring, monitoring_sql
-from tests.support import assert_matches_sql, at, request, rows_of
+from tests.support import assert_matches_sql, at, plan_of, request, rows_of
 
 
 def test_load_crosses_midnight_counts_simultaneous_calls_and_ends_after_exactly_one_period(spark, tables):
@@ -20,3 +23,38 @@ def test_a_steady_stream_of_calls_has_the_same_load_across_every_slice_edge(spar
     calls = [request(number, at(seconds=7 * number)) for number in range(200)]
     audit = monitoring.request_quota_audit(spark, tables(request_log=calls), calls=42)
     assert rows_of(audit, "peak_load", "over_quota") == [(43, 200 - 42)]
+
+
+def test_loads_are_exact_over_hours_of_uneven_and_repeated_calls(spark, tables, like_a_cluster):
+    chance = random.Random(1)
+    calls = [request(number, at(seconds=chance.randint(-4000, 4000)), number % 2) for number in range(10_500)]
+    data_dir = tables(request_log=calls + calls[::3])
+    assert_matches_sql(monitoring.request_quota_audit(spark, data_dir), monitoring_sql.REQUEST_QUOTA_AUDIT, data_dir)
+
+
+def test_only_whole_copies_are_dropped_and_a_call_without_a_time_has_no_load(spark, tables):
+    before = at(seconds=-1)
+    calls = [
+        request(1, before),
+        request(1, at()),
+        request(1, at(), success=None),
+        request(None, before),
+        request(2, None),
+        request(3, before, collector_id=None),
+        request(4, at(seconds=90), collector_id=None),
+    ]
+    assert rows_of(monitoring.request_quota_audit(spark, tables(request_log=calls * 2), calls=2)) == [
+        (None, before.date(), 1, 1, 0, 1.0, True),
+        (None, at().date(), 1, 2, 0, 1.0, True),
+        (1, None, 1, 0, 0, 1.0, True),
+        (1, before.date(), 2, 2, 0, 1.0, True),
+        (1, at().date(), 2, 4, 2, 0.5, False),
+    ]
+
+
+def test_calls_are_shuffled_once_and_after_that_only_their_totals(spark, small_dir):
+    audit = monitoring.request_quota_audit(spark, small_dir)
+    audit.collect()
+    plan = plan_of(audit).partition("== Initial Plan ==")[0]
+    assert "Exchange" not in plan[plan.index("Window") : plan.index("Union")]
+    assert len(re.findall("- Exchange", plan)) == 3
