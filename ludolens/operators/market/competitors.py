@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ludolens.functions import indie
 from ludolens.functions.lists import distinct_names, first_or
 from ludolens.functions.logic import ColumnOrName, column, named, or_else
-from ludolens.operators.core.joins import lookup_join
+from ludolens.operators.core.joins import broadcast_if_small, fits_broadcast, lookup_join
 from ludolens.operators.core.ranking import top
 from ludolens.operators.core.reshape import record
 from ludolens.session import materialize, spread
@@ -52,11 +52,11 @@ def similar_competitor_games(games: DataFrame, k: int = 5, listed_traits: int =
     index = materialize(_subset_index(spread(contenders).where(~wide), wanted, listed_traits))
     seekers = _with_bar(profiles.where(~wide), index, wanted, listed_traits)
     if profiles.where(wide).isEmpty():
-        candidates = _found_by_subsets(seekers, index, listed_traits)
+        candidates = _found_by_subsets(seekers, contenders, index, wanted, listed_traits)
     else:
         seekers = materialize(seekers.unionByName(_with_bar_by_lot(profiles.where(wide), contenders, wanted)))
         pairs = _pairs_with_a_wide_side(seekers, contenders, wide, wanted)
-        by_subsets = _found_by_subsets(seekers.where(~wide), index, listed_traits)
+        by_subsets = _found_by_subsets(seekers.where(~wide), contenders, index, wanted, listed_traits)
         # Unlike its subsets, a profile's pairs have no bound, so only the best may meet in one task.
         candidates = by_subsets.unionByName(_ranked(_reaching_bar(pairs, _shared()), wanted).drop("place"))
 
@@ -149,10 +149,32 @@ def _barred(profiles: DataFrame, bars: DataFrame) -> DataFrame:
     return profiles.join(bars, _PROFILE, "left").withColumn("bar", or_else("bar", 0.0) - SLACK)
 
 
-def _found_by_subsets(seekers: DataFrame, index: DataFrame, listed_traits: int) -> DataFrame:
+def _found_by_subsets(
+    seekers: DataFrame, contenders: DataFrame, index: DataFrame, wanted: int, listed_traits: int
+) -> DataFrame:
+    def rated(lists: DataFrame) -> DataFrame:
+        return _reaching_bar(lists.withColumn("rival", F.explode("best")), F.col("shared"))
+
     subsets = _subsets(seekers, listed_traits, least_shared=F.col("bar") * F.col("size"))
-    rivals = lookup_join(subsets, index, _SUBSET).withColumn("rival", F.explode("best"))
-    return _reaching_bar(rivals, F.col("shared"))
+    if fits_broadcast(index):
+        return rated(lookup_join(subsets, index, _SUBSET))
+    # A list of a single game only finds the seeker's own best game, which is known without a lookup.
+    own = contenders.where(F.col("place") == 1).select(*_PROFILE, "obscurity", "app_id", F.lit(1.0).alias("similarity"))
+    return rated(_useful_lists(subsets, index, wanted)).unionByName(own)
+
+
+def _useful_lists(subsets: DataFrame, index: DataFrame, wanted: int) -> DataFrame:
+    """Join subsets to a large index, leaving out the lists of a single game and the full lists that miss the bar.
+
+    A short list has all the holders of its subset, so few profiles ask for it. Only full lists can be hot keys.
+    """
+    full_lists = materialize(index.where(F.size("best") == wanted))
+    short_lists = index.where(F.size("best").between(2, wanted - 1))
+    heads = broadcast_if_small(full_lists.select(*_SUBSET, F.array_min("best.size").alias("first_size")))
+    probes = materialize(subsets.select(*_SUBSET, *_PROFILE, "size", "bar", "shared").join(heads, _SUBSET, "left"))
+    on_full = lookup_join(probes.where(_similarity("shared", "first_size") >= F.col("bar")), full_lists, _SUBSET)
+    on_short = probes.where(F.col("first_size").isNull()).join(short_lists, _SUBSET)
+    return on_full.unionByName(on_short)
 
 
 def _pairs_with_a_wide_side(seekers: DataFrame, contenders: DataFrame, wide: Column, wanted: int) -> DataFrame:

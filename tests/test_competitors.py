@@ -83,7 +83,9 @@ def test_candidates_are_shuffled_once_and_keep_their_best_rating(spark):
     assert closest.first()["rivals"] == [(1, 7, 0.75), (2, 8, 0.5)]
 
 
-def test_a_repeated_game_is_one_rival_and_a_game_without_an_id_is_none(spark, tables):
+@pytest.mark.parametrize("small_index", [True, False])
+def test_a_repeated_game_is_one_rival_and_a_game_without_an_id_is_none(spark, tables, monkeypatch, small_index):
+    monkeypatch.setattr(competitors, "fits_broadcast", lambda index: small_index)
     games = [
         *[game(1, categories=["Co-op"])] * 2,
         game(2, categories=["Co-op", "", None]),
@@ -95,3 +97,20 @@ def test_a_repeated_game_is_one_rival_and_a_game_without_an_id_is_none(spark, ta
     ]
     found = competitors.similar_competitor_games(read_games(spark, tables(games=games)), k=2)
     assert rows_of(found) == [(1, 1, 2, 1.0), (1, 1, 2, 1.0), (2, 1, 1, 1.0), (2, 1, 3, 0.5), (3, 1, 2, 0.5)]
+
+
+def test_only_full_lists_are_searched_for_hot_keys_and_no_broadcast_is_needed(
+    spark, tables, monkeypatch, like_a_cluster
+):
+    lengths, lookup_join = set(), competitors.lookup_join
+
+    def watched(facts, lookup, keys):
+        if "best" in lookup.columns:
+            lengths.update(len(row["best"]) for row in lookup.collect())
+        return lookup_join(facts, lookup, keys)
+
+    monkeypatch.setattr(competitors, "lookup_join", watched)
+    games = random_games(1, 7)
+    found = competitors.similar_competitor_games(read_games(spark, tables(games=games)))
+    assert rows_of(found) == by_brute_force(games, 5)
+    assert lengths == {6}
